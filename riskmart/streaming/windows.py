@@ -1,0 +1,90 @@
+"""Counts over fixed windows of wall-clock time, held in Spark's state store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskmart.functions.clock import as_wall_clock
+from riskmart.functions.money import total
+from riskmart.schemas import MONEY, MONEY_TOTAL, Relation
+from riskmart.sources.messages import parse_messages
+from riskmart.streaming.job import AggregatingJob, account_payments
+
+MESSAGE_QUALITY = Relation(
+    "message_quality",
+    {
+        "hour_start": "timestamp_ntz",
+        **dict.fromkeys(("messages", "malformed", "invalid", "accepted", "late"), "bigint"),
+        "accepted_amount": MONEY_TOTAL,
+    },
+)
+
+BUSY_WINDOWS = Relation(
+    "busy_windows",
+    {
+        "account_id": "bigint",
+        "window_start": "timestamp_ntz",
+        "tx_count": "bigint",
+        "turnover": MONEY_TOTAL,
+        "max_amount": MONEY,
+    },
+)
+
+
+class MessageQuality(AggregatingJob):
+    """Counts the raw feed's messages by status per hour of receipt, and those over a day late."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
+        super().__init__(spark, folder, MESSAGE_QUALITY, ["hour_start"], max_lateness)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Parsed before the shuffle, so that payloads never leave the task that read them.
+        parsed = parse_messages(stream).selectExpr(
+            "message_id",
+            "received_at",
+            "status",
+            "amount",
+            "received_at > transaction_date + INTERVAL 24 HOURS AS is_late",
+        )
+        return (
+            self.once_each(parsed, "message_id", "received_at")
+            .groupBy(F.window("event_time", "1 hour"))
+            .agg(
+                F.expr("count(*) AS messages"),
+                F.expr("count_if(status = 'MALFORMED') AS malformed"),
+                F.expr("count_if(status = 'INVALID') AS invalid"),
+                F.expr("count_if(status = 'ACCEPTED') AS accepted"),
+                F.expr("count_if(is_late) AS late"),
+                total("amount").alias("accepted_amount"),
+            )
+            .withColumn("hour_start", as_wall_clock("window.start"))
+        )
+
+
+class VelocityWindows(AggregatingJob):
+    """Reports accounts with at least ``min_payments`` in a day that slides by six hours."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_payments: int = 10,
+        max_lateness: str | None = None,
+    ) -> None:
+        super().__init__(spark, folder, BUSY_WINDOWS, ["account_id", "window_start"], max_lateness)
+        self.min_payments = min_payments
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            self.once_each(account_payments(stream), "transaction_id", "transaction_date")
+            .groupBy("account_id", F.window("event_time", "24 hours", "6 hours"))
+            .agg(
+                F.expr("count(*) AS tx_count"),
+                F.expr("sum(abs(amount)) AS turnover"),
+                F.expr("max(amount) AS max_amount"),
+            )
+            # Counts only grow, so a reported window never has to be withdrawn.
+            .where(f"tx_count >= {self.min_payments}")
+            .withColumn("window_start", as_wall_clock("window.start"))
+        )
