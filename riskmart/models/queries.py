@@ -1 +1,72 @@
+"""Entry points that train a model on a folder of exports and return its scores."""
 
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskmart.models import clients, descriptions, outliers, scoring
+from riskmart.sources.bank import Bank
+from riskmart.warehouse.turnover import monthly_turnover
+
+# Rows from this time on are kept out of training, so that they can measure a model.
+TEST_PERIOD_START = datetime(2024, 9, 1)
+EARLY_WARNING_TIME = datetime(2024, 7, 1)
+FORECAST_MONTH = date(2024, 12, 1)
+
+
+def risky_client_model(
+    spark: SparkSession, source_dir: str, cutoff: datetime = EARLY_WARNING_TIME
+) -> DataFrame:
+    """Each client's chance of being marked risky, as seen half a year ahead."""
+    bank = Bank(spark, source_dir)
+    return scoring.early_risk_scores(bank.facts("description"), bank.clients, cutoff)
+
+
+def credit_decision_model(
+    spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
+) -> DataFrame:
+    """Each loan request's chance of approval, from the request and the client's earlier cash flow."""
+    bank = Bank(spark, source_dir)
+    applications = bank.read("credit_applications")
+    return scoring.approval_scores(applications, bank.facts("description"), bank.clients, cutoff)
+
+
+def review_triage_model(
+    spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
+) -> DataFrame:
+    """Each review's chance of ending in a request for documents, to save costly model calls."""
+    bank = Bank(spark, source_dir)
+    reviews = bank.read("past_reviews")
+    return scoring.triage_scores(reviews, bank.facts("description"), bank.clients, cutoff)
+
+
+def payment_direction_model(
+    spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
+) -> DataFrame:
+    """A direction for every payment, read from its description, also where the type is missing."""
+    payments = Bank(spark, source_dir).payments("transaction_date", "transaction_type", "description")
+    return descriptions.direction_scores(payments, cutoff)
+
+
+def client_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients clustered into six peer groups by payment behaviour."""
+    return clients.peer_groups(Bank(spark, source_dir).facts())
+
+
+def income_forecast(
+    spark: SparkSession, source_dir: str, month: date = FORECAST_MONTH
+) -> DataFrame:
+    """Each client's forecast income for a month, beside what it really received."""
+    return clients.next_month_income(monthly_turnover(Bank(spark, source_dir).facts()), month)
+
+
+def payment_outlier_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unusual every payment is across amount, time, counterparty and text."""
+    return outliers.surprise_scores(Bank(spark, source_dir).facts("description", "counterparty_inn"))
+
+
+def description_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment purposes discovered in the descriptions, and each client's mix of them."""
+    return descriptions.purpose_mix(Bank(spark, source_dir).facts("description"))
