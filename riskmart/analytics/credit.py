@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.clock import time_literal_sql
 from riskmart.functions.money import INCOME, OUTCOME, as_total, share
 from riskmart.functions.risk import exceeds_mean
 from riskmart.operators.ordered import Fold, Timeline, look_back
 
 RECENT_SPAN = timedelta(days=90)
 
+_RECENT = {"tx_count_90d": "1", "income_90d": INCOME, "outcome_90d": OUTCOME}
+_EVER = {
+    "tx_count": Fold("sum", "1"),
+    "total_amount": Fold("sum", "amount"),
+    "max_amount": Fold("max", "amount"),
+    "last_payment_at": Fold("max", "transaction_date"),
+}
+
+
+def _with_anomaly_flag(history: DataFrame) -> DataFrame:
+    return history.withColumn("had_anomaly", exceeds_mean("max_amount", "total_amount", "tx_count"))
+
 
 def with_client_history(moments: Timeline, facts: DataFrame, **extra_folds: Fold) -> DataFrame:
     """Add to each moment its client's last 90 days and whole history, strictly before that moment.
 
     Later facts never affect a row, so the result is safe to train models on.
     """
-    return look_back(
-        moments,
-        Timeline(facts, "transaction_date", "transaction_id"),
-        ["client_id"],
-        span=RECENT_SPAN,
-        recent={"tx_count_90d": "1", "income_90d": INCOME, "outcome_90d": OUTCOME},
-        ever={
-            "tx_count": Fold("sum", "1"),
-            "total_amount": Fold("sum", "amount"),
-            "max_amount": Fold("max", "amount"),
-            "last_payment_at": Fold("max", "transaction_date"),
-            **extra_folds,
-        },
-    ).withColumn("had_anomaly", exceeds_mean("max_amount", "total_amount", "tx_count"))
+    payments = Timeline(facts, "transaction_date", "transaction_id")
+    ever = _EVER | extra_folds
+    return _with_anomaly_flag(
+        look_back(moments, payments, ["client_id"], span=RECENT_SPAN, recent=_RECENT, ever=ever)
+    )
+
+
+def client_history_at(moment: datetime, facts: DataFrame, **extra_folds: Fold) -> DataFrame:
+    """The same columns for every client with facts before one common moment, which needs no sort."""
+    is_recent = f"transaction_date >= {time_literal_sql(moment - RECENT_SPAN)}"
+    recent = {name: Fold("sum", f"IF({is_recent}, {value}, 0)") for name, value in _RECENT.items()}
+    folds = recent | _EVER | extra_folds
+    return _with_anomaly_flag(
+        facts.where(f"transaction_date < {time_literal_sql(moment)}")
+        .groupBy("client_id")
+        .agg(*(fold.aggregate().alias(name) for name, fold in folds.items()))
+    )
 
 
 def application_features(applications: DataFrame, facts: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ PHRASE_LENGTH = 50
 _MAY_NEED_COMPOSING = r"[^\x{0}-\x{2FF}\x{400}-\x{482}\x{2010}-\x{2027}\x{2116}]"
 
 # The Russian words that answer a review question.
-_ANSWERS = {"да": "YES", "нет": "NO"}
+YES_WORD, NO_WORD = "да", "нет"
+
+# From the start of a reply through its first answer word; the group says which word that was.
+_THROUGH_ANSWER = rf"(?siu)\A(?:.*?\P{{L}})??(?:({YES_WORD})|({NO_WORD}))(?!\p{{L}})[\s\p{{P}}]*"
 
 
 def phrase(description: str = "description", length: int = PHRASE_LENGTH) -> Column:
@@ -46,12 +49,13 @@ def template(description: str = "description") -> Column:
 
 def verdict(reply: str = "reply") -> Column:
     """YES or NO by the first word of a reply that is an answer, else UNCLEAR."""
-    answers = F.filter(words(F.expr(reply)), lambda word: word.isin(*_ANSWERS))
-    meanings = F.create_map(*(F.lit(text) for pair in _ANSWERS.items() for text in pair))
-    return F.coalesce(F.try_element_at(meanings, F.get(answers, 0)), F.lit("UNCLEAR"))
+    return (
+        F.when(F.regexp_extract(reply, _THROUGH_ANSWER, 1) != "", "YES")
+        .when(F.regexp_extract(reply, _THROUGH_ANSWER, 2) != "", "NO")
+        .otherwise("UNCLEAR")
+    )
 
 
 def reason(reply: str = "reply") -> Column:
     """What a reply says after its answer, or the whole reply when it has none."""
-    through_answer = rf"(?siu)\A(?:.*?\P{{L}})??(?:{'|'.join(_ANSWERS)})(?!\p{{L}})[\s\p{{P}}]*"
-    return F.regexp_replace(reply, through_answer, "")
+    return F.regexp_replace(reply, _THROUGH_ANSWER, "")

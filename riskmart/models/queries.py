@@ -21,7 +21,7 @@ def risky_client_model(
 ) -> DataFrame:
     """Each client's chance of being marked risky, as seen half a year ahead."""
     bank = Bank(spark, source_dir)
-    return scoring.early_risk_scores(bank.facts("description"), bank.clients, cutoff)
+    return scoring.early_risk_scores(bank.facts(scoring.IS_WATCHED), bank.clients, cutoff)
 
 
 def credit_decision_model(
@@ -29,8 +29,8 @@ def credit_decision_model(
 ) -> DataFrame:
     """Each loan request's chance of approval, from the request and the client's earlier cash flow."""
     bank = Bank(spark, source_dir)
-    applications = bank.read("credit_applications")
-    return scoring.approval_scores(applications, bank.facts("description"), bank.clients, cutoff)
+    facts = bank.facts(scoring.IS_WATCHED)
+    return scoring.approval_scores(bank.read("credit_applications"), facts, bank.clients, cutoff)
 
 
 def review_triage_model(
@@ -38,8 +38,8 @@ def review_triage_model(
 ) -> DataFrame:
     """Each review's chance of ending in a request for documents, to save costly model calls."""
     bank = Bank(spark, source_dir)
-    reviews = bank.read("past_reviews")
-    return scoring.triage_scores(reviews, bank.facts("description"), bank.clients, cutoff)
+    facts = bank.facts(scoring.IS_WATCHED)
+    return scoring.triage_scores(bank.read("past_reviews"), facts, bank.clients, cutoff)
 
 
 def payment_direction_model(

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.analytics.credit import with_client_history
+from riskmart.analytics.credit import client_history_at, with_client_history
 from riskmart.functions.clock import time_literal_sql
 from riskmart.functions.risk import is_risky
 from riskmart.operators.joins import skew_join
@@ -23,6 +23,9 @@ from riskmart.warehouse.mart import with_standing
 # charter capital and cash.
 WATCHED_STEMS = ("заём", "заем", "займ", "вексел", "цесси", "уставн", "наличн")
 
+# The facts given to these models carry this column in place of the much wider description.
+IS_WATCHED = f"regexp_like(description, '(?iu){'|'.join(WATCHED_STEMS)}') AS is_watched"
+
 
 def log_size(value: str) -> str:
     """SQL for ``ln(1 + value)``, with null and negative values read as zero."""
@@ -35,6 +38,11 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})"))
 
 
+_EXTRA_HISTORY = {
+    "log_amounts": Fold("sum", log_size("abs(amount)")),
+    "watched_payments": Fold("sum", "CAST(is_watched AS int)"),
+}
+
 _BEHAVIOUR = (
     log_size("tx_count"),
     log_size("tx_count_90d"),
@@ -47,7 +55,7 @@ _BEHAVIOUR = (
     log_size("watched_payments"),
     log_size("datediff(moment, last_payment_at)"),
     log_size("datediff(moment, registration_date)"),
-    "tx_count = 0",
+    "last_payment_at IS NULL",
 )
 
 _REQUEST = (
@@ -65,13 +73,7 @@ def _with_behaviour(
     """Add what the ``_BEHAVIOUR`` features need to rows with a ``client_id`` and a ``moment``."""
     registered = clients.select("client_id", "registration_date")
     known = skew_join(moments, registered, "client_id", "left", spread=row_id)
-    is_watched = f"regexp_like(description, '(?iu){'|'.join(WATCHED_STEMS)}')"
-    return with_client_history(
-        Timeline(known, "moment", row_id),
-        facts,
-        log_amounts=Fold("sum", log_size("abs(amount)")),
-        watched_payments=Fold("sum", f"CAST({is_watched} AS int)"),
-    )
+    return with_client_history(Timeline(known, "moment", row_id), facts, **_EXTRA_HISTORY)
 
 
 def with_probability(
@@ -100,15 +102,14 @@ def early_risk_scores(
 
     Clients whose id is divisible by ``hold_out_every`` are scored but not learned from.
     """
-    cutoff_time = time_literal_sql(cutoff)
     labelled = with_standing(clients, facts).select(
         "client_id",
+        "registration_date",
         F.expr(f"client_id % {hold_out_every} = 0 AS held_out"),
         is_risky().alias("is_risky_client"),
-        F.expr(f"{cutoff_time} AS moment"),
+        F.expr(f"{time_literal_sql(cutoff)} AS moment"),
     )
-    earlier = facts.where(f"transaction_date < {cutoff_time}")
-    rows = _with_behaviour(labelled, "client_id", earlier, clients)
+    rows = labelled.join(client_history_at(cutoff, facts, **_EXTRA_HISTORY), "client_id", "left")
     return with_probability(rows, _BEHAVIOUR, "is_risky_client", "NOT held_out", "score").select(
         "client_id", "held_out", "is_risky_client", "score"
     )

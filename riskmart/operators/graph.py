@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
-from riskmart.runtime import materialize
+from riskmart.runtime import fits_broadcast, materialize
 
-STEPS_PER_PASS = 4
-RANK_STEPS_PER_PASS = 10
+STEPS_PER_PASS = 5
+RANK_STEPS_PER_PASS = 9
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
@@ -37,6 +37,17 @@ def at_end(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     return skew_join(edges, nodes.withColumnRenamed("node", end), end, spread=spread)
 
 
+def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins node states to the edges leaving them, for use in many steps.
+
+    Edges within the broadcast threshold are broadcast once per pass instead of being shuffled.
+    """
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    if fits_broadcast(edges):
+        return lambda nodes: nodes.join(F.broadcast(edges), F.expr("node = src"))
+    return lambda nodes: at_end(edges, "src", nodes)
+
+
 def spread_minimum(
     seeds: DataFrame,
     edges: DataFrame,
@@ -49,27 +60,30 @@ def spread_minimum(
     A smaller value must never make a larger offer. Only nodes that have just improved make offers.
     ``shortcuts`` derives further edges from the current values, to cross long chains in few passes.
     """
-    state = materialize(
-        seeds.groupBy("node").agg(F.expr("min(value) AS value"), F.expr("true AS improved"))
-    )
-    while not (frontier := state.where("improved").drop("improved")).isEmpty():
-        routes = edges.unionByName(shortcuts(state)) if shortcuts else edges
-        routes = routes.where("src IS NOT NULL AND dst IS NOT NULL")
-        offers = [state.selectExpr("node", "value", "value AS held")]
-        for _ in range(STEPS_PER_PASS):
+    state = frontier = materialize(seeds.groupBy("node").agg(F.expr("min(value) AS value")))
+    send = _sender(edges)
+    while True:
+        offers = [state.selectExpr("node", "value", "0 AS step")]
+        for step in range(1, STEPS_PER_PASS + 1):
             frontier = (
-                at_end(routes, "src", frontier)
+                send(frontier)
                 .where(f"({offer}) IS NOT NULL")
                 .groupBy(F.expr("dst AS node"))
-                .agg(F.expr(f"min({offer}) AS value"))
+                .agg(F.expr(f"min({offer}) AS value"), F.expr(f"{step} AS step"))
             )
             offers.append(frontier)
         state = materialize(
             union_all(offers)
             .groupBy("node")
-            .agg(F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(held) AS improved"))
+            .agg(F.expr("min(struct(value, step)) AS best"))
+            .selectExpr("node", "best.*")
         )
-    return state.drop("improved")
+        # A value that arrived before the last step has been passed on already.
+        if state.where(f"step = {STEPS_PER_PASS}").isEmpty():
+            return state.drop("step")
+        frontier = state.where("step > 0")
+        if shortcuts:
+            send = _sender(edges.unionByName(shortcuts(state)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -155,26 +169,32 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree"))
     at_least_as_high = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
 
-    estimates, previous_sum = degrees.withColumnRenamed("degree", "core"), None
+    send = _sender(links)
+
+    estimates = degrees.withColumnRenamed("degree", "core")
     while True:
         for _ in range(STEPS_PER_PASS):
+            previous = estimates
             estimates = (
-                at_end(links, "src", estimates)
+                send(previous)
                 .groupBy("dst", "core")
                 .count()
                 .withColumn("supporters", at_least_as_high)
                 .groupBy(F.expr("dst AS node"))
                 .agg(F.expr("max(least(core, supporters)) AS core"))
             )
-        estimates = materialize(estimates)
-        (current_sum,) = estimates.selectExpr("sum(core)").first()
-        if current_sum == previous_sum:
+        last_two = materialize(
+            estimates.union(previous)
+            .groupBy("node")
+            .agg(F.expr("min(core) AS core"), F.expr("min(core) < max(core) AS lowered"))
+        )
+        estimates = last_two.drop("lowered")
+        if last_two.where("lowered").isEmpty():
             return degrees.join(estimates, "node")
-        previous_sum = current_sum
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
 ) -> DataFrame:
     """Each ``node``'s ``score`` under weighted PageRank; edges carry a positive ``weight``.
 
@@ -190,11 +210,12 @@ def page_rank(
     )
     direct = links.selectExpr("dst AS node", "share AS inflow", "0D AS gain")
     sums = (F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain"))
+    send = _sender(links)
 
     state = direct.selectExpr("node", "inflow", "inflow AS gain").groupBy("node").agg(*sums)
     while not state.where(f"gain > {tolerance}").isEmpty():
         for _ in range(RANK_STEPS_PER_PASS):
-            passed_on = at_end(links, "src", state).selectExpr(
+            passed_on = send(state).selectExpr(
                 "dst AS node", "share * inflow AS inflow", "share * gain AS gain"
             )
             state = passed_on.union(direct).groupBy("node").agg(*sums)

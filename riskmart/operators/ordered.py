@@ -37,6 +37,9 @@ class Fold:
     function: str
     value: str
 
+    def aggregate(self) -> Column:
+        return F.expr(f"{self.function}({self.value})")
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add ``name``: consecutive integers from ``after + 1`` in ascending ``order``.
@@ -74,7 +77,7 @@ def preceding(
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = earlier.partitionBy(*keys).orderBy("_slice")
     earlier_rows = earlier.partitionBy("_slice", *keys).orderBy(*order)
-    folded = {name: F.expr(f"{fold.function}({fold.value})") for name, fold in folds.items()}
+    folded = {name: fold.aggregate() for name, fold in folds.items()}
 
     # Only the first key of a slice can continue an earlier one: at most one row per slice remains.
     carried = (

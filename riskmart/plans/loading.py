@@ -4,40 +4,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal
 from riskmart.operators.rows import latest
-from riskmart.runtime import scratch_scope
+from riskmart.runtime import concurrently, scratch_scope
 from riskmart.sources.bank import Bank
 from riskmart.sources.tables import KeyedTable
 from riskmart.warehouse.deliveries import Delivery
-from riskmart.warehouse.dimensions import (
-    Dimensions,
-    fill_calendar,
-    load_clients,
-    seed_payment_types,
-)
-from riskmart.warehouse.facts import (
-    PAYMENT_COLUMNS,
-    append_facts,
-    match_counts,
-    star_join,
-    with_client_ids,
-)
+from riskmart.warehouse.dimensions import fill_calendar, load_clients, seed_payment_types
+from riskmart.warehouse.facts import PAYMENT_COLUMNS, append_facts, match_counts
 from riskmart.warehouse.layers import Warehouse
+from riskmart.warehouse.star import Dimensions
 from riskmart.warehouse.turnover import merge_turnover, monthly_turnover
 
 logger = logging.getLogger(__name__)
 
 
-def seed_lookups(warehouse: Warehouse) -> None:
-    """Fill the calendar and the payment types of a warehouse that has none yet."""
+def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Upsert a delivery's clients, and fill the calendar and payment types if there are none yet."""
+    steps = [partial(load_clients, warehouse, delivery)]
     if not warehouse.dim_date.commits():
-        fill_calendar(warehouse)
+        steps.append(partial(fill_calendar, warehouse))
     if not warehouse.dim_type.commits():
-        seed_payment_types(warehouse)
+        steps.append(partial(seed_payment_types, warehouse))
+    concurrently(warehouse.spark, steps)
 
 
 def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -54,8 +47,7 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
     run_no = len(finished)
     logger.info("run %d loads %s", run_no, delivery.label)
 
-    seed_lookups(warehouse)
-    load_clients(warehouse, delivery)
+    load_dimensions(warehouse, delivery)
 
     payments = delivery.payments
     if warehouse.rejected.commits():
@@ -96,9 +88,7 @@ def merge_new_runs(warehouse: Warehouse, totals: KeyedTable) -> None:
     dimensions = Dimensions.stored_in(warehouse)
     for run_no, run in enumerate(warehouse.runs.commits()):
         if not totals.has(run.label):
-            facts = star_join(warehouse.facts.added_by(run.label), dimensions)
-            monthly = with_client_ids(
-                monthly_turnover(facts, "client_sk"), dimensions.clients, spread="month_start"
-            )
+            facts = dimensions.describe(warehouse.facts.added_by(run.label))
+            monthly = dimensions.with_client_ids(monthly_turnover(facts, "client_sk"), "month_start")
             additions = monthly.withColumnRenamed("client_id_nk", "client_id").drop("client_sk")
             merge_turnover(totals, additions, run_no, run.label)

@@ -7,24 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.plans.end_to_end import build_warehouse
 from riskmart.plans.loading import merge_new_runs, run_load, run_loads, scratch_warehouse
 from riskmart.sources.bank import Bank
-from riskmart.warehouse import reports
 from riskmart.warehouse.deliveries import all_deliveries, extracts
-from riskmart.warehouse.dimensions import Dimensions
-from riskmart.warehouse.facts import star_join, with_client_ids
 from riskmart.warehouse.layers import MART, Warehouse
 from riskmart.warehouse.mart import profile_changes, refresh_mart
+from riskmart.warehouse.reports import publish_reports
+from riskmart.warehouse.star import Dimensions
 from riskmart.warehouse.turnover import cashflow, turnover_table
 
 
-def _published(warehouse: Warehouse, report: reports.Report) -> DataFrame:
-    reports.publish_reports(warehouse, (report,))
-    return warehouse.view(report.name)
-
-
 def load_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after loading the export, with each fact's client id."""
     warehouse = scratch_warehouse(Bank(spark, source_dir))
-    return with_client_ids(warehouse.facts.read(), warehouse.dim_client.read()).select(
+    return Dimensions.stored_in(warehouse).with_client_ids(warehouse.facts.read()).select(
         "fact_id",
         "transaction_id_nk",
         "client_sk",
@@ -42,8 +36,8 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     warehouse = Warehouse.scratch(spark)
     run_loads(warehouse, all_deliveries(Bank(spark, source_dir)))
     dimensions = Dimensions.stored_in(warehouse)
-    facts = with_client_ids(warehouse.facts.read(), dimensions.clients)
-    return star_join(facts, dimensions).selectExpr(
+    facts = dimensions.with_client_ids(warehouse.facts.read())
+    return dimensions.describe(facts).selectExpr(
         "fact_id",
         "transaction_id_nk",
         "client_id_nk",
@@ -66,31 +60,12 @@ def client_financial_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_mart(scratch_warehouse(Bank(spark, source_dir)))
 
 
-def monthly_client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published cash-flow report: income, outgoings and net flow per client and month."""
-    return _published(scratch_warehouse(Bank(spark, source_dir)), reports.MONTHLY_CLIENT_SUMMARY)
-
-
-def industry_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published portfolio risk report: anomaly rate and income-trend mix per industry."""
-    warehouse = scratch_warehouse(Bank(spark, source_dir))
-    refresh_mart(warehouse)
-    return _published(warehouse, reports.INDUSTRY_RISK_SUMMARY)
-
-
-def top_anomaly_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published monitoring report: all flagged clients, the most extreme first."""
-    warehouse = scratch_warehouse(Bank(spark, source_dir))
-    refresh_mart(warehouse)
-    return _published(warehouse, reports.TOP_ANOMALY_CLIENTS)
-
-
 def mart_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clients whose risk picture changes when the mart is refreshed after the extracts."""
     bank = Bank(spark, source_dir)
     warehouse = scratch_warehouse(bank)
     before = refresh_mart(warehouse)
-    reports.publish_reports(warehouse)
+    publish_reports(warehouse)
     run_loads(warehouse, extracts(bank))
     return profile_changes(before, refresh_mart(warehouse))
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans.loading import scratch_warehouse
 from riskmart.review.chat import ChatModel, DryRunModel
 from riskmart.review.features import portfolio_summary, with_risk_features
 from riskmart.review.inference import review_flagged, review_shortlist
 from riskmart.review.verdicts import verdicts_by_client
 from riskmart.sources.bank import Bank
-from riskmart.warehouse.mart import refresh_mart, with_standing
+from riskmart.warehouse.mart import preview_profiles, scratch_mart, with_standing
 
 _DRY_RUN = DryRunModel()
 _DRY_RUN_WITH_SMALL_CONTEXT = DryRunModel(max_prompt_length=4000)
@@ -18,7 +17,7 @@ _DRY_RUN_WITH_SMALL_CONTEXT = DryRunModel(max_prompt_length=4000)
 
 def risk_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart prepared for scoring: gaps filled, trend encoded and risky clients marked."""
-    return with_risk_features(refresh_mart(scratch_warehouse(Bank(spark, source_dir))))
+    return with_risk_features(preview_profiles(Bank(spark, source_dir)))
 
 
 def portfolio_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,9 +28,7 @@ def portfolio_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_review(spark: SparkSession, source_dir: str, model: ChatModel = _DRY_RUN) -> DataFrame:
     """The messages and raw model replies for a shortlist of three flagged clients."""
-    warehouse = scratch_warehouse(Bank(spark, source_dir))
-    refresh_mart(warehouse)
-    return review_shortlist(warehouse, model).select(
+    return review_shortlist(scratch_mart(Bank(spark, source_dir)), model).select(
         "client_id_nk", "company_name", "income_trend_label", "system_message", "prompt", "reply"
     )
 
@@ -40,9 +37,7 @@ def batch_review(
     spark: SparkSession, source_dir: str, model: ChatModel = _DRY_RUN_WITH_SMALL_CONTEXT
 ) -> DataFrame:
     """The stored model reply or failure for every flagged client."""
-    warehouse = scratch_warehouse(Bank(spark, source_dir))
-    refresh_mart(warehouse)
-    return review_flagged(warehouse, model).select(
+    return review_flagged(scratch_mart(Bank(spark, source_dir)), model).select(
         "client_id_nk", "is_risky_client", "prompt", "status", "reply", "error"
     )
 

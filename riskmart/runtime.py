@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -47,6 +49,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def concurrently(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Run independent writes side by side, so that a small one never has the cluster to itself."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    for step in running:
+        step.result()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; only a local session may do without one."""
     context = spark.sparkContext

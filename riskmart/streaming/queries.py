@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans.loading import seed_lookups
+from riskmart.plans.loading import load_dimensions
 from riskmart.runtime import scratch_folder
 from riskmart.sources.bank import Bank
 from riskmart.streaming.alerts import PaymentAlerts, PaymentBursts, TransferMatching
@@ -12,9 +12,8 @@ from riskmart.streaming.loads import ClientUpsert, FactLoad
 from riskmart.streaming.totals import MonthlyTurnover, RiskFlags
 from riskmart.streaming.windows import MessageQuality, VelocityWindows
 from riskmart.warehouse.deliveries import Delivery
-from riskmart.warehouse.dimensions import load_clients
-from riskmart.warehouse.facts import with_client_ids
 from riskmart.warehouse.layers import Warehouse
+from riskmart.warehouse.star import Dimensions
 
 # A micro-batch takes about this much input per core, so a backlog is worked off in restartable steps.
 _BYTES_PER_CORE = 512 * 2**20
@@ -39,10 +38,10 @@ def stream_fact_load(
     """
     bank = Bank(spark, source_dir)
     warehouse = Warehouse(spark, state_dir) if state_dir else Warehouse.scratch(spark)
-    seed_lookups(warehouse)
-    load_clients(warehouse, Delivery(bank))
+    load_dimensions(warehouse, Delivery(bank))
     job = FactLoad(warehouse, f"{warehouse.root}/fact_stream", bank.accounts)
-    return with_client_ids(job.catch_up(_arriving(bank)), warehouse.dim_client.read()).select(
+    facts = job.catch_up(_arriving(bank))
+    return Dimensions.stored_in(warehouse).with_client_ids(facts).select(
         "fact_id",
         "transaction_id_nk",
         "client_id_nk",

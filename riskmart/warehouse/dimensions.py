@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,27 +41,6 @@ def payment_types(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS types(type_id, type_name)")
 
 
-class Dimensions(NamedTuple):
-    """The three lookups that turn a payment into a fact."""
-
-    dates: DataFrame
-    clients: DataFrame
-    types: DataFrame
-
-    @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> Dimensions:
-        return cls(
-            warehouse.dim_date.read(), warehouse.dim_client.read(), warehouse.dim_type.read()
-        )
-
-    @classmethod
-    def preview(cls, clients: DataFrame) -> Dimensions:
-        """The keys that a load of these clients would know, to try payments without loading."""
-        spark = clients.sparkSession
-        keys = clients.selectExpr("client_id AS client_sk", "client_id AS client_id_nk")
-        return cls(calendar_days(spark), keys, payment_types(spark))
-
-
 def fill_calendar(
     warehouse: Warehouse, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> None:

@@ -12,8 +12,8 @@ from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import number_rows
 from riskmart.schemas import REJECTION_REASONS
 from riskmart.sources.bank import CORE_COLUMNS
-from riskmart.warehouse.dimensions import Dimensions
 from riskmart.warehouse.layers import Warehouse
+from riskmart.warehouse.star import Dimensions
 
 PAYMENT_COLUMNS = ("transaction_id", *CORE_COLUMNS, "description")
 
@@ -21,10 +21,9 @@ PAYMENT_COLUMNS = ("transaction_id", *CORE_COLUMNS, "description")
 def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each payment's dimension keys, a flag per missed lookup, and ``rejected`` for any miss.
 
-    Accounts are resolved to client keys first, so the payments take part in one large join. The
-    other two lookups hold a row per day and per direction, and are broadcast.
+    Accounts are resolved to client keys first, so the payments take part in only one large join.
     """
-    client_keys = dimensions.clients.selectExpr("client_id_nk AS client_id", "client_sk")
+    client_keys = dimensions.dim_client.selectExpr("client_id_nk AS client_id", "client_sk")
     owners = skew_join(
         accounts.selectExpr("account_id", "client_id"),
         client_keys,
@@ -32,13 +31,13 @@ def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimension
         "left",
         spread="account_id",
     ).selectExpr("account_id", "client_sk", "true AS has_account")
-    days = dimensions.dates.selectExpr("date_id", "actual_date")
+    days = dimensions.dim_date.selectExpr("date_id", "actual_date")
     return (
         skew_join(
             payments, owners, "account_id", "left", spread="transaction_id", no_larger_than=accounts
         )
         .join(F.broadcast(days), F.expr("CAST(transaction_date AS date) = actual_date"), "left")
-        .join(F.broadcast(dimensions.types), F.expr("transaction_type = type_name"), "left")
+        .join(F.broadcast(dimensions.dim_type), F.expr("transaction_type = type_name"), "left")
         .selectExpr(
             *payments.columns,
             "client_sk",
@@ -103,20 +102,3 @@ def append_facts(
     table.append(facts, label)
     warehouse.publish(table)
     return resolved.drop("fact_id")
-
-
-def star_join(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Stored facts with their day, direction and amount under the source's column names."""
-    days = dimensions.dates.selectExpr("date_id", "actual_date AS transaction_date")
-    types = dimensions.types.selectExpr("type_id", "type_name AS transaction_type")
-    return (
-        facts.join(F.broadcast(days), "date_id")
-        .join(F.broadcast(types), "type_id")
-        .withColumn("amount", F.col("amount_rub"))
-    )
-
-
-def with_client_ids(rows: DataFrame, dim_client: DataFrame, spread: str = "fact_id") -> DataFrame:
-    """Add the ``client_id_nk`` behind each row's ``client_sk``."""
-    keys = dim_client.selectExpr("client_sk", "client_id_nk")
-    return skew_join(rows, keys, "client_sk", spread=spread)

@@ -10,9 +10,9 @@ from riskmart.functions.risk import ANOMALY_FACTOR
 from riskmart.functions.text import phrase
 from riskmart.operators.ordered import top_per_group
 from riskmart.schemas import CLIENT_PROFILE
-from riskmart.warehouse.dimensions import Dimensions
-from riskmart.warehouse.facts import star_join
+from riskmart.sources.bank import Bank
 from riskmart.warehouse.layers import Warehouse
+from riskmart.warehouse.star import Dimensions, preview_facts
 from riskmart.warehouse.turnover import client_standing, monthly_turnover
 
 KEYWORD_SEPARATOR = " | "
@@ -90,8 +90,8 @@ def client_profiles(
     fanout_totals: bool = False,
 ) -> DataFrame:
     """The mart's rows for a star schema; ``fanout_totals`` swaps in the inflated lifetime totals."""
-    payments = star_join(facts, dimensions)
-    profile = with_standing(dimensions.clients, payments, "client_sk", factor).join(
+    payments = dimensions.describe(facts)
+    profile = with_standing(dimensions.dim_client, payments, "client_sk", factor).join(
         keyword_lists(facts, "client_sk"), "client_sk", "left"
     )
     if fanout_totals:
@@ -118,6 +118,18 @@ def refresh_mart(
     return warehouse.profile.read()
 
 
+def preview_profiles(bank: Bank) -> DataFrame:
+    """The mart's rows straight from an export."""
+    return client_profiles(preview_facts(bank, "description"), Dimensions.preview(bank))
+
+
+def scratch_mart(bank: Bank) -> Warehouse:
+    """A warehouse in scratch space that stores only the mart of an export, not its facts."""
+    warehouse = Warehouse.scratch(bank.spark)
+    warehouse.profile.replace(preview_profiles(bank))
+    return warehouse
+
+
 def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The clients that are new to the mart, or whose trend label or anomaly flag has changed."""
 

@@ -12,18 +12,19 @@ from riskmart.runtime import scratch_folder
 from riskmart.schemas import CALENDAR_END, CALENDAR_START
 from riskmart.sources.bank import CORE_COLUMNS, EXPORTED, Bank
 from riskmart.sources.tables import AppendTable
-from riskmart.warehouse import audits, history, mart
+from riskmart.warehouse import audits, history, mart, reports
 from riskmart.warehouse.deliveries import all_deliveries, extracts
-from riskmart.warehouse.dimensions import Dimensions, fill_calendar, load_clients
+from riskmart.warehouse.dimensions import fill_calendar, load_clients
 from riskmart.warehouse.facts import match_counts, resolve_keys
 from riskmart.warehouse.key_map import PAYMENT_KEYS, extend_key_map
 from riskmart.warehouse.layers import Warehouse
 from riskmart.warehouse.source_layer import load_source_tables, table_totals
+from riskmart.warehouse.star import Dimensions, preview_facts
 
 
 def _resolved(bank: Bank, *columns: str) -> DataFrame:
     payments = bank.payments(*CORE_COLUMNS, *columns)
-    return resolve_keys(payments, bank.accounts, Dimensions.preview(bank.clients))
+    return resolve_keys(payments, bank.accounts, Dimensions.preview(bank))
 
 
 def load_source_layer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,6 +59,30 @@ def load_dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.dim_client.read()
 
 
+def monthly_client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cash-flow report: income, outgoings and net flow per client and month."""
+    bank = Bank(spark, source_dir)
+    dimensions = Dimensions.preview(bank)._asdict()
+    return reports.MONTHLY_CLIENT_SUMMARY.over(facts=preview_facts(bank), **dimensions)
+
+
+def industry_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The portfolio risk report: anomaly rate and income-trend mix per industry."""
+    bank = Bank(spark, source_dir)
+    return reports.INDUSTRY_RISK_SUMMARY.over(
+        profile=mart.scratch_mart(bank).profile.read(),
+        dim_client=Dimensions.preview(bank).dim_client,
+    )
+
+
+def top_anomaly_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monitoring report: all flagged clients, the most extreme first."""
+    bank = Bank(spark, source_dir)
+    return reports.TOP_ANOMALY_CLIENTS.over(
+        profile=mart.scratch_mart(bank).profile.read(), facts=preview_facts(bank)
+    )
+
+
 def key_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many exported payments find each dimension key, and how many a load would keep."""
     return match_counts(_resolved(Bank(spark, source_dir)))

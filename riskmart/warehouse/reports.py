@@ -24,8 +24,10 @@ class Report(NamedTuple):
     query: str
 
     def over(self, **inputs: DataFrame) -> DataFrame:
-        """Run the report on DataFrames, passed under the input names that it uses."""
-        return next(iter(inputs.values())).sparkSession.sql(self.query, **inputs)
+        """Publish the report over DataFrames as this session's view ``v_<name>``, and return it."""
+        spark = next(iter(inputs.values())).sparkSession
+        spark.sql(self.query, **inputs).createOrReplaceTempView(f"v_{self.name}")
+        return spark.table(f"v_{self.name}")
 
 
 # Facts are summed by key first; names and regions join the far smaller result.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskmart.operators.rows import union_all
 from riskmart.quality.constraints import apply_defaults, missing_values, require_none
+from riskmart.runtime import concurrently
 from riskmart.schemas import MONEY_TOTAL
 from riskmart.warehouse.layers import SOURCE, Warehouse
 
@@ -28,9 +30,9 @@ def load_source_tables(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) ->
             for table, rows in complete.items()
         }
     )
-    for table, rows in complete.items():
-        table.insert_absent(rows)
-        warehouse.publish(table)
+    appends = [partial(table.insert_absent, rows) for table, rows in complete.items()]
+    concurrently(warehouse.spark, appends)
+    warehouse.publish(*complete)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
