@@ -28,7 +28,7 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer ``key`` is not stored yet. Both sides hold each key at most once.
+    """The rows whose ``key`` is not stored yet. Both sides hold each key at most once.
 
     Only the stored keys within the range of the incoming ones are read. Ids mostly grow with time,
     so Parquet statistics let a small delivery skip nearly all of a large table.
@@ -36,7 +36,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
     if low is None:
         return rows
-    return rows.join(stored.where(f"{key} BETWEEN {low} AND {high}").select(key), key, "left_anti")
+    return rows.join(stored.where(F.col(key).between(low, high)).select(key), key, "left_anti")
 
 
 def overwrite_matching(

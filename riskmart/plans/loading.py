@@ -55,6 +55,9 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         waiting = warehouse.rejected.read().selectExpr(*PAYMENT_COLUMNS, "false AS is_newer")
         payments = latest(delivered.unionByName(waiting), ["transaction_id"], "is_newer")
 
+    was_stopped = warehouse.facts.has(delivery.label)
+    already_kept = warehouse.facts.added_by(delivery.label).count() if was_stopped else 0
+
     with scratch_scope(warehouse.spark):
         resolved = append_facts(
             warehouse,
@@ -66,7 +69,7 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         )
         warehouse.rejected.replace(resolved.where("rejected"), delivery.label)
         run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
-        warehouse.runs.append(match_counts(resolved).withColumns(run), delivery.label)
+        warehouse.runs.append(match_counts(resolved, already_kept).withColumns(run), delivery.label)
     warehouse.publish(warehouse.rejected, warehouse.runs)
 
 

@@ -49,6 +49,13 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each run of the recurring load, how many waiting payments it saw, matched and kept."""
+    warehouse = Warehouse.scratch(spark)
+    run_loads(warehouse, all_deliveries(Bank(spark, source_dir)))
+    return warehouse.runs.read()
+
+
 def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the nine relations published by a build from nothing."""
     target = Warehouse.scratch(spark)

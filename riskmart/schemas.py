@@ -79,7 +79,7 @@ def extract_of(relation: Relation) -> Relation:
 def staged_form_of(relation: Relation) -> Relation:
     """Shape of unchecked rows offered to a table: an arrival number, and amounts still as text."""
     as_text = dict.fromkeys(relation.money_columns, "string")
-    return Relation(relation.name, {"row_id": "bigint", **relation.columns, **as_text})
+    return Relation(f"staged_{relation.name}", {"row_id": "bigint", **relation.columns, **as_text})
 
 
 CLIENTS = Relation(

@@ -23,7 +23,10 @@ BURST_GAP = timedelta(minutes=30)
 MIN_BURST = 5
 SETTLEMENT_TIME = timedelta(hours=24)
 
-ALERTS = ACCOUNT_PAYMENTS.with_columns(history_count="bigint", history_amount=MONEY_TOTAL)
+ALERTS = Relation(
+    "payment_alerts",
+    {**ACCOUNT_PAYMENTS.columns, "history_count": "bigint", "history_amount": MONEY_TOTAL},
+)
 
 RUNS = Relation(
     "payment_runs",

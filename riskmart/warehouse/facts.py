@@ -52,15 +52,21 @@ def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimension
     )
 
 
-def match_counts(resolved: DataFrame) -> DataFrame:
-    """One row: the payments seen, those with an account, their matches per lookup, those kept."""
+def match_counts(resolved: DataFrame, already_kept: int = 0) -> DataFrame:
+    """One row: the payments seen, those with an account, their matches per lookup, those kept.
+
+    ``already_kept`` adds the payments that a stopped attempt at the same load has stored.
+    """
+    conditions = {
+        "source_rows": "true",
+        "extracted_rows": "NOT no_account",
+        "client_matches": "NOT (no_account OR no_client)",
+        "type_matches": "NOT (no_account OR no_type)",
+        "date_matches": "NOT (no_account OR no_date)",
+        "kept_rows": "NOT rejected",
+    }
     return resolved.selectExpr(
-        "count(*) AS source_rows",
-        "count_if(NOT no_account) AS extracted_rows",
-        "count_if(NOT (no_account OR no_client)) AS client_matches",
-        "count_if(NOT (no_account OR no_type)) AS type_matches",
-        "count_if(NOT (no_account OR no_date)) AS date_matches",
-        "count_if(NOT rejected) AS kept_rows",
+        *(f"count_if({holds}) + {already_kept} AS {name}" for name, holds in conditions.items())
     )
 
 

@@ -33,6 +33,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.prefix = prefix
         self.layer_of: dict[Table, str] = {}
+        self._created_layers: set[str] = set()
 
         self.source = {
             relation.name: self._table(AppendTable, SOURCE, relation)
@@ -98,8 +99,14 @@ class Warehouse:
         return table
 
     def _create_layer(self, layer: str) -> None:
-        location = _quoted(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+        if layer in self._created_layers:
+            return
+        name, location = f"{self.prefix}{layer}", f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+        taken = self.spark.catalog.getDatabase(name).locationUri
+        if qualified(self.spark, taken) != location:
+            raise ValueError(f"{name} belongs to {taken}; give this warehouse another prefix")
+        self._created_layers.add(layer)
 
     def _declare(self, table: Table, location: str, partitioning: str = "") -> None:
         self.spark.sql(

@@ -136,12 +136,15 @@ def final_plan(frame):
 
 @contextmanager
 def setting(spark, key, value):
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 class Stopped(Exception):
