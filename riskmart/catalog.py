@@ -39,7 +39,7 @@ def queries(*areas: str) -> dict[str, Query]:
     }
 
 
-def reference_sql(name: str) -> str | None:
+def plain_sql(name: str) -> str | None:
     """Plain DuckDB SQL for a result over the exported tables, or None where there is none.
 
     It lies in ``<area>/sql/<name>.sql``. There ``{other}`` stands for the statement of that name.
@@ -52,4 +52,4 @@ def reference_sql(name: str) -> str | None:
 
 
 def _included(placeholder: re.Match[str]) -> str:
-    return "\n" + indent(reference_sql(placeholder[1]), "    ")
+    return "\n" + indent(plain_sql(placeholder[1]), "    ")

@@ -19,6 +19,7 @@ _SEGMENT_FEATURES = {
     "log_max": "log1p(max(abs(amount)))",
     "income_share": "count_if(transaction_type = 'INCOME') / count(*)",
 }
+_ROUNDING_NOISE = 1e-12
 
 # The forecast looks at means over this many months before the month in question.
 _LOOKBACKS = (1, 2, 3, 6, 12)
@@ -34,8 +35,12 @@ def peer_groups(facts: DataFrame, segments: int = 6, seed: int = 42) -> DataFram
             *(F.expr(measure).alias(name) for name, measure in _SEGMENT_FEATURES.items())
         )
     )
-    spreads = clients.selectExpr(*(f"stddev_pop({name}) AS {name}" for name in _SEGMENT_FEATURES))
-    scaled = [f"{name} / {spread}D" for name, spread in spreads.first().asDict().items() if spread]
+    spreads = clients.selectExpr(*(f"stddev_pop({name})" for name in _SEGMENT_FEATURES)).first()
+    scaled = [
+        f"{name} / {spread}D"
+        for name, spread in zip(_SEGMENT_FEATURES, spreads)
+        if (spread or 0) > _ROUNDING_NOISE
+    ]
     if not scaled:
         return clients.withColumn("segment", F.lit(0))
     points = clients.withColumn("features", feature_vector(scaled))

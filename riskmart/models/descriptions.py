@@ -30,6 +30,13 @@ MIN_TOPIC_WORD_LENGTH = 4
 LABEL_WORDS = 3
 _SEEDING_POINTS = 20_000
 
+# A description names its purpose first and the goods or documents after it, so its opening words
+# count this many times; every later word counts once.
+_OPENING_WEIGHTS = (4, 4, 2)
+
+# Clusters whose centres are at least this similar differ only in detail and become one topic.
+_SAME_TOPIC_COSINE = 0.75
+
 
 def direction_scores(payments: DataFrame, cutoff: datetime) -> DataFrame:
     """Each payment's chance of being income, learned from typed payments before ``cutoff``."""
@@ -74,21 +81,32 @@ def direction_scores(payments: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def template_topics(templates: DataFrame, topics: int, seed: int) -> DataFrame:
+def _topic_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each unit-length centre, the heaviest words of the group of centres that it resembles."""
+    groups: list[int] = []
+    for index, centre in enumerate(centres):
+        alike = (first for first in groups if centres[first] @ centre >= _SAME_TOPIC_COSINE)
+        groups.append(next(alike, index))
+
+    def name(group: int) -> str:
+        weights = centres[np.equal(groups, group)].mean(axis=0)
+        heaviest = np.argsort(-weights.round(6), kind="stable")[:LABEL_WORDS]
+        return " ".join(vocabulary[word] for word in heaviest if 3 * weights[word] > weights.max())
+
+    return [name(group) for group in groups]
+
+
+def template_topics(templates: DataFrame, max_topics: int, seed: int) -> DataFrame:
     """The ``topic_id`` and ``topic_label`` of each ``(template, uses)`` row with a common word.
 
-    Templates are clustered by the cosine distance of their word sets, and a topic is labelled with
-    the heaviest words of its centre. A description states one purpose in a few words, which suits
-    hard clusters better than a mixture model. Only the vocabulary and the centres are collected.
+    Templates are clustered by the cosine distance of their words. A description states one purpose
+    in a few words, which suits hard clusters better than a mixture model. Only the vocabulary and
+    the centres are collected.
     """
-    worded = materialize(
-        templates.selectExpr(
-            "template",
-            "uses",
-            f"""array_distinct(filter(split(template, ' '),
-                                      word -> length(word) >= {MIN_TOPIC_WORD_LENGTH})) AS words""",
-        )
-    )
+    weight = f"coalesce(get(array{_OPENING_WEIGHTS}, place), 1)"
+    repeats = f"array_repeat(word, IF(length(word) < {MIN_TOPIC_WORD_LENGTH}, 0, {weight}))"
+    words = f"flatten(transform(array_distinct(split(template, ' ')), (word, place) -> {repeats}))"
+    worded = materialize(templates.selectExpr("template", "uses", f"{words} AS words"))
     commonest = (
         worded.selectExpr("explode(words) AS word", "uses")
         .groupBy("word")
@@ -100,7 +118,7 @@ def template_topics(templates: DataFrame, topics: int, seed: int) -> DataFrame:
     if not vocabulary:
         return worded.selectExpr("template", "0 AS topic_id", "'' AS topic_label").where("false")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     known = F.split(F.lit(" ".join(vocabulary)), " ")
     points = counter.transform(worded.where(F.arrays_overlap("words", known)))
 
@@ -110,26 +128,18 @@ def template_topics(templates: DataFrame, topics: int, seed: int) -> DataFrame:
     seedable = points.withColumn(
         "copies", F.ceil(F.col("uses") / all_uses * _SEEDING_POINTS).cast("int")
     ).selectExpr("features", "explode(array_repeat(uses / copies, copies)) AS weight")
-    learner = KMeans(k=topics, distanceMeasure="cosine", weightCol="weight", seed=seed)
+    learner = KMeans(k=max_topics, distanceMeasure="cosine", weightCol="weight", seed=seed)
     model = learner.fit(seedable)
 
-    labels = [
-        " ".join(
-            vocabulary[word]
-            for word in np.argsort(-centre, kind="stable")[:LABEL_WORDS]
-            if centre[word] > 0
-        )
-        for centre in model.clusterCenters()
-    ]
-    # Clusters that earn the same label differ only in detail and become one topic.
-    names = sorted(set(labels))
-    topic_id = F.get(F.lit([names.index(label) for label in labels]), "prediction")
+    labels = _topic_names(np.array(model.clusterCenters()), vocabulary)
+    topics = sorted(set(labels))
+    topic_id = F.get(F.lit([topics.index(label) for label in labels]), "prediction")
     return model.transform(points).select(
-        "template", topic_id.alias("topic_id"), F.get(F.lit(names), topic_id).alias("topic_label")
+        "template", topic_id.alias("topic_id"), F.get(F.lit(topics), topic_id).alias("topic_label")
     )
 
 
-def purpose_mix(facts: DataFrame, topics: int = 40, seed: int = 42) -> DataFrame:
+def purpose_mix(facts: DataFrame, max_topics: int = 64, seed: int = 42) -> DataFrame:
     """Per client and discovered payment purpose: its payments, their turnover and their share.
 
     Payments whose description has no common word are counted under a null topic.
@@ -140,7 +150,7 @@ def purpose_mix(facts: DataFrame, topics: int = 40, seed: int = 42) -> DataFrame
         )
     )
     templates = usage.groupBy("template").agg(F.expr("sum(uses) AS uses"))
-    purposes = template_topics(templates, topics, seed)
+    purposes = template_topics(templates, max_topics, seed)
     return (
         skew_join(usage, purposes, "template", "left", spread="client_id")
         .groupBy("client_id", "topic_id", "topic_label")

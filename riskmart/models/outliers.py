@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ ASPECTS = ("amount", *HABITS)
 _DEGREES_OF_FREEDOM = 30
 _PRIOR_PAYMENTS = 3
 
+# Surprises are compared in steps of a tenth of a nat; all beyond the last step count as equal.
+_STEPS_PER_NAT = 10
+_LAST_STEP = 1000
+
 
 def _habit_surprises(payments: DataFrame) -> DataFrame:
     """Per client, habit and value: how many nats rarer the value is than the client's usual one.
@@ -49,11 +56,32 @@ def _habit_surprises(payments: DataFrame) -> DataFrame:
     )
 
 
+def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each surprise by minus the log of the share of payments that are at least as odd.
+
+    That puts all aspects on one scale. Otherwise counterparties would outweigh the rest just
+    because there are so many of them. One histogram of bounded size per column is collected.
+    """
+    steps = {name: f"least(CAST({name} * {_STEPS_PER_NAT} AS int), {_LAST_STEP})" for name in columns}
+    stacked = ", ".join(f"'{name}', {step}" for name, step in steps.items())
+    bars = scored.selectExpr(f"stack({len(steps)}, {stacked}) AS (name, step)")
+    counts = {(name, step): n for name, step, n in bars.groupBy("name", "step").count().collect()}
+
+    def calibrate(name: str) -> str:
+        heights = [counts.get((name, step), 0) for step in range(_LAST_STEP + 1)]
+        tails = [max(tail, 1) for tail in accumulate(reversed(heights))][::-1]
+        nats = ", ".join(f"{math.log(tails[0] / tail)}D" for tail in tails)
+        return f"array({nats})[{steps[name]}]"
+
+    return scored.withColumns({name: F.expr(calibrate(name)) for name in columns})
+
+
 def surprise_scores(facts: DataFrame) -> DataFrame:
     """Each fact's surprise by amount, time of week, counterparty and wording, and their sum.
 
-    Surprises are in nats and zero for what is usual. ``main_reason`` names the largest, and
-    ``caught_by_rule`` tells whether the fixed anomaly rule flags the payment too.
+    A surprise of s means that one payment in e^s is as unusual for its client in that aspect.
+    ``main_reason`` names the largest, and ``caught_by_rule`` tells whether the fixed anomaly rule
+    flags the payment too.
     """
     payments = materialize(
         facts.select(
@@ -93,13 +121,18 @@ def surprise_scores(facts: DataFrame) -> DataFrame:
         scored = skew_join(scored, found, keys, "left", spread="transaction_id")
 
     surprises = [f"{aspect}_surprise" for aspect in ASPECTS]
-    named = ", ".join(f"struct({aspect}_surprise AS nats, '{aspect}' AS name)" for aspect in ASPECTS)
-    return scored.fillna(0.0, surprises).select(
-        "transaction_id",
-        "client_id",
-        "amount",
-        *surprises,
-        F.expr(f"{' + '.join(surprises)} AS score"),
-        F.expr(f"greatest({named}).name AS main_reason"),
-        exceeds_mean("amount", "client_total", "client_payments").alias("caught_by_rule"),
+    raw = materialize(
+        scored.fillna(0.0, surprises).select(
+            "transaction_id",
+            "client_id",
+            "amount",
+            exceeds_mean("amount", "client_total", "client_payments").alias("caught_by_rule"),
+            *surprises,
+        )
+    )
+    reasons = (f"struct({aspect}_surprise AS nats, '{aspect}' AS name)" for aspect in ASPECTS)
+    return _calibrated(raw, surprises).selectExpr(
+        "*",
+        f"{' + '.join(surprises)} AS score",
+        f"greatest({', '.join(reasons)}).name AS main_reason",
     )

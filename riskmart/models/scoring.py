@@ -1,4 +1,4 @@
-"""Classifiers that judge a client at a moment, from its payments before that moment."""
+"""Classifiers that score a client at a moment, from its payments before that moment."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def with_probability(
 def early_risk_scores(
     facts: DataFrame, clients: DataFrame, cutoff: datetime, hold_out_every: int = 5
 ) -> DataFrame:
-    """Each client's chance of ending up risky, judged from its facts before ``cutoff``.
+    """Each client's chance of ending up risky, estimated from its facts before ``cutoff``.
 
     Clients whose id is divisible by ``hold_out_every`` are scored but not learned from.
     """

@@ -69,15 +69,24 @@ def split_payments(
     min_parts: int = 3,
 ) -> DataFrame:
     """Payments below ``threshold`` that reach it together with recent ones to the same counterparty."""
-    parts = facts.where(
-        f"""transaction_type = 'OUTCOME' AND counterparty_inn IS NOT NULL
-            AND amount > 0 AND amount < {threshold:f}"""
-    ).select("transaction_id", "client_id", "counterparty_inn", "transaction_date", "amount")
+    keys = ["client_id", "counterparty_inn"]
+    small = materialize(
+        facts.where("transaction_type = 'OUTCOME' AND counterparty_inn IS NOT NULL")
+        .where(f"amount > 0 AND amount < {threshold:f}")
+        .select("transaction_id", *keys, "transaction_date", "amount")
+    )
+    # Most pairs never reach the threshold even over all time, and need no sorting.
+    busy_pairs = (
+        small.groupBy(*keys)
+        .agg(F.expr(f"count(*) >= {min_parts} AND sum(amount) >= {threshold:f} AS reaches"))
+        .where("reaches")
+    )
+    parts = skew_join(small, busy_pairs, keys, spread="transaction_id").select(*small.columns)
     return (
         look_back(
             Timeline(parts.drop("amount"), "transaction_date", "transaction_id"),
             Timeline(parts, "transaction_date", "transaction_id"),
-            ["client_id", "counterparty_inn"],
+            keys,
             span=within,
             recent={"window_count": "1", "window_amount": "amount"},
             include_ties=True,

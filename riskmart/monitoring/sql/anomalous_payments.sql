@@ -11,5 +11,5 @@ SELECT
         sign(scaled) * sign(kopecks) * ((20 * abs(scaled) + abs(kopecks)) // nullif(2 * abs(kopecks), 0))
         AS DECIMAL(36, 0)
     ) * 0.1 AS anomaly_ratio
-FROM ({judged_facts})
+FROM ({rated_facts})
 WHERE anomalous

@@ -7,7 +7,7 @@ WITH RECURSIVE
         UNION
         SELECT far, origin FROM reached JOIN links ON near = client_id WHERE origin < far
     ),
-    flagged AS (SELECT DISTINCT client_id, anomalous FROM ({judged_facts}) WHERE anomalous)
+    flagged AS (SELECT DISTINCT client_id, anomalous FROM ({rated_facts}) WHERE anomalous)
 SELECT
     client_id,
     group_id,

@@ -39,7 +39,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that scatters each hot key of ``rows`` and repeats its partners in ``other``.
 
-    Rows with a null key match nothing, so they are scattered without repeating anything.
+    Rows with a null key match nothing, so they are scattered without repeating anything. ``rows``
+    must be deterministic, because both sides derive the same hot keys from it.
     """
     hot = F.broadcast(hot_keys(rows, keys, spread))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)

@@ -20,7 +20,7 @@ from riskmart.operators.joins import null_safe_join
 from riskmart.operators.rows import union_all
 from riskmart.runtime import materialize, shuffle_partitions
 
-# monotonically_increasing_id keeps the row number in its low 33 bits and the partition above.
+# monotonically_increasing_id keeps the row number within the partition in its low 33 bits.
 _ROW_BITS = 33
 
 _COMBINE = {
@@ -41,25 +41,34 @@ class Fold:
         return F.expr(f"{self.function}({self.value})")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add ``name``: consecutive integers from ``after + 1`` in ascending ``order``.
+def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The rows sorted into even slices, each with its ``_slice`` and its ``_position`` in there.
 
-    When ``order`` is unique, the numbers do not depend on how the input is split. The sorted rows
-    are written before they are counted, so a lost executor cannot renumber them. One count per
-    partition is collected.
+    The slice boundaries are sampled, so the result is written once: every reader then sees the
+    same slices, and a lost executor cannot change them.
     """
-    placed = materialize(
+    return materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .selectExpr(
+            "*",
+            "spark_partition_id() AS _slice",
+            f"monotonically_increasing_id() % {1 << _ROW_BITS} AS _position",
+        )
     )
-    partition = f"CAST(shiftright(_place, {_ROW_BITS}) AS int)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Add ``name``: consecutive integers from ``after + 1`` in ascending ``order``.
+
+    When ``order`` is unique, the numbers do not depend on how the input is split. One count per
+    slice is collected.
+    """
+    sliced = _sliced(rows, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=after + 1))
-    return placed.selectExpr(
-        *rows.columns, f"array({firsts})[{partition}] + _place % {1 << _ROW_BITS} AS {name}"
-    )
+    return sliced.selectExpr(*rows.columns, f"array({firsts})[_slice] + _position AS {name}")
 
 
 def preceding(
@@ -68,20 +77,20 @@ def preceding(
     """Add one column per fold, taken over the rows of the same key that come earlier in ``order``.
 
     Null is an ordinary key value. End ``order`` with a row id, so that even rows with one key and
-    one timestamp can be cut into slices. The sliced rows are written once, which pins the sampled
-    boundaries for both readers.
+    one timestamp can be cut into slices.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _sliced(rows, [*keys, *order])
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = earlier.partitionBy(*keys).orderBy("_slice")
     earlier_rows = earlier.partitionBy("_slice", *keys).orderBy(*order)
     folded = {name: fold.aggregate() for name, fold in folds.items()}
 
-    # Only the first key of a slice can continue an earlier one: at most one row per slice remains.
+    # Only the key that opens a slice can continue an earlier one, so neither of the two broadcast
+    # tables has more rows than there are slices.
+    openers = F.broadcast(sliced.where("_position = 0").select(*keys))
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        null_safe_join(sliced, openers, keys, "left_semi")
+        .groupBy(*keys, "_slice")
         .agg(*(column.alias(name) for name, column in folded.items()))
         .select(
             *keys,

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.runtime import broadcast_limit
+
+_KEY_BYTES = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
@@ -28,15 +32,17 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not stored yet. Both sides hold each key at most once.
+    """One of the rows for each ``key`` that is not stored yet.
 
-    Only the stored keys within the range of the incoming ones are read. Ids mostly grow with time,
-    so Parquet statistics let a small delivery skip nearly all of a large table.
+    A small delivery stays cheap beside a large table. Only stored keys within the range of the
+    incoming ones are read, which lets Parquet statistics skip most files, since ids grow with time.
+    And while the incoming keys are few enough to broadcast, no other stored key is shuffled.
     """
-    low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
-    if low is None:
-        return rows
-    return rows.join(stored.where(F.col(key).between(low, high)).select(key), key, "left_anti")
+    low, high, count = rows.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    known = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
+    if count * _KEY_BYTES <= broadcast_limit(rows.sparkSession):
+        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return rows.dropDuplicates([key]).join(known, key, "left_anti")
 
 
 def overwrite_matching(

@@ -16,7 +16,7 @@ from riskmart.warehouse.layers import SOURCE, Warehouse
 ACCEPTED = "ACCEPTED"
 
 
-def judge(
+def with_verdicts(
     staged: DataFrame, relation: Relation, stored: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add each staged row's ``verdict``: the first kind of rule it breaks, or ACCEPTED.
@@ -76,7 +76,7 @@ def admit(
     All verdicts are stored under the ``batch`` name before the first row is appended. A rerun
     reuses them, and so does not mistake its own rows for duplicates.
     """
-    judged: dict[str, DataFrame] = {}
+    checked: dict[str, DataFrame] = {}
     valid: dict[str, DataFrame] = {}
     for relation in OPERATIONAL:
         name, keys = relation.name, relation.unique_columns
@@ -87,14 +87,14 @@ def admit(
             continue
         intake = intake_table(warehouse, relation)
         if not intake.has(batch):
-            verdicts = judge(staged[name], relation, valid[name], valid)
+            verdicts = with_verdicts(staged[name], relation, valid[name], valid)
             intake.append(verdicts.selectExpr("*", f"verdict != '{ACCEPTED}' AS quarantined"), batch)
-        judged[name] = intake.added_by(batch)
-        valid[name] = union_all([valid[name], judged[name].where("NOT quarantined").select(*keys)])
+        checked[name] = intake.added_by(batch)
+        valid[name] = union_all([valid[name], checked[name].where("NOT quarantined").select(*keys)])
 
-    for name, rows in judged.items():
+    for name, rows in checked.items():
         table = warehouse.source[name]
         if not table.has(batch):
             table.append(rows.where("NOT quarantined"), batch)
         warehouse.publish(table)
-    return judged
+    return checked

@@ -94,7 +94,7 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def admit_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The verdict on every staged row, after storing the valid ones and quarantining the rest."""
     bank = Bank(spark, source_dir)
-    judged = admit(
+    checked = admit(
         Warehouse.scratch(spark),
         {name: bank.read(table) for name, table in STAGED.items()},
         batch="staged",
@@ -102,5 +102,5 @@ def admit_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return union_all(
         rows.selectExpr(f"'{STAGED[name]}' AS table_name", "row_id", "verdict")
-        for name, rows in judged.items()
+        for name, rows in checked.items()
     )

@@ -1,4 +1,4 @@
--- The verdict on each staged row. Parents are judged before their children.
+-- The verdict on each staged row. Parents are checked before their children.
 WITH faults AS (
     SELECT table_name, row_id, arg_min(fault, precedence) AS fault
     FROM (

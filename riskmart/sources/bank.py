@@ -93,7 +93,9 @@ class Bank:
         """The table as a stream of its files; ``options`` go to Spark's file source."""
         # The file source insists on a folder unless it is given a pattern.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(TABLES[table].ddl).options(**options).parquet(pattern)
+        # By default it would also ignore a file that turns up with a week-old modification time.
+        reader = self.spark.readStream.schema(TABLES[table].ddl).option("maxFileAge", "36500d")
+        return reader.options(**options).parquet(pattern)
 
     @property
     def clients(self) -> DataFrame:

@@ -5,7 +5,7 @@ WITH documents AS (
         CASE WHEN json_valid(payload) THEN IF(json_type(payload) = 'OBJECT', payload, NULL) END AS doc
     FROM payment_messages
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -40,4 +40,4 @@ SELECT
     kept ->> 'transaction_type' AS transaction_type,
     kept ->> 'description' AS description,
     kept ->> 'counterparty_inn' AS counterparty_inn
-FROM judged
+FROM checked

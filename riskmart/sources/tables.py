@@ -136,8 +136,7 @@ class AppendTable(Table):
     def unseen(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """One row for each ``key``, by default the primary key, that is not stored yet."""
         key = key or self.relation.key
-        distinct = rows.dropDuplicates([key])
-        return absent_from(distinct, self.read(), key) if self.commits() else distinct
+        return absent_from(rows, self.read(), key) if self.commits() else rows.dropDuplicates([key])
 
     def insert_absent(self, rows: DataFrame, label: str = "rows") -> None:
         """Append the rows with a new primary key; for any other key the first write wins."""
@@ -185,7 +184,11 @@ class KeyedTable(Table):
         self.max_commits = max_commits
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` selects by key columns before versions are compared."""
+        """The current rows, or those that ``narrow`` selects before versions are compared.
+
+        ``narrow`` must keep a key's newest version whenever it keeps an older one, as any selection
+        by key does.
+        """
         commits = self.live_commits()
         versions = self._scan(commits)
         if narrow:
@@ -199,11 +202,11 @@ class KeyedTable(Table):
         return self._scan(self.live_commits()).selectExpr(f"coalesce(max({column}), 0)").first()[0]
 
     def upsert(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows``, and delete the keys of ``replacing`` that they lack."""
+        """Insert or overwrite ``rows``, and delete the other stored rows in ``replacing``."""
         earlier_commits = len(self.live_commits())
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None and earlier_commits:
-            removals = replacing.selectExpr(*self.keys, "true AS _deleted")
+            removals = replacing.withColumn("_deleted", F.lit(True))
             changes = latest(union_all([changes, removals]), self.keys, "NOT _deleted")
         self._commit(changes, _ADDED, label)
         if earlier_commits >= self.max_commits:

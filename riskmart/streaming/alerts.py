@@ -1,75 +1,32 @@
-"""Findings that a late payment can add to, change or withdraw."""
+"""Alerts on large payments, which a late payment can add, change or withdraw."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.functions.clock import as_instant, interval_sql
 from riskmart.functions.risk import exceeds_mean
-from riskmart.network.transfers import between_clients
-from riskmart.operators.ordered import Fold, Timeline, look_back, preceding
-from riskmart.runtime import materialize
-from riskmart.schemas import MONEY, MONEY_TOTAL, Relation
-from riskmart.sources.bank import CORE_COLUMNS, client_facts
+from riskmart.operators.ordered import Timeline, look_back
+from riskmart.schemas import MONEY_TOTAL, Relation
 from riskmart.sources.tables import KeyedTable
-from riskmart.streaming.job import ACCOUNT_PAYMENTS, LedgerJob, account_payments, batch_label
+from riskmart.streaming.job import batch_label
+from riskmart.streaming.ledger import ACCOUNT_PAYMENTS, LedgerJob, account_payments
 
 HISTORY_SPAN = timedelta(days=30)
 MIN_HISTORY = 3
-BURST_GAP = timedelta(minutes=30)
-MIN_BURST = 5
-SETTLEMENT_TIME = timedelta(hours=24)
 
 ALERTS = Relation(
     "payment_alerts",
     {**ACCOUNT_PAYMENTS.columns, "history_count": "bigint", "history_amount": MONEY_TOTAL},
 )
 
-RUNS = Relation(
-    "payment_runs",
-    {
-        "account_id": "bigint",
-        "first_at": "timestamp_ntz",
-        "last_at": "timestamp_ntz",
-        "tx_count": "bigint",
-        "turnover": MONEY_TOTAL,
-    },
-)
-
-TRANSFER_SIDES = Relation(
-    "transfer_sides",
-    {
-        "transaction_id": "bigint",
-        "payer_id": "bigint",
-        "payee_id": "bigint",
-        "transaction_date": "timestamp_ntz",
-        "amount": MONEY,
-        "is_debit": "boolean",
-    },
-)
-
-MATCHES = Relation(
-    "transfer_matches",
-    {
-        "debit_id": "bigint",
-        "payer_id": "bigint",
-        "payee_id": "bigint",
-        "debit_at": "timestamp_ntz",
-        "amount": MONEY,
-        "credit_id": "bigint",
-        "credit_at": "timestamp_ntz",
-    },
-)
-
 
 class PaymentAlerts(LedgerJob):
     """Alerts on payments far above their account's mean of the previous 30 days.
 
     A new payment enters the history of the payments in the 30 days after it, so exactly those are
-    judged again.
+    checked again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -82,9 +39,10 @@ class PaymentAlerts(LedgerJob):
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         affected = self.around(arrivals, ["account_id"], timedelta(0), HISTORY_SPAN)
         history = self.around(arrivals, ["account_id"], HISTORY_SPAN, HISTORY_SPAN)
+        affected = affected.select(*ACCOUNT_PAYMENTS.columns)
         raised = (
             look_back(
-                Timeline(affected.drop("month_start"), "transaction_date", "transaction_id"),
+                Timeline(affected, "transaction_date", "transaction_id"),
                 Timeline(history, "transaction_date", "transaction_id"),
                 ["account_id"],
                 span=HISTORY_SPAN,
@@ -98,123 +56,3 @@ class PaymentAlerts(LedgerJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-
-def join_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge an account's runs of payments wherever at most ``gap`` lies between them."""
-    in_order = Window.partitionBy("account_id").orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        runs.withColumn("reached", reached)
-        .withColumn("breaks", F.expr(f"first_at > reached + {interval_sql(gap)}"))
-        .withColumn("run_no", F.count_if("breaks").over(in_order))
-        .groupBy("account_id", "run_no")
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(tx_count) AS tx_count"),
-            F.expr("sum(turnover) AS turnover"),
-        )
-        .drop("run_no")
-    )
-
-
-class PaymentBursts(LedgerJob):
-    """Groups each account's payments into runs without a pause of more than 30 minutes.
-
-    Short runs are stored too, since a late payment can join them into a burst. Payments within one
-    half-hour of the clock are always in the same run, so they are summed per half-hour first; the
-    calendar then bounds the rows that even the busiest account brings to one task.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ACCOUNT_PAYMENTS)
-        self.runs = KeyedTable(spark, f"{folder}/runs", RUNS, ["account_id", "first_at"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return account_payments(stream)
-
-    def update(self, arrivals: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if self.runs.has(label):
-            return
-        slot = F.floor(F.unix_seconds(as_instant("transaction_date")) / BURST_GAP.total_seconds())
-        fresh = (
-            arrivals.groupBy("account_id", slot.alias("slot"))
-            .agg(
-                F.expr("min(transaction_date) AS first_at"),
-                F.expr("max(transaction_date) AS last_at"),
-                F.expr("count(*) AS tx_count"),
-                F.expr("sum(abs(amount)) AS turnover"),
-            )
-            .drop("slot")
-        )
-        neighbours = self._stored_runs_near(arrivals)
-        joined = join_runs(fresh.unionByName(neighbours), BURST_GAP)
-        self.runs.upsert(joined, label, replacing=neighbours)
-
-    def result(self) -> DataFrame:
-        return self.runs.read().where(f"tx_count >= {MIN_BURST}")
-
-    def _stored_runs_near(self, arrivals: DataFrame) -> DataFrame:
-        reach = arrivals.groupBy("account_id").agg(
-            F.expr(f"min(transaction_date) - {interval_sql(BURST_GAP)} AS since"),
-            F.expr(f"max(transaction_date) + {interval_sql(BURST_GAP)} AS until"),
-        )
-        return materialize(
-            self.runs.read(lambda rows: rows.join(reach, "account_id").where("first_at <= until"))
-            .where("last_at >= since")
-            .drop("since", "until")
-        )
-
-
-class TransferMatching(LedgerJob):
-    """Pairs each debit between clients with its earliest credit of the next 24 hours, if any.
-
-    The sides may arrive in either order. A debit is stored as unmatched at once and revised
-    whenever a credit that could serve it arrives.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, accounts: DataFrame, clients: DataFrame
-    ) -> None:
-        super().__init__(spark, folder, TRANSFER_SIDES, by_month=True)
-        self.accounts = accounts
-        self.clients = clients
-        self.matches = KeyedTable(spark, f"{folder}/matches", MATCHES, ["debit_id", "payee_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("transaction_id", *CORE_COLUMNS, "counterparty_inn")
-
-    def enrich(self, unseen: DataFrame) -> DataFrame:
-        facts = client_facts(unseen, self.accounts, self.clients)
-        return between_clients(facts, self.clients).selectExpr(
-            "*",
-            "transaction_type = 'OUTCOME' AS is_debit",
-            "IF(is_debit, client_id, counterparty_id) AS payer_id",
-            "IF(is_debit, counterparty_id, client_id) AS payee_id",
-        )
-
-    def update(self, arrivals: DataFrame, batch_id: int) -> None:
-        keys = ["payer_id", "payee_id", "amount"]
-        debits = self.around(arrivals, keys, SETTLEMENT_TIME, timedelta(0)).where("is_debit")
-        credits = self.around(arrivals, keys, SETTLEMENT_TIME, SETTLEMENT_TIME).where("NOT is_debit")
-        # Walking backwards in time, a debit has passed all credits at or after its own time.
-        backwards = [F.desc("transaction_date"), "is_debit", "transaction_id"]
-        credit = Fold("min", "IF(is_debit, NULL, struct(transaction_date, transaction_id))")
-        in_time = f"credit.transaction_date <= transaction_date + {interval_sql(SETTLEMENT_TIME)}"
-        matches = (
-            preceding(debits.unionByName(credits), keys, backwards, credit=credit)
-            .where("is_debit")
-            .selectExpr(
-                *keys,
-                "transaction_id AS debit_id",
-                "transaction_date AS debit_at",
-                f"IF({in_time}, credit.transaction_id, NULL) AS credit_id",
-                f"IF({in_time}, credit.transaction_date, NULL) AS credit_at",
-            )
-        )
-        self.matches.upsert(matches, batch_label(batch_id))
-
-    def result(self) -> DataFrame:
-        return self.matches.read()

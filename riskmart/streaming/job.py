@@ -1,40 +1,13 @@
-"""What all streaming jobs share: checkpoints, triggers and exactly-once bookkeeping."""
+"""What all streaming jobs share: a checkpoint, a trigger and repeatable micro-batches."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmart.functions.clock import as_instant, interval_sql, month_start, within_calendar
-from riskmart.operators.joins import skew_join
-from riskmart.operators.rows import in_months_of
-from riskmart.runtime import materialize, scratch_scope
-from riskmart.schemas import MONEY, Relation
-from riskmart.sources.tables import AppendTable, KeyedTable
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-ACCOUNT_PAYMENTS = Relation(
-    "account_payments",
-    {
-        "transaction_id": "bigint",
-        "account_id": "bigint",
-        "transaction_date": "timestamp_ntz",
-        "amount": MONEY,
-    },
-)
-
-
-def account_payments(payments: DataFrame) -> DataFrame:
-    """The payments that account-level monitors watch: any type, on an account, in the calendar."""
-    watched = payments.where("account_id IS NOT NULL").where(within_calendar("transaction_date"))
-    return watched.select(*ACCOUNT_PAYMENTS.columns)
+from riskmart.runtime import scratch_scope
 
 
 def batch_label(batch_id: int) -> str:
@@ -86,116 +59,3 @@ class StreamJob(ABC):
         """Process everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-class AggregatingJob(StreamJob):
-    """A job whose totals live in Spark's state store and are mirrored to ``table``.
-
-    By default no row is too late, so the state is never evicted. It is kept in RocksDB, off the
-    heap, unless the session names another store. With ``max_lateness``, such as "90 days", a
-    watermark bounds the state and later rows are ignored.
-    """
-
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        relation: Relation,
-        keys: Sequence[str],
-        max_lateness: str | None,
-    ) -> None:
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/{relation.name}", relation, keys)
-        self.max_lateness = max_lateness
-
-    def once_each(self, stream: DataFrame, row_id: str, time: str) -> DataFrame:
-        """Drop the copies of a row in any batch, and add its wall-clock ``time`` as ``event_time``."""
-        stream = stream.withColumn("event_time", as_instant(time))
-        if self.max_lateness:
-            stream = stream.withWatermark("event_time", self.max_lateness)
-        return stream.dropDuplicates([row_id, "event_time"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Updates carry whole totals, so writing a repeated batch again is harmless.
-        self.table.upsert(batch, batch_label(batch_id))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.spark.conf.get(_STATE_STORE, None):
-            return super().start(stream, every)
-        # A query copies the session's settings when it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
-
-
-class LedgerJob(StreamJob):
-    """A job that remembers its payments in a table, the ledger, instead of in the state store.
-
-    That suits results which a late payment can revise or withdraw, and joins with large static
-    tables: each micro-batch can use the batch operators, which split busy accounts across tasks,
-    while per-key state would hold a busy account's history in a single task.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, relation: Relation, by_month: bool = False
-    ) -> None:
-        super().__init__(spark, folder)
-        self.ledger = AppendTable(
-            spark,
-            f"{folder}/ledger",
-            relation.with_columns(month_start="date"),
-            partition_by=["month_start"] if by_month else [],
-        )
-
-    def enrich(self, unseen: DataFrame) -> DataFrame:
-        """Turn the distinct payments that are not in the ledger into ledger rows."""
-        return unseen
-
-    @abstractmethod
-    def update(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Revise the result for the ledger rows that this batch added. Must be repeatable."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if not self.ledger.has(label):
-            rows = self.enrich(self.ledger.unseen(batch))
-            self.ledger.append(rows.withColumn("month_start", month_start("transaction_date")), label)
-        self.update(self.ledger.added_by(label), batch_id)
-
-    def around(
-        self, arrivals: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
-    ) -> DataFrame:
-        """The ledger rows with an arrival's key, from ``before`` ahead of it to ``after`` past it.
-
-        A key's stretches within one month are joined up, and only those months are read.
-        """
-        if len(self.ledger.commits()) == 1:
-            return arrivals
-        stretches = materialize(
-            arrivals.groupBy(*keys, "month_start")
-            .agg(
-                F.expr(f"min(transaction_date) - {interval_sql(before)} AS since"),
-                F.expr(f"max(transaction_date) + {interval_sql(after)} AS until"),
-            )
-            .withColumn(
-                "month_start",
-                F.explode(
-                    F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
-                ),
-            )
-            .groupBy(*keys, "month_start")
-            .agg(F.expr("min(since) AS since"), F.expr("max(until) AS until"))
-        )
-        nearby = self.ledger.read().where(in_months_of(stretches))
-        return (
-            skew_join(nearby, stretches, [*keys, "month_start"], spread="transaction_id")
-            .where("transaction_date BETWEEN since AND until")
-            .select(*arrivals.columns)
-        )

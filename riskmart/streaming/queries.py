@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.plans.loading import load_dimensions
 from riskmart.runtime import scratch_folder
 from riskmart.sources.bank import Bank
-from riskmart.streaming.alerts import PaymentAlerts, PaymentBursts, TransferMatching
+from riskmart.streaming.activity import PaymentBursts, VelocityWindows
+from riskmart.streaming.alerts import PaymentAlerts
+from riskmart.streaming.feed import MessageQuality
 from riskmart.streaming.loads import ClientUpsert, FactLoad
+from riskmart.streaming.matching import TransferMatching
 from riskmart.streaming.totals import MonthlyTurnover, RiskFlags
-from riskmart.streaming.windows import MessageQuality, VelocityWindows
 from riskmart.warehouse.deliveries import Delivery
 from riskmart.warehouse.layers import Warehouse
 from riskmart.warehouse.star import Dimensions
@@ -38,7 +42,7 @@ def stream_fact_load(
     """
     bank = Bank(spark, source_dir)
     warehouse = Warehouse(spark, state_dir) if state_dir else Warehouse.scratch(spark)
-    load_dimensions(warehouse, Delivery(bank))
+    load_dimensions(warehouse, Delivery(bank, datetime.now()))
     job = FactLoad(warehouse, f"{warehouse.root}/fact_stream", bank.accounts)
     facts = job.catch_up(_arriving(bank))
     return Dimensions.stored_in(warehouse).with_client_ids(facts).select(

@@ -8,7 +8,8 @@ from riskmart.functions.risk import is_risky
 from riskmart.schemas import MONEY, Relation
 from riskmart.sources.bank import CORE_COLUMNS, client_facts
 from riskmart.sources.tables import KeyedTable
-from riskmart.streaming.job import ACCOUNT_PAYMENTS, LedgerJob, batch_label
+from riskmart.streaming.job import batch_label
+from riskmart.streaming.ledger import ACCOUNT_PAYMENTS, LedgerJob
 from riskmart.warehouse import turnover
 
 FACTS = ACCOUNT_PAYMENTS.with_columns(transaction_type="string", client_id="bigint")

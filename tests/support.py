@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskmart.catalog import reference_sql
+from riskmart.catalog import plain_sql
 from riskmart.sources.bank import TABLES
 from riskmart.sources.tables import Table
 
@@ -100,7 +100,7 @@ def query_export(folder, sql):
 
 def expected(folder, name):
     """The rows that the library's SQL statement of a result gives for an export."""
-    return query_export(folder, reference_sql(name))
+    return query_export(folder, plain_sql(name))
 
 
 def assert_same_rows(frame, wanted, ignore=()):

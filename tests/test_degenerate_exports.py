@@ -20,7 +20,7 @@ EXPORTS = {
 def test_query_copes(spark, make_bank, name, export):
     folder = make_bank(**EXPORTS[export]).folder
     result = catalog.queries()[name](spark, folder)
-    if catalog.reference_sql(name):
+    if catalog.plain_sql(name):
         assert_same_rows(result, expected(folder, name))
     else:
         assert len(result.collect()) <= len(EXPORTS[export].get("bank_accounts", [])) * 3

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskmart.analytics import estimates, queries
-from riskmart.catalog import reference_sql
+from riskmart.catalog import plain_sql
 from tests.support import expected, query_export, records, tuples
 
 
@@ -41,7 +41,7 @@ def test_distinct_counterparties(spark, folder):
 def test_rolling_active_clients(spark, folder):
     exact = query_export(
         folder,
-        f"""WITH facts AS (SELECT *, transaction_date::DATE AS day FROM ({reference_sql("facts")}))
+        f"""WITH facts AS (SELECT *, transaction_date::DATE AS day FROM ({plain_sql("facts")}))
             SELECT days.industry, days.day, count(*) AS payments, count(DISTINCT client_id) AS clients
             FROM (SELECT DISTINCT industry, day FROM facts) AS days
             JOIN facts ON facts.industry IS NOT DISTINCT FROM days.industry

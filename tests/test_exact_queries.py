@@ -6,7 +6,7 @@ from riskmart import catalog
 from tests.support import assert_same_rows, expected
 
 QUERIES = catalog.queries()
-EXACT = [name for name in QUERIES if catalog.reference_sql(name)]
+EXACT = [name for name in QUERIES if catalog.plain_sql(name)]
 
 SKEW_SENSITIVE = [
     "anomalous_payments",

@@ -8,10 +8,12 @@ import pytest
 
 from riskmart.plans.loading import load_dimensions
 from riskmart.sources.bank import Bank
-from riskmart.streaming.alerts import PaymentAlerts, PaymentBursts, TransferMatching
+from riskmart.streaming.activity import PaymentBursts, VelocityWindows
+from riskmart.streaming.alerts import PaymentAlerts
+from riskmart.streaming.feed import MessageQuality
 from riskmart.streaming.loads import ClientUpsert, FactLoad
+from riskmart.streaming.matching import TransferMatching
 from riskmart.streaming.totals import MonthlyTurnover, RiskFlags
-from riskmart.streaming.windows import MessageQuality, VelocityWindows
 from riskmart.warehouse.deliveries import Delivery
 from tests.support import (
     account,
@@ -127,6 +129,8 @@ def test_a_late_payment_joins_two_runs_into_a_burst(spark, tmp_path, send):
     assert job.catch_up(send(*apart)).isEmpty()
     bursts = job.catch_up(send(payment(9, 1, at(60), 1), *apart))
     assert tuples(bursts) == [(1, at(0), at(120), 5, 5)]
+    assert tuples(job.catch_up(send(*apart))) == tuples(bursts)
+    assert tuples(job.catch_up(send(payment(10, 1, at(150), 1)))) == [(1, at(0), at(150), 6, 6)]
 
 
 def test_a_debit_is_matched_again_when_an_earlier_credit_arrives(spark, make_bank, tmp_path, send):
@@ -155,10 +159,12 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, awkward, tmp_path, k
     assert tuples(job.result()) == once
 
 
-def test_a_lateness_limit_bounds_the_state(spark, tmp_path, send):
-    job = VelocityWindows(spark, str(tmp_path / "job"), min_payments=1, max_lateness="2 days")
-    job.catch_up(send(payment(1, 1, "2024-01-01", 1)))
-    query = job.start(send(payment(2, 1, "2024-06-01", 1)))
-    query.awaitTermination()
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 4]
-    assert job.result().count() == 8
+def test_a_lateness_limit_bounds_the_state(spark, make_bank, tmp_path):
+    job = MessageQuality(spark, str(tmp_path / "job"), max_lateness="2 days")
+    feed = Feed(spark, tmp_path, "payment_messages")
+    for month in (1, 6):
+        message = {"message_id": month, "received_at": datetime(2024, month, 1)}
+        query = job.start(feed.deliver(feed.files_of(make_bank(payment_messages=[message]))[0]))
+        query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert tuples(job.result(), "messages", "malformed") == [(1, 1), (1, 1)]
