@@ -22,13 +22,15 @@ def cashflow_subtotals(facts: DataFrame, clients: DataFrame) -> DataFrame:
         F.expr("sum(tx_count) AS tx_count"),
     ]
     per_client = (
-        facts.groupBy("client_id", F.expr("trunc(CAST(transaction_date AS date), 'QUARTER') AS start"))
+        facts.selectExpr("*", "trunc(CAST(transaction_date AS date), 'QUARTER') AS start")
+        .groupBy("client_id", "start")
         .agg(
             F.expr(f"sum({INCOME}) AS total_income"),
             F.expr(f"sum({OUTCOME}) AS total_outcome"),
             F.expr("count(*) AS tx_count"),
         )
-        .selectExpr("*", "explode(array(year(start) || '-Q' || quarter(start), NULL)) AS year_quarter")
+        .selectExpr("*", "year(start) || '-Q' || quarter(start) AS period")
+        .selectExpr("*", "explode(array(period, NULL)) AS year_quarter")
         .groupBy("client_id", "year_quarter")
         .agg(*sums)
     )
@@ -70,7 +72,7 @@ def daily_balances(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def counterparty_dependence(facts: DataFrame) -> DataFrame:
-    """Per client and direction: the largest counterparty, its share and the sum of squared shares."""
+    """Per client and direction: the top counterparty, its share and the sum of squared shares."""
     return (
         facts.where("amount > 0 AND counterparty_inn IS NOT NULL")
         .groupBy("client_id", "transaction_type", "counterparty_inn")

@@ -40,7 +40,7 @@ def with_client_history(moments: Timeline, facts: DataFrame, **extra_folds: Fold
 
 
 def client_history_at(moment: datetime, facts: DataFrame, **extra_folds: Fold) -> DataFrame:
-    """The same columns for every client with facts before one common moment, which needs no sort."""
+    """The same columns for every client with facts before one common moment, without a sort."""
     is_recent = f"transaction_date >= {time_literal_sql(moment - RECENT_SPAN)}"
     recent = {name: Fold("sum", f"IF({is_recent}, {value}, 0)") for name, value in _RECENT.items()}
     folds = recent | _EVER | extra_folds
@@ -53,7 +53,7 @@ def client_history_at(moment: datetime, facts: DataFrame, **extra_folds: Fold) -
 
 def application_features(applications: DataFrame, facts: DataFrame) -> DataFrame:
     """Each loan request with its client's recent cash flow and anomaly flag at request time."""
-    requests = applications.select("application_id", "client_id", "request_date", "requested_amount")
+    requests = applications.drop("requested_term_months", "status", "manager_comment")
     return with_client_history(Timeline(requests, "request_date", "application_id"), facts).select(
         "application_id",
         "client_id",

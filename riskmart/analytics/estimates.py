@@ -31,7 +31,8 @@ def counterparty_counts(facts: DataFrame) -> DataFrame:
         facts.where("counterparty_inn IS NOT NULL")
         .groupBy("client_id")
         .agg(
-            F.expr("count(*) AS payments"), F.expr(f"hll_sketch_estimate({sketch}) AS counterparties")
+            F.expr("count(*) AS payments"),
+            F.expr(f"hll_sketch_estimate({sketch}) AS counterparties"),
         )
     )
 
@@ -74,7 +75,8 @@ def amount_percentiles(facts: DataFrame) -> DataFrame:
             "transaction_type",
             "tx_count",
             *(
-                f"CAST(kll_sketch_get_quantile_bigint(kopecks, {rank}D) * 0.01 AS {MONEY}) AS {name}"
+                f"""CAST(kll_sketch_get_quantile_bigint(kopecks, {rank}D) * 0.01 AS {MONEY})
+                    AS {name}"""
                 for name, rank in PERCENTILES.items()
             ),
         )
@@ -110,7 +112,7 @@ def heavy_counterparties(payments: DataFrame, min_share: float = 0.001) -> DataF
 
 
 def stratified_sample(facts: DataFrame, size: int = 20, seed: int = 42) -> DataFrame:
-    """``size`` equally likely facts from each industry and month, the same ones for a given seed."""
+    """``size`` equally likely facts from each industry and month; a seed fixes which ones."""
     strata = ["industry", "month_start"]
     tickets = facts.select(
         "transaction_id",

@@ -4,7 +4,8 @@ SELECT
     balance_date,
     tx_count,
     net_flow,
-    current_balance + net_flow - sum(net_flow) OVER (PARTITION BY account_id ORDER BY balance_date DESC)
+    current_balance + net_flow
+        - sum(net_flow) OVER (PARTITION BY account_id ORDER BY balance_date DESC)
         AS closing_balance
 FROM (
     SELECT

@@ -2,7 +2,9 @@
 WITH
     facts AS ({facts}),
     grid AS (
-        SELECT client_id, CAST(unnest(generate_series(since, newest, INTERVAL 1 MONTH)) AS DATE) AS month_start
+        SELECT
+            client_id,
+            CAST(unnest(generate_series(since, newest, INTERVAL 1 MONTH)) AS DATE) AS month_start
         FROM (
             SELECT client_id, min(month_start) AS since, max(max(month_start)) OVER () AS newest
             FROM facts
@@ -15,7 +17,10 @@ WITH
         GROUP BY ALL
     ),
     summed AS (
-        SELECT *, CAST(sum(income * 100) OVER recent AS HUGEINT) AS kopecks, count(*) OVER recent AS n
+        SELECT
+            *,
+            CAST(sum(income * 100) OVER recent AS HUGEINT) AS kopecks,
+            count(*) OVER recent AS n
         FROM months
         WINDOW recent AS (PARTITION BY client_id ORDER BY month_start ROWS 2 PRECEDING)
     )
@@ -28,7 +33,8 @@ SELECT
         AS avg_income_3m,
     lag(income, 12) OVER in_order AS income_year_ago,
     CAST(
-        date_diff('month', max(month_start) FILTER (tx_count > 0) OVER in_order, month_start) AS INTEGER
+        date_diff('month', max(month_start) FILTER (tx_count > 0) OVER in_order, month_start)
+        AS INTEGER
     ) AS silent_months
 FROM summed
 WINDOW in_order AS (PARTITION BY client_id ORDER BY month_start)

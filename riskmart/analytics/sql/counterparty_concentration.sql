@@ -5,7 +5,8 @@ WITH shares AS (
         transaction_type,
         counterparty_inn,
         sum(amount) AS traded,
-        sum(amount)::DOUBLE / (sum(sum(amount)) OVER (PARTITION BY client_id, transaction_type))::DOUBLE
+        sum(amount)::DOUBLE
+            / (sum(sum(amount)) OVER (PARTITION BY client_id, transaction_type))::DOUBLE
             AS part
     FROM ({facts})
     WHERE amount > 0 AND counterparty_inn IS NOT NULL

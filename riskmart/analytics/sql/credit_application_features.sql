@@ -5,7 +5,8 @@ WITH history AS (
         fact.* EXCLUDE (client_id),
         transaction_date >= request_date - INTERVAL 90 DAY AS recent
     FROM credit_applications AS request
-    LEFT JOIN ({facts}) AS fact ON fact.client_id = request.client_id AND transaction_date < request_date
+    LEFT JOIN ({facts}) AS fact
+        ON fact.client_id = request.client_id AND transaction_date < request_date
 )
 SELECT
     application_id,
@@ -14,7 +15,7 @@ SELECT
     coalesce(sum(income) FILTER (recent), 0) AS income_90d,
     coalesce(sum(outcome) FILTER (recent), 0) AS outcome_90d,
     max(transaction_date) AS last_payment_at,
-    coalesce(CAST(max(amount) AS DECIMAL(38, 2)) * count(*) > 10 * sum(amount), false) AS had_anomaly,
+    coalesce(max(amount)::DECIMAL(38, 2) * count(*) > 10 * sum(amount), false) AS had_anomaly,
     IF(income_90d > 0, requested_amount::DOUBLE / income_90d::DOUBLE, NULL) AS amount_to_income
 FROM history
 GROUP BY application_id, client_id, requested_amount

@@ -88,7 +88,8 @@ def month_end_profiles(monthly: DataFrame, clients: DataFrame, year: int) -> Dat
         }
     )
     snapshots = _carried_forward(running, f"make_date({year}, 1, 1)", f"make_date({year}, 12, 1)")
-    every_month = clients.selectExpr("client_id", "explode(sequence(1, 12)) AS month_num").selectExpr(
+    twelve = clients.selectExpr("client_id", "explode(sequence(1, 12)) AS month_num")
+    every_month = twelve.selectExpr(
         "client_id", f"make_date({year}, month_num, 1) AS calendar_month"
     )
     return (

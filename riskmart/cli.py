@@ -27,7 +27,8 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a synthetic export to a new folder."""
-    synthetic.generate_export(spark, args.source, args.clients, args.payments, args.seed, args.as_of)
+    sizes = (args.clients, args.payments)
+    synthetic.generate_export(spark, args.source, *sizes, seed=args.seed, as_of=args.as_of)
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         if "warehouse" in folders:
             command.add_argument("--prefix", default="", help="put before the layers' SQL names")
         if returns_rows:
-            command.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing")
+            command.add_argument("--output", metavar="FOLDER", help="write the rows as Parquet")
         return command
 
     command = add(generate, "source", returns_rows=False)
@@ -118,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(review, "warehouse")
     model = command.add_mutually_exclusive_group(required=True)
-    model.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="chat-completions endpoint")
+    model.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a hosted chat model")
     model.add_argument("--dry-run", action="store_true", help="reply with each prompt's hash")
     command.add_argument("--key-variable", help="executor environment variable with the API key")
     command.add_argument("--shortlist", type=int, metavar="N", help="review only N clients")

@@ -29,7 +29,7 @@ _MAX_LOG_INCOME = 82
 
 
 def peer_groups(facts: DataFrame, segments: int = 6, seed: int = 42) -> DataFrame:
-    """Each client with facts, four measures of its payment behaviour and its k-means ``segment``."""
+    """Each client with facts, four measures of its behaviour and its k-means ``segment``."""
     clients = materialize(
         facts.groupBy("client_id").agg(
             *(F.expr(measure).alias(name) for name, measure in _SEGMENT_FEATURES.items())
@@ -65,7 +65,8 @@ def next_month_income(monthly: DataFrame, month: date, training_months: int = 6)
     examples = materialize(
         monthly.repartition("client_id")
         .selectExpr("*", f"explode(sequence(0, {training_months})) AS months_back")
-        .selectExpr("*", f"months_between(DATE '{month:%Y-%m}-01', month_start) - months_back AS age")
+        .selectExpr("*", f"add_months(DATE '{month:%Y-%m}-01', -months_back) AS target")
+        .selectExpr("*", "months_between(target, month_start) AS age")
         .groupBy("client_id", "months_back")
         .agg(
             total("IF(age = 1, total_income, 0)").alias("previous_income"),

@@ -45,7 +45,8 @@ def direction_scores(payments: DataFrame, cutoff: datetime) -> DataFrame:
             "transaction_id",
             F.expr(
                 f"""IF({HAS_KNOWN_TYPE},
-                       IF(transaction_date < {time_literal_sql(cutoff)}, 'TRAIN', 'TEST'), 'UNTYPED')"""
+                       IF(transaction_date < {time_literal_sql(cutoff)}, 'TRAIN', 'TEST'),
+                       'UNTYPED')"""
             ).alias("split"),
             "transaction_type",
             template().alias("template"),

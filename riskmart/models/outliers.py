@@ -62,7 +62,9 @@ def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
     That puts all aspects on one scale. Otherwise counterparties would outweigh the rest just
     because there are so many of them. One histogram of bounded size per column is collected.
     """
-    steps = {name: f"least(CAST({name} * {_STEPS_PER_NAT} AS int), {_LAST_STEP})" for name in columns}
+    steps = {
+        name: f"least(CAST({name} * {_STEPS_PER_NAT} AS int), {_LAST_STEP})" for name in columns
+    }
     stacked = ", ".join(f"'{name}', {step}" for name, step in steps.items())
     bars = scored.selectExpr(f"stack({len(steps)}, {stacked}) AS (name, step)")
     counts = {(name, step): n for name, step, n in bars.groupBy("name", "step").count().collect()}

@@ -27,7 +27,7 @@ def risky_client_model(
 def credit_decision_model(
     spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
 ) -> DataFrame:
-    """Each loan request's chance of approval, from the request and the client's earlier cash flow."""
+    """Each loan request's chance of approval, from its terms and the client's earlier payments."""
     bank = Bank(spark, source_dir)
     facts = bank.facts(scoring.IS_WATCHED)
     return scoring.approval_scores(bank.read("credit_applications"), facts, bank.clients, cutoff)
@@ -46,7 +46,8 @@ def payment_direction_model(
     spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
 ) -> DataFrame:
     """A direction for every payment, read from its description, also where the type is missing."""
-    payments = Bank(spark, source_dir).payments("transaction_date", "transaction_type", "description")
+    bank = Bank(spark, source_dir)
+    payments = bank.payments("transaction_date", "transaction_type", "description")
     return descriptions.direction_scores(payments, cutoff)
 
 
@@ -64,7 +65,8 @@ def income_forecast(
 
 def payment_outlier_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual every payment is across amount, time, counterparty and text."""
-    return outliers.surprise_scores(Bank(spark, source_dir).facts("description", "counterparty_inn"))
+    facts = Bank(spark, source_dir).facts("description", "counterparty_inn")
+    return outliers.surprise_scores(facts)
 
 
 def description_topics(spark: SparkSession, source_dir: str) -> DataFrame:

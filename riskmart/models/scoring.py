@@ -79,7 +79,7 @@ def _with_behaviour(
 def with_probability(
     rows: DataFrame, features: Sequence[str], label: str, learn_from: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the probability of ``label`` by a logistic regression on the ``learn_from`` rows.
+    """Add ``name``: the chance of ``label`` by a logistic regression on the ``learn_from`` rows.
 
     Reweighted least squares needs a handful of passes over the data, where gradient methods need
     dozens. Unless both outcomes occur in training, every row gets the smoothed base rate.
@@ -118,7 +118,7 @@ def early_risk_scores(
 def approval_scores(
     applications: DataFrame, facts: DataFrame, clients: DataFrame, cutoff: datetime
 ) -> DataFrame:
-    """Each loan request's chance of approval, learned from the decisions on requests before ``cutoff``."""
+    """Each loan request's chance of approval, learned from decided requests before ``cutoff``."""
     requests = applications.selectExpr(
         "application_id",
         "client_id",
@@ -138,7 +138,7 @@ def approval_scores(
 def triage_scores(
     reviews: DataFrame, facts: DataFrame, clients: DataFrame, cutoff: datetime
 ) -> DataFrame:
-    """Each answered review's chance of asking for documents, learned from those before ``cutoff``."""
+    """Each answered review's chance of a yes, learned from the reviews before ``cutoff``."""
     answered = (
         review_answers(reviews)
         .where("verdict != 'UNCLEAR'")

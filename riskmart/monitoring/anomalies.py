@@ -104,7 +104,7 @@ def median_outliers(facts: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame
 
 
 def review_queue(standing: DataFrame, clients: DataFrame, size: int = 3) -> DataFrame:
-    """The ``size`` risky clients of each industry whose largest payment is furthest from the mean."""
+    """Each industry's ``size`` risky clients whose largest payment is furthest above the mean."""
     risky = (
         standing.where(is_risky())
         .join(clients, "client_id")

@@ -68,7 +68,7 @@ def split_payments(
     within: timedelta = timedelta(hours=72),
     min_parts: int = 3,
 ) -> DataFrame:
-    """Payments below ``threshold`` that reach it together with recent ones to the same counterparty."""
+    """Payments below ``threshold`` that reach it along with recent ones to one counterparty."""
     keys = ["client_id", "counterparty_inn"]
     small = materialize(
         facts.where("transaction_type = 'OUTCOME' AND counterparty_inn IS NOT NULL")
@@ -157,7 +157,9 @@ def double_bookings(payments: DataFrame, within: timedelta = timedelta(seconds=3
     )
 
 
-def payments_while_inactive(payments: DataFrame, accounts: DataFrame, states: DataFrame) -> DataFrame:
+def payments_while_inactive(
+    payments: DataFrame, accounts: DataFrame, states: DataFrame
+) -> DataFrame:
     """The payments made while their owner's latest known state was inactive.
 
     ``states`` comes from ``client_states``. Only inactive periods reach the join, at most one per

@@ -8,7 +8,8 @@ SELECT
     description,
     counterparty_inn,
     CAST(
-        sign(scaled) * sign(kopecks) * ((20 * abs(scaled) + abs(kopecks)) // nullif(2 * abs(kopecks), 0))
+        sign(scaled) * sign(kopecks)
+        * ((20 * abs(scaled) + abs(kopecks)) // nullif(2 * abs(kopecks), 0))
         AS DECIMAL(36, 0)
     ) * 0.1 AS anomaly_ratio
 FROM ({rated_facts})

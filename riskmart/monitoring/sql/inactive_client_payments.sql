@@ -1,7 +1,8 @@
 -- Each payment's current version against its owner's last state by then.
 WITH newest AS (
     FROM (FROM bank_transactions UNION ALL BY NAME FROM transaction_extracts)
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at DESC NULLS LAST) = 1
+    WINDOW newest_first AS (PARTITION BY transaction_id ORDER BY extracted_at DESC NULLS LAST)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT transaction_id, client_id, transaction_date, amount, state.extracted_at AS state_extracted_at
 FROM newest

@@ -3,7 +3,8 @@ WITH facts AS ({facts})
 SELECT
     industry,
     CAST(
-        row_number() OVER (PARTITION BY industry ORDER BY ratio DESC NULLS FIRST, client_id) AS INTEGER
+        row_number() OVER (PARTITION BY industry ORDER BY ratio DESC NULLS FIRST, client_id)
+        AS INTEGER
     ) AS queue_rank,
     client_id,
     largest AS max_single_tx,

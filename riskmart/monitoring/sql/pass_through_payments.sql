@@ -17,7 +17,8 @@ WITH
             AND got.transaction_date < paid.transaction_date
             AND got.transaction_date >= paid.transaction_date - INTERVAL 24 HOUR
         WHERE paid.transaction_type = 'OUTCOME' AND got.transaction_type = 'INCOME'
-        QUALIFY row_number() OVER (PARTITION BY outcome_id ORDER BY income_at DESC, income_id DESC) = 1
+        WINDOW newest_first AS (PARTITION BY outcome_id ORDER BY income_at DESC, income_id DESC)
+        QUALIFY row_number() OVER newest_first = 1
     )
 FROM sourced
 WHERE outcome_amount BETWEEN 0.95 * CAST(income_amount AS DECIMAL(30, 2)) AND income_amount

@@ -1,4 +1,4 @@
--- Each fact with both sides of the anomaly rule in kopecks: amount times count, and the client's sum.
+-- Each fact with both sides of the anomaly rule in kopecks: amount times count, and the sum.
 SELECT
     *,
     CAST(CAST(amount AS DECIMAL(38, 2)) * 100 AS HUGEINT) * count(*) OVER client AS scaled,

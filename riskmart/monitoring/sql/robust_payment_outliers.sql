@@ -1,11 +1,16 @@
 -- The facts more than ten median deviations above their client's median.
 WITH
-    facts AS (SELECT transaction_id, client_id, CAST(amount AS DECIMAL(38, 2)) AS amount FROM ({facts})),
+    facts AS (SELECT transaction_id, client_id, amount::DECIMAL(38, 2) AS amount FROM ({facts})),
     medians AS (
-        SELECT client_id, list_sort(list(amount))[(count(*) + 1) // 2] AS middle FROM facts GROUP BY ALL
+        SELECT client_id, list_sort(list(amount))[(count(*) + 1) // 2] AS middle
+        FROM facts
+        GROUP BY ALL
     ),
     deviations AS (
-        SELECT client_id, middle, list_sort(list(abs(amount - middle)))[(count(*) + 1) // 2] AS spread
+        SELECT
+            client_id,
+            middle,
+            list_sort(list(abs(amount - middle)))[(count(*) + 1) // 2] AS spread
         FROM facts JOIN medians USING (client_id)
         GROUP BY ALL
     )

@@ -28,7 +28,7 @@ def flow_ranks(facts: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def hops_from_flagged(facts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each client downstream of a flagged one, with the fewest steps and the nearest such client."""
+    """Each client downstream of a flagged one, with the fewest steps and the nearest of them."""
     flagged = (
         client_amounts(facts)
         .where("flagged")

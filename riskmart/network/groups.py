@@ -64,7 +64,7 @@ def circles(facts: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def trading_cores(facts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each client with partners, and how deep it sits in a cluster of clients paying one another."""
+    """Each client with partners, and how deep it sits among clients that pay one another."""
     return graph.core_numbers(flows(facts, clients)).selectExpr(
         "node AS client_id", "degree AS partners", "CAST(core AS int) AS core_number"
     )
@@ -78,10 +78,11 @@ def communities(facts: DataFrame, clients: DataFrame, min_inner_share: float = 0
     """
     edges = flows(facts.where("amount > 0"), clients)
     clusters = graph.affinity_clusters(edges, min_inner_share).select("node", "cluster")
+    between = _with_end_groups(edges, clusters).selectExpr(
+        "src_group AS src", "dst_group AS dst", "weight"
+    )
     trade = (
-        graph.both_ways(_with_end_groups(edges, clusters).selectExpr(
-            "src_group AS src", "dst_group AS dst", "weight"
-        ))
+        graph.both_ways(between)
         .groupBy(F.expr("src AS community_id"))
         .agg(share("sum(IF(src = dst, weight, 0))", "sum(weight)").alias("inner_share"))
     )

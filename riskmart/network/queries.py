@@ -14,7 +14,7 @@ def _facts_and_clients(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 def linked_client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clients connected by payments, directly or through others, with each group's flagged count."""
+    """Clients connected by payments, also through others, with each group's flagged count."""
     return groups.linked_groups(*_facts_and_clients(spark, source_dir))
 
 

@@ -1,7 +1,8 @@
 -- The Jaccard similarity of every pair of clients that share a counterparty.
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY client_id) AS size
-    FROM (SELECT DISTINCT client_id, counterparty_inn FROM ({facts}) WHERE counterparty_inn IS NOT NULL)
+    FROM (SELECT DISTINCT client_id, counterparty_inn FROM ({facts}))
+    WHERE counterparty_inn IS NOT NULL
     QUALIFY size >= 5
 )
 SELECT

@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge and its ``component``: the smallest node linked to it either way.
 
     Every node is also linked to the smallest node it knows of. A better value thus reaches the
-    representative and all its followers at once, and groups merge in a logarithmic number of passes.
+    representative and all its followers at once, and groups merge in logarithmically many passes.
     """
     links = materialize(both_ways(edges.select("src", "dst")).distinct())
 
@@ -131,7 +131,7 @@ def _pivots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle and its ``component``: the smallest node it reaches and is reached by.
+    """Each ``node`` on a cycle, the smallest node of its strong ``component``, and its ``size``.
 
     Members of a component have the same ancestors and descendants. A node whose two pivots agree
     is in that pivot's component, and an edge between nodes with different pivots is on no cycle.
@@ -162,7 +162,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     A node's core number is the largest k such that k of its neighbours have a core number of at
     least k. Starting from the degrees, that rule only ever lowers the estimates and ends at the
-    exact values (Montresor et al., "Distributed k-core decomposition", 2013). Neighbours are counted
+    exact values (Montresor et al., "Distributed k-core decomposition"). Neighbours are counted
     per estimate before the window, so a hub's window holds distinct estimates, not neighbours.
     """
     links = materialize(both_ways(edges.select("src", "dst").where("src != dst")).distinct())
@@ -222,7 +222,8 @@ def page_rank(
         state = materialize(state)
 
     masses = nodes.join(state, "node", "left").selectExpr("node", "1 + coalesce(inflow, 0) AS mass")
-    return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+    whole = masses.agg(F.sum("mass")).scalar()
+    return masses.select("node", (F.col("mass") / whole).alias("score"))
 
 
 def affinity_clusters(edges: DataFrame, min_inner_share: float) -> DataFrame:

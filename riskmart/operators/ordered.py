@@ -192,7 +192,11 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     # A null value sorts first, so this entry opens its key and tells later rows the key's size.
     sizes = counted.groupBy(*keys).agg(F.expr("sum(_rows) AS _size"))
     walked = preceding(
-        union_all([counted, sizes]), keys, [name], _below=Fold("sum", "_rows"), _n=Fold("max", "_size")
+        union_all([counted, sizes]),
+        keys,
+        [name],
+        _below=Fold("sum", "_rows"),
+        _n=Fold("max", "_size"),
     )
     return walked.where("2 * _below < _n AND 2 * (_below + _rows) >= _n").select(*keys, name)
 

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 
 def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Upsert a delivery's clients, and fill the calendar and payment types if there are none yet."""
+    """Upsert a delivery's clients, and fill the calendar and payment types on the first run."""
     steps = [partial(load_clients, warehouse, delivery)]
     if not warehouse.dim_date.commits():
         steps.append(partial(fill_calendar, warehouse))
@@ -92,6 +92,7 @@ def merge_new_runs(warehouse: Warehouse, totals: KeyedTable) -> None:
     for run_no, run in enumerate(warehouse.runs.commits()):
         if not totals.has(run.label):
             facts = dimensions.describe(warehouse.facts.added_by(run.label))
-            monthly = dimensions.with_client_ids(monthly_turnover(facts, "client_sk"), "month_start")
+            by_key = monthly_turnover(facts, "client_sk")
+            monthly = dimensions.with_client_ids(by_key, spread="month_start")
             additions = monthly.withColumnRenamed("client_id_nk", "client_id").drop("client_sk")
             merge_turnover(totals, additions, run_no, run.label)

@@ -2,7 +2,9 @@
 WITH
     facts AS ({facts}),
     keywords AS (
-        SELECT client_id, array_to_string(list_sort(list(DISTINCT description[1:50])), ' | ') AS joined
+        SELECT
+            client_id,
+            array_to_string(list_sort(list(DISTINCT description[1:50])), ' | ') AS joined
         FROM facts
         WHERE description IS NOT NULL
         GROUP BY client_id

@@ -2,13 +2,18 @@
 WITH
     attempts AS (
         FROM ({run_attempts})
-        QUALIFY run_no <= coalesce(min(run_no) FILTER (loadable) OVER (PARTITION BY transaction_id), run_no)
+        QUALIFY run_no
+            <= coalesce(min(run_no) FILTER (loadable) OVER (PARTITION BY transaction_id), run_no)
     ),
     runs AS (
         SELECT 0 AS run_no, TIMESTAMP '2025-01-01' AS load_time
         UNION ALL
         SELECT CAST(row_number() OVER (ORDER BY extracted_at) AS INTEGER), extracted_at
-        FROM (SELECT extracted_at FROM client_extracts UNION SELECT extracted_at FROM transaction_extracts)
+        FROM (
+            SELECT extracted_at FROM client_extracts
+            UNION
+            SELECT extracted_at FROM transaction_extracts
+        )
     )
 SELECT
     run_no,

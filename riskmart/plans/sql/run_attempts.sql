@@ -20,7 +20,7 @@ WITH
     ),
     seen AS (
         FROM runs JOIN versions ON extracted_at <= run_at
-        QUALIFY row_number() OVER (PARTITION BY run_no, transaction_id ORDER BY extracted_at DESC) = 1
+        QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY run_no, transaction_id)
     )
 SELECT
     seen.*,

@@ -1,5 +1,5 @@
 -- Row count and control total of each published relation.
-SELECT 'dim_client' AS relation, count(*) AS row_count, CAST(NULL AS DECIMAL(38, 2)) AS control_total
+SELECT 'dim_client' AS relation, count(*) AS row_count, NULL::DECIMAL(38, 2) AS control_total
 FROM bank_clients
 UNION ALL
 SELECT 'dim_date', 4018, NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
@@ -22,7 +23,7 @@ def with_verdicts(
     """Add each staged row's ``verdict``: the first kind of rule it breaks, or ACCEPTED.
 
     The order is NOT_NULL, BOUNDS, DOMAIN, DUPLICATE, ORPHAN. Of staged rows that share a unique
-    value, the earliest arrival may keep it. ``parents`` holds the rows of referenced tables by name.
+    value, the earliest arrival may keep it. ``parents`` holds the parent tables' rows by name.
     """
     row_rules = {
         "NOT_NULL": null_rules(relation),
@@ -88,7 +89,8 @@ def admit(
         intake = intake_table(warehouse, relation)
         if not intake.has(batch):
             verdicts = with_verdicts(staged[name], relation, valid[name], valid)
-            intake.append(verdicts.selectExpr("*", f"verdict != '{ACCEPTED}' AS quarantined"), batch)
+            quarantined = F.col("verdict") != ACCEPTED
+            intake.append(verdicts.withColumn("quarantined", quarantined), batch)
         checked[name] = intake.added_by(batch)
         valid[name] = union_all([valid[name], checked[name].where("NOT quarantined").select(*keys)])
 

@@ -19,20 +19,22 @@ clients AS (
     FROM (SELECT 'staged_clients' AS table_name, * FROM staged_clients)
     LEFT JOIN faults USING (table_name, row_id)
 ),
-sound_clients AS (
-    SELECT client_id FROM bank_clients UNION SELECT client_id FROM clients WHERE verdict = 'ACCEPTED'
+owners AS (
+    SELECT client_id FROM bank_clients
+    UNION
+    SELECT client_id FROM clients WHERE verdict = 'ACCEPTED'
 ),
 accounts AS (
     SELECT
         table_name,
         row_id,
         account_id,
-        coalesce(fault, IF(client_id IS NULL OR client_id IN (FROM sound_clients), 'ACCEPTED', 'ORPHAN'))
+        coalesce(fault, IF(client_id IS NULL OR client_id IN (FROM owners), 'ACCEPTED', 'ORPHAN'))
             AS verdict
     FROM (SELECT 'staged_accounts' AS table_name, * FROM staged_accounts)
     LEFT JOIN faults USING (table_name, row_id)
 ),
-sound_accounts AS (
+opened AS (
     SELECT account_id FROM bank_accounts
     UNION
     SELECT account_id FROM accounts WHERE verdict = 'ACCEPTED'
@@ -44,13 +46,13 @@ UNION ALL
 SELECT
     table_name,
     row_id,
-    coalesce(fault, IF(account_id IS NULL OR account_id IN (FROM sound_accounts), 'ACCEPTED', 'ORPHAN'))
+    coalesce(fault, IF(account_id IS NULL OR account_id IN (FROM opened), 'ACCEPTED', 'ORPHAN'))
 FROM (SELECT 'staged_transactions' AS table_name, * FROM staged_transactions)
 LEFT JOIN faults USING (table_name, row_id)
 UNION ALL
 SELECT
     table_name,
     row_id,
-    coalesce(fault, IF(client_id IS NULL OR client_id IN (FROM sound_clients), 'ACCEPTED', 'ORPHAN'))
+    coalesce(fault, IF(client_id IS NULL OR client_id IN (FROM owners), 'ACCEPTED', 'ORPHAN'))
 FROM (SELECT 'staged_applications' AS table_name, * FROM staged_applications)
 LEFT JOIN faults USING (table_name, row_id)

@@ -1,7 +1,9 @@
 -- Each distinct row whose reference leads nowhere.
 WITH
     any_client AS (SELECT client_id FROM bank_clients UNION SELECT client_id FROM staged_clients),
-    any_account AS (SELECT account_id FROM bank_accounts UNION SELECT account_id FROM staged_accounts)
+    any_account AS (
+        SELECT account_id FROM bank_accounts UNION SELECT account_id FROM staged_accounts
+    )
 SELECT * FROM (
     SELECT
         'bank_accounts' AS table_name,

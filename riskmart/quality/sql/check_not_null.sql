@@ -4,7 +4,8 @@ WITH cells AS (
         'staged_clients' AS table_name,
         row_id,
         unnest(['client_id', 'inn', 'company_name', 'registration_date']) AS column_name,
-        unnest([client_id IS NULL, inn IS NULL, company_name IS NULL, registration_date IS NULL]) AS gap
+        unnest([client_id IS NULL, inn IS NULL, company_name IS NULL, registration_date IS NULL])
+            AS gap
     FROM staged_clients
     UNION ALL
     SELECT

@@ -25,7 +25,8 @@ def verdicts_by_client(reviews: DataFrame, facts: DataFrame) -> DataFrame:
             F.expr("count_if(verdict = 'NO') AS no_count"),
             F.expr("count_if(verdict = 'UNCLEAR') AS unclear_count"),
             F.expr(
-                "max_by(verdict, struct(reviewed_at, review_id)) FILTER (WHERE verdict != 'UNCLEAR')"
+                """max_by(verdict, struct(reviewed_at, review_id))
+                   FILTER (WHERE verdict != 'UNCLEAR')"""
             ).alias("latest_verdict"),
         )
     )

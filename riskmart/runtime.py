@@ -58,7 +58,8 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], object]]) ->
     """Run independent writes side by side, so that a small one never has the cluster to itself."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     for step in running:
         step.result()

@@ -115,6 +115,6 @@ class Bank:
         return distinct_payments(self.transactions, *columns)
 
     def facts(self, *columns: str, client_columns: Sequence[str] = ()) -> DataFrame:
-        """``client_facts`` of the export: id, owner, account, time, type, amount and ``columns``."""
+        """The export's ``client_facts``: id, owner, account, time, type, amount and ``columns``."""
         payments = self.payments(*CORE_COLUMNS, *columns)
         return client_facts(payments, self.accounts, self.clients, client_columns)

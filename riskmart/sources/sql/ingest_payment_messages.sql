@@ -2,7 +2,8 @@
 WITH documents AS (
     SELECT DISTINCT
         message_id,
-        CASE WHEN json_valid(payload) THEN IF(json_type(payload) = 'OBJECT', payload, NULL) END AS doc
+        CASE WHEN json_valid(payload) THEN IF(json_type(payload) = 'OBJECT', payload, NULL) END
+            AS doc
     FROM payment_messages
 ),
 checked AS (

@@ -39,13 +39,13 @@ PLANTED_SHARE = 0.01
 
 # Invented parts of company and town names.
 _LEGAL_FORMS = ("ООО", "АО", "ПАО", "ТД")
-_NAME_STEMS = ("Арвен", "Бельм", "Гелиор", "Дорун", "Кальв", "Лумер", "Норт", "Сивер", "Тарн", "Эльд")
+_NAME_STEMS = ("Арвен", "Бельм", "Гелиор", "Дорун", "Кальв", "Лумер", "Норт", "Сивер", "Тарн")
 _NAME_ENDINGS = ("снаб", "торг", "пром", "сервис", "инвест", "лайн", "тех", "ресурс")
 _TOWN_ENDINGS = ("ск", "оград", "ополь", "огорск")
 
 # Payment purposes. The numbered one gets a three-digit invoice number.
 _NUMBERED_RECEIPT = "Расчёт покупателя по счёту "
-_RECEIPTS = ("Аванс за поставку", "Выручка по эквайрингу", "Проценты по депозиту", "Страховая выплата")
+_RECEIPTS = ("Аванс за поставку", "Выручка по эквайрингу", "Доход по депозиту", "Страховая выплата")
 _EXPENSES = (
     "Взносы в бюджет",
     "Выплата по зарплатной ведомости",
@@ -98,7 +98,7 @@ def generate_clients(
 def generate_accounts(
     clients: DataFrame, seed: int = DEFAULT_SEED, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """One to three accounts per client, numbered in client order, opened in the last three years."""
+    """One to three accounts per client, numbered in client order and up to three years old."""
     held = Draws(seed, "client_id").integer("accounts held", 1, 3)
     slots = clients.select("client_id", F.explode(F.sequence(F.lit(1), held)).alias("slot"))
     draw = Draws(seed, "client_id, slot")

@@ -74,13 +74,14 @@ class TransferMatching(LedgerJob):
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         keys = ["payer_id", "payee_id", "amount"]
         debits = self.around(arrivals, keys, SETTLEMENT_TIME, timedelta(0)).where("is_debit")
-        credits = self.around(arrivals, keys, SETTLEMENT_TIME, SETTLEMENT_TIME).where("NOT is_debit")
+        nearby = self.around(arrivals, keys, SETTLEMENT_TIME, SETTLEMENT_TIME)
+        sides = debits.unionByName(nearby.where("NOT is_debit"))
         # Walking backwards in time, a debit has passed all credits at or after its own time.
         backwards = [F.desc("transaction_date"), "is_debit", "transaction_id"]
         credit = Fold("min", "IF(is_debit, NULL, struct(transaction_date, transaction_id))")
         in_time = f"credit.transaction_date <= transaction_date + {interval_sql(SETTLEMENT_TIME)}"
         matches = (
-            preceding(debits.unionByName(credits), keys, backwards, credit=credit)
+            preceding(sides, keys, backwards, credit=credit)
             .where("is_debit")
             .selectExpr(
                 *keys,

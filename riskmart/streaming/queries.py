@@ -19,7 +19,7 @@ from riskmart.warehouse.deliveries import Delivery
 from riskmart.warehouse.layers import Warehouse
 from riskmart.warehouse.star import Dimensions
 
-# A micro-batch takes about this much input per core, so a backlog is worked off in restartable steps.
+# Input per core and micro-batch, so that a backlog is worked off in restartable steps.
 _BYTES_PER_CORE = 512 * 2**20
 
 

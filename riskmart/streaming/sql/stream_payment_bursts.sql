@@ -4,11 +4,14 @@ WITH
         SELECT
             *,
             transaction_date - INTERVAL 30 MINUTE
-                > lag(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date) AS opens
+                > lag(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date)
+                AS opens
         FROM ({account_payments})
     ),
     runs AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account_id ORDER BY transaction_date) AS run
+        SELECT
+            *,
+            count(*) FILTER (opens) OVER (PARTITION BY account_id ORDER BY transaction_date) AS run
         FROM gaps
     )
 SELECT

@@ -13,5 +13,6 @@ LEFT JOIN (FROM ({facts}) WHERE transaction_type = 'INCOME') AS credit
     ON credit.client_id = payee
     AND credit.counterparty_inn = sender.inn
     AND credit.amount = debit.amount
-    AND credit.transaction_date BETWEEN debit.transaction_date AND debit.transaction_date + INTERVAL 24 HOUR
+    AND credit.transaction_date >= debit.transaction_date
+    AND credit.transaction_date <= debit.transaction_date + INTERVAL 24 HOUR
 QUALIFY row_number() OVER (PARTITION BY debit_id, payee ORDER BY credit_at, credit_id) = 1

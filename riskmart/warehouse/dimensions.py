@@ -72,7 +72,10 @@ def upsert_clients(
     ).dropDuplicates(["client_id_nk"])
     (last_key,) = dimension.selectExpr("coalesce(max(client_sk), 0)").first()
     newcomers = number_rows(
-        incoming.join(dimension, "client_id_nk", "left_anti"), ["client_id_nk"], "client_sk", last_key
+        incoming.join(dimension, "client_id_nk", "left_anti"),
+        ["client_id_nk"],
+        "client_sk",
+        after=last_key,
     ).withColumn("load_date", time_literal(load_time))
     known = overwrite_matching(dimension, incoming, "client_id_nk", updated_columns)
     return DIM_CLIENT.conform(known.unionByName(newcomers))

@@ -63,7 +63,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_history(table: KeyedTable, clients: DataFrame) -> None:
-    """Merge the export or any extracts into the stored history, in any order and any number of times.
+    """Merge the export or any extracts into the stored history, in any order and however often.
 
     Each version remembers in ``seen_at`` the extracts that confirmed it. The delivered clients'
     versions are rebuilt from those, so a late extract can split a period correctly.

@@ -89,7 +89,7 @@ def client_profiles(
     factor: int = ANOMALY_FACTOR,
     fanout_totals: bool = False,
 ) -> DataFrame:
-    """The mart's rows for a star schema; ``fanout_totals`` swaps in the inflated lifetime totals."""
+    """The mart's rows for a star schema; ``fanout_totals`` swaps in the inflated totals."""
     payments = dimensions.describe(facts)
     profile = with_standing(dimensions.dim_client, payments, "client_sk", factor).join(
         keyword_lists(facts, "client_sk"), "client_sk", "left"

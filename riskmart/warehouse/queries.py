@@ -115,7 +115,7 @@ def client_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def client_upsert_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each client extract inserts and updates, and the industry changes that it cannot make."""
+    """What each client extract inserts and updates, and the industry changes it cannot make."""
     bank = Bank(spark, source_dir)
     return history.upsert_audit(history.client_states(bank.clients, bank.read("client_extracts")))
 
@@ -132,7 +132,7 @@ def stale_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_fanout_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """True lifetime totals per client beside those of a mart that counts each month once per fact."""
+    """True lifetime totals per client, beside those that count each month once per fact."""
     bank = Bank(spark, source_dir)
     return mart.with_fanout_totals(mart.with_standing(bank.clients, bank.facts())).selectExpr(
         "client_id AS client_id_nk",

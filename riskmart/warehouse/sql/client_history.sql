@@ -1,7 +1,10 @@
 -- The states that differ from the one before, with their validity periods.
 WITH openings AS (
     SELECT *
-    FROM (SELECT *, to_json((company_name, industry, region, is_active)) AS seen FROM ({client_states}))
+    FROM (
+        SELECT *, to_json((company_name, industry, region, is_active)) AS seen
+        FROM ({client_states})
+    )
     QUALIFY seen IS DISTINCT FROM lag(seen) OVER (PARTITION BY client_id ORDER BY state_no)
 )
 SELECT

@@ -15,4 +15,8 @@ SELECT 'oltp', 'credit_applications', count(*), max(application_id), sum(request
 FROM credit_applications
 UNION ALL
 SELECT
-    'dwh', unnest(['dim_date', 'dim_client', 'dim_transaction_type', 'fact_transactions']), 0, NULL, NULL
+    'dwh',
+    unnest(['dim_date', 'dim_client', 'dim_transaction_type', 'fact_transactions']),
+    0,
+    NULL,
+    NULL

@@ -6,7 +6,11 @@ WITH
         FROM facts
         GROUP BY client_id, month_start
     ),
-    once AS (SELECT client_id, sum(received) AS received, sum(payments) AS payments FROM months GROUP BY ALL),
+    once AS (
+        SELECT client_id, sum(received) AS received, sum(payments) AS payments
+        FROM months
+        GROUP BY ALL
+    ),
     per_fact AS (
         SELECT client_id, sum(received) AS received, sum(payments) AS payments
         FROM months JOIN facts USING (client_id)

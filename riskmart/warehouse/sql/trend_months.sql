@@ -6,7 +6,8 @@ SELECT
     CAST(round(sum(received * 100) OVER recent) AS HUGEINT) AS recent_kopecks,
     count(*) OVER recent AS recent_months,
     CAST(
-        sign(recent_kopecks) * ((20000 * abs(recent_kopecks) + recent_months) // (2 * recent_months))
+        sign(recent_kopecks)
+        * ((20000 * abs(recent_kopecks) + recent_months) // (2 * recent_months))
         AS DECIMAL(32, 0)
     ) * 0.000001 AS recent_mean,
     lag(received) OVER in_order AS received_before,

@@ -61,12 +61,18 @@ AMOUNT_TEXTS = [
     *("1200,50", "1e5", "", " 5", "5\n", ".5", "5.", "+5", "\N{ARABIC-INDIC DIGIT FIVE}", None),
 ]
 
+# Made-up review replies.
+REPLIES = [None, "", "Да.", "**НЕТ**, да и всё", "Данные\nнетипичны", "Итог:\n1да2", "нет"]
+
 # Deliberately broken payloads.
-BROKEN_PAYLOADS = [None, "", " ", "null", "[]", "7", '"text"', '{"amount": "1', "{'amount': '1'}", "{}"]
+BROKEN_PAYLOADS = [None, "", " ", "null", "[]", "7", '"text"', '{"amount": "1', "{'a': '1'}", "{}"]
 PAYLOAD_TAILS = [""] * 20 + [" \n", " x", "{}", ",{}", "]", ',"0"]']
 ODD_MEMBERS = {
     "account_id": [None, "7", 7.0, True, 2**63, -(2**63), [7]],
-    "transaction_date": [None, 5, "2025-02-30T10:00:00", "2025-01-02 10:00:00", "2024-03-10T02:30:00"],
+    "transaction_date": [
+        *(None, 5, "2025-02-30T10:00:00", "2025-01-02 10:00:00"),
+        "2024-03-10T02:30:00",
+    ],
     "amount": [None, 5, "1.005", "1,5", "1" * 17, "1\n", "-0", HUGE_AMOUNT],
     "currency": [None, 643, "", "USD"],
     "transaction_type": [None, "income", "", ["INCOME"], "OUTCOME"],
@@ -233,9 +239,7 @@ def awkward_tables(seed=1):
                     "review_id": n,
                     "client_id": pick.choice([*CLIENT_IDS, 999]),
                     "reviewed_at": pick.choice(ANCHORS),
-                    "reply": pick.choice(
-                        [None, "", "Да.", "**НЕТ**, да и всё", "Данные\nнетипичны", "Итог:\n1да2", "нет"]
-                    ),
+                    "reply": pick.choice(REPLIES),
                 }
                 for n in range(150)
             ]

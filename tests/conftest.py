@@ -55,7 +55,7 @@ def samples():
 
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
-    """A small export that is dense in ties, boundary values, nulls and copies; three files a table."""
+    """A small export, three files a table, that is dense in ties, boundaries, nulls and copies."""
     return Bank(spark, write_export(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3))
 
 

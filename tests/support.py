@@ -67,7 +67,7 @@ def payment(transaction_id, account_id, time, amount, direction="INCOME", **valu
 def write_export(folder, tables, files=1):
     """Write every table, dealing its rows out over ``files`` files; unnamed tables are empty."""
     for name, relation in TABLES.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in relation.columns.items()})
+        schema = pa.schema({c: _ARROW_TYPES[kind] for c, kind in relation.columns.items()})
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True)
         for part in range(files):

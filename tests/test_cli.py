@@ -17,10 +17,12 @@ def test_generate_build_and_review(spark, tmp_path, warehouse):
 
 
 def test_update_loads_the_extracts(spark, awkward, tmp_path, warehouse):
-    folders = ["--source", awkward.folder, "--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    target = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    folders = ["--source", awkward.folder, *target]
     main(["build", *folders, "--load-time", "2025-01-01"])
     main(["update", *folders, "--output", str(tmp_path / "log")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "log")), expected(awkward.folder, "load_run_log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert_same_rows(log, expected(awkward.folder, "load_run_log"))
 
 
 def test_queries_are_listed_and_run_by_name(awkward, tmp_path, capsys):

@@ -42,13 +42,14 @@ def test_rolling_active_clients(spark, folder):
     exact = query_export(
         folder,
         f"""WITH facts AS (SELECT *, transaction_date::DATE AS day FROM ({plain_sql("facts")}))
-            SELECT days.industry, days.day, count(*) AS payments, count(DISTINCT client_id) AS clients
+            SELECT days.*, count(*) AS payments, count(DISTINCT client_id) AS clients
             FROM (SELECT DISTINCT industry, day FROM facts) AS days
             JOIN facts ON facts.industry IS NOT DISTINCT FROM days.industry
                 AND facts.day BETWEEN days.day - 29 AND days.day
             GROUP BY ALL""",
     )
-    rows = {row[:2]: row[2:] for row in tuples(queries.approx_rolling_active_clients(spark, folder))}
+    result = queries.approx_rolling_active_clients(spark, folder)
+    rows = {row[:2]: row[2:] for row in tuples(result)}
     assert len(rows) == len(exact)
     for truth in exact:
         payments, estimate = rows[truth["industry"], truth["day"]]
@@ -91,7 +92,8 @@ def test_sketches_keep_their_bounds_once_they_have_to_forget(spark):
                 WHEN id % 2100 = 5 THEN 'below half' ELSE string(id) END AS counterparty_inn""",
     )
     heavy = dict(tuples(estimates.heavy_counterparties(facts), "counterparty_inn", "payments"))
-    assert heavy == pytest.approx({"hub": count / 3, "at the limit": count / 1000}, abs=count / 2000)
+    exact = {"hub": count / 3, "at the limit": count / 1000}
+    assert heavy == pytest.approx(exact, abs=count / 2000)
     (percentiles,) = tuples(estimates.amount_percentiles(facts), *estimates.PERCENTILES)
     wanted = [rank * count for rank in estimates.PERCENTILES.values()]
     assert list(map(float, percentiles)) == pytest.approx(wanted, abs=count / 1000)

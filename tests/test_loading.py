@@ -100,7 +100,8 @@ def test_only_a_reset_empties_the_layers(warehouse, small_bank):
 def test_published_views_follow_later_loads(spark, warehouse, small_bank):
     run_load(warehouse, Delivery(small_bank))
     publish_marts(warehouse)
-    assert tuples(warehouse.view("industry_risk_summary"), "client_count", "total_income") == [(2, 10)]
+    industries = warehouse.view("industry_risk_summary")
+    assert tuples(industries, "client_count", "total_income") == [(2, 10)]
 
     run_loads(warehouse, extracts(small_bank))
     publish_marts(warehouse)
@@ -208,7 +209,9 @@ def test_admission_cascades_to_children_and_survives_a_stop(warehouse, make_bank
         admit(warehouse, staged, "monday")
 
     stored = warehouse.source["transactions"].read()
-    assert tuples(stored, "transaction_id", "amount") == [(1, Decimal("310.01")), (2, Decimal("-0.01"))]
+    amounts = dict(tuples(stored, "transaction_id", "amount"))
+    assert stored.count() == 2
+    assert amounts == {1: Decimal("310.01"), 2: Decimal("-0.01")}
     quarantine = intake_table(warehouse, TRANSACTIONS).read().where("quarantined")
     assert tuples(quarantine, "row_id", "amount", "verdict") == [(3, "07", "ORPHAN")]
 

@@ -23,7 +23,8 @@ def area_under_roc(scores, labels):
 
 def test_risky_clients_are_spotted_half_a_year_ahead(spark, samples):
     rows = run(queries.risky_client_model, spark, samples / "sf0.1")
-    labels = {r["client_id_nk"]: r["is_risky_client"] for r in expected(samples / "sf0.1", "risk_features")}
+    features = expected(samples / "sf0.1", "risk_features")
+    labels = {row["client_id_nk"]: row["is_risky_client"] for row in features}
     assert dict(zip(rows.client_id, rows.is_risky_client)) == labels
     assert rows.held_out.equals(rows.client_id % 5 == 0)
     held_out = rows[rows.held_out]
@@ -87,7 +88,8 @@ def test_later_facts_and_decisions_do_not_reach_earlier_scores(awkward):
         return dict(tuples(scores.where("split = 'TRAIN'"), "application_id", "approval_score"))
 
     blind = earlier_scores(
-        applications.where(f"request_date < '{cutoff}'"), facts.where(f"transaction_date < '{cutoff}'")
+        applications.where(f"request_date < '{cutoff}'"),
+        facts.where(f"transaction_date < '{cutoff}'"),
     )
     assert earlier_scores(applications, facts) == pytest.approx(blind, abs=1e-6)
 
@@ -134,13 +136,15 @@ def test_each_kind_of_unusual_payment_stands_out_for_its_own_reason(spark, make_
 
 
 def test_topics_separate_payment_purposes(spark, make_bank):
-    purposes = ["Зарплата сотрудникам офиса", "Лизинг грузового автопарка", "Возврат срочного займа"]
+    purposes = ["Зарплата сотрудникам офиса", "Лизинг грузового парка", "Возврат срочного займа"]
     variants = ["{} 15", "  {}, без НДС", "{} за май", "{}!"]
     texts = [variant.format(purpose) for purpose in purposes for variant in variants] + [None, "42"]
     bank = make_bank(
         bank_clients=[client(1)],
         bank_accounts=[account(1, 1)],
-        bank_transactions=[payment(n, 1, "2024-05-01", 1, description=t) for n, t in enumerate(texts)],
+        bank_transactions=[
+            payment(n, 1, "2024-05-01", 1, description=text) for n, text in enumerate(texts)
+        ],
     )
     mix = tuples(queries.description_topics(spark, bank.folder), "topic_label", "payments")
     found = {frozenset((label or "").split()): payments for label, payments in mix}

@@ -93,7 +93,9 @@ def test_folds_spread_a_hot_key(skewed, many_slices):
 @pytest.mark.parametrize("include_ties", [False, True])
 def test_looking_back_respects_both_ends_of_the_span(spark, many_slices, include_ties):
     pick = random.Random(1)
-    rows = [(n, pick.choice([1, 1, 1, 2]), pick.randrange(30), pick.randint(-5, 9)) for n in range(400)]
+    rows = [
+        (n, pick.choice([1, 1, 1, 2]), pick.randrange(30), pick.randint(-5, 9)) for n in range(400)
+    ]
     frame = spark.createDataFrame(rows, "id bigint, key int, day int, v int").selectExpr(
         "*", "TIMESTAMP_NTZ '2024-03-01 02:30:00' + make_dt_interval(day) AS time"
     )
@@ -136,7 +138,8 @@ def test_latest_keeps_nulls_and_takes_an_undated_row_as_oldest(spark):
 
 
 def test_stored_keys_are_skipped_or_overwritten(spark):
-    stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, name string, kept string")
+    schema = "id int, name string, kept string"
+    stored = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema)
     incoming = spark.createDataFrame([(2, None, "z"), (3, "c", "z")], stored.schema)
     assert tuples(absent_from(incoming, stored, "id")) == [(3, "c", "z")]
     updated = overwrite_matching(stored, incoming, "id", ["name"])

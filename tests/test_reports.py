@@ -53,7 +53,8 @@ def in_order(frame, *columns):
 
 def test_profiles_skip_silent_months_and_need_more_than_ten_times_the_mean(six_clients):
     features = with_risk_features(preview_profiles(six_clients))
-    assert tuples(features.drop("client_sk", "company_name", "industry", "region", "is_active")) == [
+    measures = features.drop("client_sk", "company_name", "industry", "region", "is_active")
+    assert tuples(measures) == [
         (1, 700, 400, "GROWTH", 1300, 4, 0, "Нет данных", 1, False),
         (2, 10, 505, "DECLINE", 1010, 11, 1, "Нет данных", -1, True),
         (3, 50, 50, "STABLE", 100, 2, 0, "Нет данных", 0, False),

@@ -33,7 +33,7 @@ def flagged_features(folder):
 
 @pytest.fixture
 def logged_model(tmp_path):
-    """A model that leaves a file per call and fails for one name while the file ``outage`` exists."""
+    """A model that leaves a file per call, and fails for one name while ``outage`` exists."""
     folder = tmp_path
 
     def model(messages, temperature):
@@ -47,7 +47,8 @@ def logged_model(tmp_path):
 
 def test_the_three_lowest_flagged_clients_are_reviewed(spark, awkward):
     rows = records(queries.risk_review(spark, awkward.folder))
-    assert sorted(row["client_id_nk"] for row in rows) == sorted(flagged_features(awkward.folder))[:3]
+    lowest = sorted(flagged_features(awkward.folder))[:3]
+    assert sorted(row["client_id_nk"] for row in rows) == lowest
     assert all(row["reply"] == digest(row["prompt"]) and row["system_message"] for row in rows)
 
 
@@ -59,12 +60,14 @@ def test_prompts_hold_whole_values_and_only_the_long_ones_fail(spark, samples):
     for row in rows:
         known = features[row["client_id_nk"]]
         assert row["is_risky_client"] == known["is_risky_client"]
-        for name in ("company_name", "industry", "income_trend_label", "transaction_keywords_sample"):
+        assert known["transaction_keywords_sample"] in row["prompt"]
+        for name in ("company_name", "industry", "income_trend_label"):
             assert (known[name] or "") in row["prompt"]
         if len(row["prompt"]) > 4000:
             assert (row["status"], row["reply"]) == ("FAILED", None) and row["error"]
         else:
-            assert (row["status"], row["reply"], row["error"]) == ("OK", digest(row["prompt"]), None)
+            assert (row["status"], row["error"]) == ("OK", None)
+            assert row["reply"] == digest(row["prompt"])
 
 
 def test_a_shortlist_makes_one_call_per_client_and_stores_the_portfolio(awkward, logged_model):
@@ -131,7 +134,8 @@ def test_the_hosted_model_retries_transient_failures(monkeypatch):
     assert model(messages, 0.3) == "Да"
     assert len(requests) == 3
     assert requests[-1].get_header("Authorization") == "Bearer made-up-key"
-    assert json.loads(requests[-1].data) == {"model": "m1", "messages": messages, "temperature": 0.3}
+    body = json.loads(requests[-1].data)
+    assert body == {"model": "m1", "messages": messages, "temperature": 0.3}
     assert "made-up-key" not in repr(model)
 
 

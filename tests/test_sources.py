@@ -29,7 +29,8 @@ HEADER = ",".join(TRANSACTIONS.columns)
 # Made-up texts that CSV dialects tend to damage.
 FRAGILE_TEXTS = [
     *(None, "", " ", '"', '""', '"a"', ' "a" ', "\\", '\\"', "a\\", "\\N", "null", "NULL", "#x"),
-    *("a,b", "\n", "\r", "\r\n", "a\r\nb\n\nc\r", "\t", "\0", "007", "\N{ZERO WIDTH NO-BREAK SPACE}x"),
+    *("a,b", "\n", "\r", "\r\n", "a\r\nb\n\nc\r", "\t", "\0", "007"),
+    "\N{ZERO WIDTH NO-BREAK SPACE}x",
     "я" * 100_000,
 ]
 
@@ -51,7 +52,8 @@ def test_a_dump_brings_back_every_value(spark, awkward, make_bank, tmp_path):
 
 
 def test_a_dump_from_another_system_tells_null_from_empty(spark, tmp_path):
-    (tmp_path / "dump.csv").write_text(f'{HEADER}\n1,,2024-01-02 03:04:05.6,7,,"","a ""b""\nc",007\n')
+    record = '1,,2024-01-02 03:04:05.6,7,,"","a ""b""\nc",007'
+    (tmp_path / "dump.csv").write_text(f"{HEADER}\n{record}\n")
     time = datetime(2024, 1, 2, 3, 4, 5, 600_000)
     rows = read_dump(spark, str(tmp_path), TRANSACTIONS)
     assert tuples(rows) == [(1, None, time, 7, None, "", 'a "b"\nc', "007")]

@@ -74,7 +74,8 @@ def test_payment_streams_end_at_the_batch_result(
 
 
 def test_message_counts_end_at_the_batch_result(spark, awkward, tmp_path):
-    job, feed = MessageQuality(spark, str(tmp_path / "job")), Feed(spark, tmp_path, "payment_messages")
+    job = MessageQuality(spark, str(tmp_path / "job"))
+    feed = Feed(spark, tmp_path, "payment_messages")
     _, final = feed_with_a_stop(job, feed, awkward, "message_quality")
     assert_same_rows(final, expected(awkward.folder, "stream_message_quality"))
 
@@ -119,7 +120,8 @@ def at(minutes):
 def test_a_late_payment_withdraws_an_alert(spark, tmp_path, send):
     job = PaymentAlerts(spark, str(tmp_path / "job"))
     quiet = [payment(n, 1, at(100 + n), 1) for n in range(3)]
-    assert tuples(job.catch_up(send(*quiet, payment(9, 1, at(200), 11))), "transaction_id") == [(9,)]
+    alerts = job.catch_up(send(*quiet, payment(9, 1, at(200), 11)))
+    assert tuples(alerts, "transaction_id") == [(9,)]
     assert job.catch_up(send(payment(4, 1, at(0), 2))).isEmpty()
 
 
@@ -134,7 +136,9 @@ def test_a_late_payment_joins_two_runs_into_a_burst(spark, tmp_path, send):
 
 
 def test_a_debit_is_matched_again_when_an_earlier_credit_arrives(spark, make_bank, tmp_path, send):
-    bank = make_bank(bank_clients=[client(1), client(2)], bank_accounts=[account(1, 1), account(2, 2)])
+    bank = make_bank(
+        bank_clients=[client(1), client(2)], bank_accounts=[account(1, 1), account(2, 2)]
+    )
     job = TransferMatching(spark, str(tmp_path / "job"), bank.accounts, bank.clients)
 
     def credit(transaction_id, minutes):
