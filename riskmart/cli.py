@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import catalog
 from riskmart.plans.end_to_end import build_warehouse, publish_marts
 from riskmart.plans.loading import run_loads
+from riskmart.quality import admission
 from riskmart.review.chat import DryRunModel, HostedModel
 from riskmart.review.inference import review_flagged, review_shortlist
 from riskmart.review.verdicts import opinions
 from riskmart.sources import database, synthetic
-from riskmart.sources.bank import Bank
+from riskmart.sources.bank import EXPORTED, STAGED, Bank
+from riskmart.sources.delimited import import_dump
 from riskmart.warehouse.deliveries import extracts
 from riskmart.warehouse.layers import Warehouse
+from riskmart.warehouse.source_layer import load_source_tables, table_totals
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
+def _created_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    warehouse.create()
+    return warehouse
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a synthetic export to a new folder."""
     sizes = (args.clients, args.payments)
@@ -39,8 +48,32 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     database.extract(database.Database(spark, args.url, credentials, args.schema), args.source)
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append an export's tables to a warehouse's source layer and show that layer's totals."""
+    bank, warehouse = Bank(spark, args.source), _created_warehouse(spark, args)
+    inputs = {name: bank.read_supplied(table) for name, table in bank.present(EXPORTED).items()}
+    load_source_tables(warehouse, inputs)
+    return table_totals(warehouse)
+
+
+def load_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append a comma-separated dump to a table of the source layer and show the layer's totals."""
+    warehouse = _created_warehouse(spark, args)
+    import_dump(warehouse.source[args.table], args.source)
+    warehouse.publish(warehouse.source[args.table])
+    return table_totals(warehouse)
+
+
+def admit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check staged rows, append the valid ones to the source layer, and count the verdicts."""
+    bank, warehouse = Bank(spark, args.source), _created_warehouse(spark, args)
+    staged = {name: bank.read(table) for name, table in bank.present(STAGED).items()}
+    verdicts = admission.verdict_list(admission.admit(warehouse, staged, args.batch))
+    return verdicts.groupBy("table_name", "verdict").count().orderBy("table_name", "verdict")
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load an export into a warehouse, publish its mart and reports, and show control totals."""
+    """Load the star schema, publish the mart and reports, and show control totals."""
     return build_warehouse(
         spark,
         args.source,
@@ -54,8 +87,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the extracts that a warehouse has not seen, refresh its mart, and show the run log."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    warehouse.create()
+    warehouse = _created_warehouse(spark, args)
     run_loads(warehouse, extracts(Bank(spark, args.source)))
     publish_marts(warehouse)
     return warehouse.runs.read().orderBy("run_no")
@@ -86,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries.").set_defaults(run=None)
 
     def add(run: Command, *folders: str, returns_rows: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
@@ -108,7 +141,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--user")
     command.add_argument("--password-variable", help="environment variable with the password")
 
-    command = add(build, "source", "warehouse")
+    add(load, "source", "warehouse")
+    add(load_dump, "source", "warehouse").add_argument("--table", required=True, choices=EXPORTED)
+    add(admit, "source", "warehouse").add_argument("--batch", required=True, metavar="NAME")
+
+    command = add(build, "warehouse")
+    command.add_argument("--source", metavar="FOLDER", help="an export; default: the source layer")
     command.add_argument("--load-time", type=datetime.fromisoformat)
     command.add_argument("--reset", action="store_true", help="start from empty tables")
     command.add_argument(
@@ -146,4 +184,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=60)
+        result.show(50, truncate=60)

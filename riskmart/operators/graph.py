@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
-from riskmart.runtime import fits_broadcast, materialize
+from riskmart.runtime import LoopState, fits_broadcast, materialize
 
-STEPS_PER_PASS = 5
+STEPS_PER_PASS = 4
 RANK_STEPS_PER_PASS = 9
 
 
@@ -60,7 +60,8 @@ def spread_minimum(
     A smaller value must never make a larger offer. Only nodes that have just improved make offers.
     ``shortcuts`` derives further edges from the current values, to cross long chains in few passes.
     """
-    state = frontier = materialize(seeds.groupBy("node").agg(F.expr("min(value) AS value")))
+    loop = LoopState()
+    state = frontier = loop.save(seeds.groupBy("node").agg(F.expr("min(value) AS value")))
     send = _sender(edges)
     while True:
         offers = [state.selectExpr("node", "value", "0 AS step")]
@@ -72,7 +73,7 @@ def spread_minimum(
                 .agg(F.expr(f"min({offer}) AS value"), F.expr(f"{step} AS step"))
             )
             offers.append(frontier)
-        state = materialize(
+        state = loop.save(
             union_all(offers)
             .groupBy("node")
             .agg(F.expr("min(struct(value, step)) AS best"))
@@ -103,6 +104,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges that remain after peeling off, a few times, the nodes with no way in or out."""
+    edges = materialize(edges)
+    backward = reversed_edges(edges).selectExpr("*", "false AS forward")
+    send = _sender(edges.selectExpr("*", "true AS forward").unionByName(backward))
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    for _ in range(STEPS_PER_PASS):
+        nodes = (
+            send(nodes)
+            .groupBy(F.expr("dst AS node"))
+            .agg(F.expr("min(forward) != max(forward) AS passes_on"))
+            .where("passes_on")
+            .select("node")
+        )
+    return materialize(at_end(at_end(edges, "src", nodes), "dst", nodes))
+
+
 def _pivots(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the first of its ancestors and of its descendants in a random order."""
     # Two copies of the graph, one with reversed edges, are searched in the same passes.
@@ -137,7 +155,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     is in that pivot's component, and an edge between nodes with different pivots is on no cycle.
     Every sweep removes both kinds, which splits the rest of the graph like a quicksort.
     """
-    remaining = materialize(edges.select("src", "dst").where("src != dst").distinct())
+    remaining = _trimmed(edges.select("src", "dst").where("src != dst").distinct())
     settled = [remaining.selectExpr("src AS node", "src AS ancestor").limit(0)]
     while not remaining.isEmpty():
         pivots = materialize(_pivots(remaining, seed=len(settled)))
@@ -146,7 +164,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             parts = undecided.selectExpr("node", f"struct(ancestor, descendant) AS {end}_part")
             remaining = at_end(remaining, end, parts)
-        remaining = materialize(remaining.where("src_part = dst_part").select("src", "dst"))
+        remaining = _trimmed(remaining.where("src_part = dst_part").select("src", "dst"))
 
     members = union_all(settled)
     names = (
@@ -168,8 +186,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     links = materialize(both_ways(edges.select("src", "dst").where("src != dst")).distinct())
     degrees = links.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree"))
     at_least_as_high = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
-
-    send = _sender(links)
+    send, loop = _sender(links), LoopState()
 
     estimates = degrees.withColumnRenamed("degree", "core")
     while True:
@@ -183,7 +200,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 .groupBy(F.expr("dst AS node"))
                 .agg(F.expr("max(least(core, supporters)) AS core"))
             )
-        last_two = materialize(
+        last_two = loop.save(
             estimates.union(previous)
             .groupBy("node")
             .agg(F.expr("min(core) AS core"), F.expr("min(core) < max(core) AS lowered"))
@@ -210,7 +227,7 @@ def page_rank(
     )
     direct = links.selectExpr("dst AS node", "share AS inflow", "0D AS gain")
     sums = (F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain"))
-    send = _sender(links)
+    send, loop = _sender(links), LoopState()
 
     state = direct.selectExpr("node", "inflow", "inflow AS gain").groupBy("node").agg(*sums)
     while not state.where(f"gain > {tolerance}").isEmpty():
@@ -219,7 +236,7 @@ def page_rank(
                 "dst AS node", "share * inflow AS inflow", "share * gain AS gain"
             )
             state = passed_on.union(direct).groupBy("node").agg(*sums)
-        state = materialize(state)
+        state = loop.save(state)
 
     masses = nodes.join(state, "node", "left").selectExpr("node", "1 + coalesce(inflow, 0) AS mass")
     whole = masses.agg(F.sum("mass")).scalar()

@@ -31,8 +31,21 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     )
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One of the rows for each ``key`` that is not stored yet.
+def one_per_key(rows: DataFrame, key: str, version: str | None = None) -> DataFrame:
+    """The ``latest`` row of each key, or any one of its copies when there is no ``version``."""
+    return latest(rows, [key], version) if version else rows.dropDuplicates([key])
+
+
+def highest(rows: DataFrame, column: str) -> int | None:
+    """The largest value of an integer column, or None when there are no rows."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
+def absent_from(
+    rows: DataFrame, stored: DataFrame, key: str, version: str | None = None
+) -> DataFrame:
+    """``one_per_key`` for the keys that are not stored yet.
 
     A small delivery stays cheap beside a large table. Only stored keys within the range of the
     incoming ones are read, which lets Parquet statistics skip most files, since ids grow with time.
@@ -42,7 +55,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     known = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
     if count * _KEY_BYTES <= broadcast_limit(rows.sparkSession):
         known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return rows.dropDuplicates([key]).join(known, key, "left_anti")
+    return one_per_key(rows, key, version).join(known, key, "left_anti")
 
 
 def overwrite_matching(

@@ -11,9 +11,9 @@ from riskmart import schemas
 from riskmart.functions.money import total
 from riskmart.operators.rows import union_all
 from riskmart.plans.loading import run_load
-from riskmart.quality.constraints import missing_values, orphans, repeated_values, require_none
+from riskmart.quality.constraints import orphans, repeated_values, require_complete, require_none
 from riskmart.review.features import store_portfolio
-from riskmart.sources.bank import EXPORTED, Bank
+from riskmart.sources.bank import Bank
 from riskmart.warehouse.deliveries import Delivery
 from riskmart.warehouse.layers import Warehouse
 from riskmart.warehouse.mart import refresh_mart
@@ -30,16 +30,10 @@ CONTROL_COLUMNS = {
 }
 
 
-def check_source(bank: Bank) -> None:
+def check_source(delivery: Delivery) -> None:
     """Raise if a client, account or payment lacks a required value."""
-    require_none(
-        {
-            f"required value of {relation.name}": missing_values(
-                bank.read(EXPORTED[relation.name]), relation
-            )
-            for relation in (schemas.CLIENTS, schemas.ACCOUNTS, schemas.TRANSACTIONS)
-        }
-    )
+    relations = (schemas.CLIENTS, schemas.ACCOUNTS, schemas.TRANSACTIONS)
+    require_complete((delivery.read(relation.name), relation) for relation in relations)
 
 
 def verify_star(warehouse: Warehouse) -> None:
@@ -85,7 +79,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def build_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | None,
     warehouse_dir: str,
     *,
     prefix: str = "",
@@ -95,13 +89,21 @@ def build_warehouse(
 ) -> DataFrame:
     """Load the export in ``source_dir``, publish everything built on it and return control totals.
 
-    Running it again picks up new source rows and changes nothing else, so it is also the way to
-    recover from a stop. ``load_time`` stamps the new rows and defaults to now.
+    Without ``source_dir``, the rows come from the warehouse's own source layer. Running it again
+    picks up new source rows and changes nothing else, so it is also the way to recover from a stop.
+    ``load_time`` stamps the new rows and defaults to now.
     """
-    bank = Bank(spark, source_dir)
-    check_source(bank)
     warehouse = Warehouse(spark, warehouse_dir, prefix)
+    load_time = load_time or datetime.now()
+    if source_dir is not None:
+        delivery = Delivery.of_export(Bank(spark, source_dir), load_time)
+    elif reset:
+        raise ValueError("a reset would empty the source layer that this build reads")
+    else:
+        delivery = Delivery.of_source_layer(warehouse, load_time)
+
+    check_source(delivery)
     warehouse.create(reset)
-    run_load(warehouse, Delivery(bank, load_time or datetime.now()))
+    run_load(warehouse, delivery)
     publish_marts(warehouse, fanout_totals)
     return control_totals(warehouse)

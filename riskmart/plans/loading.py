@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal
-from riskmart.operators.rows import latest
 from riskmart.runtime import concurrently, scratch_scope
 from riskmart.sources.bank import Bank
 from riskmart.sources.tables import KeyedTable
@@ -49,11 +48,11 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
 
     load_dimensions(warehouse, delivery)
 
-    payments = delivery.payments
+    payments, version = delivery.read("transactions"), None
     if warehouse.rejected.commits():
         delivered = payments.selectExpr(*PAYMENT_COLUMNS, "true AS is_newer")
         waiting = warehouse.rejected.read().selectExpr(*PAYMENT_COLUMNS, "false AS is_newer")
-        payments = latest(delivered.unionByName(waiting), ["transaction_id"], "is_newer")
+        payments, version = delivered.unionByName(waiting), "is_newer"
 
     was_stopped = warehouse.facts.has(delivery.label)
     already_kept = warehouse.facts.added_by(delivery.label).count() if was_stopped else 0
@@ -62,10 +61,11 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         resolved = append_facts(
             warehouse,
             payments,
-            delivery.bank.accounts,
+            delivery.read("accounts"),
             load_time=delivery.load_time,
             run_no=run_no,
             label=delivery.label,
+            version=version,
         )
         warehouse.rejected.replace(resolved.where("rejected"), delivery.label)
         run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
@@ -82,7 +82,7 @@ def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
 def scratch_warehouse(bank: Bank) -> Warehouse:
     """A warehouse in scratch space with the bank's export loaded into its star schema."""
     warehouse = Warehouse.scratch(bank.spark)
-    run_load(warehouse, Delivery(bank))
+    run_load(warehouse, Delivery.of_export(bank))
     return warehouse
 
 

@@ -11,6 +11,7 @@ from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
 from riskmart.quality.constraints import bounds_rules, clashing_values, domain_rules, null_rules
 from riskmart.schemas import OPERATIONAL, Relation, staged_form_of
+from riskmart.sources.bank import STAGED
 from riskmart.sources.tables import AppendTable
 from riskmart.warehouse.layers import SOURCE, Warehouse
 
@@ -100,3 +101,11 @@ def admit(
             table.append(rows.where("NOT quarantined"), batch)
         warehouse.publish(table)
     return checked
+
+
+def verdict_list(checked: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of ``admit`` as one ``(table_name, row_id, verdict)`` row per staged row."""
+    return union_all(
+        rows.selectExpr(f"'{STAGED[name]}' AS table_name", "row_id", "verdict")
+        for name, rows in checked.items()
+    )

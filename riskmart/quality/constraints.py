@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +74,19 @@ def _findings(rows: DataFrame, row_key: str, rules: Mapping[str, str], detail: s
     )
 
 
-def missing_values(rows: DataFrame, relation: Relation, row_key: str | None = None) -> DataFrame:
+def missing_values(rows: DataFrame, relation: Relation, row_key: str) -> DataFrame:
     """``(row_key, column_name)`` for each null in a required column."""
-    return _findings(rows, row_key or relation.key, null_rules(relation), "gap").drop("gap")
+    return _findings(rows, row_key, null_rules(relation), "gap").drop("gap")
+
+
+def require_complete(tables: Iterable[tuple[DataFrame, Relation]]) -> None:
+    """Raise ``ConstraintViolation`` if a row of any of the tables lacks a required value."""
+    require_none(
+        {
+            f"required value of {relation.name}": missing_values(rows, relation, relation.key)
+            for rows, relation in tables
+        }
+    )
 
 
 def out_of_bounds(rows: DataFrame, relation: Relation, row_key: str) -> DataFrame:

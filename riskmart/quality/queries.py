@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators.rows import union_all
 from riskmart.quality import constraints
-from riskmart.quality.admission import admit
+from riskmart.quality.admission import admit, verdict_list
 from riskmart.schemas import OPERATIONAL, Relation
 from riskmart.sources.bank import EXPORTED, STAGED, TABLES, Bank
 from riskmart.warehouse.layers import Warehouse
@@ -100,7 +100,4 @@ def admit_staged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         batch="staged",
         held_elsewhere={name: bank.read(table) for name, table in EXPORTED.items()},
     )
-    return union_all(
-        rows.selectExpr(f"'{STAGED[name]}' AS table_name", "row_id", "verdict")
-        for name, rows in checked.items()
-    )
+    return verdict_list(checked)

@@ -32,6 +32,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in name order."""
     file_system, location = _locate(spark, pattern)
@@ -92,6 +98,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remove_stages(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that ``_stage`` has made."""
+    while folders:
+        file_system, location = _locate(spark, folders.pop())
+        file_system.delete(location, True)
+
+
+def _stage(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to shared scratch space and read them back.
+
+    Like ``checkpoint()`` this cuts the lineage and survives executor loss. Unlike it, later readers
+    get column pruning, filter pushdown and a true size for choosing a join strategy.
+    """
+    return _stage(rows)[0]
+
+
+class LoopState:
+    """``materialize`` for the state of a loop: saving a state removes the one before it."""
+
+    def __init__(self) -> None:
+        self._previous: list[str] = []
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        saved, folder = _stage(rows)
+        _remove_stages(rows.sparkSession, self._previous)
+        self._previous.append(folder)
+        return saved
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove whatever ``materialize`` writes inside the block when the block ends."""
@@ -101,20 +145,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        for folder in folders:
-            file_system, location = _locate(spark, folder)
-            file_system.delete(location, True)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
-
-    Like ``checkpoint()`` this cuts the lineage and survives executor loss. Unlike it, later readers
-    get column pruning, filter pushdown and a true size for choosing a join strategy.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        _remove_stages(spark, folders)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import schemas
 from riskmart.functions.clock import within_calendar
 from riskmart.operators.joins import skew_join
+from riskmart.runtime import glob
 
 # For each operational table, the name of its export and of the unchecked rows offered to it.
 EXPORTED = {
@@ -81,6 +82,13 @@ class Bank:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def present(self, tables: Mapping[str, str]) -> dict[str, str]:
+        """The entries of ``EXPORTED`` or ``STAGED`` whose table the folder holds, at least one."""
+        found = {key: table for key, table in tables.items() if glob(self.spark, self.path(table))}
+        if not found:
+            raise FileNotFoundError(f"{self.folder} holds none of {', '.join(tables.values())}")
+        return found
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table].ddl).parquet(self.path(table))
 

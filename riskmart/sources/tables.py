@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.operators.rows import absent_from, latest, union_all
+from riskmart.operators.rows import absent_from, highest, latest, one_per_key, union_all
 from riskmart.runtime import glob
 from riskmart.schemas import Relation
 
@@ -110,8 +110,9 @@ class Table:
         taken = (Commit.at(folder).number for folder in self._folders())
         commit = Commit(max(taken, default=0) + 1, kind, label)
         rows = self.relation.conform(rows)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        # Otherwise every task would write a small file for each of the many days or months.
+        if periods := [name for name in self.partition_by if self.relation.columns[name] == "date"]:
+            rows = rows.hint("rebalance", *periods)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
@@ -133,10 +134,14 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, label: str = "rows") -> None:
         self._commit(rows, _ADDED, label)
 
-    def unseen(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, key: str | None = None, version: str | None = None
+    ) -> DataFrame:
         """One row for each ``key``, by default the primary key, that is not stored yet."""
         key = key or self.relation.key
-        return absent_from(rows, self.read(), key) if self.commits() else rows.dropDuplicates([key])
+        if not self.commits():
+            return one_per_key(rows, key, version)
+        return absent_from(rows, self.read(), key, version)
 
     def insert_absent(self, rows: DataFrame, label: str = "rows") -> None:
         """Append the rows with a new primary key; for any other key the first write wins."""
@@ -153,9 +158,8 @@ class AppendTable(Table):
         Only the newest commit that has rows is read.
         """
         for commit in reversed(self.live_commits()):
-            (highest,) = self._scan([commit]).selectExpr(f"max({column})").first()
-            if highest is not None:
-                return highest
+            if (last := highest(self._scan([commit]), column)) is not None:
+                return last
         return 0
 
     def compact(self) -> None:
@@ -199,7 +203,7 @@ class KeyedTable(Table):
 
     def highest_ever(self, column: str) -> int:
         """The highest value of a column in any stored version, or 0 in an empty table."""
-        return self._scan(self.live_commits()).selectExpr(f"coalesce(max({column}), 0)").first()[0]
+        return highest(self._scan(self.live_commits()), column) or 0
 
     def upsert(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, and delete the other stored rows in ``replacing``."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +30,20 @@ MESSAGE_QUALITY = Relation(
 )
 
 
+def _thin_out_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    Streaming deduplication has no map-side step of its own, so a storm of redeliveries of one
+    message would otherwise all land on one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 class MessageQuality(StreamJob):
     """Counts distinct messages by status per hour of receipt, and those over a day late.
 
@@ -50,6 +68,7 @@ class MessageQuality(StreamJob):
             "amount",
             F.expr("received_at > transaction_date + INTERVAL 24 HOURS AS is_late"),
         )
+        parsed = _thin_out_copies(parsed, "message_id")
         if self.max_lateness:
             parsed = parsed.withWatermark("event_time", self.max_lateness)
         return (

@@ -42,7 +42,7 @@ def stream_fact_load(
     """
     bank = Bank(spark, source_dir)
     warehouse = Warehouse(spark, state_dir) if state_dir else Warehouse.scratch(spark)
-    load_dimensions(warehouse, Delivery(bank, datetime.now()))
+    load_dimensions(warehouse, Delivery.of_export(bank, datetime.now()))
     job = FactLoad(warehouse, f"{warehouse.root}/fact_stream", bank.accounts)
     facts = job.catch_up(_arriving(bank))
     return Dimensions.stored_in(warehouse).with_client_ids(facts).select(

@@ -1,7 +1,8 @@
-"""The units in which source rows reach the warehouse: a first export, then dated extracts."""
+"""The units in which source rows reach the star schema: whole tables, or dated extracts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,48 +10,56 @@ from pyspark.sql import DataFrame
 
 from riskmart.functions.clock import time_literal_sql
 from riskmart.operators.rows import union_all
-from riskmart.sources.bank import Bank
+from riskmart.sources.bank import EXPORTED, Bank
+from riskmart.warehouse.layers import Warehouse
 
-# The export carries no time of its own; it is loaded as of this moment unless told otherwise.
+# An export carries no time of its own; it is loaded as of this moment unless told otherwise.
 EXPORT_TIME = datetime(2025, 1, 1)
 
-EXTRACT_TABLES = ("client_extracts", "transaction_extracts")
+# The operational tables that later extracts cover. Accounts always come from the export.
+EXTRACTED = {"clients": "client_extracts", "transactions": "transaction_extracts"}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The clients and payments of the whole export, or of the extract taken at ``load_time``."""
+    """Source rows as of ``load_time``. ``read`` returns them by operational table name."""
 
-    bank: Bank
-    load_time: datetime = EXPORT_TIME
-    is_extract: bool = False
+    kind: str
+    load_time: datetime
+    read: Callable[[str], DataFrame]
 
     @property
     def label(self) -> str:
         """Marks the writes made for this delivery, so that a restart can recognise them."""
-        return f"{'extract' if self.is_extract else 'export'}-{self.load_time:%Y%m%d-%H%M%S-%f}"
+        return f"{self.kind}-{self.load_time:%Y%m%d-%H%M%S-%f}"
 
-    @property
-    def clients(self) -> DataFrame:
-        return self._extracted("client_extracts") if self.is_extract else self.bank.clients
+    @classmethod
+    def of_export(cls, bank: Bank, load_time: datetime = EXPORT_TIME) -> Delivery:
+        return cls("export", load_time, lambda table: bank.read(EXPORTED[table]))
 
-    @property
-    def payments(self) -> DataFrame:
-        if self.is_extract:
-            return self._extracted("transaction_extracts")
-        return self.bank.transactions
+    @classmethod
+    def of_source_layer(cls, warehouse: Warehouse, load_time: datetime) -> Delivery:
+        return cls("source", load_time, lambda table: warehouse.source[table].read())
+
+    @classmethod
+    def of_extract(cls, bank: Bank, extracted_at: datetime) -> Delivery:
+        def read(table: str) -> DataFrame:
+            if table not in EXTRACTED:
+                return bank.read(EXPORTED[table])
+            taken_then = f"extracted_at = {time_literal_sql(extracted_at)}"
+            return bank.read(EXTRACTED[table]).where(taken_then).drop("extracted_at")
 
-    def _extracted(self, table: str) -> DataFrame:
-        taken_then = f"extracted_at = {time_literal_sql(self.load_time)}"
-        return self.bank.read(table).where(taken_then).drop("extracted_at")
+        return cls("extract", extracted_at, read)
 
 
-def extracts(bank: Bank, tables: tuple[str, ...] = EXTRACT_TABLES) -> list[Delivery]:
-    """One delivery per distinct ``extracted_at`` in the given tables, oldest first."""
-    times = union_all(bank.read(table).select("extracted_at") for table in tables).distinct()
-    return [Delivery(bank, time, is_extract=True) for (time,) in sorted(times.collect())]
+def extracts(bank: Bank, *tables: str) -> list[Delivery]:
+    """One delivery per time at which the given tables, or any, were extracted; oldest first."""
+    times = union_all(
+        bank.read(EXTRACTED[table]).select("extracted_at") for table in tables or EXTRACTED
+    )
+    return [Delivery.of_extract(bank, time) for (time,) in sorted(times.distinct().collect())]
 
 
-def all_deliveries(bank: Bank, tables: tuple[str, ...] = EXTRACT_TABLES) -> list[Delivery]:
+def all_deliveries(bank: Bank, *tables: str) -> list[Delivery]:
     """The export followed by its extracts."""
-    return [Delivery(bank), *extracts(bank, tables)]
+    return [Delivery.of_export(bank), *extracts(bank, *tables)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import date_key, time_literal
 from riskmart.operators.ordered import number_rows
-from riskmart.operators.rows import overwrite_matching
+from riskmart.operators.rows import highest, overwrite_matching
 from riskmart.runtime import scratch_scope
 from riskmart.schemas import CALENDAR_END, CALENDAR_START, DIM_CLIENT, PAYMENT_TYPES
 from riskmart.warehouse.deliveries import Delivery
@@ -70,12 +70,11 @@ def upsert_clients(
     incoming = clients.selectExpr(
         "client_id AS client_id_nk", "company_name", "industry", "region", "is_active"
     ).dropDuplicates(["client_id_nk"])
-    (last_key,) = dimension.selectExpr("coalesce(max(client_sk), 0)").first()
     newcomers = number_rows(
         incoming.join(dimension, "client_id_nk", "left_anti"),
         ["client_id_nk"],
         "client_sk",
-        after=last_key,
+        after=highest(dimension, "client_sk") or 0,
     ).withColumn("load_date", time_literal(load_time))
     known = overwrite_matching(dimension, incoming, "client_id_nk", updated_columns)
     return DIM_CLIENT.conform(known.unionByName(newcomers))
@@ -86,6 +85,6 @@ def load_clients(warehouse: Warehouse, delivery: Delivery) -> None:
     table = warehouse.dim_client
     if not table.has(delivery.label):
         with scratch_scope(warehouse.spark):
-            upserted = upsert_clients(table.read(), delivery.clients, delivery.load_time)
+            upserted = upsert_clients(table.read(), delivery.read("clients"), delivery.load_time)
             table.replace(upserted, delivery.label)
     warehouse.publish(table)

@@ -78,18 +78,20 @@ def append_facts(
     load_time: datetime,
     run_no: int,
     label: str,
+    version: str | None = None,
 ) -> DataFrame:
     """Append the payments that resolve and are not loaded yet; a loaded payment never changes.
 
-    Repeating the call adds nothing. Returns every unloaded payment it looked at, as from
-    ``resolve_keys``. Those rows lie in scratch space, so reading them repeats no join.
+    Of several rows for one payment, that with the highest ``version`` counts. Repeating the call
+    adds nothing. Returns every unloaded payment it looked at, as from ``resolve_keys``. Those rows
+    lie in scratch space, so reading them repeats no join.
     """
     table = warehouse.facts
-    offered = payments.select(*PAYMENT_COLUMNS).withColumnRenamed(
-        "transaction_id", "transaction_id_nk"
-    )
-    unloaded = table.unseen(offered, "transaction_id_nk").withColumnRenamed(
-        "transaction_id_nk", "transaction_id"
+    offered = payments.withColumnRenamed("transaction_id", "transaction_id_nk")
+    unloaded = (
+        table.unseen(offered, "transaction_id_nk", version)
+        .withColumnRenamed("transaction_id_nk", "transaction_id")
+        .selectExpr(*PAYMENT_COLUMNS)
     )
     # Rejected rows sort last, so the facts are numbered without gaps.
     resolved = number_rows(

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import schemas
-from riskmart.runtime import qualified, scratch_folder
+from riskmart.runtime import glob, make_folder, qualified, scratch_folder
 from riskmart.schemas import Relation
 from riskmart.sources.tables import COMMIT_COLUMN, AppendTable, SnapshotTable, Table
 
@@ -16,6 +16,9 @@ SOURCE, CORE, MART, VIEWS = LAYERS = ("oltp", "dwh", "dm_risk", "dwh_views")
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
+# Emptying a table needs no knowledge of its columns.
+_ANY_RELATION = Relation("any", {"id": "bigint"})
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -109,6 +112,7 @@ class Warehouse:
         self._created_layers.add(layer)
 
     def _declare(self, table: Table, location: str, partitioning: str = "") -> None:
+        make_folder(self.spark, location)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.relation.ddl})
                 USING parquet {partitioning}
@@ -143,7 +147,12 @@ class Warehouse:
         for view in self.spark.sql(f"SHOW VIEWS IN {self.prefix}{VIEWS}").collect():
             if not view.isTemporary:
                 self.spark.sql(f"DROP VIEW {view.namespace}.{view.viewName}")
-        for table in reversed(self.layer_of):
+        for table in self.layer_of:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+        # Jobs keep further tables in the layers, such as verdicts and model replies. The run log
+        # goes first, so that it never vouches for rows that an interrupted reset has removed.
+        stored = glob(self.spark, self.path("{" + ",".join(LAYERS) + "}", "*"))
+        for table in (self.runs, *(Table(self.spark, path, _ANY_RELATION) for path in stored)):
             if table.commits():
                 table.reset()

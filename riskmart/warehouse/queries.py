@@ -54,7 +54,7 @@ def load_dim_date(
 def load_dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored client dimension after upserting the export and then each extract."""
     warehouse = Warehouse.scratch(spark)
-    for delivery in all_deliveries(Bank(spark, source_dir), ("client_extracts",)):
+    for delivery in all_deliveries(Bank(spark, source_dir), "clients"):
         load_clients(warehouse, delivery)
     return warehouse.dim_client.read()
 
@@ -100,8 +100,8 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     bank = Bank(spark, source_dir)
     key_map = AppendTable(spark, scratch_folder(spark, "payment-keys"), PAYMENT_KEYS)
     extend_key_map(key_map, {0: bank.transactions})
-    later = enumerate(extracts(bank, ("transaction_extracts",)), start=1)
-    extend_key_map(key_map, {batch_no: delivery.payments for batch_no, delivery in later})
+    later = enumerate(extracts(bank, "transactions"), start=1)
+    extend_key_map(key_map, {number: extract.read("transactions") for number, extract in later})
     return key_map.read()
 
 

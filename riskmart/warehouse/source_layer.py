@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from riskmart.operators.rows import union_all
-from riskmart.quality.constraints import apply_defaults, missing_values, require_none
+from riskmart.quality.constraints import apply_defaults, require_complete
 from riskmart.runtime import concurrently
 from riskmart.schemas import MONEY_TOTAL
 from riskmart.warehouse.layers import SOURCE, Warehouse
@@ -20,16 +20,9 @@ def load_source_tables(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) ->
     Omitted columns get their defaults. A null in a required column of any input stops the load
     before anything is written.
     """
-    complete = {
-        (table := warehouse.source[name]): apply_defaults(rows, table.relation)
-        for name, rows in inputs.items()
-    }
-    require_none(
-        {
-            f"required value of {table.relation.name}": missing_values(rows, table.relation)
-            for table, rows in complete.items()
-        }
-    )
+    tables = {warehouse.source[name]: rows for name, rows in inputs.items()}
+    complete = {table: apply_defaults(rows, table.relation) for table, rows in tables.items()}
+    require_complete((rows, table.relation) for table, rows in complete.items())
     appends = [partial(table.insert_absent, rows) for table, rows in complete.items()]
     concurrently(warehouse.spark, appends)
     warehouse.publish(*complete)

@@ -1,7 +1,8 @@
 """The command line, from generated data to stored reviews."""
 
 from riskmart.cli import main
-from tests.support import assert_same_rows, expected, tuples
+from riskmart.sources.delimited import write_dump
+from tests.support import account, assert_same_rows, client, expected, payment, tuples
 
 
 def test_generate_build_and_review(spark, tmp_path, warehouse):
@@ -25,6 +26,24 @@ def test_update_loads_the_extracts(spark, awkward, tmp_path, warehouse):
     assert_same_rows(log, expected(awkward.folder, "load_run_log"))
 
 
+def test_loaded_dumped_and_admitted_payments_reach_the_facts(make_bank, tmp_path, warehouse):
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1)],
+        bank_transactions=[payment(1, 1, "2024-05-01", 10)],
+        staged_transactions=[payment(3, 1, "2024-05-03", 0) | {"row_id": 1, "amount": "30"}],
+    )
+    dumped = make_bank(bank_transactions=[payment(2, 1, "2024-05-02", 20)])
+    write_dump(dumped.transactions, str(tmp_path / "dump"))
+
+    target = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    main(["load", "--source", bank.folder, *target])
+    main(["load-dump", "--source", str(tmp_path / "dump"), "--table", "transactions", *target])
+    main(["admit", "--source", bank.folder, "--batch", "monday", *target])
+    main(["build", *target])
+    assert tuples(warehouse.facts.read(), "amount_rub") == [(10,), (20,), (30,)]
+
+
 def test_queries_are_listed_and_run_by_name(awkward, tmp_path, capsys):
     main(["list"])
     assert "check_domain" in capsys.readouterr().out

@@ -98,7 +98,7 @@ def test_only_a_reset_empties_the_layers(warehouse, small_bank):
 
 
 def test_published_views_follow_later_loads(spark, warehouse, small_bank):
-    run_load(warehouse, Delivery(small_bank))
+    run_load(warehouse, Delivery.of_export(small_bank))
     publish_marts(warehouse)
     industries = warehouse.view("industry_risk_summary")
     assert tuples(industries, "client_count", "total_income") == [(2, 10)]
@@ -155,7 +155,7 @@ def test_a_full_build_can_be_restarted_and_repeated(spark, warehouse, small_bank
 
 
 def test_verification_finds_repeated_keys_and_broken_references(warehouse, small_bank):
-    run_load(warehouse, Delivery(small_bank))
+    run_load(warehouse, Delivery.of_export(small_bank))
     warehouse.facts.append(warehouse.facts.read().selectExpr("* EXCEPT (type_id)", "3 AS type_id"))
     with pytest.raises(ConstraintViolation, match="type_id.*fact_id.*transaction_id_nk"):
         verify_star(warehouse)
@@ -170,7 +170,7 @@ def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
 def test_keys_are_the_same_when_batches_come_one_by_one(spark, awkward, tmp_path):
     key_map = AppendTable(spark, str(tmp_path), PAYMENT_KEYS)
     for batch_no, delivery in enumerate(all_deliveries(awkward)):
-        extend_key_map(key_map, {batch_no: delivery.payments.repartition(3)})
+        extend_key_map(key_map, {batch_no: delivery.read("transactions").repartition(3)})
     extend_key_map(key_map, {0: awkward.transactions})
     assert_same_rows(key_map.read(), expected(awkward.folder, "surrogate_keys"))
 
@@ -218,3 +218,6 @@ def test_admission_cascades_to_children_and_survives_a_stop(warehouse, make_bank
     offered_again = admit(warehouse, {"transactions": staged["transactions"]}, "tuesday")
     verdicts = tuples(offered_again["transactions"], "row_id", "verdict")
     assert verdicts == [(1, "DUPLICATE"), (2, "DUPLICATE"), (3, "ORPHAN")]
+
+    warehouse.create(reset=True)
+    assert not intake_table(warehouse, TRANSACTIONS).has("monday")

@@ -81,7 +81,7 @@ def test_message_counts_end_at_the_batch_result(spark, awkward, tmp_path):
 
 
 def test_streamed_facts_and_rejects_are_stored_once(spark, awkward, warehouse, tmp_path):
-    load_dimensions(warehouse, Delivery(awkward))
+    load_dimensions(warehouse, Delivery.of_export(awkward))
     job = FactLoad(warehouse, str(tmp_path / "job"), awkward.accounts)
     early, final = feed_with_a_stop(job, Feed(spark, tmp_path), awkward, "rejected_payments")
 

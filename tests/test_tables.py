@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from riskmart.runtime import checkpoint_root, concurrently, materialize, scratch_scope
+from riskmart.runtime import LoopState, checkpoint_root, concurrently, materialize, scratch_scope
 from riskmart.schemas import Relation
 from riskmart.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.support import tuples
@@ -82,10 +82,19 @@ def test_keyed_rows_are_overwritten_deleted_and_compacted(spark, tmp_path, items
     assert tuples(table.read()) == [(1, None), (2, "back"), (3, "c")]
 
 
-def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
-    def folder_of(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://")).parent
+def folder_of(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://")).parent
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop = LoopState()
+    first = loop.save(spark.range(3))
+    first_folder = folder_of(first)
+    assert tuples(loop.save(first.where("id > 0"))) == [(1,), (2,)]
+    assert not first_folder.exists()
 
+
+def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     outer, inner = folder_of(materialize(spark.range(3))), []
     with scratch_scope(spark):
         concurrently(spark, [lambda: inner.append(folder_of(materialize(spark.range(3))))])
