@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.network import exposure, groups
-from riskmart.sources.bank import Bank, client_facts
+from riskmart.sources.bank import Bank
 
 
 def _facts_and_clients(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,9 +35,7 @@ def trading_communities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_similar_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of clients with largely the same counterparties, a sign of hidden common control."""
-    bank = Bank(spark, source_dir)
-    # Copies of a payment add nothing to a set, so they need not be removed first.
-    return groups.lookalikes(client_facts(bank.transactions, bank.accounts, bank.clients))
+    return groups.lookalikes(Bank(spark, source_dir).facts("counterparty_inn"))
 
 
 def payment_network_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -140,41 +140,37 @@ def look_back(
     before the moment. ``ever`` holds folds over all earlier events. Events at the very time of
     the moment count only with ``include_ties``.
 
-    Every event is entered twice, adding its values when it happens and taking them off when it
-    expires, so one running sum serves all moments. A range join or a sliding window frame would do
-    work proportional to the square of a busy key's rows.
+    Each moment reads the running totals twice, at the start and the end of its span, and a recent
+    sum is the difference. A range join or a sliding window frame would do work proportional to the
+    square of a busy key's rows.
     """
     ever = ever or {}
     folds = {name: Fold("sum", value) for name, value in recent.items()} | ever
 
-    def entries(timeline: Timeline, time: str, turn: int, values: list[str]) -> DataFrame:
-        place = [f"{time} AS _time", f"{turn} AS _turn", f"{timeline.row_id} AS _row"]
-        return timeline.rows.selectExpr(*keys, *place, *values)
-
-    asking_turn = 1
-    payload = [name for name in moments.rows.columns if name not in keys]
-    merged = union_all(
-        [
-            entries(moments, moments.time, asking_turn, payload),
-            entries(
-                events,
-                events.time,
-                asking_turn - 1 if include_ties else asking_turn + 1,
-                [f"{fold.value} AS _{name}" for name, fold in folds.items()],
-            ),
-            entries(
-                events,
-                f"{events.time} + {interval_sql(span)}",
-                asking_turn + 1,
-                [f"-({value}) AS _{name}" for name, value in recent.items()],
-            ),
-        ]
+    # At equal times, events take turn 1, and a reading goes before or after them.
+    happenings = events.rows.selectExpr(
+        *keys,
+        f"{events.time} AS _time",
+        "1 AS _turn",
+        f"{events.row_id} AS _row",
+        *(f"{fold.value} AS _{name}" for name, fold in folds.items()),
+    )
+    at_start = f"false, {moments.time} - {interval_sql(span)}, 0"
+    at_end = f"true, {moments.time}, {2 if include_ties else 0}"
+    readings = moments.rows.selectExpr(
+        "*",
+        f"stack(2, {at_start}, {at_end}) AS (_is_end, _time, _turn)",
+        f"{moments.row_id} AS _row",
     )
     running = {name: Fold(fold.function, f"_{name}") for name, fold in folds.items()}
     return (
-        preceding(merged, keys, ["_time", "_turn", "_row"], **running)
-        .where(f"_turn = {asking_turn}")
-        .select(*moments.rows.columns, *folds)
+        preceding(union_all([readings, happenings]), keys, ["_time", "_turn", "_row"], **running)
+        .where("_is_end IS NOT NULL")
+        .groupBy(*moments.rows.columns)
+        .agg(
+            *(F.expr(f"sum(IF(_is_end, {name}, -{name})) AS {name}") for name in recent),
+            *(F.expr(f"max({name}) FILTER (WHERE _is_end) AS {name}") for name in ever),
+        )
     )
 
 

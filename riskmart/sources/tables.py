@@ -110,9 +110,9 @@ class Table:
         taken = (Commit.at(folder).number for folder in self._folders())
         commit = Commit(max(taken, default=0) + 1, kind, label)
         rows = self.relation.conform(rows)
-        # Otherwise every task would write a small file for each of the many days or months.
+        # Gathering by month avoids a small file per task and month; ranges split a crowded month.
         if periods := [name for name in self.partition_by if self.relation.columns[name] == "date"]:
-            rows = rows.hint("rebalance", *periods)
+            rows = rows.repartitionByRange(*periods, self.relation.key)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)

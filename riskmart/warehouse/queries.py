@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.clock import date_key
 from riskmart.runtime import scratch_folder
 from riskmart.schemas import CALENDAR_END, CALENDAR_START
-from riskmart.sources.bank import CORE_COLUMNS, EXPORTED, Bank
+from riskmart.sources.bank import CORE_COLUMNS, EXPORTED, Bank, client_facts
 from riskmart.sources.tables import AppendTable
 from riskmart.warehouse import audits, history, mart, reports
 from riskmart.warehouse.deliveries import all_deliveries, extracts
@@ -131,6 +131,13 @@ def stale_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.stale_facts(bank.facts("description"), bank.read("transaction_extracts"))
 
 
+def late_payment_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each extract's new payments add to months that had ended, to tell when one is final."""
+    bank = Bank(spark, source_dir)
+    arrivals = audits.first_deliveries(bank.read("transaction_extracts"), bank.transactions)
+    return audits.restatements(client_facts(arrivals, bank.accounts, bank.clients))
+
+
 def profile_fanout_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """True lifetime totals per client, beside those that count each month once per fact."""
     bank = Bank(spark, source_dir)

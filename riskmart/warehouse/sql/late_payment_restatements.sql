@@ -1,0 +1,20 @@
+-- Loadable payments that an extract is the first to deliver, and that belong to an earlier month.
+WITH arrivals AS (
+    FROM transaction_extracts ANTI JOIN bank_transactions USING (transaction_id)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at) = 1
+)
+SELECT
+    extracted_at,
+    CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+    count(*) AS payments,
+    count(DISTINCT client_id) AS clients,
+    coalesce(sum(amount) FILTER (transaction_type = 'INCOME'), 0) AS added_income,
+    coalesce(sum(amount) FILTER (transaction_type = 'OUTCOME'), 0) AS added_outcome,
+    CAST(extracted_at::DATE - min(transaction_date)::DATE AS INTEGER) AS max_delay_days
+FROM arrivals
+JOIN bank_accounts USING (account_id)
+JOIN bank_clients USING (client_id)
+WHERE year(transaction_date) BETWEEN 2020 AND 2030
+    AND transaction_type IN ('INCOME', 'OUTCOME')
+    AND transaction_date < date_trunc('month', extracted_at)
+GROUP BY extracted_at, month_start
