@@ -26,24 +26,16 @@ _ZERO_WHEN_IDLE = (
 )
 
 
-def phrase_uses(facts: DataFrame, client: str = "client_id") -> DataFrame:
-    """How often each client uses each description phrase."""
-    return (
-        facts.where("description IS NOT NULL")
-        .groupBy(client, phrase().alias("phrase"))
-        .agg(F.expr("count(*) AS uses"))
-    )
-
-
 def keyword_lists(facts: DataFrame, client: str = "client_id") -> DataFrame:
     """All of a client's distinct phrases as one text, in code-point order.
 
     Repeats are removed across the cluster first, so the task that joins a client's phrases holds
     no more than the text it returns. ``frequent_phrases`` is the bounded alternative.
     """
-    joined = f"array_join(sort_array(collect_list(phrase)), '{KEYWORD_SEPARATOR}')"
+    joined = f"listagg(phrase, '{KEYWORD_SEPARATOR}') WITHIN GROUP (ORDER BY phrase)"
     return (
-        phrase_uses(facts, client)
+        facts.select(client, phrase().alias("phrase"))
+        .distinct()
         .groupBy(client)
         .agg(F.expr(f"{joined} AS transaction_keywords_sample"))
     )
@@ -51,8 +43,13 @@ def keyword_lists(facts: DataFrame, client: str = "client_id") -> DataFrame:
 
 def frequent_phrases(facts: DataFrame, count: int = 10) -> DataFrame:
     """Each client's ``count`` most used phrases, with the number of all its distinct phrases."""
-    uses = phrase_uses(facts)
+    uses = (
+        facts.where("description IS NOT NULL")
+        .groupBy("client_id", phrase().alias("phrase"))
+        .agg(F.expr("count(*) AS uses"))
+    )
     leaders = top_per_group(uses, ["client_id"], [F.desc("uses"), "phrase"], count, "phrase_rank")
+    # Counting by `uses` keeps both branches on the same columns, so they share one shuffle.
     variety = uses.groupBy("client_id").agg(F.expr("count_if(uses > 0) AS distinct_phrases"))
     return leaders.join(variety, "client_id").select(
         "client_id", "phrase_rank", "phrase", "uses", "distinct_phrases"
@@ -92,7 +89,7 @@ def client_profiles(
     """The mart's rows for a star schema; ``fanout_totals`` swaps in the inflated totals."""
     payments = dimensions.describe(facts)
     profile = with_standing(dimensions.dim_client, payments, "client_sk", factor).join(
-        keyword_lists(facts, "client_sk"), "client_sk", "left"
+        keyword_lists(payments, "client_sk"), "client_sk", "left"
     )
     if fanout_totals:
         profile = with_fanout_totals(profile).withColumns(

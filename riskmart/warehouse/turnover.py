@@ -69,18 +69,21 @@ def client_standing(
 ) -> DataFrame:
     """One row per client with facts: its latest month's trend, lifetime totals and anomaly flag."""
     flagged = exceeds_mean("max_single_tx", "total_amount", "total_transactions", factor)
+    newest_first = Window.partitionBy(client).orderBy(F.desc("month_start"))
+    is_recent = f"age <= {MOVING_AVERAGE_MONTHS}"
     return (
-        with_income_trend(monthly, client)
+        monthly.withColumn("age", F.row_number().over(newest_first))
         .groupBy(client)
         .agg(
-            F.expr("max_by(total_income, month_start) AS last_month_income"),
-            F.expr("max_by(moving_avg_income_3m, month_start) AS avg_income_3m"),
-            F.expr("max_by(income_trend_label, month_start) AS income_trend_label"),
+            F.expr("max(total_income) FILTER (WHERE age = 1) AS last_month_income"),
+            F.expr("max(total_income) FILTER (WHERE age = 2) AS prev_month_income"),
+            F.expr(f"avg(total_income) FILTER (WHERE {is_recent}) AS avg_income_3m"),
             F.expr("sum(total_income) AS total_income_all_time"),
             F.expr("sum(tx_count) AS total_transactions"),
             F.expr("sum(total_income + total_outcome) AS total_amount"),
             F.expr("max(max_amount) AS max_single_tx"),
         )
+        .withColumn("income_trend_label", trend_label("last_month_income", "prev_month_income"))
         .withColumn("has_anomaly_tx", flagged.cast("int"))
     )
 

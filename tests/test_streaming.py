@@ -170,5 +170,7 @@ def test_a_lateness_limit_bounds_the_state(spark, make_bank, tmp_path):
         message = {"message_id": month, "received_at": datetime(2024, month, 1)}
         query = job.start(feed.deliver(feed.files_of(make_bank(payment_messages=[message]))[0]))
         query.awaitTermination()
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    states = query.lastProgress.stateOperators
+    assert [state.numRowsTotal for state in states] == [1, 1]
+    assert "rocksdbGetCount" in states[0].customMetrics
     assert tuples(job.result(), "messages", "malformed") == [(1, 1), (1, 1)]
