@@ -71,6 +71,8 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
         warehouse.runs.append(match_counts(resolved, already_kept).withColumns(run), delivery.label)
     warehouse.publish(warehouse.rejected, warehouse.runs)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("finished %s", warehouse.runs.added_by(delivery.label).first().asDict())
 
 
 def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:

@@ -67,6 +67,6 @@ def read_dump(
     return rows.selectExpr(*map(checked, relation.columns))
 
 
-def import_dump(table: AppendTable, folder: str) -> None:
+def import_dump(table: AppendTable, folder: str, line_separator: str = "\n") -> None:
     """Append a dump's rows with a new primary key to a table: all of them, or none on an error."""
-    table.insert_absent(read_dump(table.spark, folder, table.relation), "dump")
+    table.insert_absent(read_dump(table.spark, folder, table.relation, line_separator), "dump")
