@@ -32,6 +32,11 @@ def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
     concurrently(warehouse.spark, steps)
 
 
+def facts_of_run(warehouse: Warehouse, run_no: int) -> DataFrame:
+    """The facts that one run loaded. Parquet statistics skip the files of all other runs."""
+    return warehouse.facts.read().where(f"run_no = {run_no}")
+
+
 def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
     """Load one delivery, and try again the payments that earlier runs had to reject.
 
@@ -54,8 +59,9 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         waiting = warehouse.rejected.read().selectExpr(*PAYMENT_COLUMNS, "false AS is_newer")
         payments, version = delivered.unionByName(waiting), "is_newer"
 
-    was_stopped = warehouse.facts.has(delivery.label)
-    already_kept = warehouse.facts.added_by(delivery.label).count() if was_stopped else 0
+    # A stopped attempt, even at another delivery, has stored its facts under this run's number.
+    was_stopped = any(commit.label not in finished for commit in warehouse.facts.commits())
+    already_kept = facts_of_run(warehouse, run_no).count() if was_stopped else 0
 
     with scratch_scope(warehouse.spark):
         resolved = append_facts(
@@ -93,7 +99,7 @@ def merge_new_runs(warehouse: Warehouse, totals: KeyedTable) -> None:
     dimensions = Dimensions.stored_in(warehouse)
     for run_no, run in enumerate(warehouse.runs.commits()):
         if not totals.has(run.label):
-            facts = dimensions.describe(warehouse.facts.added_by(run.label))
+            facts = dimensions.describe(facts_of_run(warehouse, run_no))
             by_key = monthly_turnover(facts, "client_sk")
             monthly = dimensions.with_client_ids(by_key, spread="month_start")
             additions = monthly.withColumnRenamed("client_id_nk", "client_id").drop("client_sk")

@@ -40,7 +40,7 @@ HAS_KNOWN_TYPE = f"transaction_type IN {schemas.PAYMENT_TYPES}"
 
 
 def distinct_payments(transactions: DataFrame, *columns: str) -> DataFrame:
-    """Each payment once, with its id and the given columns.
+    """Each payment once, with its id and the given columns or SQL expressions.
 
     Rows that share an id are exact copies, so unused columns can go before the shuffle, and later
     filters still reach the scan.

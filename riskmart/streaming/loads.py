@@ -31,7 +31,7 @@ class FactLoad(StreamJob):
     """Appends arriving payments to a warehouse whose dimensions are loaded, each exactly once.
 
     The fact table itself says what has been seen, so the stream keeps no state. Payments that miss
-    a dimension key go to ``quarantine``.
+    a dimension key go to ``quarantine``. Streamed facts belong to no run and have no ``run_no``.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, accounts: DataFrame) -> None:
@@ -43,12 +43,7 @@ class FactLoad(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         resolved = append_facts(
-            self.warehouse,
-            batch,
-            self.accounts,
-            load_time=datetime.now(),
-            run_no=batch_id,
-            label=label,
+            self.warehouse, batch, self.accounts, load_time=datetime.now(), label=label
         )
         self.quarantine.insert_absent(resolved.where("rejected"), label)
 

@@ -76,8 +76,8 @@ def append_facts(
     accounts: DataFrame,
     *,
     load_time: datetime,
-    run_no: int,
     label: str,
+    run_no: int | None = None,
     version: str | None = None,
 ) -> DataFrame:
     """Append the payments that resolve and are not loaded yet; a loaded payment never changes.
@@ -105,8 +105,7 @@ def append_facts(
         "transaction_id AS transaction_id_nk",
         "amount AS amount_rub",
         f"{time_literal_sql(load_time)} AS etl_processed_dt",
-        f"{run_no} AS run_no",
     )
-    table.append(facts, label)
+    table.append(facts.withColumn("run_no", F.lit(run_no)), label)
     warehouse.publish(table)
     return resolved.drop("fact_id")

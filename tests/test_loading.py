@@ -142,7 +142,7 @@ def test_runs_survive_a_stop_before_each_of_their_writes(warehouse, awkward, tmp
     assert_same_rows(merged, expected(awkward.folder, "monthly_summary_merge"))
 
 
-def test_a_full_build_can_be_restarted_and_repeated(spark, warehouse, small_bank):
+def test_a_full_build_can_be_restarted_and_repeated(spark, warehouse, small_bank, tmp_path):
     def build(**options):
         folders = (small_bank.folder, warehouse.root)
         return build_warehouse(spark, *folders, prefix=warehouse.prefix, **options)
@@ -150,8 +150,12 @@ def test_a_full_build_can_be_restarted_and_repeated(spark, warehouse, small_bank
     for table in ("dim_date", "rejected_payments", "client_financial_profile"):
         with stopped_before_writing(table):
             build()
-    for options in ({}, {}, {"reset": True}):
+    for number, options in enumerate(({}, {}, {"reset": True})):
         assert_same_rows(build(**options), expected(small_bank.folder, "warehouse_end_to_end"))
+        assert tuples(warehouse.runs.read().selectExpr("sum(kept_rows)")) == [(1,)]
+        totals = turnover_table(spark, str(tmp_path / str(number)))
+        merge_new_runs(warehouse, totals)
+        assert tuples(totals.read(), "client_id", "total_income") == [(5, 10)]
 
 
 def test_verification_finds_repeated_keys_and_broken_references(warehouse, small_bank):

@@ -1,5 +1,6 @@
 """Models: accuracy on held-out rows, no leaks from the future, and sane scores on awkward rows."""
 
+import sys
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -7,9 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskmart.catalog import plain_sql
 from riskmart.models import clients, queries, scoring
 from riskmart.warehouse.turnover import monthly_turnover
-from tests.support import account, client, expected, payment, records, tuples
+from tests.support import (
+    account,
+    assert_same_rows,
+    client,
+    expected,
+    payment,
+    query_export,
+    records,
+    tuples,
+)
 
 
 def run(query, spark, folder):
@@ -64,19 +75,65 @@ def test_the_forecast_beats_last_months_income(spark, samples):
     assert errors.forecast_income <= 0.87 * errors.previous_income
 
 
-@pytest.mark.parametrize(
-    ("query", "score"),
-    [
-        (queries.risky_client_model, "score"),
-        (queries.credit_decision_model, "approval_score"),
-        (queries.review_triage_model, "score"),
-        (queries.payment_direction_model, "income_score"),
-    ],
-)
-def test_every_awkward_row_gets_a_probability(spark, awkward, query, score):
-    rows = run(query, spark, awkward.folder)
-    assert rows.iloc[:, 0].is_unique
-    assert rows[score].between(0, 1).all()
+FACTS = f"({plain_sql('facts')})"
+
+# Per model: its learned column, that column's upper limit, and SQL for the columns around it.
+KNOWN_COLUMNS = {
+    queries.risky_client_model: (
+        "score",
+        1,
+        f"""SELECT client_id_nk AS client_id, client_id % 5 = 0 AS held_out, is_risky_client
+            FROM ({plain_sql("risk_features")})""",
+    ),
+    queries.credit_decision_model: (
+        "approval_score",
+        1,
+        """SELECT application_id, status,
+               CASE WHEN coalesce(status, '') NOT IN ('APPROVED', 'REJECTED') THEN 'OPEN'
+                    WHEN request_date < '2024-09-01' THEN 'TRAIN' ELSE 'TEST' END AS split
+           FROM credit_applications""",
+    ),
+    queries.review_triage_model: (
+        "score",
+        1,
+        r"""SELECT DISTINCT review_id, reviewed_at >= '2024-09-01' AS held_out,
+                nullif(regexp_extract(lower(reply), '(?:^|\PL)(да|нет)(?:\PL|$)', 1), '') = 'да'
+                    AS needs_documents
+            FROM past_reviews WHERE needs_documents IS NOT NULL""",
+    ),
+    queries.payment_direction_model: (
+        "income_score",
+        1,
+        """SELECT DISTINCT transaction_id, transaction_type,
+               CASE WHEN coalesce(transaction_type, '') NOT IN ('INCOME', 'OUTCOME') THEN 'UNTYPED'
+                    WHEN transaction_date < '2024-09-01' THEN 'TRAIN' ELSE 'TEST' END AS split
+           FROM bank_transactions""",
+    ),
+    queries.client_segments: (
+        "segment",
+        5,
+        f"""SELECT client_id, ln(1 + count(*)) AS log_count, ln(1 + avg(abs(amount))) AS log_mean,
+                ln(1 + max(abs(amount))::DOUBLE) AS log_max,
+                avg((transaction_type = 'INCOME')::INTEGER) AS income_share
+            FROM {FACTS} GROUP BY client_id""",
+    ),
+    queries.income_forecast: (
+        "forecast_income",
+        sys.float_info.max,
+        f"""SELECT client_id,
+                sum(IF(month_start = '2024-11-01', income, 0)) AS previous_income,
+                sum(IF(month_start = '2024-12-01', income, 0)) AS actual_income
+            FROM {FACTS} GROUP BY client_id HAVING min(month_start) < '2024-12-01'""",
+    ),
+}
+
+
+@pytest.mark.parametrize("query", KNOWN_COLUMNS)
+def test_every_awkward_row_is_described_exactly_and_scored(spark, awkward, query):
+    learned, limit, sql = KNOWN_COLUMNS[query]
+    result, wanted = query(spark, awkward.folder), query_export(awkward.folder, sql)
+    assert_same_rows(result.select(*wanted[0]), wanted)
+    assert all(0 <= value <= limit for (value,) in tuples(result, learned))
 
 
 def test_later_facts_and_decisions_do_not_reach_earlier_scores(awkward):
