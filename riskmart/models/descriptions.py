@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal_sql
 from riskmart.functions.money import total
-from riskmart.functions.text import template
+from riskmart.functions.text import composed, template
 from riskmart.operators.joins import skew_join
 from riskmart.runtime import materialize
 from riskmart.sources.bank import HAS_KNOWN_TYPE
@@ -106,8 +106,9 @@ def template_topics(templates: DataFrame, max_topics: int, seed: int) -> DataFra
     """
     weight = f"coalesce(get(array{_OPENING_WEIGHTS}, place), 1)"
     repeats = f"array_repeat(word, IF(length(word) < {MIN_TOPIC_WORD_LENGTH}, 0, {weight}))"
-    words = f"flatten(transform(array_distinct(split(template, ' ')), (word, place) -> {repeats}))"
-    worded = materialize(templates.selectExpr("template", "uses", f"{words} AS words"))
+    words = f"flatten(transform(array_distinct(split(text, ' ')), (word, place) -> {repeats}))"
+    texts = templates.withColumn("text", composed("template"))
+    worded = materialize(texts.selectExpr("template", "uses", f"{words} AS words"))
     commonest = (
         worded.selectExpr("explode(words) AS word", "uses")
         .groupBy("word")

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out rows, no leaks from the future, and sane scores on awkward rows."""
 
 import sys
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -196,6 +197,7 @@ def test_topics_separate_payment_purposes(spark, make_bank):
     purposes = ["Зарплата сотрудникам офиса", "Лизинг грузового парка", "Возврат срочного займа"]
     variants = ["{} 15", "  {}, без НДС", "{} за май", "{}!"]
     texts = [variant.format(purpose) for purpose in purposes for variant in variants] + [None, "42"]
+    texts[8] = unicodedata.normalize("NFD", texts[8])
     bank = make_bank(
         bank_clients=[client(1)],
         bank_accounts=[account(1, 1)],
