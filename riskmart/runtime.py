@@ -105,10 +105,10 @@ def _remove_stages(spark: SparkSession, folders: list[str]) -> None:
         file_system.delete(location, True)
 
 
-def _stage(rows: DataFrame) -> tuple[DataFrame, str]:
+def _stage(rows: DataFrame, scope: list[str] | None) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), folder
@@ -120,7 +120,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives executor loss. Unlike it, later readers
     get column pruning, filter pushdown and a true size for choosing a join strategy.
     """
-    return _stage(rows)[0]
+    return _stage(rows, _scope.get())[0]
 
 
 class LoopState:
@@ -130,19 +130,36 @@ class LoopState:
         self._previous: list[str] = []
 
     def save(self, rows: DataFrame) -> DataFrame:
-        saved, folder = _stage(rows)
+        saved, folder = _stage(rows, _scope.get())
         _remove_stages(rows.sparkSession, self._previous)
         self._previous.append(folder)
         return saved
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever ``materialize`` writes inside the block when the block ends."""
-    folders: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove whatever ``materialize`` writes inside the block when the block ends.
+
+    The block is given ``keep``, a ``materialize`` for the results that must outlast it.
+    """
+    enclosing, folders = _scope.get(), []
     token = _scope.set(folders)
     try:
-        yield
+        yield lambda rows: _stage(rows, enclosing)[0]
     finally:
         _scope.reset(token)
         _remove_stages(spark, folders)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
