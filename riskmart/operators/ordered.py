@@ -71,6 +71,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return sliced.selectExpr(*rows.columns, f"array({firsts})[_slice] + _position AS {name}")
 
 
+def number_within(rows: DataFrame, key: str, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``: consecutive integers from 0 in ascending ``order``, anew for each ``key``.
+
+    The rows are sorted once. A row's number is its position in its slice plus an offset, and the
+    table of offsets has one row for each key and slice that meet.
+    """
+    sliced = _sliced(rows, [key, *order])
+    so_far = F.sum("_rows").over(Window.partitionBy(key).orderBy("_slice"))
+    offsets = (
+        sliced.groupBy(key, "_slice")
+        .agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
+        .select(key, "_slice", (so_far - F.col("_last") - 1).alias("_offset"))
+    )
+    return null_safe_join(sliced, offsets, [key, "_slice"]).selectExpr(
+        *rows.columns, f"_offset + _position AS {name}"
+    )
+
+
 def preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **folds: Fold
 ) -> DataFrame:
