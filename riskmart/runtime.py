@@ -124,13 +124,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """``materialize`` for the state of a loop: saving a state removes the one before it."""
+    """``materialize`` for the state of a loop: saving a state removes the one before it.
+
+    The states belong to the ``scratch_scope`` in which the loop began, so a step may open its own.
+    """
 
     def __init__(self) -> None:
+        self._scope = _scope.get()
         self._previous: list[str] = []
 
     def save(self, rows: DataFrame) -> DataFrame:
-        saved, folder = _stage(rows, _scope.get())
+        saved, folder = _stage(rows, self._scope)
         _remove_stages(rows.sparkSession, self._previous)
         self._previous.append(folder)
         return saved
