@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskmart.runtime import scratch_scope, setting
+from riskmart.runtime import scratch_scope, setting, shuffle_partitions
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,17 +18,20 @@ _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 Columns = dict[str, object]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches from Spark's 64 MB to 2 MB, unless the session has chosen one.
+
+    Text kernels need tens of bytes of working memory for each byte of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain dicts of arrays or lists.
-
-    Text kernels need tens of bytes of working memory per byte of input. Unless the session has
-    chosen a size for Arrow batches, this lowers it from Spark's 64 MB to 2 MB.
-    """
-    conf = rows.sparkSession.conf
-    if conf.get(_BATCH_BYTES, None) is None:
-        conf.set(_BATCH_BYTES, "2m")
+    """``mapInArrow`` on small batches, for a function that yields dicts of arrays or lists."""
+    use_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,6 +48,35 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """``map_batches`` on batches that hold whole groups, which the caller must keep bounded.
+
+    Unlike ``applyInArrow`` this hands over many small groups at once. They come sorted by
+    ``order``, columns that are constant within a group.
+    """
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            joined = pa.concat_batches([*waiting, batch])
+            last_group = joined[key].index(joined[key][-1]).as_py()
+            if last_group and waiting:
+                yield work(joined[:last_group])
+                joined = joined[last_group:]
+            waiting = [joined]
+        yield from map(work, waiting)
+
+    partitions = shuffle_partitions(rows.sparkSession)
+    grouped = rows.repartition(partitions, key).sortWithinPartitions(*order, key)
+    return map_partitions(grouped, regroup, schema)
+
+
 @contextmanager
 def staged_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` in which each step's shuffle files go as soon as its table is written.

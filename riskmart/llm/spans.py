@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.llm.jobs import Columns, map_batches
+from riskmart.llm.jobs import use_small_batches
 
 
 def text_bytes(docs: DataFrame) -> DataFrame:
@@ -28,44 +28,50 @@ def merge_spans(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _without(text: bytes, spans: list[dict]) -> bytes:
-    starts = [0, *(span["stop"] for span in spans)]
-    stops = [*(span["start"] for span in spans), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(starts, stops))
+def _remainder(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:
+    kept, resume = [], 0
+    for span in spans:
+        start, stop = span["start"], span["stop"]
+        while whole_characters and start < min(stop, len(text)) and text[start] & 0xC0 == 0x80:
+            start += 1
+        while whole_characters and start < stop < len(text) and text[stop] & 0xC0 == 0x80:
+            stop -= 1
+        kept.append(text[resume:start])
+        resume = stop
+    return b"".join([*kept, text[resume:]])
 
 
-def _whole_characters(text: bytes, span: dict) -> dict:
-    """The span without the characters that it covers only in part."""
-    start, stop = span["start"], span["stop"]
-    while start < min(stop, len(text)) and text[start] & 0xC0 == 0x80:
-        start += 1
-    while start < stop < len(text) and text[stop] & 0xC0 == 0x80:
-        stop -= 1
-    return {"start": start, "stop": stop}
+def _without_spans(text: Column, spans: Column, whole_characters: bool) -> Column:
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        kept = [_remainder(data or b"", ranges or [], whole_characters) for data, ranges in pairs]
+        return pa.array(kept, pa.binary())
+
+    return F.arrow_udf(cut, "binary")(text.cast("binary"), spans)
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = True) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
+    """Per row of ``docs``: ``doc_id``, ``n_bytes``, its ``spans`` and the ``kept`` bytes.
 
     With ``whole_characters``, a character that a span covers only in part stays, so ``kept`` is
     valid UTF-8.
     """
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        texts = batch["bytes"].to_pylist()
-        removed = [
-            [_whole_characters(text, span) if whole_characters else span for span in found or ()]
-            for text, found in zip(texts, batch["spans"].to_pylist())
-        ]
-        return {
-            "doc_id": batch["doc_id"],
-            "n_bytes": [len(text) for text in texts],
-            "spans": removed,
-            "kept": list(map(_without, texts, removed)),
-        }
-
-    return map_batches(
-        text_bytes(docs).join(spans, "doc_id", "left"),
-        cut,
-        "doc_id long, n_bytes long, spans array<struct<start int, stop int>>, kept binary",
+    use_small_batches(docs.sparkSession)
+    return (
+        text_bytes(docs)
+        .join(spans, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.length("bytes").cast("long").alias("n_bytes"),
+            F.coalesce("spans", F.array()).alias("spans"),
+            _without_spans(F.col("bytes"), spans["spans"], whole_characters).alias("kept"),
+        )
     )
+
+
+def with_spans_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs``, with the whole characters in ``spans`` cut from ``text``."""
+    use_small_batches(docs.sparkSession)
+    columns = {name: docs[f"`{name}`"] for name in docs.columns}
+    columns["text"] = _without_spans(docs["text"], spans["spans"], True).cast("string").alias("text")
+    return docs.join(spans, "doc_id", "left").select(*columns.values())
