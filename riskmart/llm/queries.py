@@ -7,6 +7,7 @@ Where an operator returns whole texts or token lists, its query reports their si
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from riskmart.llm.bpe import Tokenizer, encode_documents
 from riskmart.llm.decontamination import flag_contaminated
 from riskmart.llm.html_text import extract_main_text, starter_pages, train_block_tree
+from riskmart.llm.jaccard import similar_groups
 from riskmart.llm.quality import judge_documents
 from riskmart.llm.sentence_dedup import remove_repeated_sentences
 from riskmart.llm.sharding import assign_shards, shard_of
+from riskmart.llm.shingles import Similarity
+from riskmart.llm.suffix_dedup import remove_repeated_bytes
 from riskmart.llm.url_filter import RuleMiner, apply_list, judge_urls
 from riskmart.llm.warc import Archive
 from riskmart.operators.joins import skew_join
@@ -53,6 +57,12 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking those that share 90% of their three-word shingles."""
+    similarity = Similarity(width=3, threshold=Fraction(90, 100))
+    return similar_groups(read_table(spark, folder, "documents"), similarity)
+
+
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article, without the menus, adverts and comments around it."""
     tree = train_block_tree(starter_pages(spark))
@@ -109,6 +119,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, listed, RuleMiner().mine(labelled)).drop("url")
 
 
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all 400-byte strings that occur twice are removed."""
+    docs = read_table(spark, folder, "documents")
+    return remove_repeated_bytes(docs, length=400, whole_characters=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def stable_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if one more were added."""
     sizes = read_table(spark, folder, "documents").selectExpr(

@@ -28,12 +28,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(ids[is_word], rows, np.bincount(rows, minlength=len(texts)), encoded.dictionary)
 
 
-def tuple_codes(columns: list[np.ndarray]) -> np.ndarray:
-    """One integer per row of non-negative ``columns``, ordered and equal as the rows are."""
+def tuple_codes(columns: list[np.ndarray], below: int = 2**63) -> np.ndarray:
+    """An integer ``below`` a bound per row of non-negative ``columns``, ordered as the rows are."""
     codes, limit = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
         radix = int(column.max(initial=0)) + 1
-        if limit * radix >= 2**63:
+        if limit * radix > below:
             distinct, codes = np.unique(codes, return_inverse=True)
             limit = len(distinct)
         codes, limit = codes * radix + column, limit * radix
