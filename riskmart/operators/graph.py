@@ -3,7 +3,8 @@
 All of them iterate until nothing changes; there is no limit on path length. A step is one join and
 one aggregation: ``skew_join`` splits the edges that leave a hub, and partial aggregation absorbs
 those that enter one. Several steps run as one query, which shuffles the edges once for all of them,
-and then the state is written to shared storage.
+and then the state is written to shared storage. Once only a few nodes of a large graph still change,
+steps visit just their neighbours and write just the changes.
 """
 
 from __future__ import annotations
@@ -15,11 +16,16 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
-from riskmart.runtime import LoopState, fits_broadcast, materialize
+from riskmart.runtime import LoopState, fits_broadcast, materialize, scratch_scope
 
 STEPS_PER_PASS = 4
 RANK_STEPS_PER_PASS = 9
 
+# Changes are few when there are at least this many edges for each.
+EDGES_PER_SPARSE_CHANGE = 32
+
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
     """The same edges pointing the other way."""
@@ -48,6 +54,45 @@ def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda nodes: at_end(edges, "src", nodes)
 
 
+def _few_changes(edges: DataFrame) -> int:
+    """Up to how many changed nodes to follow singly; a small graph is cheaper to pass over whole."""
+    return 0 if fits_broadcast(edges) else edges.count() // EDGES_PER_SPARSE_CHANGE
+
+
+def _least(states: list[DataFrame]) -> DataFrame:
+    """Each node's least ``value``, which is ``pending`` unless the node has held it before."""
+    best = union_all(states).groupBy("node").agg(F.expr("min(struct(value, pending)) AS best"))
+    return best.select("node", "best.*")
+
+
+def _follow_changes(
+    state: DataFrame, offers_after: Callable[[DataFrame, Lookup], DataFrame], few: int
+) -> DataFrame:
+    """Pass on the ``pending`` values step by step, until none is left or many nodes have changed.
+
+    ``offers_after`` takes the changed nodes and a lookup of current values, and offers new values.
+    The large state and the edges are only scanned for the few nodes in question; a step writes
+    nothing but the nodes that have changed since this call began.
+    """
+    settled = F.lit(False).alias("pending")
+    base, recent, loop = state.select("node", "value", settled), state.where("pending"), LoopState()
+
+    def values_of(nodes: DataFrame) -> DataFrame:
+        known = base.unionByName(recent.select("node", "value", settled))
+        return _least([known.join(nodes, "node", "left_semi")])
+
+    recent = loop.save(recent)
+    while True:
+        with scratch_scope(state.sparkSession):
+            changed = recent.where("pending").drop("pending")
+            offers = materialize(offers_after(changed, values_of)).selectExpr("*", "true AS pending")
+            taken = _least([offers, values_of(offers)]).where("pending")
+            recent = loop.save(_least([taken, recent.select("node", "value", settled)]))
+        pending, touched = recent.selectExpr("count_if(pending)", "count(*)").first()
+        if not pending or touched > 4 * few:
+            return _least([base, recent])
+
+
 def spread_minimum(
     seeds: DataFrame,
     edges: DataFrame,
@@ -57,32 +102,43 @@ def spread_minimum(
     """The least ``value`` that each ``node`` holds as a seed or is offered along an edge.
 
     ``offer`` is a SQL expression over an edge and the ``value`` at its source; null offers nothing.
-    A smaller value must never make a larger offer. Only nodes that have just improved make offers.
-    ``shortcuts`` derives further edges from the current values, to cross long chains in few passes.
+    An offer is never below that value, and a smaller value never makes a larger offer. Only nodes
+    that have just improved make offers. ``shortcuts`` derives further edges from the current
+    values, to cross long chains in few passes.
     """
-    loop = LoopState()
+
+    def best_offers(sent: DataFrame) -> DataFrame:
+        made = sent.where(f"({offer}) IS NOT NULL AND dst IS NOT NULL")
+        return made.groupBy(F.expr("dst AS node")).agg(F.expr(f"min({offer}) AS value"))
+
+    def follow(state: DataFrame) -> DataFrame:
+        # No offer can fall below the least pending value, so nodes at or below it are final.
+        least = state.where("pending").agg(F.min("value")).scalar()
+        final = materialize(state.where(F.col("value") <= least).selectExpr("node AS dst"))
+        live = materialize(skew_join(edges, final, "dst", "left_anti", spread="src"))
+        return _follow_changes(state, lambda nodes, _: best_offers(at_end(live, "src", nodes)), few)
+
+    loop, send, few = LoopState(), _sender(edges), 0 if shortcuts else _few_changes(edges)
     state = frontier = loop.save(seeds.groupBy("node").agg(F.expr("min(value) AS value")))
-    send = _sender(edges)
     while True:
         offers = [state.selectExpr("node", "value", "0 AS step")]
         for step in range(1, STEPS_PER_PASS + 1):
-            frontier = (
-                send(frontier)
-                .where(f"({offer}) IS NOT NULL")
-                .groupBy(F.expr("dst AS node"))
-                .agg(F.expr(f"min({offer}) AS value"), F.expr(f"{step} AS step"))
-            )
-            offers.append(frontier)
+            frontier = best_offers(send(frontier))
+            offers.append(frontier.withColumn("step", F.lit(step)))
+        # A value that arrived before the last step has been passed on already.
         state = loop.save(
             union_all(offers)
             .groupBy("node")
             .agg(F.expr("min(struct(value, step)) AS best"))
-            .selectExpr("node", "best.*")
+            .selectExpr("node", "best.*", f"best.step = {STEPS_PER_PASS} AS pending")
         )
-        # A value that arrived before the last step has been passed on already.
-        if state.where(f"step = {STEPS_PER_PASS}").isEmpty():
-            return state.drop("step")
-        frontier = state.where("step > 0")
+        if 0 < (pending := state.where("pending").count()) <= few:
+            with scratch_scope(state.sparkSession):
+                state = loop.save(follow(state.drop("step")))
+            pending = state.where("pending").count()
+        if not pending:
+            return state.select("node", "value")
+        frontier = state.where("step > 0" if shortcuts else "pending")
         if shortcuts:
             send = _sender(edges.unionByName(shortcuts(state)))
 
@@ -185,29 +241,42 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     links = materialize(both_ways(edges.select("src", "dst").where("src != dst")).distinct())
     degrees = links.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree"))
-    at_least_as_high = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
-    send, loop = _sender(links), LoopState()
+    at_least_as_high = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("value")))
+    send, loop, few = _sender(links), LoopState(), _few_changes(links)
+
+    def supported(sent: DataFrame) -> DataFrame:
+        return (
+            sent.groupBy("dst", "value")
+            .count()
+            .withColumn("supporters", at_least_as_high)
+            .groupBy(F.expr("dst AS node"))
+            .agg(F.expr("max(least(value, supporters)) AS value"))
+        )
 
-    estimates = degrees.withColumnRenamed("degree", "core")
+    def recount_neighbours(changed: DataFrame, values_of: Lookup) -> DataFrame:
+        affected = materialize(at_end(links, "src", changed).selectExpr("dst AS node").distinct())
+        around = materialize(at_end(links, "dst", affected))
+        return supported(at_end(around, "src", values_of(around.selectExpr("src AS node"))))
+
+    estimates = degrees.withColumnRenamed("degree", "value")
     while True:
         for _ in range(STEPS_PER_PASS):
-            previous = estimates
-            estimates = (
-                send(previous)
-                .groupBy("dst", "core")
-                .count()
-                .withColumn("supporters", at_least_as_high)
-                .groupBy(F.expr("dst AS node"))
-                .agg(F.expr("max(least(core, supporters)) AS core"))
+            previous, estimates = estimates, supported(send(estimates))
+        state = loop.save(
+            _least(
+                [
+                    estimates.withColumn("pending", F.lit(True)),
+                    previous.withColumn("pending", F.lit(False)),
+                ]
             )
-        last_two = loop.save(
-            estimates.union(previous)
-            .groupBy("node")
-            .agg(F.expr("min(core) AS core"), F.expr("min(core) < max(core) AS lowered"))
         )
-        estimates = last_two.drop("lowered")
-        if last_two.where("lowered").isEmpty():
-            return degrees.join(estimates, "node")
+        if 0 < (pending := state.where("pending").count()) <= few:
+            with scratch_scope(state.sparkSession):
+                state = loop.save(_follow_changes(state, recount_neighbours, few))
+            pending = state.where("pending").count()
+        estimates = state.drop("pending")
+        if not pending:
+            return degrees.join(estimates.withColumnRenamed("value", "core"), "node")
 
 
 def page_rank(

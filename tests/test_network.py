@@ -6,9 +6,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 
 from riskmart.network import queries
 from riskmart.operators import graph
+from riskmart.runtime import setting
 from tests.support import expected, records, tuples
 
 
@@ -89,9 +92,40 @@ def test_values_travel_any_distance_without_broadcasts(spark, no_broadcast):
     assert tuples(graph.spread_minimum(seeds, chain, "value + 1")) == [(n, n) for n in range(13)]
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows in each table that is written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        counts.append(dataset(path.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
+def test_a_chain_beside_a_large_settled_graph_writes_only_its_own_nodes(spark, rows_written):
+    chain, leaves = list(pairwise(range(-16, 0))), 20_000
+    star = spark.range(1, leaves + 1).selectExpr("0L AS src", "id AS dst")
+    edges = star.union(spark.createDataFrame(chain, star.schema))
+    seeds = spark.createDataFrame([(-16, 0), (0, 0)], "node bigint, value int")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        hops = dict(tuples(graph.spread_minimum(seeds, edges, "value + 1")))
+        cores = tuples(graph.core_numbers(edges), "core")
+    assert hops == {n: n + 16 if n < 0 else min(n, 1) for n in range(-16, leaves + 1)}
+    assert cores == [(1,)] * len(hops)
+    # Each search writes its state before and after the chain, and one of them its links.
+    assert sum(count > 100 for count in rows_written) <= 6 < len(rows_written) / 4
+
+
 @pytest.fixture(params=["awkward", "sf0.01"])
 def folder(request, awkward, samples):
-    return awkward.folder if request.param == "awkward" else str(samples / request.param)
+    """The sample is read with broadcasts off, so that joins take the path of a cluster."""
+    if request.param == "awkward":
+        return awkward.folder
+    request.getfixturevalue("no_broadcast")
+    return str(samples / request.param)
 
 
 def money_flows(folder):
