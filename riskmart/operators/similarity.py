@@ -1,4 +1,11 @@
-"""An exact Jaccard similarity join of sets that are stored as one row per member."""
+"""An exact Jaccard similarity join of sets that are stored as one row per member.
+
+Each set is ordered from its rarest item to its commonest. A qualifying pair shares so many items
+that the first few shared ones come early in both sets (Xiao et al., "Efficient similarity joins for
+near-duplicate detection", 2011). Items are hashed into classes, and among more shared items than
+classes two fall in one class. So sets are joined on *pairs* of early items of a class (Wang et al.,
+"Local similarity search for unstructured text", 2016), and one popular item alone pairs nobody.
+"""
 
 from __future__ import annotations
 
@@ -11,58 +18,109 @@ from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import Fold, preceding
 from riskmart.runtime import materialize
 
+# Sets that must share more items get more classes, which keeps their signatures linear in number.
+_SHARED_ITEMS_PER_CLASS = 4
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs ``set_a < set_b`` with a Jaccard ``similarity`` of at least ``threshold``.
+_PAIR = ["small", "large", "small_size", "large_size"]
 
-    ``members`` holds distinct ``(set_id, item)`` rows. Each set is ordered from its rarest item to
-    its commonest. A qualifying pair shares so many items that the first shared one must come early
-    in both sets, so only early items are joined (Xiao et al., "Efficient similarity joins for
-    near-duplicate detection", 2011). Items that nearly every set has come last and pair nobody,
-    unless the sets consist of little else. No set is ever gathered into an array.
-    """
-    part, whole = threshold.numerator, threshold.denominator
 
-    def suffices(shared: str, size: str, other_size: str) -> str:
-        return f"({shared}) * {part + whole} >= ({size} + {other_size}) * {part}"
+def _least_shared(size: str, other_size: str, threshold: Fraction) -> str:
+    """SQL for the number of items that qualifying sets of two sizes share at least."""
+    part, whole = threshold.as_integer_ratio()
+    return f"((({size} + {other_size}) * {part} + {part + whole - 1}) DIV {part + whole})"
 
+
+def ranked_items(members: DataFrame, min_size: int) -> DataFrame:
+    """The items that several sets hold, with their set's ``size`` and their ``reach``.
+
+    The reach counts the item and the set's commoner ones.
+    """
     members = materialize(members)
     sizes = members.groupBy("set_id").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
     holders = members.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
     sharable = skew_join(
         skew_join(members, holders, "item", spread="set_id"), sizes, "set_id", spread="item"
     )
-    # If an item is a pair's rarest shared one, they share at most it and the items after it.
-    ranked = materialize(
-        preceding(sharable, ["set_id"], [F.desc("holders"), F.desc("item")], after=Fold("sum", "1"))
-        .selectExpr("set_id", "item", "size", "after + 1 AS reach")
+    commonest_first = [F.desc("holders"), F.desc("item")]
+    counted = preceding(sharable, ["set_id"], commonest_first, after=Fold("sum", "1"))
+    return materialize(counted.selectExpr("set_id", "item", "size", "after + 1 AS reach"))
+
+
+def _signatures(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each set's signatures for every ``band`` that a partner no larger than it can lie in.
+
+    A band is named by its least size, ``min_size`` times a power of two.
+    """
+    part, whole = threshold.as_integer_ratio()
+
+    def doublings(size: str) -> str:
+        return f"length(bin(greatest({size} DIV {min_size}, 1))) - 1"
+
+    smallest_partner = f"((size * {part} + {whole - 1}) DIV {whole})"
+    # Where one shared item can be enough, no second one is spare, and single items are joined.
+    spare = f"ceil(({_least_shared('band', 'band', threshold)} - 1) / {_SHARED_ITEMS_PER_CLASS})"
+    needed = _least_shared("size", f"greatest(band, {smallest_partner})", threshold)
+    return (
+        ranked.withColumn(
+            "step", F.expr(f"explode(sequence({doublings(smallest_partner)}, {doublings('size')}))")
+        )
+        .selectExpr("*", f"shiftleft({min_size}L, step) AS band", f"{spare} AS classes")
+        .where(f"reach + classes >= {needed}")
+        .groupBy(
+            "set_id",
+            "size",
+            "band",
+            "classes",
+            F.expr("IF(classes = 0, reach, pmod(xxhash64(item), classes))"),
+        )
+        .agg(F.expr("sort_array(collect_list(struct(reach, item))) AS items"))
+        .selectExpr("set_id", "size", "band", "classes", "items", "posexplode(items) AS (at, rarer)")
+        .selectExpr("*", "explode(IF(classes = 0, items, slice(items, 1, at))) AS commoner")
+        .selectExpr(
+            "xxhash64(band, rarer.item, commoner.item) AS signature",
+            "set_id",
+            "size",
+            "size < 2 * band AS own_band",
+            "rarer.reach + greatest(classes - 1, 0) AS most_shared",
+        )
     )
 
-    def side(name: str, condition: str) -> DataFrame:
-        return ranked.where(condition).selectExpr(
-            "item", f"set_id AS {name}", f"size AS {name}_size", f"reach AS {name}_reach"
+
+def candidate_pairs(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The distinct pairs of a ``small`` and a ``large`` set that have a signature in common."""
+    signatures = materialize(_signatures(ranked, threshold, min_size))
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "signature", f"set_id AS {name}", f"size AS {name}_size", f"most_shared AS {name}_most"
         )
 
-    larger = side("large", f"reach * {whole} >= size * {part}")
-    smaller = side("small", suffices("reach", "size", "size"))
-    pair = ["small", "large", "small_size", "large_size"]
-    candidates = materialize(
-        skew_join(larger, smaller, "item", spread="large")
+    smaller = side("small", signatures.where("own_band"))
+    return (
+        skew_join(side("large", signatures), smaller, "signature", spread="large")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(suffices("least(small_reach, large_reach)", "small_size", "large_size"))
-        .select(*pair)
+        .where(f"least(small_most, large_most) >= {_least_shared(*_PAIR[2:], threshold)}")
+        .select(*_PAIR)
         .distinct()
     )
 
+
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """All pairs ``set_a < set_b`` with a Jaccard ``similarity`` of at least ``threshold``.
+
+    ``members`` holds distinct ``(set_id, item)`` rows. No set is ever gathered into an array.
+    """
+    ranked = ranked_items(members, min_size)
+    candidates = materialize(candidate_pairs(ranked, threshold, min_size))
     offered = skew_join(
         ranked.selectExpr("set_id AS small", "item"), candidates, "small", spread="item"
     )
     held = ranked.selectExpr("set_id AS large", "item")
     return (
         skew_join(offered, held, ["large", "item"], spread="small")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.expr("count(*) AS shared"))
-        .where(suffices("shared", "small_size", "large_size"))
+        .where(f"shared >= {_least_shared(*_PAIR[2:], threshold)}")
         .selectExpr(
             "least(small, large) AS set_a",
             "greatest(small, large) AS set_b",

@@ -17,11 +17,12 @@ from riskmart.operators.ordered import (
     look_back,
     lower_median,
     number_rows,
+    number_within,
     preceding,
     top_per_group,
 )
 from riskmart.operators.rows import absent_from, latest, overwrite_matching
-from riskmart.operators.similarity import similar_sets
+from riskmart.operators.similarity import candidate_pairs, ranked_items, similar_sets
 from tests.support import final_plan, records, tuples
 
 
@@ -161,3 +162,33 @@ def test_similarity_join_finds_exactly_the_qualifying_pairs(spark, many_slices,
     ]
     assert wanted
     assert Counter(tuples(found, "set_a", "set_b", "shared")) == Counter(wanted)
+
+
+def test_similarity_join_is_exact_from_single_items_to_large_sets(spark):
+    pick, threshold = random.Random(5), Fraction(2, 5)
+    sizes = [size for size in (1, 2, 3, 7, 15, 31, 70, 130) for _ in range(12)]
+    sets = [set(pick.sample(range(2 * size), pick.randint(size // 2 + 1, 2 * size))) for size in sizes]
+    members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
+    found = similar_sets(spark.createDataFrame(members, "set_id int, item int"), threshold)
+    assert tuples(found, "set_a", "set_b") == [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
+
+
+def test_popular_items_alone_make_no_candidates(spark):
+    pick = random.Random(6)
+    sets = [set(pick.sample(range(100), 6)) for _ in range(1500)]
+    members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
+    ranked = ranked_items(spark.createDataFrame(members, "set_id int, item int"), 5)
+    sharing_one = sum(not a.isdisjoint(b) for a, b in combinations(sets, 2))
+    assert candidate_pairs(ranked, Fraction(2, 5), 5).count() < sharing_one / 20
+
+
+def test_rows_are_numbered_within_keys_that_span_slices(spark, many_slices):
+    rows = spark.range(300).selectExpr("nullif(least(id % 7, 3), 1) AS key", "id")
+    numbers = defaultdict(list)
+    for key, _, number in tuples(number_within(rows, "key", ["id"], "number")):
+        numbers[key].append(number)
+    assert numbers == {key: list(range(n)) for key, n in {0: 43, 2: 43, 3: 171, None: 43}.items()}
