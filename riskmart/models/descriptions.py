@@ -6,12 +6,13 @@ distinct templates weighted by their use, which equals training on every payment
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ from riskmart.functions.clock import time_literal_sql
 from riskmart.functions.money import total
 from riskmart.functions.text import composed, template
 from riskmart.operators.joins import skew_join
+from riskmart.operators.ordered import top_per_group
 from riskmart.runtime import materialize
 from riskmart.sources.bank import HAS_KNOWN_TYPE
 
 _HASHED_WORDS = 2**16
 
-VOCABULARY_SIZE = 10_000
-MIN_TOPIC_WORD_LENGTH = 4
+_TOPIC_DIMENSIONS = 2**14
 LABEL_WORDS = 3
 _SEEDING_POINTS = 20_000
 
@@ -34,6 +35,10 @@ _SEEDING_POINTS = 20_000
 # count this many times; every later word counts once.
 _OPENING_WEIGHTS = (4, 4, 2)
 
+# Short words are mostly prepositions and tax notes, so a word of this many letters counts this
+# many times more. A short word still decides the topic of a description that has no other.
+_FULL_WORD_LENGTH, _FULL_WORD_WEIGHT = 4, 4
+
 # Clusters whose centres are at least this similar differ only in detail and become one topic.
 _SAME_TOPIC_COSINE = 0.75
 
@@ -82,61 +87,65 @@ def direction_scores(payments: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _topic_names(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each unit-length centre, the heaviest words of the group of centres that it resembles."""
+def _merged_clusters(centres: np.ndarray) -> list[int]:
+    """For each unit-length centre, the first centre that it resembles."""
     groups: list[int] = []
     for index, centre in enumerate(centres):
         alike = (first for first in groups if centres[first] @ centre >= _SAME_TOPIC_COSINE)
         groups.append(next(alike, index))
+    return groups
 
-    def name(group: int) -> str:
-        weights = centres[np.equal(groups, group)].mean(axis=0)
-        heaviest = np.argsort(-weights.round(6), kind="stable")[:LABEL_WORDS]
-        return " ".join(vocabulary[word] for word in heaviest if 3 * weights[word] > weights.max())
 
-    return [name(group) for group in groups]
+def _group_names(grouped: DataFrame) -> dict[int, str]:
+    """The heaviest ``words`` of each ``group``, counted over all its payments."""
+    weights = (
+        grouped.selectExpr("group", "explode(words) AS word", "uses")
+        .groupBy("group", "word")
+        .agg(F.expr("sum(uses) AS weight"))
+    )
+    heaviest = top_per_group(weights, ["group"], [F.desc("weight"), "word"], LABEL_WORDS, "rank")
+    leaders = defaultdict(list)
+    for row in sorted(heaviest.collect(), key=lambda row: row.rank):
+        leaders[row.group].append(row)
+    return {
+        group: " ".join(row.word for row in rows if 3 * row.weight > rows[0].weight)
+        for group, rows in leaders.items()
+    }
 
 
 def template_topics(templates: DataFrame, max_topics: int, seed: int) -> DataFrame:
-    """The ``topic_id`` and ``topic_label`` of each ``(template, uses)`` row with a common word.
+    """The ``topic_id`` and ``topic_label`` of each ``(template, uses)`` row that has a word.
 
-    Templates are clustered by the cosine distance of their words. A description states one purpose
-    in a few words, which suits hard clusters better than a mixture model. Only the vocabulary and
-    the centres are collected.
+    Templates are clustered by the cosine distance of their hashed words, so there is no vocabulary
+    to outgrow. A description states one purpose in a few words, which suits hard clusters better
+    than a mixture model. Only the centres and the words that name them are collected.
     """
-    weight = f"coalesce(get(array{_OPENING_WEIGHTS}, place), 1)"
-    repeats = f"array_repeat(word, IF(length(word) < {MIN_TOPIC_WORD_LENGTH}, 0, {weight}))"
+    by_place = f"coalesce(get(array{_OPENING_WEIGHTS}, place), 1)"
+    by_length = f"IF(length(word) < {_FULL_WORD_LENGTH}, 1, {_FULL_WORD_WEIGHT})"
+    repeats = f"array_repeat(word, {by_place} * {by_length})"
     words = f"flatten(transform(array_distinct(split(text, ' ')), (word, place) -> {repeats}))"
-    texts = templates.withColumn("text", composed("template"))
-    worded = materialize(texts.selectExpr("template", "uses", f"{words} AS words"))
-    commonest = (
-        worded.selectExpr("explode(words) AS word", "uses")
-        .groupBy("word")
-        .agg(F.expr("sum(uses) AS uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    vocabulary = [row.word for row in commonest.collect()]
-    if not vocabulary:
-        return worded.selectExpr("template", "0 AS topic_id", "'' AS topic_label").where("false")
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    points = counter.transform(worded.where(F.arrays_overlap("words", known)))
+    texts = materialize(templates.where("template != ''").withColumn("text", composed("template")))
+    if texts.isEmpty():
+        return texts.selectExpr("template", "0 AS topic_id", "'' AS topic_label")
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_TOPIC_DIMENSIONS)
+    points = hasher.transform(texts.withColumn("words", F.expr(words)))
 
     # Spark picks starting centres without looking at weights, so a much-used template is split
     # into several points of the same total weight.
-    all_uses = worded.agg(F.sum("uses")).scalar()
+    all_uses = texts.agg(F.sum("uses")).scalar()
     seedable = points.withColumn(
         "copies", F.ceil(F.col("uses") / all_uses * _SEEDING_POINTS).cast("int")
     ).selectExpr("features", "explode(array_repeat(uses / copies, copies)) AS weight")
     learner = KMeans(k=max_topics, distanceMeasure="cosine", weightCol="weight", seed=seed)
     model = learner.fit(seedable)
 
-    labels = _topic_names(np.array(model.clusterCenters()), vocabulary)
-    topics = sorted(set(labels))
-    topic_id = F.get(F.lit([topics.index(label) for label in labels]), "prediction")
-    return model.transform(points).select(
+    groups = _merged_clusters(np.array(model.clusterCenters()))
+    grouped = model.transform(points).withColumn("group", F.get(F.lit(groups), "prediction"))
+    names = _group_names(grouped)
+    topics = sorted(set(names.values()))
+    ids = [topics.index(names[group]) if group in names else None for group in groups]
+    topic_id = F.get(F.lit(ids), "prediction")
+    return grouped.select(
         "template", topic_id.alias("topic_id"), F.get(F.lit(topics), topic_id).alias("topic_label")
     )
 
@@ -144,7 +153,7 @@ def template_topics(templates: DataFrame, max_topics: int, seed: int) -> DataFra
 def purpose_mix(facts: DataFrame, max_topics: int = 64, seed: int = 42) -> DataFrame:
     """Per client and discovered payment purpose: its payments, their turnover and their share.
 
-    Payments whose description has no common word are counted under a null topic.
+    Payments whose description has no word are counted under a null topic.
     """
     usage = materialize(
         facts.groupBy("client_id", template().alias("template")).agg(

@@ -21,9 +21,16 @@ ASPECTS = ("amount", *HABITS)
 _DEGREES_OF_FREEDOM = 30
 _PRIOR_PAYMENTS = 3
 
-# Surprises are compared in steps of a tenth of a nat; all beyond the last step count as equal.
+# Surprises are compared in steps of a tenth of a nat.
 _STEPS_PER_NAT = 10
-_LAST_STEP = 1000
+
+
+def _habits(payments: DataFrame) -> DataFrame:
+    """One row for each payment and ``habit``, with the payment's ``value`` in it."""
+    values = ", ".join(f"'{habit}', {habit}_value" for habit in HABITS)
+    return payments.selectExpr(
+        "transaction_id", "client_id", f"stack({len(HABITS)}, {values}) AS (habit, value)"
+    )
 
 
 def _habit_surprises(payments: DataFrame) -> DataFrame:
@@ -33,11 +40,8 @@ def _habit_surprises(payments: DataFrame) -> DataFrame:
     payments. The more different values a client has, the more that share counts (Witten-Bell
     smoothing), so one more new buyer is no surprise at a marketplace.
     """
-    values = ", ".join(f"'{habit}', {habit}_value" for habit in HABITS)
     uses = materialize(
-        payments.selectExpr("client_id", f"stack({len(HABITS)}, {values}) AS (habit, value)")
-        .groupBy("client_id", "habit", "value")
-        .agg(F.expr("count(*) AS uses"))
+        _habits(payments).groupBy("client_id", "habit", "value").agg(F.expr("count(*) AS uses"))
     )
     per_client, per_value = ["client_id", "habit"], ["habit", "value"]
     variety = uses.groupBy(*per_client).agg(F.expr("sum(uses) AS n"), F.expr("count(*) AS kinds"))
@@ -60,17 +64,17 @@ def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each surprise by minus the log of the share of payments that are at least as odd.
 
     That puts all aspects on one scale. Otherwise counterparties would outweigh the rest just
-    because there are so many of them. One histogram of bounded size per column is collected.
+    because there are so many of them. One histogram per column is collected; a surprise is a
+    logarithm, so even the most extreme one is only some thousand steps high.
     """
-    steps = {
-        name: f"least(CAST({name} * {_STEPS_PER_NAT} AS int), {_LAST_STEP})" for name in columns
-    }
+    steps = {name: f"CAST({name} * {_STEPS_PER_NAT} AS int)" for name in columns}
     stacked = ", ".join(f"'{name}', {step}" for name, step in steps.items())
     bars = scored.selectExpr(f"stack({len(steps)}, {stacked}) AS (name, step)")
     counts = {(name, step): n for name, step, n in bars.groupBy("name", "step").count().collect()}
 
     def calibrate(name: str) -> str:
-        heights = [counts.get((name, step), 0) for step in range(_LAST_STEP + 1)]
+        highest = max((step for column, step in counts if column == name), default=0)
+        heights = [counts.get((name, step), 0) for step in range(highest + 1)]
         tails = [max(tail, 1) for tail in accumulate(reversed(heights))][::-1]
         nats = ", ".join(f"{math.log(tails[0] / tail)}D" for tail in tails)
         return f"array({nats})[{steps[name]}]"
@@ -115,12 +119,13 @@ def surprise_scores(facts: DataFrame) -> DataFrame:
     )
 
     unusual = materialize(_habit_surprises(payments).where("surprise > 0"))
-    for habit in HABITS:
-        found = unusual.where(f"habit = '{habit}'").selectExpr(
-            "client_id", f"value AS {habit}_value", f"surprise AS {habit}_surprise"
-        )
-        keys = ["client_id", f"{habit}_value"]
-        scored = skew_join(scored, found, keys, "left", spread="transaction_id")
+    by_habit = (f"max(surprise) FILTER (WHERE habit = '{h}') AS {h}_surprise" for h in HABITS)
+    found = (
+        skew_join(_habits(payments), unusual, ["client_id", "habit", "value"], spread="transaction_id")
+        .groupBy("transaction_id")
+        .agg(*map(F.expr, by_habit))
+    )
+    scored = scored.join(found, "transaction_id", "left")
 
     surprises = [f"{aspect}_surprise" for aspect in ASPECTS]
     raw = materialize(

@@ -1,7 +1,12 @@
-"""Entry points that train a model on a folder of exports and return its scores."""
+"""Entry points that train a model on a folder of exports and return its scores.
+
+``watched_stems`` are word stems that compliance staff watch for in descriptions, such as those for
+loans or promissory notes. How often a client has used them becomes one more feature.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +22,38 @@ FORECAST_MONTH = date(2024, 12, 1)
 
 
 def risky_client_model(
-    spark: SparkSession, source_dir: str, cutoff: datetime = EARLY_WARNING_TIME
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: datetime = EARLY_WARNING_TIME,
+    watched_stems: Sequence[str] = (),
 ) -> DataFrame:
     """Each client's chance of being marked risky, as seen half a year ahead."""
     bank = Bank(spark, source_dir)
-    return scoring.early_risk_scores(bank.facts(scoring.IS_WATCHED), bank.clients, cutoff)
+    facts = bank.facts(scoring.watched(watched_stems))
+    return scoring.early_risk_scores(facts, bank.clients, cutoff)
 
 
 def credit_decision_model(
-    spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: datetime = TEST_PERIOD_START,
+    watched_stems: Sequence[str] = (),
 ) -> DataFrame:
     """Each loan request's chance of approval, from its terms and the client's earlier payments."""
     bank = Bank(spark, source_dir)
-    facts = bank.facts(scoring.IS_WATCHED)
+    facts = bank.facts(scoring.watched(watched_stems))
     return scoring.approval_scores(bank.read("credit_applications"), facts, bank.clients, cutoff)
 
 
 def review_triage_model(
-    spark: SparkSession, source_dir: str, cutoff: datetime = TEST_PERIOD_START
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: datetime = TEST_PERIOD_START,
+    watched_stems: Sequence[str] = (),
 ) -> DataFrame:
     """Each review's chance of ending in a request for documents, to save costly model calls."""
     bank = Bank(spark, source_dir)
-    facts = bank.facts(scoring.IS_WATCHED)
+    facts = bank.facts(scoring.watched(watched_stems))
     return scoring.triage_scores(bank.read("past_reviews"), facts, bank.clients, cutoff)
 
 

@@ -19,12 +19,16 @@ from riskmart.review.verdicts import review_answers
 from riskmart.runtime import materialize
 from riskmart.warehouse.mart import with_standing
 
-# Word stems that compliance staff watch for: loans, promissory notes, assignments of claims,
-# charter capital and cash.
-WATCHED_STEMS = ("заём", "заем", "займ", "вексел", "цесси", "уставн", "наличн")
 
-# The facts given to these models carry this column in place of the much wider description.
-IS_WATCHED = f"regexp_like(description, '(?iu){'|'.join(WATCHED_STEMS)}') AS is_watched"
+def watched(stems: Sequence[str] = ()) -> str:
+    """SQL for ``is_watched``: whether a description holds one of the caller's word stems.
+
+    The facts given to these models carry this column in place of the much wider description.
+    """
+    if not all(stem.isalnum() for stem in stems):
+        raise ValueError(f"a stem holds only letters and digits: {stems}")
+    found = f"regexp_like(description, '(?iu){'|'.join(stems)}')" if stems else "false"
+    return f"{found} AS is_watched"
 
 
 def log_size(value: str) -> str:

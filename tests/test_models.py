@@ -4,13 +4,14 @@ import sys
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskmart.catalog import plain_sql
-from riskmart.models import clients, queries, scoring
+from riskmart.models import clients, outliers, queries, scoring
 from riskmart.warehouse.turnover import monthly_turnover
 from tests.support import (
     account,
@@ -139,7 +140,8 @@ def test_every_awkward_row_is_described_exactly_and_scored(spark, awkward, query
 
 def test_later_facts_and_decisions_do_not_reach_earlier_scores(awkward):
     cutoff = queries.TEST_PERIOD_START
-    applications, facts = awkward.read("credit_applications"), awkward.facts(scoring.IS_WATCHED)
+    applications = awkward.read("credit_applications")
+    facts = awkward.facts(scoring.watched(["заём"]))
 
     def earlier_scores(applications, facts):
         scores = scoring.approval_scores(applications, facts, awkward.clients, cutoff)
@@ -210,6 +212,27 @@ def test_topics_separate_payment_purposes(spark, make_bank):
     assert found == {frozenset(): 2} | {frozenset(p.lower().split()): 4 for p in purposes}
 
 
+def test_every_payment_with_a_word_gets_a_topic(spark, make_bank):
+    rare_words = ["сл" + "".join(letters) for letters in product("абвгдежзиклмнопрстуфхцч", repeat=3)]
+    texts = [*rare_words, *["НДС"] * 500]
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1)],
+        bank_transactions=[
+            payment(n, 1, "2024-05-01", 1, description=text) for n, text in enumerate(texts)
+        ],
+    )
+    mix = dict(tuples(queries.description_topics(spark, bank.folder), "topic_label", "payments"))
+    assert len(rare_words) > 12_000 and None not in mix
+    assert mix["ндс"] >= 500
+
+
+def test_extreme_surprises_keep_their_order(spark):
+    surprises = spark.createDataFrame([(1, 0.0), (2, 120.0), (3, 300.0)], "id int, nats double")
+    calibrated = [nats for _, nats in tuples(outliers._calibrated(surprises, ["nats"]))]
+    assert calibrated == pytest.approx(np.log([1, 3 / 2, 3]))
+
+
 def test_topic_mixes_cover_every_fact(spark, awkward):
     payments, shares = Counter(), defaultdict(float)
     for row in records(queries.description_topics(spark, awkward.folder)):
