@@ -26,12 +26,14 @@ def months_before(day: Day, months: int) -> Day:
     return day.replace(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
 
 
-def time_literal_sql(moment: datetime) -> str:
+def time_literal_sql(moment: datetime | None) -> str:
     """A wall-clock time that the session time zone cannot shift."""
+    if moment is None:
+        return "CAST(NULL AS timestamp_ntz)"
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: datetime | None) -> Column:
     """``time_literal_sql`` as a column."""
     return F.expr(time_literal_sql(moment))
 

@@ -59,16 +59,18 @@ def absent_from(
 
 
 def overwrite_matching(
-    stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str]
+    stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str], unless: str = "false"
 ) -> DataFrame:
     """The stored rows, with ``columns`` taken from the incoming row of the same key, if any.
 
-    An incoming null overwrites too, which ``coalesce`` would get wrong.
+    An incoming null overwrites too, which ``coalesce`` would get wrong. Stored rows that meet the
+    SQL condition ``unless`` stay as they are.
     """
     updates = incoming.select(key, F.struct(*columns).alias("_update"))
+    stays = f"_update IS NULL OR ({unless})"
     return stored.join(updates, key, "left").selectExpr(
         *(
-            f"IF(_update IS NULL, {name}, _update.{name}) AS {name}" if name in columns else name
+            f"IF({stays}, {name}, _update.{name}) AS {name}" if name in columns else name
             for name in stored.columns
         )
     )

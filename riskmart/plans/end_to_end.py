@@ -11,7 +11,7 @@ from riskmart import schemas
 from riskmart.functions.money import total
 from riskmart.operators.rows import union_all
 from riskmart.plans.loading import run_load
-from riskmart.quality.constraints import orphans, repeated_values, require_complete, require_none
+from riskmart.quality.constraints import ConstraintViolation, require_complete
 from riskmart.review.features import store_portfolio
 from riskmart.sources.bank import Bank
 from riskmart.warehouse.deliveries import Delivery
@@ -29,6 +29,9 @@ CONTROL_COLUMNS = {
     "top_anomaly_clients": "max_single_tx",
 }
 
+# The mart's label: this, followed by the highest fact id that was verified for it.
+_VERIFIED = "verified-"
+
 
 def check_source(delivery: Delivery) -> None:
     """Raise if a client, account or payment lacks a required value."""
@@ -36,25 +39,59 @@ def check_source(delivery: Delivery) -> None:
     require_complete((delivery.read(relation.name), relation) for relation in relations)
 
 
-def verify_star(warehouse: Warehouse) -> None:
-    """Raise if a key of the star schema repeats or a fact refers to a missing dimension row."""
+def _key_uses(rows: DataFrame, relation: schemas.Relation) -> DataFrame:
+    """Each ``value`` of a ``key`` that one of the rows ``holds``, or else refers to."""
+
+    def number(name: str) -> str:
+        """The few days and type names of the lookups are compared by their hashes."""
+        return f"bigint({name})" if relation.columns[name].endswith("int") else f"xxhash64({name})"
+
+    uses = [(relation.name, name, "true") for name in relation.unique_columns]
+    uses += [(parent.name, name, "false") for name, parent in relation.references.items()]
+    stacked = ", ".join(f"'{owner}.{name}', {number(name)}, {holds}" for owner, name, holds in uses)
+    return rows.selectExpr(f"stack({len(uses)}, {stacked}) AS (key, value, holds)")
+
+
+def _facts_to_verify(facts: DataFrame, after: int) -> DataFrame:
+    """The facts with an id above ``after``, and the earlier ones that they could repeat."""
+    if not after:
+        return facts
+    is_new, source_id = F.col("fact_id") > after, F.col("transaction_id_nk")
+    low, high = facts.where(is_new).agg(F.min(source_id), F.max(source_id)).first()
+    return facts.where(is_new | source_id.between(F.lit(low), F.lit(high)))
+
+
+def verify_star(warehouse: Warehouse, after: int = 0) -> int:
+    """Raise if a key of the star schema repeats or a fact refers to a missing dimension row.
+
+    All rules are checked in one scan and one aggregation. Facts up to the id ``after`` count as
+    verified, and the id up to which they are now is returned.
+    """
     stored = {table.relation.name: table.read() for table in warehouse.star}
-    findings = {}
-    for relation in schemas.STAR:
-        rows = stored[relation.name]
-        for column in relation.unique_columns:
-            findings[f"unique {relation.name}.{column}"] = repeated_values(rows, column)
-        for column, parent in relation.references.items():
-            findings[f"reference {relation.name}.{column}"] = orphans(
-                rows.select(column).distinct(), column, stored[parent.name], row_key=column
-            )
-    require_none(findings)
+    facts = schemas.FACT_TRANSACTIONS.name
+    stored[facts] = _facts_to_verify(stored[facts], after)
+    broken = """CASE WHEN holders > 1 THEN 'unique ' || key
+                     WHEN holders = 0 THEN 'reference to ' || key END"""
+    outcomes = (
+        union_all(_key_uses(stored[relation.name], relation) for relation in schemas.STAR)
+        .where("value IS NOT NULL")
+        .groupBy("key", "value")
+        .agg(F.expr("count_if(holds) AS holders"))
+        .groupBy(F.expr(f"{broken} AS rule"))
+        .agg(F.count("*"), F.expr(f"max(IF(key = '{facts}.fact_id', value, 0))"))
+        .collect()
+    )
+    if violations := sorted(f"{rule}: {count}" for rule, count, _ in outcomes if rule):
+        raise ConstraintViolation("; ".join(violations))
+    return max([after, *(last_id for _, _, last_id in outcomes)])
 
 
 def publish_marts(warehouse: Warehouse, fanout_totals: bool = False) -> None:
-    """Verify the star schema, then rebuild the mart, the report views and the portfolio summary."""
-    verify_star(warehouse)
-    refresh_mart(warehouse, fanout_totals=fanout_totals)
+    """Verify the new facts, then rebuild the mart, the report views and the portfolio summary."""
+    marks = [label for label in warehouse.profile.labels() if label.startswith(_VERIFIED)]
+    verified = max((int(label.removeprefix(_VERIFIED)) for label in marks), default=0)
+    label = f"{_VERIFIED}{verify_star(warehouse, after=verified)}"
+    refresh_mart(warehouse, fanout_totals=fanout_totals, label=label)
     publish_reports(warehouse)
     store_portfolio(warehouse)
 

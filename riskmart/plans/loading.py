@@ -6,10 +6,11 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal
-from riskmart.runtime import concurrently, scratch_scope
+from riskmart.runtime import concurrently
 from riskmart.sources.bank import Bank
 from riskmart.sources.tables import KeyedTable
 from riskmart.warehouse.deliveries import Delivery
@@ -23,10 +24,8 @@ logger = logging.getLogger(__name__)
 
 
 def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Upsert a delivery's clients, and fill the calendar and payment types on the first run."""
-    steps = [partial(load_clients, warehouse, delivery)]
-    if not warehouse.dim_date.commits():
-        steps.append(partial(fill_calendar, warehouse))
+    """Upsert a delivery's clients, and complete the calendar and the payment types."""
+    steps = [partial(load_clients, warehouse, delivery), partial(fill_calendar, warehouse)]
     if not warehouse.dim_type.commits():
         steps.append(partial(seed_payment_types, warehouse))
     concurrently(warehouse.spark, steps)
@@ -37,45 +36,57 @@ def facts_of_run(warehouse: Warehouse, run_no: int) -> DataFrame:
     return warehouse.facts.read().where(f"run_no = {run_no}")
 
 
+def finished_runs(warehouse: Warehouse) -> int:
+    """How many runs the log holds, which is also the number of the next one."""
+    return warehouse.runs.last_key("run_no") + 1 if warehouse.runs.commits() else 0
+
+
+def _offered_payments(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame, str | None]:
+    """The delivered and the waiting payments, and the column that ranks a payment's versions."""
+    taken_at = time_literal(delivery.extracted_at)
+    delivered = delivery.read("transactions").select(*PAYMENT_COLUMNS, taken_at.alias("extracted_at"))
+    if not warehouse.rejected.commits():
+        return delivered, None
+    # A delivered version replaces a waiting one, unless that came from a later extract.
+    rank = F.when(F.col("extracted_at") > taken_at, 2).otherwise(0).alias("rank")
+    waiting = warehouse.rejected.read().select(*delivered.columns, rank)
+    return delivered.withColumn("rank", F.lit(1)).unionByName(waiting), "rank"
+
+
 def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
     """Load one delivery, and try again the payments that earlier runs had to reject.
 
     A run reads only its delivery, the rejected payments and the stored keys, never earlier
     deliveries. It writes the dimension, the facts, the rejected payments and last its entry in the
-    run log. Until that entry exists the run can be repeated safely; afterwards it is skipped.
+    run log. Until that entry exists the run can be repeated safely; afterwards it is skipped. An
+    extract that has gained files since its run gets another one, which undoes nothing newer.
     """
-    finished = [commit.label for commit in warehouse.runs.commits()]
+    finished = warehouse.runs.labels()
     if delivery.label in finished:
         logger.info("%s is already loaded", delivery.label)
         return
-    run_no = len(finished)
+    run_no = finished_runs(warehouse)
     logger.info("run %d loads %s", run_no, delivery.label)
 
     load_dimensions(warehouse, delivery)
 
-    payments, version = delivery.read("transactions"), None
-    if warehouse.rejected.commits():
-        delivered = payments.selectExpr(*PAYMENT_COLUMNS, "true AS is_newer")
-        waiting = warehouse.rejected.read().selectExpr(*PAYMENT_COLUMNS, "false AS is_newer")
-        payments, version = delivered.unionByName(waiting), "is_newer"
-
     # A stopped attempt, even at another delivery, has stored its facts under this run's number.
-    was_stopped = any(commit.label not in finished for commit in warehouse.facts.commits())
+    was_stopped = not warehouse.facts.labels() <= finished
     already_kept = facts_of_run(warehouse, run_no).count() if was_stopped else 0
 
-    with scratch_scope(warehouse.spark):
-        resolved = append_facts(
-            warehouse,
-            payments,
-            delivery.read("accounts"),
-            load_time=delivery.load_time,
-            run_no=run_no,
-            label=delivery.label,
-            version=version,
-        )
-        warehouse.rejected.replace(resolved.where("rejected"), delivery.label)
-        run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
-        warehouse.runs.append(match_counts(resolved, already_kept).withColumns(run), delivery.label)
+    payments, version = _offered_payments(warehouse, delivery)
+    resolved = append_facts(
+        warehouse,
+        payments,
+        delivery.read("accounts"),
+        load_time=delivery.load_time,
+        run_no=run_no,
+        label=delivery.label,
+        version=version,
+    )
+    warehouse.rejected.replace(resolved.where("rejected"), delivery.label)
+    run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
+    warehouse.runs.append(match_counts(resolved, already_kept).withColumns(run), delivery.label)
     warehouse.publish(warehouse.rejected, warehouse.runs)
     if logger.isEnabledFor(logging.INFO):
         logger.info("finished %s", warehouse.runs.added_by(delivery.label).first().asDict())
@@ -87,6 +98,18 @@ def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
         run_load(warehouse, delivery)
 
 
+def compact_facts(warehouse: Warehouse) -> list[str]:
+    """Merge the files of the months that have new facts, and name the folders no longer needed.
+
+    Run it between loads. Readers see the whole table throughout, and a stop loses nothing.
+    """
+    warehouse.facts.compact()
+    warehouse.publish(warehouse.facts)
+    unused = warehouse.facts.unused_folders()
+    logger.info("%d folders of the fact table are no longer needed", len(unused))
+    return unused
+
+
 def scratch_warehouse(bank: Bank) -> Warehouse:
     """A warehouse in scratch space with the bank's export loaded into its star schema."""
     warehouse = Warehouse.scratch(bank.spark)
@@ -97,10 +120,11 @@ def scratch_warehouse(bank: Bank) -> Warehouse:
 def merge_new_runs(warehouse: Warehouse, totals: KeyedTable) -> None:
     """Bring stored monthly totals up to date from the facts of the runs they do not cover yet."""
     dimensions = Dimensions.stored_in(warehouse)
-    for run_no, run in enumerate(warehouse.runs.commits()):
-        if not totals.has(run.label):
+    merged = totals.labels()
+    for run_no in range(finished_runs(warehouse)):
+        if (label := f"run-{run_no}") not in merged:
             facts = dimensions.describe(facts_of_run(warehouse, run_no))
             by_key = monthly_turnover(facts, "client_sk")
             monthly = dimensions.with_client_ids(by_key, spread="month_start")
             additions = monthly.withColumnRenamed("client_id_nk", "client_id").drop("client_sk")
-            merge_turnover(totals, additions, run_no, run.label)
+            merge_turnover(totals, additions, run_no, label)

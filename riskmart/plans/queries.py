@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.plans.end_to_end import build_warehouse
 from riskmart.plans.loading import merge_new_runs, run_load, run_loads, scratch_warehouse
 from riskmart.sources.bank import Bank
+from riskmart.warehouse.audits import restatements
 from riskmart.warehouse.deliveries import all_deliveries, extracts
 from riskmart.warehouse.layers import MART, Warehouse
 from riskmart.warehouse.mart import profile_changes, refresh_mart
@@ -15,6 +16,13 @@ from riskmart.warehouse.star import Dimensions
 from riskmart.warehouse.turnover import cashflow, turnover_table
 
 
+def _facts_after_all_runs(bank: Bank) -> DataFrame:
+    warehouse = Warehouse.scratch(bank.spark)
+    run_loads(warehouse, all_deliveries(bank))
+    dimensions = Dimensions.stored_in(warehouse)
+    return dimensions.describe(dimensions.with_client_ids(warehouse.facts.read()))
+
+
 def load_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table after loading the export, with each fact's client id."""
     warehouse = scratch_warehouse(Bank(spark, source_dir))
@@ -33,11 +41,7 @@ def load_fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts after one run per delivery, each with the run that loaded it."""
-    warehouse = Warehouse.scratch(spark)
-    run_loads(warehouse, all_deliveries(Bank(spark, source_dir)))
-    dimensions = Dimensions.stored_in(warehouse)
-    facts = dimensions.with_client_ids(warehouse.facts.read())
-    return dimensions.describe(facts).selectExpr(
+    return _facts_after_all_runs(Bank(spark, source_dir)).selectExpr(
         "fact_id",
         "transaction_id_nk",
         "client_id_nk",
@@ -49,6 +53,13 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def late_payment_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each extract's run adds to months that had ended, to tell when a month is final."""
+    later = _facts_after_all_runs(Bank(spark, source_dir)).where("run_no > 0")
+    names = {"client_id_nk": "client_id", "etl_processed_dt": "extracted_at"}
+    return restatements(later.withColumnsRenamed(names))
+
+
 def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each run of the recurring load, how many waiting payments it saw, matched and kept."""
     warehouse = Warehouse.scratch(spark)

@@ -1,6 +1,5 @@
--- The facts of the export with their dimension keys.
+-- The facts of the export with their dimension keys. Any unique fact_id will do, so it is left out.
 SELECT
-    row_number() OVER (ORDER BY transaction_id) AS fact_id,
     transaction_id AS transaction_id_nk,
     client_sk,
     client_id AS client_id_nk,

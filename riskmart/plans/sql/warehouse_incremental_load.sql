@@ -1,6 +1,5 @@
--- The fact table after the last run.
+-- The fact table after the last run, without fact_id.
 SELECT
-    row_number() OVER (ORDER BY run_no, transaction_id) AS fact_id,
     transaction_id AS transaction_id_nk,
     client_id AS client_id_nk,
     CAST(strftime(transaction_date, '%Y%m%d') AS INTEGER) AS date_id,

@@ -99,11 +99,6 @@ def out_of_domain(rows: DataFrame, relation: Relation, row_key: str) -> DataFram
     return _findings(rows, row_key, domain_rules(relation), "bad_value")
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once in a column, with their ``count``."""
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).count().where("count > 1")
-
-
 def clashing_values(staged: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The non-null values of a unique column that staged rows repeat or that are already stored."""
     offered = (

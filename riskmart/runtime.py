@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 
@@ -44,6 +44,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, with its folders."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or the empty text if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -198,8 +198,9 @@ DIM_CLIENT = Relation(
         "region": "string",
         "load_date": "timestamp_ntz",
         "is_active": "boolean",
+        "extracted_at": "timestamp_ntz",
     },
-    description="Every client ever seen, with its surrogate key",
+    description="Every client ever seen, with its surrogate key and the time of its newest extract",
     unique=("client_id_nk",),
 )
 
@@ -246,6 +247,9 @@ REJECTED_PAYMENTS = Relation(
     description="Payments that miss a dimension key; every load tries them again",
 )
 
+# The recurring load also notes which extract a rejected version came from.
+WAITING_PAYMENTS = extract_of(REJECTED_PAYMENTS)
+
 LOAD_RUNS = Relation(
     "load_runs",
     {

@@ -126,3 +126,8 @@ class Bank:
         """The export's ``client_facts``: id, owner, account, time, type, amount and ``columns``."""
         payments = self.payments(*CORE_COLUMNS, *columns)
         return client_facts(payments, self.accounts, self.clients, client_columns)
+
+    def facts_of(self, clients: DataFrame, *columns: str) -> DataFrame:
+        """The ``facts`` of a few of the clients; only their payments are searched for copies."""
+        payments = self.transactions.selectExpr("transaction_id", *CORE_COLUMNS, *columns)
+        return client_facts(payments, self.accounts, clients).distinct()

@@ -3,25 +3,33 @@
 Every write goes to a new numbered folder, ``<table>/commit_id=<number>.<kind>.<label>``, and counts
 once Spark has put its ``_SUCCESS`` file there. Nothing is renamed, overwritten or deleted, so a
 stopped job leaves the previous contents readable, also on object stores. The label lets a
-restarted job see which of its writes are done. Each table expects one writer at a time.
+restarted job see which of its writes are done; a write that supersedes others carries their labels
+on. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators.rows import absent_from, highest, latest, one_per_key, union_all
-from riskmart.runtime import glob
+from riskmart.runtime import glob, read_note, write_note
 from riskmart.schemas import Relation
 
 COMMIT_COLUMN = "commit_id"
+MONTH_COLUMN = "month_start"
+ASIDE_COLUMN = "aside"
 
-# A commit adds to what came before it, holds the whole table, or starts the table afresh.
-_ADDED, _WHOLE, _RESET = "added", "whole", "reset"
+# A commit adds to what came before it, holds the whole table, holds some months whole, or starts
+# the table afresh.
+_ADDED, _WHOLE, _MERGED, _RESET = "added", "whole", "merged", "reset"
+
+_COMPACTED = "compacted"
+_EARLIER_LABELS = "_labels"
 
 
 class Commit(NamedTuple):
@@ -72,9 +80,32 @@ class Table:
         wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
         return commits[max(wholes, default=0) :]
 
+    def live_parts(self) -> list[str]:
+        """The folders below ``path`` whose files make up the current contents."""
+        return [f"{COMMIT_COLUMN}={commit.name}" for commit in self.live_commits()]
+
+    def live_condition(self) -> str:
+        """SQL over the partition columns that selects the ``live_parts``."""
+        names = ", ".join(f"'{commit.name}'" for commit in self.live_commits())
+        return f"{COMMIT_COLUMN} IN ({names})" if names else "false"
+
+    def labels(self) -> set[str]:
+        """The labels of all finished writes since the last reset, even if their folders are gone."""
+        found = set()
+        for commit in reversed(self.commits()):
+            found.add(commit.label)
+            if commit.kind != _ADDED:
+                carried = read_note(self.spark, f"{self.folder(commit)}/{_EARLIER_LABELS}")
+                return found.union(carried.split()) - {_COMPACTED}
+        return found
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return label in self.labels()
+
+    def resets(self) -> int:
+        """How often the table has been started afresh."""
+        return len(glob(self.spark, f"{self.path}/{COMMIT_COLUMN}=*.{_RESET}.*/_SUCCESS"))
 
     def read(self) -> DataFrame:
         """The current contents. Later writes do not affect the returned frame."""
@@ -109,16 +140,24 @@ class Table:
             raise ValueError(f"a label holds only letters, digits, '-' and '_', not {label!r}")
         taken = (Commit.at(folder).number for folder in self._folders())
         commit = Commit(max(taken, default=0) + 1, kind, label)
-        rows = self.relation.conform(rows)
-        # Gathering by month avoids a small file per task and month; ranges split a crowded month.
-        if periods := [name for name in self.partition_by if self.relation.columns[name] == "date"]:
-            rows = rows.repartitionByRange(*periods, self.relation.key)
+        if kind in (_WHOLE, _MERGED) and (labels := sorted(self.labels())):
+            write_note(self.spark, f"{self.folder(commit)}/{_EARLIER_LABELS}", "\n".join(labels))
         (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            self._arranged(rows, kind)
+            .write.mode("append")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .parquet(self.folder(commit))
         )
 
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        """The rows as they are to lie in the files of a commit of that kind."""
+        rows = self.relation.conform(rows)
+        # Gathering by month avoids a small file per task and month; ranges split a crowded month.
+        if periods := [name for name in self.partition_by if self.relation.columns[name] == "date"]:
+            return rows.repartitionByRange(*periods, self.relation.key)
+        return rows
+
 
 class SnapshotTable(Table):
     """A table that is rewritten as a whole."""
@@ -155,16 +194,121 @@ class AppendTable(Table):
     def last_key(self, column: str) -> int:
         """The highest value of a column that grows with each append, or 0 in an empty table.
 
-        Only the newest commit that has rows is read.
+        Only the commits from the newest append that has rows are read.
         """
+        last = 0
         for commit in reversed(self.live_commits()):
-            if (last := highest(self._scan([commit]), column)) is not None:
-                return last
-        return 0
+            if (found := highest(self._scan([commit]), column)) is not None:
+                last = max(last, found)
+                if commit.kind != _MERGED:
+                    break
+        return last
 
     def compact(self) -> None:
         """Rewrite many small commits as one."""
-        self._commit(self.read(), _WHOLE, "compacted")
+        self._commit(self.read(), _WHOLE, _COMPACTED)
+
+    def compact_after(self, appends: int) -> None:
+        """``compact`` if that many appends have come since the last time."""
+        newest = self.commits()[-appends:]
+        if sum(commit.kind == _ADDED for commit in newest) == appends:
+            self.compact()
+
+
+class MonthlyTable(AppendTable):
+    """An append table with a folder per commit and ``month_start``, sorted by ``order`` inside.
+
+    A month can be read and compacted without the others. Rows without a month are *set aside*: they
+    are written with their commit, but are no part of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, relation: Relation, order: str) -> None:
+        super().__init__(spark, path, relation.with_columns(month_start="date"), [MONTH_COLUMN])
+        self.order = [MONTH_COLUMN, order]
+
+    def live_commits(self) -> list[Commit]:
+        return list(self._live_months())
+
+    def live_parts(self) -> list[str]:
+        return [
+            f"{COMMIT_COLUMN}={commit.name}/{MONTH_COLUMN}={month}"
+            for commit, months in self._live_months().items()
+            for month in months
+        ]
+
+    def live_condition(self) -> str:
+        holders = defaultdict(list)
+        for commit, months in self._live_months().items():
+            for month in months:
+                holders[month].append(f"'{commit.name}'")
+        cases = " ".join(
+            f"WHEN DATE '{month}' THEN {COMMIT_COLUMN} IN ({', '.join(names)})"
+            for month, names in holders.items()
+        )
+        return f"CASE {MONTH_COLUMN} {cases} ELSE false END" if cases else "false"
+
+    def read(self) -> DataFrame:
+        return self._scan(self.live_commits()).where(self.live_condition()).drop(COMMIT_COLUMN)
+
+    def append_or_set_aside(self, rows: DataFrame, label: str) -> DataFrame:
+        """``append``, and read back all that was written, with the rows' ``aside`` column.
+
+        A load thus stores the rows it accepts and learns of those it rejects in a single pass.
+        """
+        self.append(rows, label)
+        reader = self.spark.read.schema(self._written_form(rows).ddl)
+        return reader.parquet(self.folder(self.commits()[-1]))
+
+    def compact(self) -> None:
+        """Rewrite, in one commit, the months with rows that were appended since the last time."""
+        appended = {
+            f"DATE '{month}'"
+            for commit, months in self._live_months().items()
+            for month in months
+            if commit.kind == _ADDED
+        }
+        if appended:
+            rows = self.read().where(f"{MONTH_COLUMN} IN ({', '.join(sorted(appended))})")
+            self._commit(rows, _MERGED, _COMPACTED)
+
+    def unused_folders(self) -> list[str]:
+        live = self._live_months()
+        parts = [
+            folder
+            for folder, commit, month in self._parts()
+            if commit in live and month not in live[commit]
+        ]
+        return sorted(super().unused_folders() + parts)
+
+    def _parts(self) -> Iterator[tuple[str, Commit, str]]:
+        for folder in glob(self.spark, f"{self.path}/{COMMIT_COLUMN}=*/{MONTH_COLUMN}=*"):
+            parent, _, month = folder.rpartition(f"/{MONTH_COLUMN}=")
+            yield folder, Commit.at(parent), month
+
+    def _live_months(self) -> dict[Commit, list[str]]:
+        """The months that no later commit has merged, for each commit that is still needed."""
+        commits, written = self.commits(), defaultdict(set)
+        for _, commit, month in self._parts():
+            if month[0].isdigit():
+                written[commit].add(month)
+        live, merged = {}, set()
+        for commit in reversed(commits):
+            # Even an empty commit is needed until a merge has taken over its label.
+            if (months := written[commit] - merged) or not merged:
+                live[commit] = sorted(months)
+            if commit.kind == _MERGED:
+                merged |= written[commit]
+        return dict(reversed(live.items()))
+
+    def _written_form(self, rows: DataFrame) -> Relation:
+        return self.relation.with_columns(**{c: kind for c, kind in rows.dtypes if c == ASIDE_COLUMN})
+
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        """An append shuffles nothing, at the price of a file per task and month until it is merged."""
+        rows = self._written_form(rows).conform(rows)
+        if kind == _MERGED:
+            rows = rows.repartitionByRange(*self.order, self.relation.key)
+        return rows.sortWithinPartitions(*self.order)
 
 
 class KeyedTable(Table):

@@ -23,6 +23,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Tables that every batch appends to are compacted after this many batches.
+    batches_per_compaction = 64
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder

@@ -20,7 +20,7 @@ from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import in_months_of
 from riskmart.runtime import materialize
 from riskmart.schemas import MONEY, Relation
-from riskmart.sources.tables import AppendTable
+from riskmart.sources.tables import MonthlyTable
 from riskmart.streaming.job import StreamJob, batch_label
 
 ACCOUNT_PAYMENTS = Relation(
@@ -41,21 +41,12 @@ def account_payments(payments: DataFrame) -> DataFrame:
 
 
 class LedgerJob(StreamJob):
-    """Enters each payment in the ledger once, and hands only the new entries to ``update``.
+    """Enters each payment in the ledger once, and hands only the new entries to ``update``."""
 
-    Jobs that look at neighbouring payments with ``around`` keep the ledger ``by_month``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, relation: Relation, by_month: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, relation: Relation) -> None:
         super().__init__(spark, folder)
-        self.ledger = AppendTable(
-            spark,
-            f"{folder}/ledger",
-            relation.with_columns(batch_id="bigint", month_start="date"),
-            partition_by=["month_start"] if by_month else [],
-        )
+        entries = relation.with_columns(batch_id="bigint")
+        self.ledger = MonthlyTable(spark, f"{folder}/ledger", entries, order="transaction_id")
 
     def enrich(self, unseen: DataFrame) -> DataFrame:
         """Turn the distinct payments that are not in the ledger into ledger rows."""
@@ -68,6 +59,7 @@ class LedgerJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if not self.ledger.has(label):
+            self.ledger.compact_after(self.batches_per_compaction)
             entry = {"batch_id": F.lit(batch_id), "month_start": month_start("transaction_date")}
             self.ledger.append(self.enrich(self.ledger.unseen(batch)).withColumns(entry), label)
         self.update(self.ledger.added_by(label), batch_id)

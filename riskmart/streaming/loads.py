@@ -20,7 +20,7 @@ from riskmart.warehouse.layers import Warehouse
 STREAMED_CLIENTS = Relation(
     "dim_client",
     {
-        **{name: kind for name, kind in DIM_CLIENT.columns.items() if name != "load_date"},
+        **{name: kind for name, kind in DIM_CLIENT.columns.items() if kind != "timestamp_ntz"},
         "first_extracted_at": "timestamp_ntz",
         "last_extracted_at": "timestamp_ntz",
     },
@@ -42,6 +42,8 @@ class FactLoad(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
+        for table in (self.warehouse.facts, self.quarantine):
+            table.compact_after(self.batches_per_compaction)
         resolved = append_facts(
             self.warehouse, batch, self.accounts, load_time=datetime.now(), label=label
         )

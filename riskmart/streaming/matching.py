@@ -54,7 +54,7 @@ class TransferMatching(LedgerJob):
     def __init__(
         self, spark: SparkSession, folder: str, accounts: DataFrame, clients: DataFrame
     ) -> None:
-        super().__init__(spark, folder, TRANSFER_SIDES, by_month=True)
+        super().__init__(spark, folder, TRANSFER_SIDES)
         self.accounts = accounts
         self.clients = clients
         self.matches = KeyedTable(spark, f"{folder}/matches", MATCHES, ["debit_id", "payee_id"])

@@ -1,2 +1,2 @@
--- The facts, numbered as they are when everything arrives in one batch.
+-- The same facts as those of a batch load, without fact_id.
 SELECT * EXCLUDE (client_sk, etl_processed_dt) FROM ({load_fact_transactions})

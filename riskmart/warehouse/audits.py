@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskmart.functions.clock import month_start, year_and_month
 from riskmart.functions.money import INCOME, OUTCOME, total
 from riskmart.operators.rows import latest
-from riskmart.sources.bank import CORE_COLUMNS
 
 # What a fact keeps of each source column, in the order in which differences are listed.
 _COMPARED = {
@@ -55,21 +54,10 @@ def stale_facts(facts: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(extracts: DataFrame, exported: DataFrame) -> DataFrame:
-    """The first version of each payment that came with an extract rather than with the export."""
-    version = f"struct(extracted_at, {', '.join(CORE_COLUMNS)})"
-    return (
-        extracts.groupBy("transaction_id")
-        .agg(F.expr(f"min({version}) AS oldest"))
-        .join(exported.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        .select("transaction_id", "oldest.*")
-    )
-
-
 def restatements(facts: DataFrame) -> DataFrame:
     """Per extract and already ended month, the new facts that change that month's figures.
 
-    ``facts`` are payments with their owner and the ``extracted_at`` that first delivered them.
+    ``facts`` are payments with their owner and the ``extracted_at`` of the run that loaded them.
     """
     month = month_start("transaction_date")
     return (

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal_sql
 from riskmart.operators.rows import union_all
@@ -22,16 +23,26 @@ EXTRACTED = {"clients": "client_extracts", "transactions": "transaction_extracts
 
 @dataclass(frozen=True)
 class Delivery:
-    """Source rows as of ``load_time``. ``read`` returns them by operational table name."""
+    """Source rows as of ``load_time``. ``read`` returns them by operational table name.
+
+    ``files`` is a digest of the files that hold an extract's rows. When one more arrives, even after
+    later extracts, the extract is a new delivery and is offered to the load again.
+    """
 
     kind: str
     load_time: datetime
     read: Callable[[str], DataFrame]
+    files: int = 0
 
     @property
     def label(self) -> str:
         """Marks the writes made for this delivery, so that a restart can recognise them."""
-        return f"{self.kind}-{self.load_time:%Y%m%d-%H%M%S-%f}"
+        return f"{self.kind}-{self.load_time:%Y%m%d-%H%M%S-%f}-{self.files % 2**64:x}"
+
+    @property
+    def extracted_at(self) -> datetime | None:
+        """What orders this delivery's rows among other versions; whole tables have no such time."""
+        return self.load_time if self.kind == "extract" else None
 
     @classmethod
     def of_export(cls, bank: Bank, load_time: datetime = EXPORT_TIME) -> Delivery:
@@ -42,22 +53,31 @@ class Delivery:
         return cls("source", load_time, lambda table: warehouse.source[table].read())
 
     @classmethod
-    def of_extract(cls, bank: Bank, extracted_at: datetime) -> Delivery:
+    def of_extract(cls, bank: Bank, extracted_at: datetime, files: int) -> Delivery:
         def read(table: str) -> DataFrame:
             if table not in EXTRACTED:
                 return bank.read(EXPORTED[table])
             taken_then = f"extracted_at = {time_literal_sql(extracted_at)}"
             return bank.read(EXTRACTED[table]).where(taken_then).drop("extracted_at")
 
-        return cls("extract", extracted_at, read)
+        return cls("extract", extracted_at, read, files)
 
 
 def extracts(bank: Bank, *tables: str) -> list[Delivery]:
     """One delivery per time at which the given tables, or any, were extracted; oldest first."""
     times = union_all(
-        bank.read(EXTRACTED[table]).select("extracted_at") for table in tables or EXTRACTED
+        bank.read(EXTRACTED[table]).selectExpr(
+            "extracted_at", f"'{table}/' || _metadata.file_name AS file"
+        )
+        for table in tables or EXTRACTED
+    )
+    digests = (
+        times.groupBy("extracted_at", "file")
+        .count()
+        .groupBy("extracted_at")
+        .agg(F.expr("bit_xor(xxhash64(file, count))"))
     )
-    return [Delivery.of_extract(bank, time) for (time,) in sorted(times.distinct().collect())]
+    return [Delivery.of_extract(bank, time, files) for time, files in sorted(digests.collect())]
 
 
 def all_deliveries(bank: Bank, *tables: str) -> list[Delivery]:

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.functions.clock import date_key, time_literal
+from riskmart.functions.clock import date_key, time_literal, time_literal_sql
 from riskmart.operators.ordered import number_rows
 from riskmart.operators.rows import highest, overwrite_matching
 from riskmart.runtime import scratch_scope
@@ -45,8 +45,10 @@ def fill_calendar(
     warehouse: Warehouse, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> None:
     """Store the days of a range that the calendar lacks."""
-    warehouse.dim_date.insert_absent(calendar_days(warehouse.spark, first, last))
-    warehouse.publish(warehouse.dim_date)
+    label = f"days-{first:%Y%m%d}-{last:%Y%m%d}"
+    if not warehouse.dim_date.has(label):
+        warehouse.dim_date.insert_absent(calendar_days(warehouse.spark, first, last), label)
+        warehouse.publish(warehouse.dim_date)
 
 
 def seed_payment_types(warehouse: Warehouse) -> None:
@@ -61,22 +63,31 @@ def upsert_clients(
     clients: DataFrame,
     load_time: datetime,
     updated_columns: Sequence[str] = UPDATED_COLUMNS,
+    extracted_at: datetime | None = None,
 ) -> DataFrame:
     """The client dimension after a type 1 upsert of one delivery.
 
-    Known clients keep their key and load time and take over ``updated_columns``. New clients get
-    the next keys in order of their id. Nobody is deleted.
+    Known clients keep their key and load time and take over ``updated_columns``, unless a later
+    extract has set them; rows without ``extracted_at`` are the current state and always apply. New
+    clients get the next keys in order of their id. Nobody is deleted.
     """
     incoming = clients.selectExpr(
         "client_id AS client_id_nk", "company_name", "industry", "region", "is_active"
     ).dropDuplicates(["client_id_nk"])
+    incoming = incoming.withColumn("extracted_at", time_literal(extracted_at))
     newcomers = number_rows(
         incoming.join(dimension, "client_id_nk", "left_anti"),
         ["client_id_nk"],
         "client_sk",
         after=highest(dimension, "client_sk") or 0,
     ).withColumn("load_date", time_literal(load_time))
-    known = overwrite_matching(dimension, incoming, "client_id_nk", updated_columns)
+    known = overwrite_matching(
+        dimension,
+        incoming,
+        "client_id_nk",
+        [*updated_columns, "extracted_at"] if extracted_at else updated_columns,
+        unless=f"extracted_at > {time_literal_sql(extracted_at)}",
+    )
     return DIM_CLIENT.conform(known.unionByName(newcomers))
 
 
@@ -85,6 +96,11 @@ def load_clients(warehouse: Warehouse, delivery: Delivery) -> None:
     table = warehouse.dim_client
     if not table.has(delivery.label):
         with scratch_scope(warehouse.spark):
-            upserted = upsert_clients(table.read(), delivery.read("clients"), delivery.load_time)
+            upserted = upsert_clients(
+                table.read(),
+                delivery.read("clients"),
+                delivery.load_time,
+                extracted_at=delivery.extracted_at,
+            )
             table.replace(upserted, delivery.label)
     warehouse.publish(table)

@@ -7,16 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.clock import time_literal_sql
+from riskmart.functions.clock import month_start, time_literal
 from riskmart.operators.joins import skew_join
-from riskmart.operators.ordered import number_rows
 from riskmart.schemas import REJECTION_REASONS
 from riskmart.sources.bank import CORE_COLUMNS
+from riskmart.sources.tables import ASIDE_COLUMN, MONTH_COLUMN
 from riskmart.warehouse.layers import Warehouse
 from riskmart.warehouse.star import Dimensions
 
 PAYMENT_COLUMNS = ("transaction_id", *CORE_COLUMNS, "description")
 
+# What is kept of a rejected payment beside the columns of a fact.
+_REJECTION = ("account_id", "transaction_date", "transaction_type", "extracted_at")
+
 
 def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each payment's dimension keys, a flag per missed lookup, and ``rejected`` for any miss.
@@ -83,29 +86,45 @@ def append_facts(
     """Append the payments that resolve and are not loaded yet; a loaded payment never changes.
 
     Of several rows for one payment, that with the highest ``version`` counts. Repeating the call
-    adds nothing. Returns every unloaded payment it looked at, as from ``resolve_keys``. Those rows
-    lie in scratch space, so reading them repeats no join.
+    adds nothing. The facts are written once and never sorted as a whole: each task numbers its own
+    from a range above all earlier ids, so ids have gaps.
+
+    Returns every unloaded payment it looked at, with the flags of ``resolve_keys``. The rejected
+    ones have their source columns, and their ``extracted_at`` if ``payments`` has that. These rows
+    are read from the same write, so using them repeats no join.
     """
     table = warehouse.facts
     offered = payments.withColumnRenamed("transaction_id", "transaction_id_nk")
+    if "extracted_at" not in payments.columns:
+        offered = offered.withColumn("extracted_at", time_literal(None))
     unloaded = (
         table.unseen(offered, "transaction_id_nk", version)
         .withColumnRenamed("transaction_id_nk", "transaction_id")
-        .selectExpr(*PAYMENT_COLUMNS)
-    )
-    # Rejected rows sort last, so the facts are numbered without gaps.
-    resolved = number_rows(
-        resolve_keys(unloaded, accounts, Dimensions.stored_in(warehouse)),
-        ["rejected", "transaction_id"],
-        "fact_id",
-        after=table.last_key("fact_id"),
+        .selectExpr(*PAYMENT_COLUMNS, "extracted_at")
     )
-    facts = resolved.where("NOT rejected").selectExpr(
-        "*",
-        "transaction_id AS transaction_id_nk",
-        "amount AS amount_rub",
-        f"{time_literal_sql(load_time)} AS etl_processed_dt",
+    rejected = F.col("rejected")
+    rows = (
+        resolve_keys(unloaded, accounts, Dimensions.stored_in(warehouse))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumns(
+            {
+                "fact_id": F.when(~rejected, F.col("serial") + (table.last_key("fact_id") + 1)),
+                "transaction_id_nk": F.col("transaction_id"),
+                "amount_rub": F.col("amount"),
+                "etl_processed_dt": time_literal(load_time),
+                "run_no": F.lit(run_no),
+                MONTH_COLUMN: F.when(~rejected, month_start("transaction_date")),
+                ASIDE_COLUMN: F.when(rejected, F.struct(*_REJECTION, *REJECTION_REASONS)),
+            }
+        )
     )
-    table.append(facts.withColumn("run_no", F.lit(run_no)), label)
+    written = table.append_or_set_aside(rows, label)
     warehouse.publish(table)
-    return resolved.drop("fact_id")
+    return written.selectExpr(
+        "transaction_id_nk AS transaction_id",
+        "amount_rub AS amount",
+        "description",
+        *(f"{ASIDE_COLUMN}.{name}" for name in _REJECTION),
+        *(f"{ASIDE_COLUMN}.{name} <=> true AS {name}" for name in REJECTION_REASONS),
+        f"{MONTH_COLUMN} IS NULL AS rejected",
+    )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import schemas
 from riskmart.runtime import glob, make_folder, qualified, scratch_folder
 from riskmart.schemas import Relation
-from riskmart.sources.tables import COMMIT_COLUMN, AppendTable, SnapshotTable, Table
+from riskmart.sources.tables import COMMIT_COLUMN, AppendTable, MonthlyTable, SnapshotTable, Table
 
 SOURCE, CORE, MART, VIEWS = LAYERS = ("oltp", "dwh", "dm_risk", "dwh_views")
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
+_FILES = "_files"
+
 # Emptying a table needs no knowledge of its columns.
 _ANY_RELATION = Relation("any", {"id": "bigint"})
 
@@ -24,11 +26,17 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(folder: str) -> str:
+    """The SQL name of the partition in a folder such as ``a=1/b=2``."""
+    values = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {_quoted(value)}' for name, value in values)})"
+
+
 class Warehouse:
     """A warehouse below ``root``, visible to SQL users as ``<prefix><layer>.<table>``.
 
-    The files are the record. Catalog entries are external tables that ``publish`` points at the
-    finished writes, so they can be rebuilt at any time and never show half a load.
+    The files are the record. ``publish`` points a catalog name at the finished writes in a single
+    operation, so the catalog can be rebuilt at any time and never shows half a load.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -45,8 +53,8 @@ class Warehouse:
         self.dim_date = self._table(AppendTable, CORE, schemas.DIM_DATE)
         self.dim_client = self._table(SnapshotTable, CORE, schemas.DIM_CLIENT)
         self.dim_type = self._table(AppendTable, CORE, schemas.DIM_TRANSACTION_TYPE)
-        self.facts = self._table(AppendTable, CORE, schemas.FACT_TRANSACTIONS)
-        self.rejected = self._table(SnapshotTable, CORE, schemas.REJECTED_PAYMENTS)
+        self.facts = self._table(MonthlyTable, CORE, schemas.FACT_TRANSACTIONS, order="client_sk")
+        self.rejected = self._table(SnapshotTable, CORE, schemas.WAITING_PAYMENTS)
         self.runs = self._table(AppendTable, CORE, schemas.LOAD_RUNS)
         self.profile = self._table(SnapshotTable, MART, schemas.CLIENT_PROFILE)
         self.portfolio = self._table(SnapshotTable, MART, schemas.PORTFOLIO)
@@ -93,11 +101,19 @@ class Warehouse:
 
     def publish_view(self, report: str, description: str, query: str) -> None:
         self._create_layer(VIEWS)
-        name = self.view_name(report)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(description)} AS {query}")
-
-    def _table(self, kind: type[AnyTable], layer: str, relation: Relation) -> AnyTable:
-        table = kind(self.spark, self.path(layer, relation.name), relation)
+        self._define_view(self.view_name(report), description, query)
+
+    def _define_view(self, name: str, description: str, query: str) -> None:
+        """``CREATE OR REPLACE`` would drop the view first and so leave a moment without it."""
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            self.spark.sql(f"CREATE VIEW {name} COMMENT {_quoted(description)} AS {query}")
+
+    def _table(
+        self, kind: type[AnyTable], layer: str, relation: Relation, **options: str
+    ) -> AnyTable:
+        table = kind(self.spark, self.path(layer, relation.name), relation, **options)
         self.layer_of[table] = layer
         return table
 
@@ -111,33 +127,37 @@ class Warehouse:
             raise ValueError(f"{name} belongs to {taken}; give this warehouse another prefix")
         self._created_layers.add(layer)
 
-    def _declare(self, table: Table, location: str, partitioning: str = "") -> None:
+    def _declare(self, name: str, relation: Relation, location: str, layout: str = "") -> None:
         make_folder(self.spark, location)
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.relation.ddl})
-                USING parquet {partitioning}
-                COMMENT {_quoted(table.relation.description)} LOCATION {_quoted(location)}"""
+            f"""CREATE TABLE IF NOT EXISTS {name} ({relation.ddl}) USING parquet {layout}
+                COMMENT {_quoted(relation.description)} LOCATION {_quoted(location)}"""
         )
 
     def _publish_snapshot(self, table: Table) -> None:
         live = table.live_commits()
         location = table.folder(live[-1]) if live else f"{table.path}/empty"
-        self._declare(table, location)
+        self._declare(self.name(table), table.relation, location)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(location)}")
 
     def _publish_commits(self, table: Table) -> None:
-        name = self.name(table)
-        self._declare(table, table.path, f"PARTITIONED BY ({COMMIT_COLUMN} string)")
-        live = {commit.name for commit in table.live_commits()}
-        listed = {
-            partition.removeprefix(f"{COMMIT_COLUMN}=")
-            for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        }
-        for action, commits in (("DROP", listed - live), ("ADD", live - listed)):
-            for commit in sorted(commits):
-                self.spark.sql(
-                    f"ALTER TABLE {name} {action} PARTITION ({COMMIT_COLUMN} = {_quoted(commit)})"
-                )
+        """Publish a view of the live partitions of ``<name>_files``, the table of all its folders.
+
+        New partitions are added unseen, the view switches over, and then the old ones are dropped.
+        """
+        files = f"{self.name(table)}{_FILES}"
+        stored = table.relation.with_columns(**{COMMIT_COLUMN: "string"})
+        layout = f"PARTITIONED BY ({', '.join([COMMIT_COLUMN, *table.partition_by])})"
+        self._declare(files, stored, table.path, layout)
+        live = set(table.live_parts())
+        listed = {part for (part,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
+        if added := live - listed:
+            self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(map(_partition, added))}")
+        columns = ", ".join(table.relation.columns)
+        query = f"SELECT {columns} FROM {files} WHERE {table.live_condition()}"
+        self._define_view(self.name(table), table.relation.description, query)
+        if dropped := listed - live:
+            self.spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, dropped))}")
 
     def _reset(self) -> None:
         """Drop the published views and tables and empty the stored tables.
@@ -148,7 +168,11 @@ class Warehouse:
             if not view.isTemporary:
                 self.spark.sql(f"DROP VIEW {view.namespace}.{view.viewName}")
         for table in self.layer_of:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            if isinstance(table, SnapshotTable):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.name(table)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}{_FILES}")
 
         # Jobs keep further tables in the layers, such as verdicts and model replies. The run log
         # goes first, so that it never vouches for rows that an interrupted reset has removed.

@@ -72,9 +72,10 @@ def with_fanout_totals(profile: DataFrame) -> DataFrame:
     Such a mart counts each month once per fact, so its figures are the true ones times the client's
     fact count. They serve to reconcile a migration, and need none of that join.
     """
+    exact_count = "CAST(total_transactions AS decimal(19,0))"
     return profile.withColumns(
         {
-            "fanout_transactions": F.expr("total_transactions * total_transactions"),
+            "fanout_transactions": F.expr(f"CAST({exact_count} * {exact_count} AS decimal(38,0))"),
             "fanout_income": as_total("total_income_all_time * total_transactions"),
         }
     )
@@ -102,7 +103,10 @@ def client_profiles(
 
 
 def refresh_mart(
-    warehouse: Warehouse, factor: int = ANOMALY_FACTOR, fanout_totals: bool = False
+    warehouse: Warehouse,
+    factor: int = ANOMALY_FACTOR,
+    fanout_totals: bool = False,
+    label: str = "snapshot",
 ) -> DataFrame:
     """Rebuild the stored mart from the star schema and return it.
 
@@ -110,7 +114,7 @@ def refresh_mart(
     """
     dimensions = Dimensions.stored_in(warehouse)
     profiles = client_profiles(warehouse.facts.read(), dimensions, factor, fanout_totals)
-    warehouse.profile.replace(profiles)
+    warehouse.profile.replace(profiles, label)
     warehouse.publish(warehouse.profile)
     return warehouse.profile.read()
 

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.functions.clock import date_key
+from riskmart.functions.clock import date_key, time_literal
 from riskmart.runtime import scratch_folder
 from riskmart.schemas import CALENDAR_END, CALENDAR_START
-from riskmart.sources.bank import CORE_COLUMNS, EXPORTED, Bank, client_facts
+from riskmart.sources.bank import CORE_COLUMNS, EXPORTED, Bank
 from riskmart.sources.tables import AppendTable
 from riskmart.warehouse import audits, history, mart, reports
 from riskmart.warehouse.deliveries import all_deliveries, extracts
@@ -56,7 +56,7 @@ def load_dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for delivery in all_deliveries(Bank(spark, source_dir), "clients"):
         load_clients(warehouse, delivery)
-    return warehouse.dim_client.read()
+    return warehouse.dim_client.read().drop("extracted_at")
 
 
 def monthly_client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,9 +78,10 @@ def industry_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_anomaly_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monitoring report: all flagged clients, the most extreme first."""
     bank = Bank(spark, source_dir)
-    return reports.TOP_ANOMALY_CLIENTS.over(
-        profile=mart.scratch_mart(bank).profile.read(), facts=preview_facts(bank)
-    )
+    profile = mart.scratch_mart(bank).profile.read()
+    flagged = profile.where("has_anomaly_tx = 1").selectExpr("client_id_nk AS client_id")
+    facts = preview_facts(bank, of_clients=flagged)
+    return reports.TOP_ANOMALY_CLIENTS.over(profile=profile, facts=facts)
 
 
 def key_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def key_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine of payments that the fact load drops, with every reason."""
     quarantine = Warehouse.scratch(spark).rejected
-    quarantine.replace(_resolved(Bank(spark, source_dir), "description").where("rejected"))
-    return quarantine.read().drop("transaction_type", "description")
+    rejected = _resolved(Bank(spark, source_dir), "description").where("rejected")
+    quarantine.replace(rejected.withColumn("extracted_at", time_literal(None)))
+    return quarantine.read().drop("transaction_type", "description", "extracted_at")
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,13 +133,6 @@ def stale_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.stale_facts(bank.facts("description"), bank.read("transaction_extracts"))
 
 
-def late_payment_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each extract's new payments add to months that had ended, to tell when one is final."""
-    bank = Bank(spark, source_dir)
-    arrivals = audits.first_deliveries(bank.read("transaction_extracts"), bank.transactions)
-    return audits.restatements(client_facts(arrivals, bank.accounts, bank.clients))
-
-
 def profile_fanout_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """True lifetime totals per client, beside those that count each month once per fact."""
     bank = Bank(spark, source_dir)

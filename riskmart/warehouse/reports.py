@@ -80,13 +80,17 @@ INDUSTRY_RISK_SUMMARY = Report(
     """,
 )
 
+# Only the flagged clients' facts are summed. They are matched on the complement of the key, so that
+# the sum does not rely on the join's partitioning and Spark stays free to split a busy client.
 TOP_ANOMALY_CLIENTS = Report(
     "top_anomaly_clients",
     "Every flagged client, by how far its largest payment exceeds its mean",
     f"""
     WITH amounts AS (
         SELECT client_sk, max(amount_rub) AS largest, sum(amount_rub) AS total, count(*) AS payments
-        FROM {{facts}}
+        FROM {{facts}} AS facts
+        SEMI JOIN {{profile}} AS flagged
+            ON ~facts.client_sk = ~flagged.client_sk AND has_anomaly_tx = 1
         GROUP BY client_sk
     )
     SELECT

@@ -20,7 +20,7 @@ SELECT
     client_id AS client_id_nk,
     CAST(coalesce(once.payments, 0) AS BIGINT) AS total_transactions,
     coalesce(once.received, 0) AS total_income_all_time,
-    CAST(coalesce(per_fact.payments, 0) AS BIGINT) AS fanout_transactions,
+    CAST(coalesce(per_fact.payments, 0) AS DECIMAL(38, 0)) AS fanout_transactions,
     coalesce(per_fact.received, 0) AS fanout_income
 FROM bank_clients
 LEFT JOIN once USING (client_id)

@@ -60,20 +60,18 @@ class Dimensions(NamedTuple):
         return skew_join(rows, keys, "client_sk", spread=spread)
 
 
-def preview_facts(bank: Bank, *columns: str) -> DataFrame:
+def preview_facts(bank: Bank, *columns: str, of_clients: DataFrame | None = None) -> DataFrame:
     """The facts that go with ``Dimensions.preview``: keys, amount and the given source columns.
 
     They let a one-off report run straight on an export, without copying it into a warehouse first.
+    ``of_clients`` narrows them to some values of ``client_id``, before copies are removed.
     """
     types = F.broadcast(payment_types(bank.spark))
-    return (
-        bank.facts(*columns)
-        .join(types, F.expr("transaction_type = type_name"))
-        .select(
-            F.expr("client_id AS client_sk"),
-            date_key("transaction_date").alias("date_id"),
-            "type_id",
-            F.expr("amount AS amount_rub"),
-            *columns,
-        )
+    facts = bank.facts(*columns) if of_clients is None else bank.facts_of(of_clients, *columns)
+    return facts.join(types, F.expr("transaction_type = type_name")).select(
+        F.expr("client_id AS client_sk"),
+        date_key("transaction_date").alias("date_id"),
+        "type_id",
+        F.expr("amount AS amount_rub"),
+        *columns,
     )

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskmart.runtime import setting
 from riskmart.sources.bank import Bank
 from riskmart.warehouse.layers import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import setting, write_export
+from tests.support import write_export
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,8 @@ def many_slices(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,6 +1,7 @@
 """Building small exports and comparing results."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -104,7 +105,14 @@ def expected(folder, name):
 
 
 def assert_same_rows(frame, wanted, ignore=()):
-    """Compare in any row order: floats to nine digits, everything else exactly."""
+    """Compare in any row order: floats to nine digits, everything else exactly.
+
+    A ``fact_id`` is not prescribed, but must be positive and unique.
+    """
+    if "fact_id" in frame.columns:
+        ids = [fact_id for (fact_id,) in tuples(frame, "fact_id")]
+        assert len(set(ids)) == len(ids) and all(fact_id > 0 for fact_id in ids)
+        frame = frame.drop("fact_id")
     assert all(list(row) == frame.columns for row in wanted[:1])
     got, wanted = (
         _sorted({name: row[name] for name in row if name not in ignore} for row in rows)
@@ -134,17 +142,15 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def setting(spark, key, value):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+def copy_without_unused(source, target, *tables):
+    """Copy a folder as it would be after a retention job had removed the tables' unused folders."""
+    unused = {folder.removeprefix("file:") for table in tables for folder in table.unused_folders()}
+    assert unused
+
+    def left_out(parent, names):
+        return [name for name in names if f"{parent}/{name}" in unused]
+
+    return str(shutil.copytree(source.removeprefix("file:"), target, ignore=left_out))
 
 
 class Stopped(Exception):

@@ -10,9 +10,16 @@ EXACT = [name for name in QUERIES if catalog.plain_sql(name)]
 
 SKEW_SENSITIVE = [
     "anomalous_payments",
+    "approx_similar_clients",
     "check_foreign_key",
+    "circular_flow_groups",
+    "credit_application_features",
     "inactive_client_payments",
     "key_match_counts",
+    "linked_client_groups",
+    "load_fact_transactions",
+    "money_trail",
+    "split_payment_alerts",
     "top_anomaly_clients",
 ]
 

@@ -1,12 +1,16 @@
 """Loads that are repeated, stopped and restarted, and what SQL users see meanwhile."""
 
+import shutil
+import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from riskmart.plans.end_to_end import build_warehouse, publish_marts, verify_star
-from riskmart.plans.loading import merge_new_runs, run_load, run_loads
+from riskmart.plans.loading import compact_facts, merge_new_runs, run_load, run_loads
+from riskmart.plans.queries import late_payment_restatements
 from riskmart.quality.admission import admit, intake_table
 from riskmart.quality.constraints import ConstraintViolation
 from riskmart.schemas import TRANSACTIONS
@@ -23,6 +27,7 @@ from tests.support import (
     account,
     assert_same_rows,
     client,
+    copy_without_unused,
     expected,
     payment,
     stopped_before_writing,
@@ -30,6 +35,7 @@ from tests.support import (
 )
 
 LATER = {"extracted_at": datetime(2025, 2, 1)}
+LATEST = {"extracted_at": datetime(2025, 3, 1)}
 
 
 @pytest.fixture
@@ -106,7 +112,7 @@ def test_published_views_follow_later_loads(spark, warehouse, small_bank):
     run_loads(warehouse, extracts(small_bank))
     publish_marts(warehouse)
     # Client 5 keeps its key and industry and its payment is not corrected; 7's payment now loads.
-    assert tuples(warehouse.dim_client.read().drop("load_date", "is_active")) == [
+    assert tuples(warehouse.dim_client.read().drop("load_date", "is_active", "extracted_at")) == [
         (1, 5, "Renamed", "IT", None),
         (2, 9, "Client 9", "IT", "North"),
         (3, 7, "Client 7", "IT", "North"),
@@ -131,12 +137,15 @@ def test_runs_survive_a_stop_before_each_of_their_writes(warehouse, awkward, tmp
         run_loads(warehouse, deliveries)
         merge_new_runs(warehouse, totals)
 
-    columns = ("fact_id", "transaction_id_nk", "amount_rub", "run_no")
+    ids, runs = zip(*tuples(warehouse.facts.read(), "fact_id", "run_no"))
+    assert len(set(ids)) == len(ids) and list(runs) == sorted(runs)
+    columns = ("transaction_id_nk", "amount_rub", "run_no")
     wanted = expected(awkward.folder, "warehouse_incremental_load")
     assert tuples(warehouse.facts.read(), *columns) == sorted(
         tuple(row[name] for name in columns) for row in wanted
     )
-    assert_same_rows(warehouse.dim_client.read(), expected(awkward.folder, "load_dim_client"))
+    clients = warehouse.dim_client.read().drop("extracted_at")
+    assert_same_rows(clients, expected(awkward.folder, "load_dim_client"))
     assert_same_rows(warehouse.runs.read(), expected(awkward.folder, "load_run_log"))
     merged = cashflow(totals.read(), "last_run_no").withColumnRenamed("client_id", "client_id_nk")
     assert_same_rows(merged, expected(awkward.folder, "monthly_summary_merge"))
@@ -165,6 +174,107 @@ def test_verification_finds_repeated_keys_and_broken_references(warehouse, small
         verify_star(warehouse)
 
 
+def test_an_update_verifies_its_new_facts_against_the_old_ones(warehouse, small_bank):
+    run_load(warehouse, Delivery.of_export(small_bank))
+    publish_marts(warehouse)
+    again = warehouse.facts.read().selectExpr("* EXCEPT (fact_id)", "fact_id + 1 AS fact_id")
+    warehouse.facts.append(again)
+    with pytest.raises(ConstraintViolation, match="^unique fact_transactions.transaction_id_nk: 1$"):
+        publish_marts(warehouse)
+
+
+def test_a_partial_calendar_is_completed(warehouse, small_bank):
+    fill_calendar(warehouse, date(2024, 1, 1), date(2024, 1, 31))
+    run_load(warehouse, Delivery.of_export(small_bank))
+    assert tuples(warehouse.facts.read(), "date_id") == [(20240501,)]
+    assert warehouse.dim_date.read().count() == 4018
+
+
+def test_files_that_arrive_after_their_run_are_loaded_and_undo_nothing_newer(warehouse, make_bank):
+    bank = make_bank(bank_clients=[client(1)], bank_accounts=[account(1, 1), account(2, 2)])
+
+    def arrive_and_update(**tables):
+        source = make_bank(**tables)
+        for name in tables:
+            (file,) = Path(source.path(name)).iterdir()
+            shutil.copyfile(file, f"{bank.path(name)}/{uuid.uuid4()}.parquet")
+        run_loads(warehouse, all_deliveries(bank))
+
+    def paid(transaction_id, extract, account_id=1, direction="INCOME"):
+        return payment(transaction_id, account_id, "2025-01-20", 5, direction) | extract
+
+    arrive_and_update(
+        client_extracts=[client(1, company_name="March") | LATEST],
+        transaction_extracts=[paid(1, LATER), paid(2, LATEST, direction=None), paid(3, LATEST, 2)],
+    )
+    arrive_and_update(
+        client_extracts=[client(1, company_name="February") | LATER, client(2) | LATER],
+        transaction_extracts=[paid(2, LATER), paid(4, LATER), paid(5, LATER, account_id=9)],
+    )
+    arrive_and_update()
+    assert tuples(warehouse.facts.read(), "transaction_id_nk", "run_no") == [(1, 1), (3, 3), (4, 3)]
+    assert tuples(warehouse.rejected.read(), "transaction_id", "no_type") == [(2, True), (5, False)]
+    assert tuples(warehouse.dim_client.read(), "company_name") == [("Client 2",), ("March",)]
+    assert warehouse.runs.read().count() == 4
+
+
+def test_restatements_count_later_clients_and_corrected_rejects(spark, make_bank):
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1), account(2, 2)],
+        bank_transactions=[
+            payment(1, 1, "2024-12-01", 1),
+            payment(2, 2, "2024-12-31", 20),
+            payment(3, 1, "2024-12-02", 300, "REFUND"),
+        ],
+        client_extracts=[client(2) | LATER],
+        transaction_extracts=[
+            payment(1, 1, "2024-12-01", 9) | LATER,
+            payment(4, 1, "2025-02-01", 4000) | LATER,
+            payment(3, 1, "2024-12-02", 300, "OUTCOME") | LATEST,
+        ],
+    )
+    assert tuples(late_payment_restatements(spark, bank.folder)) == [
+        (datetime(2025, 2, 1), date(2024, 12, 1), 1, 1, 20, 0, 32),
+        (datetime(2025, 3, 1), date(2024, 12, 1), 1, 1, 0, 300, 89),
+    ]
+
+
+def test_nothing_counts_twice_once_unused_folders_are_gone(spark, warehouse, small_bank, tmp_path):
+    def load_and_merge(target):
+        totals = turnover_table(spark, f"{target.root}/totals")
+        totals.max_commits = 1
+        run_loads(target, all_deliveries(small_bank))
+        merge_new_runs(target, totals)
+        return totals
+
+    totals = load_and_merge(warehouse)
+    compact_facts(warehouse)
+    warehouse.runs.compact()
+    root = copy_without_unused(warehouse.root, tmp_path / "copy", totals, *warehouse.layer_of)
+    cleaned = Warehouse(spark, root, f"cleaned_{warehouse.prefix}")
+    assert tuples(load_and_merge(cleaned).read(), "client_id", "total_income") == [(5, 10), (7, 20)]
+    assert tuples(cleaned.facts.read()) == tuples(warehouse.facts.read())
+    run_load(cleaned, Delivery.of_export(small_bank, datetime(2025, 6, 1)))
+    assert tuples(cleaned.runs.read(), "run_no", "kept_rows") == [(0, 1), (1, 1), (2, 0)]
+
+
+def test_readers_see_all_facts_at_every_step_of_a_compaction(
+    spark, warehouse, small_bank, monkeypatch
+):
+    run_loads(warehouse, all_deliveries(small_bank))
+    seen, run_sql = [], spark.sql
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.append(tuples(spark.newSession().table(warehouse.name(warehouse.facts)), "amount_rub"))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    assert len(compact_facts(warehouse)) == 2
+    assert len(seen) > 3 and all(amounts == [(10,), (20,)] for amounts in seen)
+
+
 def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
     warehouse.create()
     with pytest.raises(ValueError, match="prefix"):

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskmart import catalog
-from tests.support import final_plan, setting
+from riskmart.plans.loading import scratch_warehouse
+from riskmart.runtime import setting
+from tests.support import final_plan
 
 # These queries write nothing on the way, so their whole work shows in one plan.
 SINGLE_PLAN = [
@@ -43,3 +46,32 @@ def test_filters_and_column_choice_reach_the_scan(spark, plan_of):
 @pytest.mark.parametrize("name", ["risk_features", "keyword_digest", "audit_sample"])
 def test_branches_of_a_query_share_one_scan_of_the_payments(plan_of, name):
     assert plan_of(name).count("FileScan parquet [transaction_id") == 1
+
+
+def test_only_the_facts_of_flagged_clients_are_summed(plan_of):
+    plan = plan_of("top_anomaly_clients")
+    assert "LeftSemi" in plan.partition("partial_max(amount_rub")[2]
+
+
+def files_read(frame):
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
+def test_facts_are_written_once_and_a_month_filter_prunes_their_files(spark, awkward, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.append((path, writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    warehouse = scratch_warehouse(awkward)
+    ((path, facts),) = [(path, rows) for path, rows in written if "fact_id" in rows.columns]
+    assert path.startswith(warehouse.facts.path) and "rangepartitioning" not in final_plan(facts)
+
+    files = warehouse.facts.read().inputFiles()
+    of_february = sum("month_start=2024-02-01" in file for file in files)
+    for table in (warehouse.facts.read(), spark.table(warehouse.name(warehouse.facts))):
+        assert 0 < files_read(table.where("month_start = '2024-02-01'")) == of_february < len(files)

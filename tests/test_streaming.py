@@ -1,4 +1,4 @@
-"""Streams fed in three out-of-order batches, stopped in the middle of one, and restarted."""
+"""Streams fed in three out-of-order batches, stopped in the middle of one, restarted, compacted."""
 
 import shutil
 from datetime import datetime, timedelta
@@ -46,6 +46,7 @@ class Feed:
 
 def feed_with_a_stop(job, feed, bank, stop_before):
     """The job's results after the first batch and after the last."""
+    job.batches_per_compaction = 2
     first, second, third = feed.files_of(bank)
     early = job.catch_up(feed.deliver(first))
     with stopped_before_writing(stop_before):
@@ -71,6 +72,7 @@ def test_payment_streams_end_at_the_batch_result(
     job = kind(spark, str(tmp_path / "job"), *owners)
     _, final = feed_with_a_stop(job, Feed(spark, tmp_path), awkward, stop_before)
     assert_same_rows(final, expected(awkward.folder, result))
+    assert len(job.ledger.live_commits()) == len(job.ledger.unused_folders()) == 2
 
 
 def test_message_counts_end_at_the_batch_result(spark, awkward, tmp_path):
@@ -88,7 +90,7 @@ def test_streamed_facts_and_rejects_are_stored_once(spark, awkward, warehouse, t
     keys = tuples(final, "fact_id", "transaction_id_nk")
     wanted = [row["transaction_id"] for row in expected(awkward.folder, "facts")]
     assert sorted(source for _, source in keys) == sorted(wanted)
-    assert [key for key, _ in keys] == list(range(1, len(wanted) + 1))
+    assert len(dict(keys)) == len(keys)
     assert set(tuples(early, "fact_id", "transaction_id_nk")) < set(keys)
     rejects = job.quarantine.read().drop("transaction_type", "description")
     assert_same_rows(rejects, expected(awkward.folder, "rejected_payments"))

@@ -6,8 +6,8 @@ import pytest
 
 from riskmart.runtime import LoopState, checkpoint_root, concurrently, materialize, scratch_scope
 from riskmart.schemas import Relation
-from riskmart.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import tuples
+from riskmart.sources.tables import AppendTable, KeyedTable, MonthlyTable, SnapshotTable
+from tests.support import copy_without_unused, tuples
 
 ITEMS = Relation("items", {"id": "bigint", "name": "string"})
 
@@ -57,6 +57,29 @@ def test_the_first_write_of_a_key_wins_and_compaction_changes_nothing(spark, tmp
     assert tuples(table.read()) == [(1, "a"), (5, None), (9, "c")]
 
 
+def test_only_months_with_new_rows_are_compacted(spark, tmp_path):
+    def rows(*months_by_id):
+        frame = spark.createDataFrame(list(months_by_id), "id bigint, month int")
+        return frame.selectExpr("id", "'x' AS name", "make_date(2024, month, 1) AS month_start")
+
+    table = MonthlyTable(spark, str(tmp_path / "items"), ITEMS, order="id")
+    table.append(rows((1, 1), (2, 2), (99, None)), "first")
+    table.compact()
+    january, _ = table.live_parts()
+    table.append(rows((3, 2)), "second")
+    table.append(rows(), "empty")
+    table.compact()
+    table.compact()
+    table.append(rows(), "last")
+    assert table.live_parts() == [january, f"commit_id={table.commits()[4].name}/month_start=2024-02-01"]
+
+    cleaned = MonthlyTable(spark, copy_without_unused(table.path, tmp_path / "copy", table), ITEMS, "id")
+    assert tuples(cleaned.read(), "id") == [(1,), (2,), (3,)]
+    assert cleaned.labels() == {"first", "second", "empty", "last"}
+    assert cleaned.last_key("id") == 3
+    assert not cleaned.unused_folders()
+
+
 def test_a_reset_forgets_rows_and_labels(spark, tmp_path, items):
     table = AppendTable(spark, str(tmp_path), ITEMS)
     table.append(items((1, "a")), "first")
@@ -102,3 +125,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert not inner[0].exists()
     assert outer.exists()
     assert outer.is_relative_to(checkpoint_root(spark).removeprefix("file:"))
+
+
+def test_a_kept_result_passes_to_the_enclosing_scope(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            kept = folder_of(keep(materialize(spark.range(3))))
+        assert kept.exists()
+    assert not kept.exists()
