@@ -4,12 +4,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.ordered import number_rows
 from riskmart.review.chat import ChatModel, model_name
 from riskmart.review.features import store_portfolio, with_risk_features
 from riskmart.review.prompts import with_prompts
-from riskmart.runtime import scratch_scope
+from riskmart.runtime import materialize
 from riskmart.schemas import Relation
+from riskmart.sources.files import Journal
 from riskmart.sources.tables import KeyedTable
 from riskmart.warehouse.layers import MART, Warehouse
 
@@ -40,8 +40,16 @@ def replies_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, path, REVIEW_REPLIES, ["client_id_nk", "request_hash"])
 
 
-def model_outcome(model: ChatModel, temperature: float = TEMPERATURE) -> Column:
-    """The ``reply`` or ``error`` of one model call per row. A failure affects only its row."""
+def journal_folder(table: KeyedTable) -> str:
+    """Where single replies are kept. It is needed only until a review has run to its end."""
+    return f"{table.path}/_journal-{table.resets()}"
+
+
+def model_outcome(model: ChatModel, journal_path: str, temperature: float = TEMPERATURE) -> Column:
+    """The ``reply`` or ``error`` of one model call per row. A failure affects only its row.
+
+    Each reply is journaled before the next call begins, and a journaled call is not made again.
+    """
 
     def ask(system_message: str, prompt: str) -> tuple[str | None, str | None]:
         turns = (("system", system_message), ("user", prompt))
@@ -53,47 +61,45 @@ def model_outcome(model: ChatModel, temperature: float = TEMPERATURE) -> Column:
             return None, f"the model returned {type(reply).__name__} instead of text"
         return reply, None
 
+    def ask_once(journal: Journal, key: str, *messages: str) -> tuple[str | None, str | None]:
+        if (reply := journal.get(key)) is not None:
+            return reply, None
+        reply, error = ask(*messages)
+        if reply is not None:
+            journal.put(key, reply)
+        return reply, error
+
     @F.pandas_udf("reply string, error string")
-    def ask_all(system_messages: pd.Series, prompts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(ask, system_messages, prompts), columns=["reply", "error"])
+    def ask_all(keys: pd.Series, system_messages: pd.Series, prompts: pd.Series) -> pd.DataFrame:
+        journal = Journal.at(journal_path)
+        outcomes = (ask_once(journal, *request) for request in zip(keys, system_messages, prompts))
+        return pd.DataFrame(outcomes, columns=["reply", "error"])
 
     # Non-deterministic, so that the optimizer neither repeats the call nor moves it above a limit.
-    return ask_all.asNondeterministic()("system_message", "prompt")
+    key = F.concat_ws("-", "request_hash", "client_id_nk")
+    return ask_all.asNondeterministic()(key, "system_message", "prompt")
 
 
 def collect_replies(
-    table: KeyedTable,
-    clients: DataFrame,
-    model: ChatModel,
-    *,
-    concurrency: int | None = None,
-    calls_per_commit: int = 20_000,
+    table: KeyedTable, clients: DataFrame, model: ChatModel, *, concurrency: int | None = None
 ) -> DataFrame:
     """Ask the model about each client that it has not answered yet, and return all their outcomes.
 
-    At most ``concurrency`` calls are in flight, by default one per core. Outcomes are committed in
-    waves of ``calls_per_commit``, so a stop loses at most one wave. Failed calls are made again
-    by the next run.
+    At most ``concurrency`` calls are in flight, by default one per core, and a stop or a lost
+    executor repeats only those. Failed calls are made again by the next run.
     """
-    spark = table.spark
-    requests = (
+    requests = materialize(
         with_prompts(clients)
         .withColumn("model", F.lit(model_name(model)))
         .selectExpr("*", "sha2(to_json(array(model, system_message, prompt)), 256) AS request_hash")
     )
-    answered = table.read().where("status = 'OK'")
-    with scratch_scope(spark):
-        pending = number_rows(
-            requests.join(answered, table.keys, "left_anti"), ["client_id_nk"], "call_no"
-        )
-        for done in range(0, pending.count(), calls_per_commit):
-            outcomes = (
-                pending.where(f"call_no BETWEEN {done + 1} AND {done + calls_per_commit}")
-                .repartition(concurrency or spark.sparkContext.defaultParallelism, "call_no")
-                .withColumn("outcome", model_outcome(model))
-                .selectExpr("*", "outcome.*", "IF(outcome.error IS NULL, 'OK', 'FAILED') AS status")
-            )
-            table.upsert(outcomes, "replies")
+    outcomes = (
+        requests.join(table.read().where("status = 'OK'"), table.keys, "left_anti")
+        .repartition(concurrency or table.spark.sparkContext.defaultParallelism)
+        .withColumn("outcome", model_outcome(model, journal_folder(table)))
+        .selectExpr("*", "outcome.*", "IF(outcome.error IS NULL, 'OK', 'FAILED') AS status")
+    )
+    table.upsert(outcomes, "replies")
     return table.read(lambda rows: rows.join(requests, table.keys, "left_semi"))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import uuid
 from collections import Counter
 from urllib.error import HTTPError, URLError
@@ -11,15 +12,15 @@ import pytest
 from riskmart.review import queries
 from riskmart.review.chat import DryRunModel, HostedModel
 from riskmart.review.inference import (
-    collect_replies,
     flagged_clients,
     replies_table,
     review_flagged,
     review_shortlist,
 )
 from riskmart.review.verdicts import opinions
+from riskmart.sources.files import Journal
 from riskmart.warehouse.mart import scratch_mart
-from tests.support import Stopped, assert_same_rows, expected, records, tuples
+from tests.support import assert_same_rows, expected, records, tuples
 
 
 def digest(text):
@@ -100,22 +101,34 @@ def test_a_rerun_repeats_only_the_failed_calls(awkward, logged_model, tmp_path):
     assert len(calls()) == first.total() + first["FAILED", None]
 
 
-def test_a_stop_keeps_the_replies_of_finished_waves(awkward, logged_model, monkeypatch):
-    model, calls = logged_model
+def test_a_stop_repeats_only_the_calls_in_flight(awkward, logged_model, tmp_path):
+    (model, calls), folder, concurrency = logged_model, tmp_path, 2
     warehouse = scratch_mart(awkward)
-    table, clients = replies_table(warehouse), flagged_clients(warehouse)
-    upsert = table.upsert
-
-    def upsert_and_stop(*arguments):
-        upsert(*arguments)
-        raise Stopped
-
-    monkeypatch.setattr(table, "upsert", upsert_and_stop)
-    with pytest.raises(Stopped):
-        collect_replies(table, clients, model, calls_per_commit=6)
-    assert len(calls()) == 6
-    outcomes = collect_replies(replies_table(warehouse), clients, model, calls_per_commit=6)
-    assert outcomes.count() == len(calls()) == clients.count()
+
+    def dying_model(messages, temperature):
+        if (folder / "doomed").exists() and len(list(folder.glob("*.json"))) >= 6:
+            os._exit(1)
+        return model(messages, temperature)
+
+    (folder / "doomed").touch()
+    with pytest.raises(Exception, match="Python worker exited"):
+        review_flagged(warehouse, dying_model, concurrency)
+    assert len(calls()) >= 6 and replies_table(warehouse).read().isEmpty()
+
+    (folder / "doomed").unlink()
+    clients = flagged_clients(warehouse).count()
+    outcomes = review_flagged(warehouse, dying_model, concurrency)
+    assert tuples(outcomes, "status") == [("OK",)] * clients
+    assert len(calls()) <= clients + concurrency
+
+
+def test_a_journal_entry_that_was_cut_short_is_missing(tmp_path):
+    journal = Journal.at(f"file:{tmp_path}")
+    journal.put("abc", "Да")
+    assert (journal.get("abc"), journal.get("abd")) == ("Да", None)
+    (file,) = tmp_path.rglob("*.json")
+    file.write_bytes(file.read_bytes()[:-1])
+    assert journal.get("abc") is None
 
 
 def test_the_hosted_model_retries_transient_failures(monkeypatch):
