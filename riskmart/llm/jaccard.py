@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.llm.arrays import list_array, offsets_of, ranges, runs
-from riskmart.llm.jobs import Columns, map_batches, map_groups, map_partitions, staged_job
+from riskmart.llm.jobs import (
+    Columns,
+    join_texts,
+    map_batches,
+    map_groups,
+    map_partitions,
+    staged_job,
+)
 from riskmart.llm.shingles import Similarity, overlaps, shingle_sets, spanning_forest
 from riskmart.operators.graph import connected_components
 from riskmart.operators.joins import skew_join
@@ -95,7 +102,7 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
                 "nvl2(doc_id, coalesce(representative, doc_id), NULL) AS representative",
             )
         )
-    return members, materialize(texts.join(suspects, "doc_id").dropDuplicates(["doc_id"]))
+    return members, materialize(join_texts(texts, suspects, "doc_id").dropDuplicates(["doc_id"]))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, deleted: bool) -> DataFrame:
@@ -134,7 +141,7 @@ def _index(texts: DataFrame, similarity: Similarity) -> DataFrame:
         whole = materialize(subsets.select("key").distinct())
         deletions = _signatures(texts, similarity, deleted=True).join(whole, "key", "left_semi")
         signatures = subsets.unionByName(materialize(deletions))
-        lengths = materialize(
+        lengths = (
             signatures.groupBy("key")
             .agg(
                 F.expr("count_if(own AND NOT deleted) AS n_subsets"),
@@ -178,23 +185,23 @@ def _probes(index: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Who ``probes`` or is entered in each probed ``list``, and each such document's ``family``.
+    """Who ``probes`` or is entered in each probed ``list``, and each such document's family.
 
-    A family is named by the smallest id in any of the document's lists. It only decides which
+    A family's ``group`` is the smallest id in any of the document's lists. It only decides which
     documents are compared first and packed together; no link depends on it.
     """
     with scratch_scope(texts.sparkSession) as keep:
         index = _index(texts, similarity)
         entries = index.where("own").selectExpr("IF(deleted, ~key, key) AS list", "doc_id", "false")
         postings = materialize(_probes(index)).withColumn("probes", F.lit(True)).union(entries)
-        lists = materialize(
+        lists = (
             postings.groupBy("list")
             .agg(F.expr("min(doc_id) AS leader"), F.expr("count_if(probes) AS readers"))
             .where("readers > 0")
         )
         contacts = keep(skew_join(postings, lists, "list", spread="doc_id"))
     families = contacts.groupBy("doc_id").agg(
-        F.expr("min(leader) AS family"), F.expr("sum(IF(probes, 0, readers)) AS centrality")
+        F.expr("min(leader) AS group"), F.expr("sum(IF(probes, 0, readers)) AS centrality")
     )
     weighed = materialize(families.join(texts.select("doc_id", "weight"), "doc_id"))
     return contacts.select("list", "doc_id", "probes"), weighed
@@ -203,10 +210,8 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 def _deal(rows: DataFrame, tile_weight: int) -> DataFrame:
     """Deal the documents of each ``group`` out to as many ``tile``s as their ``weight`` needs."""
     parts = rows.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {tile_weight}) AS parts"))
-    return materialize(
-        skew_join(rows, parts, "group", spread="doc_id").selectExpr(
-            "group", "doc_id", "xxhash64(group, pmod(xxhash64(doc_id), parts)) AS tile"
-        )
+    return skew_join(rows, parts, "group", spread="doc_id").selectExpr(
+        *rows.columns, "xxhash64(group, pmod(xxhash64(doc_id), parts)) AS tile"
     )
 
 
@@ -253,7 +258,7 @@ class _Verifier:
         entries = contacts.where("NOT probes")
         blocks = _deal(materialize(documents.join(entries, "doc_id", "left_semi")), self.tile_weight)
         blocks = blocks.selectExpr("tile AS group", "doc_id")
-        listed = materialize(
+        listed = (
             entries.join(blocks, "doc_id")
             .groupBy("list", "group")
             .agg(F.expr("min(component) AS lowest"), F.expr("max(component) AS highest"))
@@ -281,8 +286,7 @@ def similar_pairs(
         members, texts = _sieve(docs, similarity)
         contacts, families = _candidates(texts, similarity)
         links = _Verifier(texts, similarity, tile_weight, every_link=True).links_along(
-            contacts.withColumn("component", F.col("doc_id")),
-            families.withColumnRenamed("family", "group"),
+            contacts.withColumn("component", F.col("doc_id")), families
         )
         return keep(links.distinct()), keep(members)
 
@@ -305,7 +309,7 @@ def _apart_from_strays(documents: DataFrame, tile_weight: int) -> DataFrame:
         .where("is_large")
     )
     return skew_join(documents, large, "component", "left", spread="doc_id").withColumn(
-        "group", F.expr("IF(is_large, ~component, family)")
+        "group", F.expr("IF(is_large, ~component, group)")
     )
 
 
@@ -317,12 +321,11 @@ def _components(texts: DataFrame, similarity: Similarity, tile_weight: int) -> D
     """
     verifier = _Verifier(texts, similarity, tile_weight, every_link=False)
     contacts, families = _candidates(texts, similarity)
-    grouped = families.withColumnRenamed("family", "group")
-    dealt = _deal(grouped, tile_weight)
-    pivots = top_per_group(grouped, ["group"], [F.desc("centrality"), "doc_id"], _PIVOTS, "rank")
+    dealt = _deal(families, tile_weight)
+    pivots = top_per_group(families, ["group"], [F.desc("centrality"), "doc_id"], _PIVOTS, "rank")
     components = connected_components(verifier.links(dealt, hosts=pivots))
 
-    documents = materialize(_labelled(families.join(dealt, "doc_id"), components))
+    documents = materialize(_labelled(dealt, components))
     placed = materialize(contacts.join(documents.select("doc_id", "tile", "component"), "doc_id"))
     unsettled = materialize(
         placed.groupBy("list")

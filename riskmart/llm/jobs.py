@@ -77,6 +77,17 @@ def map_groups(
     return map_partitions(grouped, regroup, schema)
 
 
+def join_texts(
+    texts: DataFrame, findings: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join what was found out about texts back to them.
+
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts
+    of the same partition, so they are hashed there, and the texts stream past without a sort.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 @contextmanager
 def staged_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` in which each step's shuffle files go as soon as its table is written.
