@@ -37,6 +37,8 @@ CONTENT_RANKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# For link density, the bars and dashes between the links of a menu are no words.
+_WORD = re.compile(r"\w\S*")
 _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
 
@@ -101,8 +103,9 @@ class _Flattener(HTMLParser):
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            density = min(self._link_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, self._open[-1][1]))
+            text, linked = " ".join(words), self._link_words
+            density = linked / max(len(_WORD.findall(text)), linked) if linked else 0.0
+            self.blocks.append(Block(text, len(words), density, self._open[-1][1]))
         self._pieces, self._link_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,7 +136,7 @@ class _Flattener(HTMLParser):
         if not context.unseen:
             self._pieces.append(data)
             self._after_break &= data.isspace()
-            self._link_words += len(data.split()) if context.in_link else 0
+            self._link_words += len(_WORD.findall(data)) if context.in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
