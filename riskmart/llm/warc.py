@@ -18,13 +18,13 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.llm.jobs import Columns, map_partitions, staged_job
 from riskmart.operators.joins import skew_join
 from riskmart.runtime import make_folder, materialize, qualified, shuffle_partitions
+from riskmart.sources.files import arrow_location
 
 # The standard's name for a revisit record that stands for an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,13 +51,6 @@ class ByteRange(NamedTuple):
         return self.offset + self.length
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _columns(schema: str, rows: list[tuple]) -> Columns:
     return dict(zip((field.split()[0] for field in schema.split(",")), zip(*rows)))
 
@@ -105,7 +98,7 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int, level: int
 ) -> Iterator[Columns]:
     """Write a partition's pages to new files, and yield their index rows."""
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     batch = next(batches, None)
     while batch is not None:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -155,7 +148,7 @@ def _parse(member: bytes) -> tuple:
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], folder: str, max_gap: int, max_read: int
 ) -> Iterator[Columns]:
-    system, path = _locate(folder)
+    system, path = arrow_location(folder)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for name, wanted in groupby(entries, key=lambda entry: entry["file"]):
         records = (ByteRange(entry["offset"], entry["length"]) for entry in wanted)
