@@ -62,15 +62,13 @@ def map_groups(
     """
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting: list[pa.RecordBatch] = []
+        if (waiting := next(batches, None)) is None:
+            return
         for batch in batches:
-            joined = pa.concat_batches([*waiting, batch])
-            last_group = joined[key].index(joined[key][-1]).as_py()
-            if last_group and waiting:
-                yield work(joined[:last_group])
-                joined = joined[last_group:]
-            waiting = [joined]
-        yield from map(work, waiting)
+            if last_group := waiting[key].index(waiting[key][-1]).as_py():
+                yield work(waiting[:last_group])
+            waiting = pa.concat_batches([waiting[last_group:], batch])
+        yield work(waiting)
 
     partitions = shuffle_partitions(rows.sparkSession)
     grouped = rows.repartition(partitions, key).sortWithinPartitions(*order, key)
