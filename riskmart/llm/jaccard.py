@@ -32,7 +32,7 @@ from riskmart.llm.jobs import (
     map_partitions,
     staged_job,
 )
-from riskmart.llm.shingles import Similarity, overlaps, shingle_sets, spanning_forest
+from riskmart.llm.shingles import Similarity, component_roots, overlaps, shingle_sets
 from riskmart.operators.graph import connected_components
 from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import top_per_group
@@ -74,35 +74,36 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
                 " lower_keys array<long>, lower_limit long",
             )
         )
-        sizes = ("n_shingles", "own_limit", "lower_limit")
-        classes = materialize(
-            profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            .groupBy("digest", *sizes)
+        classes = (
+            profiles.where("n_shingles > 0")
+            .groupBy("digest")
             .agg(F.expr("min(doc_id) AS representative"))
         )
+        members = keep(
+            skew_join(profiles, classes, "digest", "left", spread="doc_id").selectExpr(
+                *("doc_id", "n_shingles", "own_limit", "lower_limit"),
+                "nvl2(doc_id, coalesce(representative, doc_id), NULL) AS representative",
+            )
+        )
         # A key with one holder names it in the aggregate, so no key is ever joined back.
         private = (
             profiles.selectExpr("doc_id", "true AS own", "explode(own_keys) AS key")
             .union(profiles.selectExpr("doc_id", "false", "explode(lower_keys)"))
             .groupBy("key")
-            .agg(F.max("doc_id").alias("holder"), F.max("own").alias("own"), F.count("*").alias("n"))
+            .agg(F.expr("max(doc_id) AS doc_id"), F.expr("max(own) AS own"), F.expr("count(*) AS n"))
             .where("n = 1")
-            .groupBy(F.col("holder").alias("representative"))
+            .groupBy("doc_id")
             .agg(F.expr("count_if(own) AS own"), F.expr("count_if(NOT own) AS lower"))
         )
         suspects = keep(
-            classes.join(private, "representative", "left")
+            members.where("doc_id = representative AND n_shingles > 0")
+            .join(private, "doc_id", "left")
             .where("coalesce(own, 0) <= own_limit OR coalesce(lower, 0) <= lower_limit")
-            .selectExpr("representative AS doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight")
-        )
-        members = keep(
-            skew_join(profiles, classes.drop(*sizes), "digest", "left", spread="doc_id").selectExpr(
-                "doc_id",
-                "n_shingles",
-                "nvl2(doc_id, coalesce(representative, doc_id), NULL) AS representative",
-            )
+            .groupBy("doc_id")
+            .agg(F.expr(f"max(n_shingles) + {_DOCUMENT_WEIGHT} AS weight"))
         )
-    return members, materialize(join_texts(texts, suspects, "doc_id").dropDuplicates(["doc_id"]))
+    suspect_texts = materialize(join_texts(texts, suspects, "doc_id").dropDuplicates(["doc_id"]))
+    return members.drop("own_limit", "lower_limit"), suspect_texts
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, deleted: bool) -> DataFrame:
@@ -156,31 +157,21 @@ def _index(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _probes(index: DataFrame) -> DataFrame:
     """The ``list``s that each set reads, after it has dropped its ``spare`` dearest levels."""
-    band = Window.partitionBy("doc_id", "own")
-    levels = (
-        index.repartition("doc_id")
-        .selectExpr(
-            "* EXCEPT (key)",
-            """stack(2, key, IF(deleted, 2, 1), n_subsets - int(own AND NOT deleted),
-                        ~key, 2, IF(deleted, 0, n_deletions)) AS (list, level, others)""",
-        )
-        .where("others > 0")
-        .groupBy("doc_id", "own", "spare", "segment")
-        .agg(
-            F.expr("sum(others) FILTER (WHERE level = 1) AS cost_1"),
-            F.expr("sum(others) AS cost_2"),
-            F.expr("collect_list(list) FILTER (WHERE level = 1) AS lists_1"),
-            F.expr("collect_list(list) FILTER (WHERE level = 2) AS lists_2"),
-        )
-        .selectExpr("*", "stack(2, 1, cost_1, lists_1, 2, cost_2, lists_2) AS (level, cost, lists)")
-        .where("cost > 0")
-    )
+    # A key names the list of equal subsets, and its complement that of equal deletions.
+    lookups = """stack(2, key, IF(deleted, 2, 1), n_subsets - int(own AND NOT deleted),
+                          ~key, 2, IF(deleted, 0, n_deletions)) AS (list, level, others)"""
     # Level 2 includes the cost of level 1, so a segment always loses it first.
-    dearness = F.row_number().over(band.orderBy(F.desc("cost"), "segment", F.desc("level")))
+    up_to_level = Window.partitionBy("doc_id", "own", "segment").orderBy("level")
+    dearest_first = Window.partitionBy("doc_id", "own").orderBy(
+        F.desc("cost"), "segment", F.desc("level")
+    )
     return (
-        levels.withColumn("dearness", dearness)
-        .where("dearness > spare")
-        .selectExpr("explode(lists) AS list", "doc_id")
+        index.repartition("doc_id")
+        .selectExpr("*", lookups)
+        .withColumn("cost", F.sum("others").over(up_to_level))
+        .withColumn("dearness", F.dense_rank().over(dearest_first))
+        .where("dearness > spare AND others > 0")
+        .select("list", "doc_id")
     )
 
 
@@ -208,138 +199,142 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 
 
 def _deal(rows: DataFrame, tile_weight: int) -> DataFrame:
-    """Deal the documents of each ``group`` out to as many ``tile``s as their ``weight`` needs."""
+    """Deal each ``group`` out to as many ``parts`` as its ``weight`` needs, each with its ``tile``."""
     parts = rows.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {tile_weight}) AS parts"))
-    return skew_join(rows, parts, "group", spread="doc_id").selectExpr(
-        *rows.columns, "xxhash64(group, pmod(xxhash64(doc_id), parts)) AS tile"
+    return skew_join(rows, parts, "group", spread="doc_id").withColumn(
+        "tile", F.expr("xxhash64(group, pmod(xxhash64(doc_id), parts))")
+    )
+
+
+def _seat(dealt: DataFrame, hosts: DataFrame, texts: DataFrame, min_parts: int = 1) -> DataFrame:
+    """The texts of each tile: those dealt to it and, from ``min_parts`` on, its group's ``hosts``.
+
+    A text is sent to a tile once, however many signatures it shares with the others there.
+    """
+    tiles = dealt.where(F.col("parts") >= min_parts).select("group", "tile").distinct()
+    seat = ("tile", "group", "doc_id")
+    seats = dealt.selectExpr(*seat, "false AS is_host").union(
+        tiles.join(hosts.select("group", "doc_id"), "group").selectExpr(*seat, "true")
     )
+    return skew_join(materialize(seats), texts, "doc_id", spread="tile")
 
 
-def _compare_tiles(batch: pa.RecordBatch, similarity: Similarity, every_link: bool) -> Columns:
+def _compared_tiles(
+    batch: pa.RecordBatch, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile's rows in the batch, with the exact sizes of their intersections and unions."""
     sets = shingle_sets(batch["text"], similarity.width)
-    offsets, ids, found = offsets_of(sets.sizes), batch["doc_id"].to_numpy(), []
+    offsets = offsets_of(sets.sizes)
     for first, count in zip(*runs(batch["tile"].to_numpy())):
         sizes = sets.sizes[first : first + count]
         shared = overlaps(sets.codes[offsets[first] : offsets[first + count]], sizes)
-        union = sizes + sizes[:, None] - shared
-        linked = similarity.reached(shared, union)
-        one, other = np.triu(linked, 1).nonzero() if every_link else spanning_forest(linked)
-        found.append((ids[first + one], ids[first + other], shared[one, other] / union[one, other]))
-    one, other, jaccard = map(np.concatenate, zip(*found))
-    return {"src": np.minimum(one, other), "dst": np.maximum(one, other), "jaccard": jaccard}
-
-
-class _Verifier:
-    """Compares candidates exactly. A text is sent to a tile once, whatever it shares there."""
-
-    def __init__(
-        self, texts: DataFrame, similarity: Similarity, tile_weight: int, every_link: bool
-    ) -> None:
-        self.texts = texts
-        self.tile_weight = tile_weight
-        self.compare = lambda batch: _compare_tiles(batch, similarity, every_link)
-
-    def links(self, dealt: DataFrame, hosts: DataFrame) -> DataFrame:
-        """The links within the tiles from ``_deal``, each joined by the ``hosts`` of its group."""
-        tiles = dealt.select("group", "tile").distinct()
-        seats = tiles.join(hosts, "group").select("tile", "doc_id")
-        seats = materialize(seats.union(dealt.select("tile", "doc_id")).distinct())
-        seated = skew_join(seats, self.texts.select("doc_id", "text"), "doc_id", spread="tile")
-        return materialize(
-            map_groups(seated, "tile", self.compare, "src long, dst long, jaccard double")
-        )
+        yield np.arange(first, first + count), shared, sizes + sizes[:, None] - shared
 
-    def links_along(self, contacts: DataFrame, documents: DataFrame) -> DataFrame:
-        """Compare each probing set with the entries of its lists that are in another ``component``.
-
-        Entries are packed into blocks by their ``group`` in ``documents``, and a probing set visits
-        blocks, so the rows here number far fewer than the candidate pairs.
-        """
-        entries = contacts.where("NOT probes")
-        blocks = _deal(materialize(documents.join(entries, "doc_id", "left_semi")), self.tile_weight)
-        blocks = blocks.selectExpr("tile AS group", "doc_id")
-        listed = (
-            entries.join(blocks, "doc_id")
-            .groupBy("list", "group")
-            .agg(F.expr("min(component) AS lowest"), F.expr("max(component) AS highest"))
-        )
-        visits = materialize(
-            skew_join(contacts.where("probes"), listed, "list", spread="doc_id")
-            .where("component != lowest OR component != highest")
-            .select("group", "doc_id")
-            .distinct()
-            .join(documents.select("doc_id", "weight"), "doc_id")
-        )
-        return self.links(_deal(visits, self.tile_weight), hosts=blocks)
 
+def _connect(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats with a ``component``: the least host, or else id, that links in the tile reach."""
 
-def similar_pairs(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
-) -> tuple[DataFrame, DataFrame]:
-    """Every link between different texts, and the text that each row has.
+    def connect(batch: pa.RecordBatch) -> Columns:
+        ids, is_host = batch["doc_id"].to_numpy(), batch["is_host"].to_numpy(zero_copy_only=False)
+        component = ids.copy()
+        for rows, shared, union in _compared_tiles(batch, similarity):
+            hosts_first = np.lexsort([ids[rows], ~is_host[rows]])
+            roots = component_roots(similarity.reached(shared, union), hosts_first)
+            component[rows] = ids[rows[roots]]
+        return dict(zip(batch.column_names, batch.columns), component=component)
+
+    schema = "tile long, group long, doc_id long, is_host boolean, weight long, component long"
+    return materialize(map_groups(seated, "tile", connect, schema))
 
-    The links are ``src < dst`` with their ``jaccard`` similarity. They run between the ids that the
-    second table gives as the ``representative`` of each ``doc_id``. A family of n near copies has
-    up to n² / 2 links; ``similar_groups`` does without them. Odd rows are treated as there.
-    """
-    with staged_job(docs.sparkSession) as keep:
-        members, texts = _sieve(docs, similarity)
-        contacts, families = _candidates(texts, similarity)
-        links = _Verifier(texts, similarity, tile_weight, every_link=True).links_along(
-            contacts.withColumn("component", F.col("doc_id")), families
-        )
-        return keep(links.distinct()), keep(members)
 
+def _visits(contacts: DataFrame, texts: DataFrame, tile_weight: int) -> DataFrame:
+    """Seat each probing set with the entries of its lists that are in another ``component``.
 
-def _labelled(documents: DataFrame, components: DataFrame) -> DataFrame:
-    named = components.withColumnRenamed("node", "doc_id")
-    return documents.join(named, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
+    Entries are packed into blocks by their ``group``, and a probing set visits blocks, so the rows
+    here number far fewer than the candidate pairs.
+    """
+    entries = contacts.where("NOT probes")
+    blocks = _deal(entries.select("group", "doc_id", "weight").distinct(), tile_weight)
+    blocks = materialize(blocks.selectExpr("tile AS group", "doc_id"))
+    listed = (
+        entries.drop("group")
+        .join(blocks, "doc_id")
+        .groupBy("list", "group")
+        .agg(F.expr("min(component) AS lowest"), F.expr("max(component) AS highest"))
+    )
+    visitors = materialize(
+        skew_join(contacts.where("probes").drop("group"), listed, "list", spread="doc_id")
+        .where("component != lowest OR component != highest")
+        .select("group", "doc_id", "weight")
+        .distinct()
     )
+    return _seat(_deal(visitors, tile_weight), blocks, texts)
 
 
-def _apart_from_strays(documents: DataFrame, tile_weight: int) -> DataFrame:
-    """Make each large component a ``group`` of its own, and the rest of each family another.
+def _unsettled(contacts: DataFrame, documents: DataFrame, tile_weight: int) -> DataFrame:
+    """The contacts of the lists that span several components and were not wholly in one tile.
 
-    Members of a large component then visit the few blocks of strays, and none of their own.
+    Each large component becomes a ``group`` apart from the strays of its family, so that its
+    members visit the few blocks of strays and none of their own.
     """
     large = (
         documents.groupBy("component")
         .agg(F.expr(f"sum(weight) > {tile_weight} AS is_large"))
         .where("is_large")
     )
-    return skew_join(documents, large, "component", "left", spread="doc_id").withColumn(
-        "group", F.expr("IF(is_large, ~component, group)")
+    regrouped = skew_join(documents, large, "component", "left", spread="doc_id").selectExpr(
+        "doc_id", "tile", "component", "weight", "IF(is_large, ~component, group) AS group"
+    )
+    placed = materialize(contacts.join(regrouped, "doc_id"))
+    lists = (
+        placed.groupBy("list")
+        .agg(F.expr("min(tile) < max(tile) AND min(component) < max(component) AS is_open"))
+        .where("is_open")
     )
+    return materialize(skew_join(placed, lists, "list", "left_semi", spread="doc_id"))
 
 
 def _components(texts: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
     """The connected components of all links, without looking at those that can add nothing.
 
     A first pass over the families, linear in their size, connects most near copies. The second
-    follows only the lists that still span several components and were not wholly in one tile.
+    follows only the lists that the first has left unsettled.
     """
-    verifier = _Verifier(texts, similarity, tile_weight, every_link=False)
     contacts, families = _candidates(texts, similarity)
-    dealt = _deal(families, tile_weight)
     pivots = top_per_group(families, ["group"], [F.desc("centrality"), "doc_id"], _PIVOTS, "rank")
-    components = connected_components(verifier.links(dealt, hosts=pivots))
+    seated = _seat(_deal(families, tile_weight), pivots, texts, min_parts=2)
+    connected = _connect(seated, similarity)
+    unsettled = _unsettled(contacts, connected.where("NOT is_host"), tile_weight)
+    if not unsettled.isEmpty():
+        connected = connected.union(_connect(_visits(unsettled, texts, tile_weight), similarity))
+    links = connected.where("doc_id != component").selectExpr("component AS src", "doc_id AS dst")
+    return connected_components(links)
 
-    documents = materialize(_labelled(dealt, components))
-    placed = materialize(contacts.join(documents.select("doc_id", "tile", "component"), "doc_id"))
-    unsettled = materialize(
-        placed.groupBy("list")
-        .agg(F.expr("min(tile) < max(tile) AND min(component) < max(component) AS is_open"))
-        .where("is_open")
-    )
-    if unsettled.isEmpty():
-        return components
-    further = verifier.links_along(
-        materialize(skew_join(placed, unsettled, "list", "left_semi", spread="doc_id")),
-        _apart_from_strays(documents, tile_weight),
-    )
-    known = components.selectExpr("component AS src", "node AS dst")
-    return connected_components(known.union(further.select("src", "dst")))
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and the text that each row has.
+
+    The links are ``src < dst`` with their ``jaccard`` similarity. They run between the ids that the
+    second table gives as the ``representative`` of each ``doc_id``. A family of n near copies has
+    up to n² / 2 links; ``similar_groups`` does without them. Odd rows are treated as there.
+    """
+
+    def list_links(batch: pa.RecordBatch) -> Columns:
+        ids, found = batch["doc_id"].to_numpy(), []
+        for rows, shared, union in _compared_tiles(batch, similarity):
+            linked = similarity.reached(shared, union) & (ids[rows, None] < ids[rows])
+            found.append((*ids[rows][np.argwhere(linked).T], shared[linked] / union[linked]))
+        return dict(zip(("src", "dst", "jaccard"), map(np.concatenate, zip(*found))))
+
+    with staged_job(docs.sparkSession) as keep:
+        members, texts = _sieve(docs, similarity)
+        contacts, families = _candidates(texts, similarity)
+        singly = materialize(contacts.join(families, "doc_id").selectExpr("*", "doc_id AS component"))
+        seated = _visits(singly, texts, tile_weight)
+        links = map_groups(seated, "tile", list_links, "src long, dst long, jaccard double")
+        return keep(links.distinct()), keep(members)
 
 
 def similar_groups(

@@ -136,15 +136,13 @@ def overlaps(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shared
 
 
-def spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two ends of just enough links of a symmetric matrix to connect what all of them do."""
-    parent = np.full(len(linked), -1)
-    for root in range(len(linked)):
-        if parent[root] < 0:
-            parent[root], reached = root, [root]
-            for node in reached:
-                (found,) = np.nonzero(linked[node] & (parent < 0))
-                parent[found] = node
-                reached.extend(found)
-    (children,) = np.nonzero(parent != np.arange(len(linked)))
-    return parent[children], children
+def component_roots(linked: np.ndarray, preference: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric matrix, the first node in ``preference`` that it can reach."""
+    roots = np.full(len(linked), -1)
+    for root in preference:
+        if roots[root] < 0:
+            roots[root], reached = root, [root]
+            while len(reached):
+                (reached,) = np.nonzero(linked[reached].any(axis=0) & (roots < 0))
+                roots[reached] = root
+    return roots
