@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from riskmart.runtime import materialize
 
-# A number with its separators, a word, or a percent or currency sign. Other marks are ignored.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥₽]"
+# A word, one kana or ideograph, a number with its separators, or a percent or currency sign.
+TOKEN = (
+    r"[\p{L}\p{M}&&[^぀-鿿]]++|[぀-鿿]|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥₽]"
+)
 
 # Units of length, mass, volume, time, money and proportion.
 UNITS = """
@@ -77,10 +79,10 @@ def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> Dat
     """The windows of the distinct items, without templates that are mostly placeholders."""
     items = benchmark.groupBy("text").agg(F.expr("min(item_id) AS item_id"))
     keyed = items.selectExpr("struct(item_id AS id, xxhash64(text) AS digest) AS item", "text")
-    slots = f"size(filter(slice(template, start + 1, {width}), token -> token LIKE '<%'))"
+    literals = " + ".join(f"int(template[start + {k}] NOT LIKE '<%')" for k in range(width))
     return (
         _windows(canonicalise(keyed, "item"), width)
-        .where(f"hash = plain OR {width} - {slots} >= {min_literals}")
+        .where(f"hash = plain OR {literals} >= {min_literals}")
         .selectExpr(
             "hash",
             "item",

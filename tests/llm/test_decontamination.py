@@ -15,9 +15,9 @@ ORIGINAL = QUESTION.format("Tom", 5, "km", "Eva", "Tom", 2, "Tom")
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    texts = documents(spark, ["How did Émile save $1,200.50 in 3 Weeks?"])
+    texts = documents(spark, ["How did Émile save $1,200.50 in 3 Weeks? 三周"])
     assert " ".join(canonicalise(texts, "doc_id").first().template) == (
-        "how did <name> save <unit> <number> in <number> <unit>"
+        "how did <name> save <unit> <number> in <number> <unit> 三 周"
     )
 
 
@@ -38,7 +38,8 @@ def test_copies_and_consistent_variants_are_flagged(spark, monkeypatch, broadcas
         ("", False, False),
     ]
     items = [(7, ORIGINAL), (9, ORIGINAL), (1, "Oslo Rome Bern Riga Kyiv Baku Lima Doha Apia")]
-    benchmark = table(spark, BENCHMARK, [*items, (2, None), (3, ""), (4, "to the market")])
+    items += [(2, None), (3, ""), (4, "to the market"), (5, prose.text(30_000))]
+    benchmark = table(spark, BENCHMARK, items)
     flagged = flag_contaminated(documents(spark, [text for text, _, _ in cases]), benchmark)
     assert tuples(flagged, "doc_id", "contaminated", "reparameterised", "item_ids") == [
         (n, found, changed, [7] * found) for n, (_, found, changed) in enumerate(cases)
