@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.llm.jobs import use_small_batches
+from riskmart.llm.jobs import join_texts, use_small_batches
 
 
 def text_bytes(docs: DataFrame) -> DataFrame:
@@ -57,15 +57,11 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Tru
     valid UTF-8.
     """
     use_small_batches(docs.sparkSession)
-    return (
-        text_bytes(docs)
-        .join(spans, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.length("bytes").cast("long").alias("n_bytes"),
-            F.coalesce("spans", F.array()).alias("spans"),
-            _without_spans(F.col("bytes"), spans["spans"], whole_characters).alias("kept"),
-        )
+    return join_texts(text_bytes(docs), spans, "doc_id", "left").select(
+        "doc_id",
+        F.length("bytes").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _without_spans(F.col("bytes"), spans["spans"], whole_characters).alias("kept"),
     )
 
 
@@ -74,4 +70,4 @@ def with_spans_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     use_small_batches(docs.sparkSession)
     columns = {name: docs[f"`{name}`"] for name in docs.columns}
     columns["text"] = _without_spans(docs["text"], spans["spans"], True).cast("string").alias("text")
-    return docs.join(spans, "doc_id", "left").select(*columns.values())
+    return join_texts(docs, spans, "doc_id", "left").select(*columns.values())
