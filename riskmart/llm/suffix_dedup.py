@@ -13,6 +13,8 @@ in which equal *windows*, strings of the minimum length, meet:
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.arrays import flat_bytes, mix, ranges, runs, window_hashes, window_minima
-from riskmart.llm.jobs import Columns, map_batches, map_groups, staged_job
+from riskmart.llm.jobs import Columns, join_texts, map_batches, map_groups, staged_job
 from riskmart.llm.spans import merge_spans, remove_spans, text_bytes
 from riskmart.llm.suffix_array import suffix_arrays
 from riskmart.operators.joins import skew_join
@@ -67,7 +69,7 @@ def _cut_batch(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
     rows, anchors = rows[inside], anchors[np.searchsorted(changes, cuts[inside], "right") - 1]
     starts, stops = cuts[inside] - offsets[rows], cuts[inside + 1] - offsets[rows]
     # Periodic text uses one anchor again and again; such uses share fragments of bounded size.
-    firsts, uses = runs(rows, anchors, starts // length)
+    firsts, uses = runs(rows, anchors, starts // choices)
     return {
         "doc_id": batch["doc_id"].take(rows[firsts]),
         "start": batch["start"].take(rows[firsts]),
@@ -98,6 +100,19 @@ def _with_group_size(fragments: DataFrame, least_uses: int) -> DataFrame:
     return skew_join(fragments, materialize(sizes), "anchor", spread=spread)
 
 
+def _extract(batch: pa.RecordBatch) -> Columns:
+    pieces, rows = batch["bytes"].to_pylist(), batch["wanted"].value_parent_indices().to_numpy()
+    wanted = batch["wanted"].flatten()
+    skips, sizes = wanted.field("skip").to_numpy(), wanted.field("size").to_numpy()
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "start": batch["start"].to_numpy()[rows] + skips,
+        "anchor": wanted.field("anchor"),
+        "group_size": wanted.field("group_size"),
+        "bytes": [pieces[row][skip : skip + size] for row, skip, size in zip(rows, skips, sizes)],
+    }
+
+
 def _shared_fragments(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
     """The place, ``anchor``, ``group_size`` and ``bytes`` of the fragments whose anchor recurs."""
     wanted = (
@@ -105,17 +120,8 @@ def _shared_fragments(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
         .groupBy(*_PLACE)
         .agg(F.expr("sort_array(collect_list(struct(skip, size, anchor, group_size))) AS wanted"))
     )
-    return materialize(
-        pieces.join(wanted, _PLACE)
-        .selectExpr(*_PLACE, "bytes", "inline(wanted)")
-        .selectExpr(
-            "doc_id",
-            "start + skip AS start",
-            "anchor",
-            "group_size",
-            "substring(bytes, skip + 1, size) AS bytes",
-        )
-    )
+    schema = "doc_id long, start int, anchor long, group_size long, bytes binary"
+    return materialize(map_batches(join_texts(pieces, wanted, _PLACE), _extract, schema))
 
 
 def repeated_windows(
@@ -182,7 +188,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
     """``doc_id`` and the ``spans`` covered by ``length``-byte strings that also start elsewhere."""
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
-    first_choices, *later_choices = sorted({3 * length // 4 + 1, length // 16 + 1, 1}, reverse=True)
+    choices = 3 * length // 4 + 1
+    later_choices = [isqrt(choices), 1]
     pieces = (
         text_bytes(docs)
         .where(f"doc_id IS NOT NULL AND length(bytes) >= {length}")
@@ -192,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
         texts = materialize(pieces.selectExpr(*_WHOLE_RANGE, "unhex(sha2(bytes, 256)) AS digest"))
         firsts = _first_copies(texts, "digest")
         found, sortable = [_copied(texts.drop("digest"), firsts)], []
-        fragments = _cut(pieces, length, first_choices).join(firsts, _PLACE, "left_semi")
+        fragments = _cut(pieces, length, choices).join(firsts, _PLACE, "left_semi")
         fits = F.col("group_size") <= max_group
         while True:
             shared = _shared_fragments(fragments, pieces).where(F.length("bytes") >= length)
