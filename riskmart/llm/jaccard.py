@@ -90,8 +90,12 @@ def _sieve(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
             profiles.selectExpr("doc_id", "true AS own", "explode(own_keys) AS key")
             .union(profiles.selectExpr("doc_id", "false", "explode(lower_keys)"))
             .groupBy("key")
-            .agg(F.expr("max(doc_id) AS doc_id"), F.expr("max(own) AS own"), F.expr("count(*) AS n"))
-            .where("n = 1")
+            .agg(
+                F.expr("max(doc_id) AS doc_id"),
+                F.expr("max(own) AS own"),
+                F.expr("count(*) AS holders"),
+            )
+            .where("holders = 1")
             .groupBy("doc_id")
             .agg(F.expr("count_if(own) AS own"), F.expr("count_if(NOT own) AS lower"))
         )
@@ -199,7 +203,7 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
 
 
 def _deal(rows: DataFrame, tile_weight: int) -> DataFrame:
-    """Deal each ``group`` out to as many ``parts`` as its ``weight`` needs, each with its ``tile``."""
+    """Deal each ``group`` out to as many ``parts`` as its ``weight`` needs, one ``tile`` each."""
     parts = rows.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {tile_weight}) AS parts"))
     return skew_join(rows, parts, "group", spread="doc_id").withColumn(
         "tile", F.expr("xxhash64(group, pmod(xxhash64(doc_id), parts))")
@@ -331,8 +335,8 @@ def similar_pairs(
     with staged_job(docs.sparkSession) as keep:
         members, texts = _sieve(docs, similarity)
         contacts, families = _candidates(texts, similarity)
-        singly = materialize(contacts.join(families, "doc_id").selectExpr("*", "doc_id AS component"))
-        seated = _visits(singly, texts, tile_weight)
+        singly = contacts.join(families, "doc_id").selectExpr("*", "doc_id AS component")
+        seated = _visits(materialize(singly), texts, tile_weight)
         links = map_groups(seated, "tile", list_links, "src long, dst long, jaccard double")
         return keep(links.distinct()), keep(members)
 

@@ -19,7 +19,7 @@ Columns = dict[str, object]
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches from Spark's 64 MB to 2 MB, unless the session has chosen one.
+    """Lower Arrow batches from Spark's 64 MB to 2 MB, unless the session has chosen a size.
 
     Text kernels need tens of bytes of working memory for each byte of a batch.
     """

@@ -161,7 +161,7 @@ def _names_of_failed(rules: dict[str, Column]) -> Column:
 def judge_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """``measure_documents`` with ``failed_rules``, ``base_failed``, the host's verdict and ``kept``.
+    """``measure_documents`` with ``failed_rules``, ``base_failed``, ``host_verdict``, ``kept``.
 
     A document that fails a base rule always goes; a null or empty text is too short. Of the others,
     a blocked host keeps none, a trusted host all, and an ordinary host those that pass the soft

@@ -78,7 +78,8 @@ class Similarity:
     threshold: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
+        is_exact_share = isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1
+        if self.width < 1 or not is_exact_share:
             raise ValueError("width must be positive, and threshold a Fraction above 0 and up to 1")
 
     def _band_floors(self) -> np.ndarray:
@@ -88,7 +89,7 @@ class Similarity:
         return np.array(floors)
 
     def _band_tops(self, sizes: np.ndarray, own: bool) -> np.ndarray:
-        """The largest size in each set's ``own`` band or the one below; 0 if no partner is there."""
+        """The largest size in each set's ``own`` band or the one below; 0 if too far below."""
         floors = self._band_floors()
         above = np.searchsorted(floors, sizes, "right")
         tops = floors[above if own else np.maximum(above - 1, 0)] - 1

@@ -66,8 +66,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Tru
 
 
 def with_spans_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs``, with the whole characters in ``spans`` cut from ``text``."""
+    """All of ``docs``, with the whole characters in ``spans`` cut from each ``text``."""
     use_small_batches(docs.sparkSession)
+    kept = _without_spans(docs["text"], spans["spans"], whole_characters=True)
     columns = {name: docs[f"`{name}`"] for name in docs.columns}
-    columns["text"] = _without_spans(docs["text"], spans["spans"], True).cast("string").alias("text")
+    columns["text"] = kept.cast("string").alias("text")
     return join_texts(docs, spans, "doc_id", "left").select(*columns.values())

@@ -3,13 +3,15 @@ WITH RECURSIVE
     split AS (
         SELECT
             doc_id,
-            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
-            regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words
+            regexp_extract_all(
+                translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x20\x09-\x0D]+'
+            ) AS words
         FROM documents
     ),
     shingles AS (
         SELECT DISTINCT doc_id, array_to_string(words[start : start + 2], ' ') AS shingle
-        FROM (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM split)
+        FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM split)
         WHERE len(words) > 0
     ),
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),

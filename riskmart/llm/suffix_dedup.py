@@ -43,14 +43,15 @@ _WHOLE_RANGE = (*_PLACE, "start + length(bytes) AS stop")
 
 
 def _anchor_changes(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which another of their ``choices`` substrings becomes the anchor, and its hash."""
+    """The windows at which the anchor, one of ``choices`` substrings, changes, and its hash."""
     byte_hashes = mix(np.arange(256))
     place_mask = np.uint64((1 << (_BLOCK + length).bit_length()) - 1)
     found = []
     for begin in range(0, len(data) - length + 1, _BLOCK):
         block = byte_hashes[data[begin : begin + _BLOCK + length - 1]]
         hashes = window_hashes(block, length - choices + 1)
-        least = window_minima(hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), choices)
+        placed = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
+        least = window_minima(placed, choices)
         windows, _ = runs(least)
         places = (least[windows] & place_mask).astype(np.int64)
         found.append((begin + windows, begin + places, hashes[places]))
@@ -81,7 +82,7 @@ def _cut_batch(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
 
 
 def _cut(pieces: DataFrame, length: int, choices: int) -> DataFrame:
-    """The fragments of each piece: the piece's place, bytes to ``skip``, ``size`` and ``anchor``."""
+    """Each piece's fragments: its place, and the bytes to ``skip``, ``size`` and ``anchor``."""
     return map_batches(
         pieces.select(*_PLACE, "bytes"),
         lambda batch: _cut_batch(batch, length, choices),
@@ -168,7 +169,8 @@ def _repeated_ranges(batch: pa.RecordBatch, length: int) -> Columns:
         starts = np.concatenate([starts, skips])
         stops = np.concatenate([stops, skips + counts + length - 1])
     origins = batch["start"].to_numpy()[rows]
-    return {"doc_id": batch["doc_id"].take(rows), "start": origins + starts, "stop": origins + stops}
+    doc_ids = batch["doc_id"].take(rows)
+    return {"doc_id": doc_ids, "start": origins + starts, "stop": origins + stops}
 
 
 def _first_copies(pieces: DataFrame, *identity: str) -> DataFrame:
@@ -227,7 +229,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 400, whole_characters: bool = True
 ) -> DataFrame:
-    """Per row of ``doc_id`` and ``text``: ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
+    """Per row of ``doc_id`` and ``text``: ``n_bytes``, removed ``spans`` and ``kept`` bytes.
 
     Every occurrence goes, the first included. Occurrences may overlap or share a document, but none
     crosses documents. A null text is empty, a repeated row is a copy like any other, and a row

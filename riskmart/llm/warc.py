@@ -119,7 +119,7 @@ def _write_files(
 def coalesce_ranges(
     records: Iterable[ByteRange], max_gap: int, max_read: int
 ) -> Iterator[list[ByteRange]]:
-    """Group sorted ranges into reads of up to ``max_read`` bytes that skip no gap over ``max_gap``."""
+    """Group sorted ranges into reads of up to ``max_read`` bytes, with gaps up to ``max_gap``."""
     read: list[ByteRange] = []
     for record in records:
         if read and (

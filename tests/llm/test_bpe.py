@@ -20,8 +20,9 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def library(tokenizer):
-    ranks = tokenizer.ranks
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,8 @@ def brute_force(texts, similarity):
     for link in all_links(texts, similarity):
         low, high = sorted(component[end] for end in link)
         component = [low if name == high else name for name in component]
-    return [(i, len(shingles(text, similarity.width)), component[i]) for i, text in enumerate(texts)]
+    sizes = [len(shingles(text, similarity.width)) for text in texts]
+    return list(zip(range(len(texts)), sizes, component))
 
 
 def corpus(seed):
@@ -42,7 +43,8 @@ def corpus(seed):
     texts = [None, "", " \n", "", "One", "one ", "one two", "ONE\ttwo", "É", "é", "a b " * 50]
     for size in (8, 13, 20, 29, 43, 64, 95, 142, 212, 5000):
         base = prose.text(size)
-        texts += [base, base, *(prose.edited(base, prose.randint(1, 2 + size // 30)) for _ in range(6))]
+        texts += [base, base]
+        texts += [prose.edited(base, prose.randint(1, 2 + size // 30)) for _ in range(6)]
         texts += [" ".join(base.split()[:-cut]) for cut in (1, size // 10 + 1, size // 5)]
     chain = prose.text(100)
     texts += [chain := prose.edited(chain, 1) for _ in range(40)]
@@ -52,7 +54,7 @@ def corpus(seed):
     return texts
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_similar_sizes_meet_in_a_band_with_enough_segments(threshold):
     similarity = Similarity(1, threshold)
     sets = shingle_sets(pa.array([" ".join(map(str, range(size))) for size in range(150)]), 1)
@@ -66,7 +68,8 @@ def test_similar_sizes_meet_in_a_band_with_enough_segments(threshold):
 
 def test_groups_equal_brute_force(spark):
     texts, similarity = corpus(1), Similarity(3, Fraction(9, 10))
-    assert tuples(similar_groups(documents(spark, texts), similarity)) == brute_force(texts, similarity)
+    groups = similar_groups(documents(spark, texts), similarity)
+    assert tuples(groups) == brute_force(texts, similarity)
 
 
 def test_groups_equal_brute_force_when_families_span_many_tiles(spark, no_broadcast):
@@ -80,11 +83,14 @@ def test_every_link_between_different_texts_is_found(spark):
     # With one document to a side, a tile holds only pairs that the signatures proposed.
     links, members = similar_pairs(documents(spark, texts), similarity, tile_weight=1)
     firsts = {texts.index(text) for text in texts}
-    wanted = {pair: value for pair, value in all_links(texts, similarity).items() if {*pair} <= firsts}
+    wanted = {
+        pair: value for pair, value in all_links(texts, similarity).items() if {*pair} <= firsts
+    }
     assert {(src, dst): value for src, dst, value in tuples(links)} == wanted
     assert 0.8 in wanted.values()
     for doc_id, row in by_id(members).items():
-        assert row["representative"] == (texts.index(texts[doc_id]) if row["n_shingles"] else doc_id)
+        first = texts.index(texts[doc_id]) if row["n_shingles"] else doc_id
+        assert row["representative"] == first
 
 
 def test_allocation_passes_over_the_long_lists_of_boilerplate(spark):

@@ -43,7 +43,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
 )
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, folder, name, kept):
     prose, stage = Prose(2), dict(corpus_pipeline.STAGES)[name]
-    rows = [(1, prose.text(60)), *[(2, prose.text(60))] * 2, (3, None), (4, ""), (None, prose.text(60))]
+    single, repeated, nameless = (prose.text(60) for _ in range(3))
+    rows = [(1, single), (2, repeated), (2, repeated), (3, None), (4, ""), (None, nameless)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
     result = stage(spark, docs, folder)
     assert [doc_id for (doc_id,) in tuples(result, "doc_id")] == kept

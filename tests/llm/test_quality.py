@@ -36,7 +36,8 @@ def test_a_text_exactly_at_a_base_threshold_passes(spark):
     prose = Prose(2)
     refrain = prose.text(15)
     half_repeated, more = (f"{refrain} {prose.text(size)} {refrain}" for size in (30, 29))
-    judged = judge_documents(documents(spark, [prose.text(50), prose.text(49), half_repeated, more]))
+    texts = [prose.text(50), prose.text(49), half_repeated, more]
+    judged = judge_documents(documents(spark, texts))
     assert tuples(judged, "doc_id", "failed_rules", "kept") == [
         (0, [], True),
         (1, ["too_short"], False),

@@ -62,7 +62,8 @@ def test_token_digests(spark, folder):
     tokenizer, wanted = queries.multilingual_tokenizer(), []
     for doc_id, text in column(folder, "documents", "text").items():
         ids = tokenizer.encode(text)
-        wanted.append((doc_id, len(ids), sha256(",".join(map(str, ids)).encode()), sha256(text.encode())))
+        listed = ",".join(map(str, ids))
+        wanted.append((doc_id, len(ids), sha256(listed.encode()), sha256(text.encode())))
     assert tuples(queries.token_round_trip(spark, folder)) == wanted
 
 

@@ -32,7 +32,8 @@ def test_shards_are_even_and_slots_gapless_in_key_order(spark, many_slices):
     for _, shard, slot in tuples(assign_shards(spark.range(16_000).toDF("doc_id"), 16)):
         slots[shard].append(slot)
     assert sorted(slots) == list(range(16))
-    assert all(900 < len(taken) < 1100 and taken == list(range(len(taken))) for taken in slots.values())
+    for taken in slots.values():
+        assert 900 < len(taken) < 1100 and taken == list(range(len(taken)))
 
 
 def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark):

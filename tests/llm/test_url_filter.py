@@ -20,7 +20,7 @@ def no_rules(spark):
 def test_the_longest_fitting_list_rule_decides(spark, no_rules):
     long_host = "a." * 50_000 + "com"
     cases = [
-        ("https://WWW.Example.ORG/es/1?x=/#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://W.Example.ORG/es/?x=/#y", "w.example.org", "/es/", "example.org/es/", "block"),
         ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -47,7 +47,9 @@ def draw_urls(count, seed):
 
 
 def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark, no_broadcast):
-    examples = [(url, tokens, bad != (n % 40 == 0)) for n, (url, tokens, bad) in enumerate(draw_urls(1500, 1))]
+    # Every fortieth label is wrong.
+    drawn = enumerate(draw_urls(1500, 1))
+    examples = [(url, tokens, bad != (n % 40 == 0)) for n, (url, tokens, bad) in drawn]
     seen, blocked = Counter(), Counter()
     for _, tokens, bad in examples:
         subsets = [frozenset(part) for size in range(1, 5) for part in combinations(tokens, size)]
@@ -56,24 +58,28 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark, no_broadcast
     strong = [items for items, count in blocked.items() if count >= max(10, 0.9 * seen[items])]
     labels = [(url, bad) for url, _, bad in examples] * 2 + [(None, True), ("x", None)]
     rules = RuleMiner().mine(spark.createDataFrame(labels, LABELLED))
-    assert {frozenset(row["items"]): (row["support"], row["confidence"]) for row in records(rules)} == {
+    mined = {frozenset(row["items"]): (row["support"], row["confidence"]) for row in records(rules)}
+    assert mined == {
         items: (blocked[items], blocked[items] / seen[items])
         for items in strong
         if not any(other < items for other in strong)
     }
 
     unseen = list(draw_urls(300, 2))
-    listed = spark.createDataFrame([("Wiki.test", None, "allow")], "host string, path string, verdict string")
+    listed = spark.sql("SELECT 'Wiki.test' AS host, NULL AS path, 'allow' AS verdict")
     pages = table(spark, PAGES, [(n, url) for n, (url, _, _) in enumerate(unseen)])
     assert tuples(judge_urls(pages, listed, rules), "page_id", "verdict") == [
-        (n, "block" if bad and "wiki" not in url else "allow") for n, (url, _, bad) in enumerate(unseen)
+        (n, "block" if bad and "wiki" not in url else "allow")
+        for n, (url, _, bad) in enumerate(unseen)
     ]
 
 
 def test_urls_with_many_common_tokens_do_not_explode(spark):
     path = "/".join(Prose(3).words(200))
-    labels = [(f"http://{host}.test/{path}/{n}", host == "spam") for n in range(20) for host in ("spam", "ham")]
-    assert tuples(RuleMiner().mine(spark.createDataFrame(labels, LABELLED))) == [(["host:spam"], 1, 20)]
+    hosts = enumerate(["spam", "ham"] * 20)
+    labels = [(f"http://{host}.test/{path}/{n}", host == "spam") for n, host in hosts]
+    rules = RuleMiner().mine(spark.createDataFrame(labels, LABELLED))
+    assert tuples(rules) == [(["host:spam"], 1, 20)]
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark, no_rules):

@@ -25,7 +25,7 @@ def archive_of(spark, tmp_path):
     return write
 
 
-def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, archive_of, no_broadcast):
+def test_pages_come_back_exactly_and_copies_are_stored_once(spark, archive_of, no_broadcast):
     rows = [
         (1, "https://a.invalid/é x\r\nWARC-Type: other", IMPOSTOR),
         (2, None, None),
@@ -37,11 +37,13 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, archi
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
         archive = archive_of(rows, file_bytes=1)
     assert archive.index.select("file").distinct().count() == len(rows)
-    assert tuples(archive.read_pages(archive.index)) == [(n, url, html or "") for n, url, html in rows]
+    restored = archive.read_pages(archive.index)
+    assert tuples(restored) == [(n, url, html or "") for n, url, html in rows]
 
     read = archive.read(archive.index)
     referred = {3: 2, 4: 1}
-    assert tuples(read, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == [
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert tuples(read, *columns) == [
         (
             page_id,
             len(payload := (html or "").encode()),
@@ -54,7 +56,8 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, archi
 
 
 def test_an_index_row_points_at_one_whole_record(archive_of, tmp_path):
-    rows = [(n, f"https://a.invalid/{n}", html) for n, html in enumerate(["abc", "abc", "ab", "ab"])]
+    payloads = ["abc", "abc", "ab", "ab"]
+    rows = [(n, f"https://a.invalid/{n}", html) for n, html in enumerate(payloads)]
     moment = datetime(2024, 5, 1, tzinfo=timezone.utc)
     index = archive_of(rows, min_revisit_bytes=3, captured_at=moment).index
     texts = []
@@ -87,7 +90,8 @@ def test_only_the_selected_bytes_are_used(archive_of, tmp_path):
 
 def test_near_ranges_share_a_read_of_bounded_size():
     parts = [ByteRange(*part) for part in [(0, 10), (15, 10), (31, 10), (41, 90), (131, 500)]]
-    assert list(coalesce_ranges(parts, max_gap=5, max_read=100)) == [parts[:2], parts[2:4], parts[4:]]
+    reads = coalesce_ranges(parts, max_gap=5, max_read=100)
+    assert list(reads) == [parts[:2], parts[2:4], parts[4:]]
 
 
 def test_empty_table(archive_of):
