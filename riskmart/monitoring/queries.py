@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.monitoring import anomalies, patterns
+from riskmart.monitoring.cases import CaseBook
 from riskmart.operators.rows import latest, union_all
+from riskmart.runtime import scratch_folder
 from riskmart.sources.bank import Bank
 from riskmart.warehouse.history import client_states
 from riskmart.warehouse.turnover import client_standing, monthly_turnover
@@ -49,6 +51,15 @@ def split_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return patterns.split_payments(Bank(spark, source_dir).facts("counterparty_inn"))
 
 
+def monitoring_cases(
+    spark: SparkSession, source_dir: str, cases_dir: str | None = None
+) -> DataFrame:
+    """The alerts of all payment rules as stored cases, each with the review that answered it."""
+    bank = Bank(spark, source_dir)
+    book = CaseBook(spark, cases_dir or scratch_folder(spark, "cases"))
+    return book.refresh(bank.facts("counterparty_inn"), bank.read("past_reviews"))
+
+
 def dormant_account_wakeups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that start moving money again after at least 180 silent days."""
     return patterns.wakeups(Bank(spark, source_dir).facts())

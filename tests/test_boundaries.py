@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from riskmart import catalog
+from riskmart.monitoring.cases import CaseBook
+from riskmart.monitoring.queries import monitoring_cases
 from tests.support import account, client, payment, tax_number, tuples
 
 NOON = datetime(2024, 3, 9, 12)
@@ -15,12 +17,14 @@ FEBRUARY, MARCH = ({"extracted_at": datetime(2025, month, 1)} for month in (2, 3
 
 @pytest.fixture
 def run(spark, make_bank):
-    """Runs a query on the given tables, with clients 1 to 5 holding the accounts of those numbers."""
+    """Runs a query on the given tables, with clients 1 to 5 holding accounts 1 to 5."""
 
     def run_query(name, *columns, **tables):
         ids = range(1, 6)
         bank = make_bank(
-            bank_clients=[client(n) for n in ids], bank_accounts=[account(n, n) for n in ids], **tables
+            bank_clients=[client(n) for n in ids],
+            bank_accounts=[account(n, n) for n in ids],
+            **tables,
         )
         return tuples(catalog.queries()[name](spark, bank.folder), *columns)
 
@@ -28,7 +32,8 @@ def run(spark, make_bank):
 
 
 def paid(transaction_id, payer, time, amount, payee=99):
-    return payment(transaction_id, payer, time, amount, "OUTCOME", counterparty_inn=tax_number(payee))
+    counterparty = tax_number(payee)
+    return payment(transaction_id, payer, time, amount, "OUTCOME", counterparty_inn=counterparty)
 
 
 def test_pass_through_needs_95_to_100_percent_within_a_day_after_the_latest_receipt(run):
@@ -69,7 +74,8 @@ def test_a_double_booking_follows_its_twin_by_at_most_300_seconds(run):
     times = [NOON, NOON, NOON + step, NOON + 2 * step + TICK]
     twins = [payment(n, 1, time, 7) for n, time in enumerate(times, start=1)]
     payments = [*twins, twins[3], payment(5, 1, NOON, 7, description="")]
-    found = run("double_booked_payments", "transaction_id", "previous_id", bank_transactions=payments)
+    columns = ("transaction_id", "previous_id")
+    found = run("double_booked_payments", *columns, bank_transactions=payments)
     assert found == [(2, 1), (3, 2)]
 
 
@@ -106,12 +112,18 @@ def test_a_fact_is_stale_only_if_its_newest_version_differs_in_what_it_keeps(run
 
 
 def test_a_refresh_lists_new_clients_and_changed_labels_but_not_changed_totals(run):
-    later = [payment(5, 1, "2024-02-02", "0.01"), payment(6, 2, "2024-03-01", 5), payment(7, 3, NOON, 1)]
+    later = [
+        payment(5, 1, "2024-02-02", "0.01"),
+        payment(6, 2, "2024-03-01", 5),
+        payment(7, 3, NOON, 1),
+    ]
     assert run(
         "mart_refresh_changes",
         *("client_id_nk", "change_kind", "old_label", "new_label"),
         bank_transactions=[
-            payment(10 * n + month, n, datetime(2024, month, 1), 5) for n in (1, 2) for month in (1, 2)
+            payment(10 * n + month, n, datetime(2024, month, 1), 5)
+            for n in (1, 2)
+            for month in (1, 2)
         ],
         client_extracts=[client(6) | FEBRUARY],
         transaction_extracts=[row | FEBRUARY for row in later],
@@ -128,3 +140,29 @@ def test_bounds_count_code_points_and_round_before_comparing(run):
     staged = [{"row_id": n} | row for n, row in enumerate(values)]
     found = run("check_type_bounds", "row_id", "problem", staged_transactions=staged)
     assert found == [(1, "TOO_LONG"), (2, "OVERFLOW"), (3, "NOT_A_NUMBER")]
+
+
+def test_a_case_spans_gaps_of_30_days_and_a_rerun_doubles_nothing(spark, make_bank, tmp_path):
+    times = [NOON, NOON + timedelta(days=30), NOON + timedelta(days=60) + TICK]
+    # Made-up replies: one too early, one unclear, and two that tie.
+    replies = [(times[1] - TICK, "Да"), (times[1], "Данные"), (times[1], "Нет"), (times[1], "Да")]
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1)],
+        bank_transactions=[
+            row
+            for n, time in enumerate(times)
+            for row in (payment(10 + n, 1, time - TICK, 100), paid(n, 1, time, 100))
+        ],
+        past_reviews=[
+            {"review_id": n, "client_id": 1, "reviewed_at": time, "reply": reply}
+            for n, (time, reply) in enumerate(replies)
+        ],
+    )
+    for _ in range(2):
+        assert tuples(monitoring_cases(spark, bank.folder, str(tmp_path))) == [
+            (1, times[0], times[1], 2, 200, 0, 2, 0, 2, "NO"),
+            (1, times[2], times[2], 1, 100, 0, 1, 0, None, None),
+        ]
+    evidence = CaseBook(spark, str(tmp_path)).evidence.read()
+    assert tuples(evidence, "transaction_id", "opened_at") == [(0, NOON), (1, NOON), (2, times[2])]
