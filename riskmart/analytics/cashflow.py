@@ -1,10 +1,13 @@
-"""Where the money goes: subtotals, daily balances and dependence on counterparties."""
+"""Where the money goes: subtotals, daily balances, main counterparties and fixed payments."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.functions.clock import month_start
 from riskmart.functions.money import INCOME, OUTCOME, as_total, share, total
 from riskmart.sources.bank import HAS_KNOWN_TYPE
 
@@ -86,3 +89,28 @@ def counterparty_dependence(facts: DataFrame) -> DataFrame:
             share("sum(power(traded, 2))", "power(sum(traded), 2)").alias("concentration"),
         )
     )
+
+
+def recurring_series(facts: DataFrame, last_month: date, min_months: int = 3) -> DataFrame:
+    """The runs of consecutive months in which a client paid or got one sum with one counterparty.
+
+    A series ``has_ended`` if it stops before ``last_month``. Payments are counted per month first,
+    so the calendar bounds the window.
+    """
+    keys = ["client_id", "transaction_type", "counterparty_inn", "currency", "amount"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("month"))
+    return (
+        facts.where("amount > 0 AND counterparty_inn IS NOT NULL")
+        .groupBy(*keys, month_start("transaction_date").alias("month"))
+        .count()
+        .withColumn("series", F.add_months("month", -place))
+        .groupBy(*keys, "series")
+        .agg(
+            F.expr("min(month) AS first_month"),
+            F.expr("max(month) AS last_month"),
+            F.expr("int(count(*)) AS months"),
+            F.expr("sum(count) AS payments"),
+        )
+        .where(F.col("months") >= min_months)
+        .selectExpr("* EXCEPT (series)", f"last_month < DATE '{last_month}' AS has_ended")
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.analytics import cashflow, credit, estimates, trends
+from riskmart.analytics import cashflow, credit, drift, estimates, trends
 from riskmart.sources.bank import CORE_COLUMNS, Bank
 from riskmart.warehouse.turnover import monthly_turnover
 
@@ -25,6 +27,13 @@ def profile_backfill(spark: SparkSession, source_dir: str, year: int = 2024) ->
     return trends.month_end_profiles(monthly_turnover(bank.facts()), bank.clients, year)
 
 
+def risk_feature_drift(
+    spark: SparkSession, source_dir: str, baseline: date = date(2024, 1, 31)
+) -> DataFrame:
+    """How far the mart's features have shifted since a month-end, to tell when to review models."""
+    return drift.stability_indexes(profile_backfill(spark, source_dir, baseline.year), baseline)
+
+
 def trend_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often one income-trend label is followed by another, per industry."""
     bank = Bank(spark, source_dir)
@@ -48,6 +57,14 @@ def counterparty_concentration(spark: SparkSession, source_dir: str) -> DataFram
     return cashflow.counterparty_dependence(Bank(spark, source_dir).facts("counterparty_inn"))
 
 
+def recurring_payment_series(
+    spark: SparkSession, source_dir: str, last_month: date = date(2024, 12, 1)
+) -> DataFrame:
+    """Each client's fixed monthly receipts and obligations, and which of them have broken off."""
+    facts = Bank(spark, source_dir).facts("counterparty_inn", "currency")
+    return cashflow.recurring_series(facts, last_month)
+
+
 def credit_application_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each loan request with the client's cash flow and anomaly flag at request time."""
     bank = Bank(spark, source_dir)

@@ -145,6 +145,14 @@ def awkward_tables(seed=1):
 
     resendable = pick.sample(payments, 200) + [some_payment(next(ids)) for _ in range(100)]
 
+    # Standing orders: a series of four months, one too short, and one that is still running.
+    payments += [
+        payment(next(ids), account_ids[3], datetime(2024, month, 5), 70, counterparty_inn="0")
+        | {"currency": currency}
+        for month in (1, 2, 2, 3, 4, 6, 7, 10, 11, 12)
+        for currency in ("RUB", None)
+    ]
+
     def with_copies(rows):
         copied = rows + pick.choices(rows, k=len(rows) // 8)
         return pick.sample(copied, len(copied))
