@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart import catalog
 from riskmart.plans.end_to_end import build_warehouse, publish_marts
-from riskmart.plans.loading import run_loads
+from riskmart.plans.loading import compact_facts, run_loads
 from riskmart.quality import admission
 from riskmart.review.chat import DryRunModel, HostedModel
 from riskmart.review.inference import review_flagged, review_shortlist
@@ -93,6 +93,12 @@ def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.runs.read().orderBy("run_no")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the fact files of the months with new facts, and print the folders no longer needed."""
+    for folder in compact_facts(_created_warehouse(spark, args)):
+        print(folder)
+
+
 def review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask a chat model about a warehouse's flagged clients and store its replies."""
     model = HostedModel(*args.model, args.key_variable) if args.model else DryRunModel()
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add(update, "source", "warehouse")
+    add(compact, "warehouse", returns_rows=False)
 
     command = add(review, "warehouse")
     model = command.add_mutually_exclusive_group(required=True)

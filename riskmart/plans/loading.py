@@ -44,7 +44,8 @@ def finished_runs(warehouse: Warehouse) -> int:
 def _offered_payments(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFrame, str | None]:
     """The delivered and the waiting payments, and the column that ranks a payment's versions."""
     taken_at = time_literal(delivery.extracted_at)
-    delivered = delivery.read("transactions").select(*PAYMENT_COLUMNS, taken_at.alias("extracted_at"))
+    payments = delivery.read("transactions")
+    delivered = payments.select(*PAYMENT_COLUMNS, taken_at.alias("extracted_at"))
     if not warehouse.rejected.commits():
         return delivered, None
     # A delivered version replaces a waiting one, unless that came from a later extract.

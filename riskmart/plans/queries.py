@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.plans.end_to_end import build_warehouse
-from riskmart.plans.loading import merge_new_runs, run_load, run_loads, scratch_warehouse
+from riskmart.plans.loading import (
+    compact_facts,
+    merge_new_runs,
+    run_load,
+    run_loads,
+    scratch_warehouse,
+)
 from riskmart.sources.bank import Bank
-from riskmart.warehouse.audits import restatements
+from riskmart.warehouse.audits import month_totals, restatements
 from riskmart.warehouse.deliveries import all_deliveries, extracts
 from riskmart.warehouse.layers import MART, Warehouse
 from riskmart.warehouse.mart import profile_changes, refresh_mart
@@ -67,6 +73,16 @@ def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.runs.read()
 
 
+def fact_table_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly control totals of a fact table that is compacted before and after its last load."""
+    warehouse, deliveries = Warehouse.scratch(spark), all_deliveries(Bank(spark, source_dir))
+    for due in (deliveries[:-1], deliveries):
+        run_loads(warehouse, due)
+        compact_facts(warehouse)
+    run_loads(warehouse, deliveries)
+    return month_totals(warehouse.facts.read())
+
+
 def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the nine relations published by a build from nothing."""
     target = Warehouse.scratch(spark)

@@ -32,6 +32,18 @@ def reconcile(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy(*year_and_month("transaction_date"), "currency").agg(*measures)
 
 
+def month_totals(facts: DataFrame) -> DataFrame:
+    """Control totals of the stored facts for each month."""
+    return facts.groupBy("month_start").agg(
+        F.expr("count(*) AS fact_count"),
+        F.expr("count(DISTINCT client_sk) AS client_count"),
+        total("amount_rub").alias("amount_total"),
+        F.expr("coalesce(sum(length(description)), 0) AS description_length"),
+        F.expr("count(DISTINCT run_no) AS run_count"),
+        F.expr("max(run_no) AS last_run_no"),
+    )
+
+
 def stale_facts(facts: DataFrame, extracts: DataFrame) -> DataFrame:
     """The facts whose latest resent version differs from them, with the columns that differ."""
     kept = ", ".join(f"{value} AS {name}" for name, value in _COMPARED.items())

@@ -25,8 +25,8 @@ EXTRACTED = {"clients": "client_extracts", "transactions": "transaction_extracts
 class Delivery:
     """Source rows as of ``load_time``. ``read`` returns them by operational table name.
 
-    ``files`` is a digest of the files that hold an extract's rows. When one more arrives, even after
-    later extracts, the extract is a new delivery and is offered to the load again.
+    ``files`` is a digest of the files that hold an extract's rows. When one more arrives, even
+    after later extracts, the extract is a new delivery and is offered to the load again.
     """
 
     kind: str

@@ -17,7 +17,7 @@ def test_generate_build_and_review(spark, tmp_path, warehouse):
     assert tuples(spark.read.parquet(replies), "model", "status") == [("dry-run", "OK")] * 3
 
 
-def test_update_loads_the_extracts(spark, awkward, tmp_path, warehouse):
+def test_update_loads_the_extracts(spark, awkward, tmp_path, warehouse, capsys):
     target = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
     folders = ["--source", awkward.folder, *target]
     main(["build", *folders, "--load-time", "2025-01-01"])
@@ -25,6 +25,10 @@ def test_update_loads_the_extracts(spark, awkward, tmp_path, warehouse):
     log = spark.read.parquet(str(tmp_path / "log"))
     assert_same_rows(log, expected(awkward.folder, "load_run_log"))
 
+    capsys.readouterr()
+    main(["compact", *target])
+    assert len(capsys.readouterr().out.splitlines()) == log.count()
+
 
 def test_loaded_dumped_and_admitted_payments_reach_the_facts(make_bank, tmp_path, warehouse):
     bank = make_bank(
