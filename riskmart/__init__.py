@@ -1,3 +1,3 @@
 """A payment warehouse and client-risk toolkit for Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

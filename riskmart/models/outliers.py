@@ -120,8 +120,9 @@ def surprise_scores(facts: DataFrame) -> DataFrame:
 
     unusual = materialize(_habit_surprises(payments).where("surprise > 0"))
     by_habit = (f"max(surprise) FILTER (WHERE habit = '{h}') AS {h}_surprise" for h in HABITS)
+    keys = ["client_id", "habit", "value"]
     found = (
-        skew_join(_habits(payments), unusual, ["client_id", "habit", "value"], spread="transaction_id")
+        skew_join(_habits(payments), unusual, keys, spread="transaction_id")
         .groupBy("transaction_id")
         .agg(*map(F.expr, by_habit))
     )

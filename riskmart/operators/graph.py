@@ -3,8 +3,8 @@
 All of them iterate until nothing changes; there is no limit on path length. A step is one join and
 one aggregation: ``skew_join`` splits the edges that leave a hub, and partial aggregation absorbs
 those that enter one. Several steps run as one query, which shuffles the edges once for all of them,
-and then the state is written to shared storage. Once only a few nodes of a large graph still change,
-steps visit just their neighbours and write just the changes.
+and then the state is written to shared storage. Once only a few nodes of a large graph still
+change, steps visit just their neighbours and write just the changes.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def _few_changes(edges: DataFrame) -> int:
-    """Up to how many changed nodes to follow singly; a small graph is cheaper to pass over whole."""
+    """How many changed nodes are worth following singly; in a small graph, none."""
     return 0 if fits_broadcast(edges) else edges.count() // EDGES_PER_SPARSE_CHANGE
 
 
@@ -85,8 +85,9 @@ def _follow_changes(
     while True:
         with scratch_scope(state.sparkSession):
             changed = recent.where("pending").drop("pending")
-            offers = materialize(offers_after(changed, values_of)).selectExpr("*", "true AS pending")
-            taken = _least([offers, values_of(offers)]).where("pending")
+            offers = materialize(offers_after(changed, values_of))
+            offered = offers.withColumn("pending", F.lit(True))
+            taken = _least([offered, values_of(offers)]).where("pending")
             recent = loop.save(_least([taken, recent.select("node", "value", settled)]))
         pending, touched = recent.selectExpr("count_if(pending)", "count(*)").first()
         if not pending or touched > 4 * few:

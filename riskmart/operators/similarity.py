@@ -71,10 +71,10 @@ def _signatures(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFr
             "size",
             "band",
             "classes",
-            F.expr("IF(classes = 0, reach, pmod(xxhash64(item), classes))"),
+            F.expr("IF(classes = 0, reach, pmod(xxhash64(item), classes)) AS class"),
         )
         .agg(F.expr("sort_array(collect_list(struct(reach, item))) AS items"))
-        .selectExpr("set_id", "size", "band", "classes", "items", "posexplode(items) AS (at, rarer)")
+        .selectExpr("*", "posexplode(items) AS (at, rarer)")
         .selectExpr("*", "explode(IF(classes = 0, items, slice(items, 1, at))) AS commoner")
         .selectExpr(
             "xxhash64(band, rarer.item, commoner.item) AS signature",

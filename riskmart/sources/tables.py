@@ -90,7 +90,7 @@ class Table:
         return f"{COMMIT_COLUMN} IN ({names})" if names else "false"
 
     def labels(self) -> set[str]:
-        """The labels of all finished writes since the last reset, even if their folders are gone."""
+        """The labels of the finished writes since the last reset, also of those cleaned away."""
         found = set()
         for commit in reversed(self.commits()):
             found.add(commit.label)
@@ -301,10 +301,11 @@ class MonthlyTable(AppendTable):
         return dict(reversed(live.items()))
 
     def _written_form(self, rows: DataFrame) -> Relation:
-        return self.relation.with_columns(**{c: kind for c, kind in rows.dtypes if c == ASIDE_COLUMN})
+        aside = {name: kind for name, kind in rows.dtypes if name == ASIDE_COLUMN}
+        return self.relation.with_columns(**aside)
 
     def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
-        """An append shuffles nothing, at the price of a file per task and month until it is merged."""
+        """An append shuffles nothing, so it leaves a file per task and month until merged."""
         rows = self._written_form(rows).conform(rows)
         if kind == _MERGED:
             rows = rows.repartitionByRange(*self.order, self.relation.key)

@@ -179,7 +179,7 @@ def test_an_update_verifies_its_new_facts_against_the_old_ones(warehouse, small_
     publish_marts(warehouse)
     again = warehouse.facts.read().selectExpr("* EXCEPT (fact_id)", "fact_id + 1 AS fact_id")
     warehouse.facts.append(again)
-    with pytest.raises(ConstraintViolation, match="^unique fact_transactions.transaction_id_nk: 1$"):
+    with pytest.raises(ConstraintViolation, match=r"^unique \w+\.transaction_id_nk: 1$"):
         publish_marts(warehouse)
 
 

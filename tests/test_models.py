@@ -213,7 +213,8 @@ def test_topics_separate_payment_purposes(spark, make_bank):
 
 
 def test_every_payment_with_a_word_gets_a_topic(spark, make_bank):
-    rare_words = ["сл" + "".join(letters) for letters in product("абвгдежзиклмнопрстуфхцч", repeat=3)]
+    endings = product("абвгдежзиклмнопрстуфхцч", repeat=3)
+    rare_words = ["сл" + "".join(ending) for ending in endings]
     texts = [*rare_words, *["НДС"] * 500]
     bank = make_bank(
         bank_clients=[client(1)],

@@ -167,7 +167,7 @@ def test_similarity_join_finds_exactly_the_qualifying_pairs(spark, many_slices,
 def test_similarity_join_is_exact_from_single_items_to_large_sets(spark):
     pick, threshold = random.Random(5), Fraction(2, 5)
     sizes = [size for size in (1, 2, 3, 7, 15, 31, 70, 130) for _ in range(12)]
-    sets = [set(pick.sample(range(2 * size), pick.randint(size // 2 + 1, 2 * size))) for size in sizes]
+    sets = [set(pick.sample(range(2 * n), pick.randint(n // 2 + 1, 2 * n))) for n in sizes]
     members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
     found = similar_sets(spark.createDataFrame(members, "set_id int, item int"), threshold)
     assert tuples(found, "set_a", "set_b") == [

@@ -71,9 +71,11 @@ def test_only_months_with_new_rows_are_compacted(spark, tmp_path):
     table.compact()
     table.compact()
     table.append(rows(), "last")
-    assert table.live_parts() == [january, f"commit_id={table.commits()[4].name}/month_start=2024-02-01"]
+    february = f"commit_id={table.commits()[4].name}/month_start=2024-02-01"
+    assert table.live_parts() == [january, february]
 
-    cleaned = MonthlyTable(spark, copy_without_unused(table.path, tmp_path / "copy", table), ITEMS, "id")
+    copy = copy_without_unused(table.path, tmp_path / "copy", table)
+    cleaned = MonthlyTable(spark, copy, ITEMS, order="id")
     assert tuples(cleaned.read(), "id") == [(1,), (2,), (3,)]
     assert cleaned.labels() == {"first", "second", "empty", "last"}
     assert cleaned.last_key("id") == 3
