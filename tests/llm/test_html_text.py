@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from riskmart.llm.html_blocks import flatten
@@ -60,6 +62,18 @@ def test_articles_are_found_in_unseen_layouts(spark, tree):
     assert {page_id: row["text"] for page_id, row in extracted.items()} == wanted
 
 
+def test_no_neighbour_costs_an_article_one_of_its_blocks(spark, tree):
+    texts = ["a", "a few words", "many words " * 40]
+    blocks = [f"<{tag}>{text}</{tag}>" for tag in ("p", "h2", "div") for text in texts]
+    around = ["", f"<nav>{LINKS}</nav>", *(f"<aside>{text}</aside>" for text in texts)]
+    pages = [
+        f"{before}<{tag}>{block}</{tag}>{after}"
+        for before, tag, block, after in product(around, ["main", "article"], blocks, around)
+    ]
+    extracted = extract_main_text(table(spark, PAGES, [(0, None, page) for page in pages]), tree)
+    assert extracted.where("text = ''").isEmpty()
+
+
 def test_the_tree_follows_its_labels(spark):
     labelled = spark.createDataFrame(
         [("<p>keep<p>drop these words<p>also<p>and drop these", "keep\nalso"), (None, None)],
