@@ -46,6 +46,10 @@ _DOCUMENT_WEIGHT = 400
 # Every tile of a large family is compared with this many of its most central members.
 _PIVOTS = 8
 
+# The 64-bit words of a mask with one bit for each set of a party, which is about one block.
+_MASK = [f"mask_{word}" for word in range(4)]
+_PARTY_SIZE = 64 * len(_MASK)
+
 
 def _profile(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     sets = shingle_sets(batch["text"], similarity.width)
@@ -251,28 +255,48 @@ def _connect(seated: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(map_groups(seated, "tile", connect, schema))
 
 
+def _blocks(contacts: DataFrame, tile_weight: int) -> DataFrame:
+    """Pack each ``group`` into ``block``s, and give each set its bit in a ``party``."""
+    sets = contacts.groupBy("group", "doc_id", "weight").agg(F.expr("max(probes) AS probes"))
+    place = F.row_number().over(Window.partitionBy("tile").orderBy(F.desc("probes"), "doc_id")) - 1
+    bits = (
+        f"IF(place % {_PARTY_SIZE} DIV 64 = {word}, shiftleft(1L, place % 64), 0) AS {name}"
+        for word, name in enumerate(_MASK)
+    )
+    party = f"xxhash64(tile, place DIV {_PARTY_SIZE}) AS party"
+    return materialize(
+        _deal(sets, tile_weight)
+        .withColumn("place", place)
+        .selectExpr("doc_id", "weight", "tile AS block", party, *bits)
+    )
+
+
 def _visits(contacts: DataFrame, texts: DataFrame, tile_weight: int) -> DataFrame:
-    """Seat each probing set with the entries of its lists that are in another ``component``.
+    """Seat each probing set with the entries of its lists, unless all share a ``component``.
 
-    Entries are packed into blocks by their ``group``, and a probing set visits blocks, so the rows
-    here number far fewer than the candidate pairs.
+    A list joins parties to blocks, not sets to sets. A bit mask says which sets of the party read
+    the list, so the many lists that lead to one block add up to one visit without being expanded.
     """
-    entries = contacts.where("NOT probes")
-    blocks = _deal(entries.select("group", "doc_id", "weight").distinct(), tile_weight)
-    blocks = materialize(blocks.selectExpr("tile AS group", "doc_id"))
-    listed = (
-        entries.drop("group")
-        .join(blocks, "doc_id")
-        .groupBy("list", "group")
-        .agg(F.expr("min(component) AS lowest"), F.expr("max(component) AS highest"))
+    blocks = _blocks(contacts, tile_weight)
+    placed = contacts.select("list", "doc_id", "probes", "component").join(blocks, "doc_id")
+    only_component = F.expr("IF(min(component) = max(component), min(component), NULL)")
+    listed = placed.where("NOT probes").groupBy("list", "block").agg(only_component.alias("theirs"))
+    reading = (
+        placed.where("probes")
+        .groupBy("list", "party")
+        .agg(only_component.alias("ours"), *(F.bit_or(word).alias(word) for word in _MASK))
+    )
+    trips = (
+        skew_join(reading, listed, "list", spread="party")
+        .where("(ours = theirs) IS NOT TRUE")
+        .groupBy("party", F.expr("block AS group"))
+        .agg(*(F.bit_or(word).alias(f"going_{word}") for word in _MASK))
     )
+    goes = " OR ".join(f"going_{word} & {word} != 0" for word in _MASK)
     visitors = materialize(
-        skew_join(contacts.where("probes").drop("group"), listed, "list", spread="doc_id")
-        .where("component != lowest OR component != highest")
-        .select("group", "doc_id", "weight")
-        .distinct()
+        trips.join(blocks, "party").where(goes).select("group", "doc_id", "weight")
     )
-    return _seat(_deal(visitors, tile_weight), blocks, texts)
+    return _seat(_deal(visitors, tile_weight), blocks.withColumnRenamed("block", "group"), texts)
 
 
 def _unsettled(contacts: DataFrame, documents: DataFrame, tile_weight: int) -> DataFrame:

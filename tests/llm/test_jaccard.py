@@ -102,6 +102,20 @@ def test_allocation_passes_over_the_long_lists_of_boilerplate(spark):
     assert jaccard._probes(index).isEmpty()
 
 
+def test_exactly_the_readers_of_a_list_visit_its_entries(spark):
+    # Of 600 sets in one block, every seventh reads the list in which set 600 is entered.
+    contacts = spark.range(601).selectExpr(
+        "IF(id % 7 = 0 OR id = 600, 1, 2) AS list",
+        "id AS doc_id",
+        "id < 600 AS probes",
+        "id AS component",
+        "id DIV 600 AS group",
+        "1 AS weight",
+    )
+    seats = jaccard._visits(contacts, contacts.select("doc_id"), tile_weight=1000)
+    assert tuples(seats, "doc_id") == [(doc_id,) for doc_id in (*range(0, 600, 7), 600)]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(7, "a b c"), (7, "a b c"), (-3, "A B C"), (None, "a b c"), (9, "alone"), (9, "alone")]
     assert tuples(similar_groups(table(spark, DOCUMENTS, rows)), "doc_id", "component_id") == [
