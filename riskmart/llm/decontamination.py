@@ -1,9 +1,10 @@
 """Finds benchmark items in documents, also with other numbers, names and units. Spark SQL only.
 
-"Tom runs 5 km" and "Aisha runs 12 miles" share the template "<name> runs <number> <unit>". Windows
-of templates are hashed and joined, windows that line up form an occurrence of an item, and the
-occurrence counts if it fills the item's slots consistently. The plain words are joined as well, so
-a copy in another case, where names cannot be told from other words, is still found.
+"Tom runs 5 km" and "Mary Ann runs twelve miles" share the template "<name> runs <number> <unit>".
+Windows of templates are hashed and joined, windows that line up form an occurrence of an item, and
+the occurrence counts if it fills the item's slots consistently. Every text is also read *verbatim*,
+as a template without slots, so a copy in another case, where names cannot be told from other words,
+is still found.
 """
 
 from __future__ import annotations
@@ -14,9 +15,14 @@ from pyspark.sql import functions as F
 from riskmart.runtime import materialize
 
 # A word, one kana or ideograph, a number with its separators, or a percent or currency sign.
-TOKEN = (
-    r"[\p{L}\p{M}&&[^぀-鿿]]++|[぀-鿿]|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥₽]"
-)
+LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
+TOKEN = LETTER + r"++|[぀-鿿]|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥₽]"
+
+# Numbers that are written as one word or as a hyphenated pair.
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = ["zero", *ONES, *TEENS, *TENS, *(f"{ten}-{one}" for ten in TENS for one in ONES)]
 
 # Units of length, mass, volume, time, money and proportion.
 UNITS = """
@@ -34,44 +40,62 @@ OPENERS = """
     there these they this to was we what when where which while who why with you
 """.split()
 
+# Pronouns change along with the names, so a template has the first of them for all.
+PRONOUNS = "they them their theirs themselves he him his himself she her hers herself".split()
+
 # The hashes of this many benchmark windows make a broadcast table of at most about 130 MB.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 
+def _template_token() -> str:
+    """Like ``TOKEN``, but a name of up to four words or a hyphenated number is one token."""
+    capitalised, joint = rf"\p{{Lu}}{LETTER}*+", "[ '’-]"
+    no_name = "|".join(OPENERS + ONES + TEENS + TENS)
+    name = (
+        rf"(?={capitalised}{joint}\p{{Lu}})(?!(?i:{no_name}){joint})"
+        rf"{capitalised}(?:{joint}{capitalised}){{1,3}}"
+    )
+    number = rf"(?=[A-Za-z]++-)(?i:(?:{'|'.join(TENS)})-(?:{'|'.join(ONES)}))(?!{LETTER})"
+    return f"{name}|{number}|{TOKEN}"
+
+
 def _placeholder(token: Column, word: Column) -> Column:
     """What stands for a token in a template; ``word`` is the token in lower case."""
     initial = F.substring(token, 1, 1)
     return (
-        F.when(initial.between("0", "9"), "<number>")
+        F.when(initial.between("0", "9") | word.isin(NUMBER_WORDS), "<number>")
         .when(word.isin(UNITS), "<unit>")
+        .when(word.isin(PRONOUNS), PRONOUNS[0])
         .when(~word.startswith(initial) & ~word.isin(OPENERS), "<name>")
         .otherwise(word)
     )
 
 
 def canonicalise(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, the lower-case ``words`` of each ``text``, and its ``template`` of equal length."""
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+    """``key``, and each ``text``'s ``template`` with the ``words`` that its tokens stand for.
+
+    ``plain`` lists the text's single words. Everything is in lower case.
+    """
+    text = F.coalesce("text", F.lit(""))
+    plain = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    tokens = F.regexp_extract_all(text, F.lit(_template_token()), 0)
     return (
-        rows.select(key, tokens.alias("tokens"))
-        .select(key, "tokens", F.transform("tokens", lambda token: F.lower(token)).alias("words"))
-        .select(key, "words", F.zip_with("tokens", "words", _placeholder).alias("template"))
+        rows.select(key, plain.alias("plain"), tokens.alias("tokens"))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("template", F.zip_with("tokens", "words", _placeholder))
+        .drop("tokens")
     )
 
 
 def _windows(canonical: DataFrame, width: int) -> DataFrame:
-    """Each window's ``start`` with the ``hash`` of its words and, if it has slots, its template."""
-    plain, templated = (
-        F.xxhash64(*(F.expr(f"{tokens}[start + {k}]") for k in range(width)))
-        for tokens in ("words", "template")
+    """The ``start`` and ``hash`` of each window, in the ``verbatim`` reading and the other."""
+    readings = canonical.selectExpr("*", "explode(array(true, false)) AS verbatim").withColumns(
+        {name: F.expr(f"IF(verbatim, plain, {name})") for name in ("words", "template")}
     )
     starts = f"IF(size(words) < {width}, NULL, sequence(0, size(words) - {width}))"
-    return (
-        canonical.selectExpr("*", f"explode({starts}) AS start")
-        .select("*", plain.alias("plain"), templated.alias("templated"))
-        .selectExpr(
-            "*", "explode(IF(plain = templated, array(plain), array(plain, templated))) AS hash"
-        )
+    window = (F.expr(f"template[start + {k}]") for k in range(width))
+    return readings.selectExpr("* EXCEPT (plain)", f"explode({starts}) AS start").withColumn(
+        "hash", F.xxhash64("verbatim", *window)
     )
 
 
@@ -82,10 +106,11 @@ def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> Dat
     literals = " + ".join(f"int(template[start + {k}] NOT LIKE '<%')" for k in range(width))
     return (
         _windows(canonicalise(keyed, "item"), width)
-        .where(f"hash = plain OR {literals} >= {min_literals}")
+        .where(f"verbatim OR {literals} >= {min_literals}")
         .selectExpr(
             "hash",
             "item",
+            "verbatim",
             "size(words) AS item_length",
             "start AS item_start",
             f"slice(words, start + 1, {width}) AS item_words",
@@ -108,11 +133,12 @@ def _aligned_tokens(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
             f"slice(template, start + 1, {width}) AS template",
         )
         .join(index, "hash")
-        .where("words = item_words OR template = item_template")
+        .where("template = item_template")
         .selectExpr("*", "posexplode(item_words) AS (k, original)")
         .selectExpr(
             "doc_id",
             "item",
+            "verbatim",
             "item_length",
             "start - item_start AS shift",
             "item_start + k AS position",
@@ -133,6 +159,7 @@ def find_occurrences(
     tokens matched and ``n_changed`` the slot values replaced. ``consistency`` is 1 when equal slot
     values stay equal and different names stay different, and falls with each value that does not.
     A template window needs ``min_literals`` ordinary words. Equal items count as the first of them.
+    A copy is listed once for each reading that finds it, ``verbatim`` or not.
     """
     index = materialize(_benchmark_index(benchmark, width, min_literals))
 
@@ -145,7 +172,7 @@ def find_occurrences(
     clashes = f"greatest({split_values}, {merged_names})"
     return (
         _aligned_tokens(docs, index, width)
-        .groupBy("doc_id", "item", "item_length", "shift")
+        .groupBy("doc_id", "item", "verbatim", "item_length", "shift")
         .agg(
             F.expr("collect_set(position) AS positions"),
             F.expr(f"{distinct(pair, 'original != found')} AS n_changed"),
@@ -166,18 +193,21 @@ def flag_contaminated(
     """Per row of ``docs``: ``contaminated``, ``item_ids``, ``n_tokens`` and ``reparameterised``.
 
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. A document
-    holds an item when its consistent occurrences cover ``min_tokens`` of the item's tokens, or all
-    of a shorter item. Null and empty texts, and those shorter than one window, match nothing on
-    either side. Rows that share an id share a verdict, and a row without an id is never flagged.
-    An item without an id flags documents but is not listed in ``item_ids``.
+    holds an item when the consistent occurrences of either reading cover ``min_tokens`` of the
+    item's tokens, or all of a shorter item. Null and empty texts, and those shorter than one
+    window, match nothing on either side. Rows that share an id share a verdict, and a row without
+    an id is never flagged. An item without an id flags documents but is not listed in ``item_ids``.
     """
+    reading = ("doc_id", "item", "verbatim", "item_length")
     leaks = (
         find_occurrences(docs, benchmark, width, min_literals)
         .where(F.col("consistency") >= min_consistency)
-        .selectExpr("doc_id", "item", "item_length", "n_changed", "explode(positions) AS position")
-        .groupBy("doc_id", "item", "item_length")
+        .selectExpr(*reading, "n_changed", "explode(positions) AS position")
+        .groupBy(*reading)
         .agg(F.expr("size(collect_set(position)) AS n_tokens"), F.expr("max(n_changed) AS changed"))
         .where(f"n_tokens >= least({min_tokens}, item_length)")
+        .groupBy("doc_id", "item")
+        .agg(F.expr("max(n_tokens) AS n_tokens"), F.expr("max(changed) AS changed"))
         .groupBy("doc_id")
         .agg(
             F.expr("sort_array(collect_set(item.id)) AS item_ids"),

@@ -21,6 +21,36 @@ def test_numbers_names_and_units_become_typed_placeholders(spark):
     )
 
 
+def test_long_names_and_written_numbers_take_one_slot(spark):
+    text = "If Mary Ann O'Neil gives Jean-Luc twenty-five of her well-worn hats. Ten Danes ask Bo."
+    row = canonicalise(documents(spark, [text]), "doc_id").first()
+    assert " ".join(row.template) == (
+        "if <name> gives <name> <number> of they well worn hats <number> <name> ask <name>"
+    )
+    assert row.words[1:5] == ["mary ann o'neil", "gives", "jean-luc", "twenty-five"]
+
+
+def test_variants_with_longer_names_written_numbers_and_other_pronouns_are_flagged(spark):
+    question = "{0} has {1} pears and gives {2} of {3} pears to {4}. How many does {5} have left?"
+    cases = [
+        (question.format("Mary Ann", "forty-two", "six", "her", "Jean-Luc", "Mary Ann"), True),
+        (question.format("Eva", 9, 3, "her", "Tom Smith", "Eva"), True),
+        (question.format("Mary Ann", 9, 3, "her", "Jean-Luc", "Mary Lou"), False),
+        (question.format("Mary Ann", "many", "some", "the", "charity", "Mary Ann"), False),
+    ]
+    benchmark = table(spark, BENCHMARK, [(1, question.format("Tom", 9, 3, "his", "Eva", "Tom"))])
+    flagged = flag_contaminated(documents(spark, [text for text, _ in cases]), benchmark)
+    assert tuples(flagged, "doc_id", "contaminated", "reparameterised") == [
+        (n, found, found) for n, (_, found) in enumerate(cases)
+    ]
+
+
+def test_an_inconsistent_ending_does_not_hide_a_verbatim_excerpt(spark):
+    docs = documents(spark, [QUESTION.format("Tom", 5, "km", "Eva", "Tom", 2, "Omar")])
+    flagged = flag_contaminated(docs, table(spark, BENCHMARK, [(1, ORIGINAL)]))
+    assert tuples(flagged, "contaminated", "n_tokens", "reparameterised") == [(True, 25, False)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_WINDOWS])
 def test_copies_and_consistent_variants_are_flagged(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
