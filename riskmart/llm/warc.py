@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own, and the index holds its file, offset, length, URL and
 digest. Selecting records is a query on the index; only the selected bytes are then read, in file
-order, with neighbouring records joined into one request.
+order, with neighbouring records joined into one request. Files that a crawler has written are
+scanned once to build the same index.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import groupby
@@ -18,6 +21,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +45,26 @@ RECORD_SCHEMA = (
 # Records in the same stretch of a file are read by the same task.
 STRETCH_BYTES = 16 << 20
 
+# A scan fails on a larger gzip member, which is most likely a file that was compressed as a whole.
+MAX_RECORD_BYTES = 256 << 20
+
+_SCAN_BYTES = 64 << 10
+_SCAN_ROWS = 10_000
+_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})")
+_NO_ID = "none"
+
+
+class Record(NamedTuple):
+    """A row of ``RECORD_SCHEMA``."""
+
+    page_id: int | None
+    url: str
+    record_type: str
+    refers_to: int | None
+    payload_digest: str | None
+    payload_bytes: int | None
+    payload: bytes | None
+
 
 class ByteRange(NamedTuple):
     offset: int
@@ -65,9 +89,10 @@ def _message(first_line: str, fields: dict[str, object], body: bytes) -> bytes:
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields, with their names in lower case, and all that follows them."""
     head, _, rest = message.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
 
 
 def _record(page: dict, digest: str, date: str) -> bytes:
@@ -83,7 +108,7 @@ def _record(page: dict, digest: str, date: str) -> bytes:
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"] or "about:blank", safe="!#$%&'()*+,/:;=?@[]"),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "Page-ID": page["page_id"],
+        "Page-ID": _NO_ID if page["page_id"] is None else page["page_id"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -132,17 +157,65 @@ def coalesce_ranges(
         yield read
 
 
-def _parse(member: bytes) -> tuple:
-    fields, block = _split_message(gzip.decompress(member))
-    http, payload = _split_message(block)
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if kind == "response" and payload_digest(payload) != digest:
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
-    )
-    url, size = fields["WARC-Target-URI"], int(http["Content-Length"])
-    return page_id, url, kind, refers_to, digest, size, payload if kind == "response" else None
+def _page_id(stated: str | None, record_id: str | None) -> int | None:
+    """The id that a record states; a crawler's record gets a 63-bit hash of its record id."""
+    if stated:
+        return None if stated == _NO_ID else int(stated)
+    return xxhash.xxh3_64_intdigest(record_id.encode()) >> 1 if record_id else None
+
+
+def _parse(record: bytes) -> Record | None:
+    """An unpacked response or revisit; None for the kinds of record that hold no page."""
+    fields, rest = _split_message(record)
+    kind, end = fields["warc-type"], int(fields["content-length"])
+    if len(rest) < end or rest[end:].strip():
+        raise ValueError(f"record {fields['warc-record-id']} is not one whole gzip member")
+    if kind not in ("response", "revisit"):
+        return None
+    http, payload = _split_message(rest[:end])
+    page_id = _page_id(fields.get("page-id"), fields["warc-record-id"])
+    url = fields["warc-target-uri"].strip("<>")
+    stated = _SHA1.fullmatch(fields.get("warc-payload-digest", ""))
+    if kind == "revisit":
+        refers_to = _page_id(fields.get("refers-to-page-id"), fields.get("warc-refers-to"))
+        size = int(length) if (length := http.get("content-length", "")).isdecimal() else None
+        return Record(page_id, url, kind, refers_to, stated[1] if stated else None, size, None)
+    digest = payload_digest(payload)
+    if stated and stated[1] != digest:
+        raise ValueError(f"record {fields['warc-record-id']} does not match its digest")
+    return Record(page_id, url, kind, None, digest, len(payload), payload)
+
+
+def _members(file: pa.NativeFile, name: str) -> Iterator[tuple[ByteRange, bytes]]:
+    """The range and the unpacked bytes of each gzip member in a stream."""
+    offset, pending = 0, b""
+    while pending := pending or file.read(_SCAN_BYTES):
+        inflater, record, length = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), 0
+        while not inflater.eof:
+            if not pending or len(record) > MAX_RECORD_BYTES:
+                raise ValueError(f"the record at byte {offset} of {name} is cut off or too large")
+            record += inflater.decompress(pending)
+            length += len(pending) - len(inflater.unused_data)
+            pending = inflater.unused_data or file.read(_SCAN_BYTES)
+        yield ByteRange(offset, length), bytes(record)
+        offset += length
+
+
+def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
+    """Stream through each ``file``, one record at a time, and yield the index rows of its pages."""
+    system, path = arrow_location(folder)
+    entries = []
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        with system.open_input_stream(f"{path}/{name}", None, buffer_size=STRETCH_BYTES) as file:
+            for place, member in _members(file, name):
+                if record := _parse(member):
+                    about = (record.page_id, record.url, record.record_type, record.refers_to)
+                    entries.append((*about, record.payload_digest, name, *place))
+                if len(entries) == _SCAN_ROWS:
+                    yield _columns(INDEX_SCHEMA, entries)
+                    entries = []
+    if entries:
+        yield _columns(INDEX_SCHEMA, entries)
 
 
 def _read_ranges(
@@ -156,8 +229,8 @@ def _read_ranges(
             for read in coalesce_ranges(records, max_gap, max_read):
                 base = read[0].offset
                 data = file.read_at(read[-1].stop - base, base)
-                rows = [_parse(data[part.offset - base : part.stop - base]) for part in read]
-                yield _columns(RECORD_SCHEMA, rows)
+                members = (data[part.offset - base : part.stop - base] for part in read)
+                yield _columns(RECORD_SCHEMA, [_parse(gzip.decompress(one)) for one in members])
 
 
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
@@ -217,6 +290,30 @@ class Archive:
                 typed, lambda rows: _write_files(rows, *options, compression_level), INDEX_SCHEMA
             ).write.parquet(self.index_folder)
 
+    def build_index(self) -> None:
+        """Index the ``*.warc.gz`` files that a crawler has left in ``records``.
+
+        Only responses and revisits are listed. A revisit that names no record refers to the first
+        response with its digest. Payloads are taken as stored, without undoing an HTTP encoding.
+        A file that is cut off, or not compressed record by record, fails the job.
+        """
+        folder = self.records_folder
+        listing = self.spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
+        files = listing.selectExpr("substring_index(path, '/', -1) AS file")
+        with staged_job(self.spark):
+            entries = materialize(
+                map_partitions(files, lambda rows: _scan_files(rows, folder), INDEX_SCHEMA)
+            )
+            responses = entries.where("record_type = 'response'")
+            revisits = entries.where("record_type = 'revisit'")
+            originals = responses.groupBy("digest").agg(F.expr("min(page_id) AS original"))
+            resolved = (
+                skew_join(revisits, originals, "digest", "left", spread="file, offset")
+                .withColumn("refers_to", F.coalesce("refers_to", "original"))
+                .drop("original")
+            )
+            responses.unionByName(resolved).write.parquet(self.index_folder)
+
     @property
     def index(self) -> DataFrame:
         return self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_folder)
@@ -243,7 +340,8 @@ class Archive:
     def read_pages(self, selected: DataFrame) -> DataFrame:
         """``page_id``, ``url`` and ``html`` of the ``selected`` index rows, revisits resolved.
 
-        Each distinct payload is read once, however many of the selected pages have it.
+        Each stored payload is read once, however many of the selected pages revisit it. A revisit
+        of a record that is not in this archive has a null ``html``.
         """
         wanted = selected.selectExpr(
             "page_id", "url", "struct(coalesce(refers_to, page_id) AS page_id, digest) AS stored_as"
@@ -257,6 +355,5 @@ class Archive:
         stored = self.read(responses).selectExpr(
             "struct(page_id, payload_digest AS digest) AS stored_as", "string(payload) AS html"
         )
-        return skew_join(wanted, materialize(stored), "stored_as", spread="page_id").drop(
-            "stored_as"
-        )
+        pages = skew_join(wanted, materialize(stored), "stored_as", "left", spread="page_id")
+        return pages.drop("stored_as")

@@ -2,11 +2,12 @@ import base64
 import gzip
 import hashlib
 import re
+import shutil
 from datetime import datetime, timezone
 
 import pytest
 
-from riskmart.llm.warc import Archive, ByteRange, coalesce_ranges
+from riskmart.llm.warc import Archive, ByteRange, coalesce_ranges, payload_digest
 from riskmart.runtime import setting
 from tests.llm.corpus import PAGES, Prose, table, with_clashing_columns
 from tests.support import records, tuples
@@ -88,6 +89,72 @@ def test_only_the_selected_bytes_are_used(archive_of, tmp_path):
         archive.read(archive.index).collect()
 
 
+def test_scanning_the_files_gives_the_index_that_was_written_with_them(spark, archive_of, tmp_path):
+    payloads = [IMPOSTOR, None, IMPOSTOR, Prose(2).text(100_000), ""]
+    rows = [(n or None, f"https://a.invalid/{n}", html) for n, html in enumerate(payloads * 2)]
+    written = archive_of(rows)
+    shutil.copytree(tmp_path / "an archive" / "records", tmp_path / "a copy" / "records")
+    scanned = Archive(spark, str(tmp_path / "a copy"))
+    scanned.build_index()
+    assert tuples(scanned.index) == tuples(written.index)
+
+
+def crawled(number, kind, payload=b"", fields=""):
+    """A record made up for the tests, with headers as loose as crawlers write them."""
+    block = b"HTTP/1.1 200 OK\r\nserver:caf\xe9\r\n\r\n" + payload
+    head = (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\n{fields}"
+        f"WARC-Target-URI: <https://a.invalid/{number}>\r\ncontent-length:{len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+@pytest.fixture
+def scanned(spark, tmp_path):
+    def scan(*files):
+        (tmp_path / "records").mkdir()
+        for number, content in enumerate(files):
+            (tmp_path / "records" / f"crawl {number}.warc.gz").write_bytes(content)
+        archive = Archive(spark, str(tmp_path))
+        archive.build_index()
+        return archive
+
+    return scan
+
+
+def test_the_files_of_a_crawler_are_indexed_and_their_revisits_resolved(scanned):
+    same, other = (f"WARC-Payload-Digest: sha1:{payload_digest(p)}\r\n" for p in (b"abc", b"x"))
+    first = [crawled(0, "warcinfo"), crawled(1, "response", b"abc"), crawled(2, "request")]
+    second = [
+        crawled(3, "revisit", fields=f"{same}WARC-Refers-To: <urn:x:1>\r\n"),
+        crawled(4, "revisit", fields=same),
+        crawled(5, "revisit", fields=other),
+    ]
+    archive = scanned(*(b"".join(map(gzip.compress, file)) for file in (first, second, [])))
+    assert tuples(archive.read_pages(archive.index), "url", "html") == [
+        (f"https://a.invalid/{number}", html)
+        for number, html in [(1, "abc"), (3, "abc"), (4, "abc"), (5, None)]
+    ]
+    assert tuples(archive.read(archive.index), "page_id") == tuples(archive.index, "page_id")
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (gzip.compress(crawled(1, "response"))[:-5], "cut off"),
+        (gzip.compress(crawled(0, "warcinfo") + crawled(1, "response")), "one whole gzip member"),
+    ],
+    ids=["cut off", "compressed as a whole"],
+)
+def test_a_file_that_would_lose_pages_fails_the_scan(scanned, content, complaint):
+    with pytest.raises(Exception, match=f"ValueError: .*{complaint}"):
+        scanned(content)
+
+
+def test_a_folder_without_files_gets_an_empty_index(scanned):
+    assert scanned().index.isEmpty()
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     parts = [ByteRange(*part) for part in [(0, 10), (15, 10), (31, 10), (41, 90), (131, 500)]]
     reads = coalesce_ranges(parts, max_gap=5, max_read=100)
