@@ -11,6 +11,7 @@ from riskmart.functions.clock import time_literal_sql
 from riskmart.functions.money import INCOME, OUTCOME, as_total, share
 from riskmart.functions.risk import exceeds_mean
 from riskmart.operators.ordered import Fold, Timeline, look_back
+from riskmart.runtime import self_cleaning
 
 RECENT_SPAN = timedelta(days=90)
 
@@ -51,6 +52,7 @@ def client_history_at(moment: datetime, facts: DataFrame, **extra_folds: Fold) -
     )
 
 
+@self_cleaning
 def application_features(applications: DataFrame, facts: DataFrame) -> DataFrame:
     """Each loan request with its client's recent cash flow and anomaly flag at request time."""
     requests = applications.drop("requested_term_months", "status", "manager_comment")

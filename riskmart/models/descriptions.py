@@ -22,7 +22,7 @@ from riskmart.functions.money import total
 from riskmart.functions.text import composed, template
 from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import top_per_group
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 from riskmart.sources.bank import HAS_KNOWN_TYPE
 
 _HASHED_WORDS = 2**16
@@ -43,6 +43,7 @@ _FULL_WORD_LENGTH, _FULL_WORD_WEIGHT = 4, 4
 _SAME_TOPIC_COSINE = 0.75
 
 
+@self_cleaning
 def direction_scores(payments: DataFrame, cutoff: datetime) -> DataFrame:
     """Each payment's chance of being income, learned from typed payments before ``cutoff``."""
     rows = materialize(
@@ -150,6 +151,7 @@ def template_topics(templates: DataFrame, max_topics: int, seed: int) -> DataFra
     )
 
 
+@self_cleaning
 def purpose_mix(facts: DataFrame, max_topics: int = 64, seed: int = 42) -> DataFrame:
     """Per client and discovered payment purpose: its payments, their turnover and their share.
 

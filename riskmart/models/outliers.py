@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.risk import exceeds_mean
 from riskmart.functions.text import template
 from riskmart.operators.joins import skew_join
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 
 HABITS = ("time", "counterparty", "text")
 ASPECTS = ("amount", *HABITS)
@@ -82,6 +82,7 @@ def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
     return scored.withColumns({name: F.expr(calibrate(name)) for name in columns})
 
 
+@self_cleaning
 def surprise_scores(facts: DataFrame) -> DataFrame:
     """Each fact's surprise by amount, time of week, counterparty and wording, and their sum.
 

@@ -16,7 +16,7 @@ from riskmart.functions.risk import is_risky
 from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import Fold, Timeline
 from riskmart.review.verdicts import review_answers
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 from riskmart.warehouse.mart import with_standing
 
 
@@ -119,6 +119,7 @@ def early_risk_scores(
     )
 
 
+@self_cleaning
 def approval_scores(
     applications: DataFrame, facts: DataFrame, clients: DataFrame, cutoff: datetime
 ) -> DataFrame:
@@ -139,6 +140,7 @@ def approval_scores(
     ).select("application_id", "split", "status", "approval_score")
 
 
+@self_cleaning
 def triage_scores(
     reviews: DataFrame, facts: DataFrame, clients: DataFrame, cutoff: datetime
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from riskmart.functions.text import composed, words
 from riskmart.operators.joins import null_safe_join, skew_join
 from riskmart.operators.ordered import lower_median, top_per_group
 from riskmart.operators.rows import union_all
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 
 SWEEP_FACTORS = (3, 5, 10, 20, 50, 100)
 MIN_TERM_LENGTH = 3
@@ -79,6 +79,7 @@ def threshold_sweep(
     )
 
 
+@self_cleaning
 def median_outliers(facts: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame:
     """Payments more than ``factor`` median deviations above their client's exact median.
 

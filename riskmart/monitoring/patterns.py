@@ -12,7 +12,7 @@ from riskmart.functions.clock import interval_sql
 from riskmart.functions.money import as_total
 from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import Fold, Timeline, look_back, preceding
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 
 REPORTING_THRESHOLD = Decimal("1000000.00")
 
@@ -27,6 +27,7 @@ TWIN_COLUMNS = (
 )
 
 
+@self_cleaning
 def pass_throughs(
     facts: DataFrame, within: timedelta = timedelta(hours=24), min_share: Decimal = Decimal("0.95")
 ) -> DataFrame:
@@ -62,6 +63,7 @@ def pass_throughs(
     )
 
 
+@self_cleaning
 def split_payments(
     facts: DataFrame,
     threshold: Decimal = REPORTING_THRESHOLD,
@@ -125,6 +127,7 @@ def wakeups(facts: DataFrame, silent_days: int = 180) -> DataFrame:
     )
 
 
+@self_cleaning
 def double_bookings(payments: DataFrame, within: timedelta = timedelta(seconds=300)) -> DataFrame:
     """Payments that closely follow a twin with another id.
 

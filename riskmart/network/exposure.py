@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from riskmart.monitoring.anomalies import client_amounts, with_client_mean
 from riskmart.network.transfers import flows, transfers
 from riskmart.operators import graph
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 
 
+@self_cleaning
 def flow_ranks(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Every client's share of the money moving between clients, with its payers and payees."""
     edges = flows(facts.where("amount > 0"), clients)
@@ -27,6 +28,7 @@ def flow_ranks(facts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def hops_from_flagged(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each client downstream of a flagged one, with the fewest steps and the nearest of them."""
     flagged = (
@@ -40,6 +42,7 @@ def hops_from_flagged(facts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def first_suspect_receipts(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each client that suspect money reaches, with the earliest transfer that brought it.
 

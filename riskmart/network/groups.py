@@ -13,7 +13,7 @@ from riskmart.network.transfers import flows
 from riskmart.operators import graph
 from riskmart.operators.joins import skew_join
 from riskmart.operators.similarity import similar_sets
-from riskmart.runtime import materialize
+from riskmart.runtime import materialize, self_cleaning
 
 
 def _with_group(clients: DataFrame, groups: DataFrame, name: str) -> DataFrame:
@@ -32,6 +32,7 @@ def _with_end_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return edges
 
 
+@self_cleaning
 def linked_groups(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Every client with the group that payments link it to, its size and its flagged clients."""
     components = graph.connected_components(flows(facts, clients))
@@ -48,6 +49,7 @@ def linked_groups(facts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def circles(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """The clients among which money can go round, with what each paid to the rest of its circle."""
     edges = flows(facts, clients)
@@ -63,6 +65,7 @@ def circles(facts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def trading_cores(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each client with partners, and how deep it sits among clients that pay one another."""
     return graph.core_numbers(flows(facts, clients)).selectExpr(
@@ -70,6 +73,7 @@ def trading_cores(facts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def communities(facts: DataFrame, clients: DataFrame, min_inner_share: float = 0.8) -> DataFrame:
     """Every client with a community that does at least ``min_inner_share`` of its trade inside.
 
@@ -97,6 +101,7 @@ def communities(facts: DataFrame, clients: DataFrame, min_inner_share: float = 0
     ).select("client_id", *summary.columns)
 
 
+@self_cleaning
 def lookalikes(
     facts: DataFrame, threshold: Fraction = Fraction(2, 5), min_counterparties: int = 5
 ) -> DataFrame:

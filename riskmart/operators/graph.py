@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
-from riskmart.runtime import LoopState, fits_broadcast, materialize, scratch_scope
+from riskmart.runtime import LoopState, fits_broadcast, materialize, scratch_scope, self_cleaning
 
 STEPS_PER_PASS = 4
 RANK_STEPS_PER_PASS = 9
@@ -161,6 +161,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def _trimmed(edges: DataFrame) -> DataFrame:
     """The edges that remain after peeling off, a few times, the nodes with no way in or out."""
     edges = materialize(edges)
@@ -175,9 +176,10 @@ def _trimmed(edges: DataFrame) -> DataFrame:
             .where("passes_on")
             .select("node")
         )
-    return materialize(at_end(at_end(edges, "src", nodes), "dst", nodes))
+    return at_end(at_end(edges, "src", nodes), "dst", nodes)
 
 
+@self_cleaning
 def _pivots(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the first of its ancestors and of its descendants in a random order."""
     # Two copies of the graph, one with reversed edges, are searched in the same passes.
@@ -215,7 +217,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = _trimmed(edges.select("src", "dst").where("src != dst").distinct())
     settled = [remaining.selectExpr("src AS node", "src AS ancestor").limit(0)]
     while not remaining.isEmpty():
-        pivots = materialize(_pivots(remaining, seed=len(settled)))
+        pivots = _pivots(remaining, seed=len(settled))
         settled.append(pivots.where("ancestor = descendant").drop("descendant"))
         undecided = pivots.where("ancestor != descendant")
         for end in ("src", "dst"):

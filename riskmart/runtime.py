@@ -13,11 +13,14 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Arguments = ParamSpec("_Arguments")
+
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -171,6 +174,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         _remove_stages(spark, folders)
 
 
+def self_cleaning(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Run a job over DataFrames in its own ``scratch_scope``, and keep only its result.
+
+    Its stages are often as large as the payments. A lazy result would need them all for as long as
+    the application runs.
+    """
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        rows = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(job(*args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of the block."""

@@ -1,13 +1,14 @@
 """Properties of physical plans that matter only at scale, so that results cannot reveal them."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskmart import catalog
 from riskmart.plans.loading import scratch_warehouse
-from riskmart.runtime import setting
+from riskmart.runtime import scratch_folder, setting
 from tests.support import final_plan
 
 # These queries write nothing on the way, so their whole work shows in one plan.
@@ -53,6 +54,15 @@ def test_only_the_facts_of_flagged_clients_are_summed(plan_of):
     assert "LeftSemi" in plan.partition("partial_max(amount_rub")[2]
 
 
+@pytest.mark.parametrize("name", ["pass_through_payments", "payment_outlier_model", "money_trail"])
+def test_a_job_leaves_only_its_result_in_scratch_space(spark, awkward, name):
+    scratch = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    result = catalog.queries()[name](spark, awkward.folder)
+    (left,) = set(scratch.iterdir()) - before
+    assert result.collect() and all(left.name in file for file in result.inputFiles())
+
+
 def files_read(frame):
     frame.collect()
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()

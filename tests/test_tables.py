@@ -4,7 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from riskmart.runtime import LoopState, checkpoint_root, concurrently, materialize, scratch_scope
+from riskmart.runtime import (
+    LoopState,
+    checkpoint_root,
+    concurrently,
+    materialize,
+    scratch_scope,
+    self_cleaning,
+)
 from riskmart.schemas import Relation
 from riskmart.sources.tables import AppendTable, KeyedTable, MonthlyTable, SnapshotTable
 from tests.support import copy_without_unused, tuples
@@ -129,6 +136,20 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert outer.is_relative_to(checkpoint_root(spark).removeprefix("file:"))
 
 
+def test_a_failed_job_removes_its_stages_but_not_its_input(spark):
+    given, stages = materialize(spark.range(3)), []
+
+    @self_cleaning
+    def job(rows):
+        staged = materialize(rows)
+        stages.append(folder_of(staged))
+        return staged.selectExpr("IF(id = 2, raise_error('lost'), id) AS id")
+
+    with pytest.raises(Exception, match="lost"):
+        job(rows=given)
+    assert not stages[0].exists() and given.count() == 3
+
+
 def test_a_kept_result_passes_to_the_enclosing_scope(spark):
     with scratch_scope(spark):
         with scratch_scope(spark) as keep:
