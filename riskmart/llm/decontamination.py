@@ -40,6 +40,9 @@ OPENERS = """
     there these they this to was we what when where which while who why with you
 """.split()
 
+# What may stand between the words of one name.
+JOINTS = " '’-"
+
 # Pronouns change along with the names, so a template has the first of them for all.
 PRONOUNS = "they them their theirs themselves he him his himself she her hers herself".split()
 
@@ -49,26 +52,35 @@ MAX_BROADCAST_WINDOWS = 2_000_000
 
 def _template_token() -> str:
     """Like ``TOKEN``, but a name of up to four words or a hyphenated number is one token."""
-    capitalised, joint = rf"\p{{Lu}}{LETTER}*+", "[ '’-]"
+    capitalised, joint = rf"\p{{Lu}}{LETTER}*+", f"[{JOINTS}]"
     no_name = "|".join(OPENERS + ONES + TEENS + TENS)
     name = (
         rf"(?={capitalised}{joint}\p{{Lu}})(?!(?i:{no_name}){joint})"
         rf"{capitalised}(?:{joint}{capitalised}){{1,3}}"
     )
-    number = rf"(?=[A-Za-z]++-)(?i:(?:{'|'.join(TENS)})-(?:{'|'.join(ONES)}))(?!{LETTER})"
-    return f"{name}|{number}|{TOKEN}"
+    ones_after_tens = rf"-(?i:(?<=\b(?:{'|'.join(TENS)})-)(?:{'|'.join(ONES)}))(?!{LETTER})"
+    return rf"{name}|{LETTER}++(?:{ones_after_tens})?+|{TOKEN}"
 
 
 def _placeholder(token: Column, word: Column) -> Column:
     """What stands for a token in a template; ``word`` is the token in lower case."""
-    initial = F.substring(token, 1, 1)
-    return (
-        F.when(initial.between("0", "9") | word.isin(NUMBER_WORDS), "<number>")
+    listed = (
+        F.when(word.isin(NUMBER_WORDS), "<number>")
         .when(word.isin(UNITS), "<unit>")
         .when(word.isin(PRONOUNS), PRONOUNS[0])
-        .when(~word.startswith(initial) & ~word.isin(OPENERS), "<name>")
         .otherwise(word)
     )
+    # Most tokens are ordinary words, which pass with one lookup and three comparisons.
+    return (
+        F.when(word.isin(NUMBER_WORDS + UNITS + PRONOUNS + OPENERS), listed)
+        .when(word.between("0", ":"), "<number>")
+        .when((token != word) & ~word.startswith(F.substring(token, 1, 1)), "<name>")
+        .otherwise(word)
+    )
+
+
+def _lines(listing: Column) -> Column:
+    return F.when(listing != "", F.split(listing, "\n")).otherwise(F.array())
 
 
 def canonicalise(rows: DataFrame, key: str) -> DataFrame:
@@ -76,12 +88,15 @@ def canonicalise(rows: DataFrame, key: str) -> DataFrame:
 
     ``plain`` lists the text's single words. Everything is in lower case.
     """
-    text = F.coalesce("text", F.lit(""))
-    plain = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
-    tokens = F.regexp_extract_all(text, F.lit(_template_token()), 0)
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_template_token()), 0)
+    # Tokens are lower-cased and parted as one listing, which is far cheaper than one by one.
+    listing = parted = F.col("listing")
+    for joint in JOINTS:
+        parted = F.replace(parted, F.lit(joint), F.lit("\n"))
     return (
-        rows.select(key, plain.alias("plain"), tokens.alias("tokens"))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        rows.select(key, tokens.alias("tokens"))
+        .withColumn("listing", F.lower(F.array_join("tokens", "\n")))
+        .select(key, "tokens", _lines(parted).alias("plain"), _lines(listing).alias("words"))
         .withColumn("template", F.zip_with("tokens", "words", _placeholder))
         .drop("tokens")
     )
