@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.operators.joins import skew_join
+from riskmart.operators.rows import union_all
 from riskmart.runtime import materialize
 
 # A word, one kana or ideograph, a number with its separators, or a percent or currency sign.
@@ -134,20 +136,28 @@ def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> Dat
     )
 
 
+def _matching_windows(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """The document windows whose hash is in the index. No other window leaves its task.
+
+    The hashes are broadcast in parts of bounded size, and the corpus is read once for each part.
+    """
+    hashes = index.select("hash").distinct()
+    parts = hashes.count() // MAX_BROADCAST_WINDOWS + 1
+    windows = _windows(canonicalise(docs, "doc_id"), width)
+    tokens = [f"slice({name}, start + 1, {width}) AS {name}" for name in ("words", "template")]
+
+    def matching(part: int) -> DataFrame:
+        wanted = F.broadcast(hashes.where(f"pmod(hash, {parts}) = {part}"))
+        found = windows.join(wanted, "hash", "left_semi")
+        return materialize(found.selectExpr("hash", "doc_id", "start", *tokens))
+
+    return union_all(map(matching, range(parts)))
+
+
 def _aligned_tokens(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """Each item token inside a matching window, beside the word that the document has there."""
-    windows = _windows(canonicalise(docs, "doc_id"), width)
-    if index.count() <= MAX_BROADCAST_WINDOWS:
-        windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi")
     return (
-        windows.selectExpr(
-            "hash",
-            "doc_id",
-            "start",
-            f"slice(words, start + 1, {width}) AS words",
-            f"slice(template, start + 1, {width}) AS template",
-        )
-        .join(index, "hash")
+        skew_join(_matching_windows(docs, index, width), index, "hash", spread="doc_id, start")
         .where("template = item_template")
         .selectExpr("*", "posexplode(item_words) AS (k, original)")
         .selectExpr(

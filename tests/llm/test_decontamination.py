@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskmart.llm import decontamination
 from riskmart.llm.decontamination import canonicalise, flag_contaminated
@@ -51,7 +52,7 @@ def test_an_inconsistent_ending_does_not_hide_a_verbatim_excerpt(spark):
     assert tuples(flagged, "contaminated", "n_tokens", "reparameterised") == [(True, 25, False)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_WINDOWS])
+@pytest.mark.parametrize("broadcast_limit", [40_000, decontamination.MAX_BROADCAST_WINDOWS])
 def test_copies_and_consistent_variants_are_flagged(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
     prose = Prose(1)
@@ -89,6 +90,25 @@ def test_excerpts_are_flagged_from_thirteen_words_or_a_whole_item(spark):
     ]
 
 
+def test_an_item_in_most_documents_is_spread_over_tasks_that_run_no_python(
+    spark, monkeypatch, no_broadcast, many_slices
+):
+    plans, stage = [], decontamination.materialize
+
+    def stage_and_record(rows):
+        plans.append(final_plan(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", stage_and_record)
+    item = Prose(3).text(8)
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(item).alias("text"))
+    index = stage(decontamination._benchmark_index(table(spark, BENCHMARK, [(1, item)]), 8, 5))
+    aligned = decontamination._aligned_tokens(docs, index, 8)
+    sizes = [size for (size,) in tuples(aligned.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 30_000 * 2 * 8 and max(sizes) < 0.3 * sum(sizes)
+    assert plans and not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     docs = table(spark, DOCUMENTS, [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL)])
     benchmark = table(spark, BENCHMARK, [(None, ORIGINAL)])
