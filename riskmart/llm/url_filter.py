@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.operators.joins import skew_join
+from riskmart.operators.rows import union_all
 from riskmart.runtime import materialize, scratch_scope, shuffle_partitions
 
 # What follows the first "://": the host, the path and the query.
@@ -75,8 +77,41 @@ def _look_up(rows: DataFrame, itemsets: DataFrame, spread: str) -> DataFrame:
     )
 
 
-def _class_counts(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr("count_if(blocked) AS support"), F.expr("count(*) AS urls"))
+def _class_counts(rows: DataFrame, key: str, *more: str) -> DataFrame:
+    counts = ("count_if(blocked) AS support", "count(*) AS urls", *more)
+    return rows.groupBy(key).agg(*map(F.expr, counts))
+
+
+def _frequent_items(postings: DataFrame, least: int) -> DataFrame:
+    """One ``item`` for each set of ``twins``, frequent tokens that occur in just the same URLs.
+
+    Sets of URLs are compared by 128-bit digests. Items sort from the rarest to the most common.
+    """
+    digest = "struct(bit_xor(xxhash64(1, url)), bit_xor(xxhash64(2, url))) AS digest"
+    return (
+        _class_counts(postings, "token", digest)
+        .where(f"support >= {least}")
+        .groupBy("support", "urls", "digest")
+        .agg(F.expr("collect_list(struct(urls, token)) AS twins"))
+        .selectExpr("array_min(twins) AS item", "twins", "support", "urls")
+    )
+
+
+def _spell_out(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose a token among the twins of each of its items."""
+    parts = rules.withColumn("item", F.explode("items"))
+    spelled = (
+        skew_join(parts, frequent.select("item", "twins"), "item", spread="items")
+        .groupBy("items", "support", "urls")
+        .agg(F.expr("collect_list(twins) AS choices"))
+        .withColumn("items", F.slice("items", 1, 0))
+    )
+    for place in range(rules.selectExpr("max(size(items))").first()[0] or 0):
+        chosen = spelled.withColumn("twin", F.explode_outer(F.get("choices", place)))
+        spelled = chosen.withColumn("items", F.expr("array_append(items, twin)"))
+    return spelled.selectExpr(
+        "sort_array(array_compact(items)).token AS items", "support / urls AS confidence", "support"
+    )
 
 
 @dataclass(frozen=True)
@@ -84,30 +119,66 @@ class RuleMiner:
     """Mines token combinations that mark a URL as one to block.
 
     A rule must fit ``min_support`` of the blocked URLs and at least ``min_urls`` of them, and
-    ``min_confidence`` of the labelled URLs it fits must be blocked. A URL with n tokens has 2**n
-    combinations, so each blocked URL proposes those of its ``tokens_per_url`` most telling tokens.
-    Support and confidence are then counted over all tokens of all labelled URLs.
+    ``min_confidence`` of the labelled URLs it fits must be blocked. FP-growth lists up to 2**n
+    combinations for a basket of n tokens, so baskets of more than ``short_basket`` are searched
+    level by level, where dead ends can be left early. That size has no effect on the rules found.
     """
 
     min_support: float = 0.005
     min_urls: int = 10
     min_confidence: float = 0.9
-    tokens_per_url: int = 8
-
-    def _frequent_itemsets(self, examples: DataFrame, least: int) -> DataFrame:
-        postings = examples.selectExpr("url", "blocked", "explode(tokens) AS token")
-        frequent = materialize(_class_counts(postings, "token").where(f"support >= {least}"))
-        telling = "sort_array(collect_list(struct(-support / urls, struct(urls, token) AS item)))"
-        baskets = materialize(
-            skew_join(postings.where("blocked"), frequent, "token", spread="url")
-            .groupBy("url")
-            .agg(F.expr(f"slice({telling}.item, 1, {self.tokens_per_url}) AS items"))
-            .drop("url")
-        )
-        share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-        partitions = shuffle_partitions(examples.sparkSession)
-        model = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets)
-        return materialize(model.freqItemsets.selectExpr("sort_array(items).token AS items"))
+    short_basket: int = 8
+
+    def _confident(self) -> Column:
+        return F.expr("support / urls") >= self.min_confidence
+
+    def _in_short_baskets(self, baskets: DataFrame, least: int) -> Iterator[DataFrame]:
+        """The combinations that are frequent in the short baskets, counted over all baskets."""
+        short = baskets.where(f"blocked AND size(tokens) <= {self.short_basket}")
+        if (count := short.count()) < least:
+            return
+        partitions = shuffle_partitions(baskets.sparkSession)
+        growth = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=partitions)
+        found = growth.fit(short.selectExpr("tokens AS items")).freqItemsets
+        itemsets = found.where("size(items) > 1").selectExpr("sort_array(items) AS items")
+        yield _class_counts(_look_up(baskets, materialize(itemsets), "url").where("fits"), "items")
+
+    def _in_long_baskets(
+        self, baskets: DataFrame, singles: DataFrame, least: int
+    ) -> Iterator[DataFrame]:
+        """The frequent combinations in any long basket, size by size, counted over all baskets.
+
+        A combination is left when one of its parts is a rule, or when one of its items shuts out no
+        allowed URL. Any rule that holds it would then be a rule without some item too.
+        """
+        long = f"blocked AND size(tokens) > {self.short_basket}"
+        if baskets.where(long).isEmpty():
+            return
+        later = "explode(filter(tokens, item -> item > element_at(items, -1))) AS item"
+        parts = "explode(transform(items, item -> array_remove(items, item))) AS part"
+        growing = singles
+        while not growing.isEmpty():
+            grown = (
+                _look_up(baskets, growing.select("items"), "url")
+                .where("fits")
+                .selectExpr("blocked", f"{long} AS in_long", "items", later)
+                .withColumn("items", F.expr("array_append(items, item)"))
+            )
+            counted = materialize(
+                _class_counts(grown, "items", "bool_or(in_long) AS in_long")
+                .where(f"in_long AND support >= {least}")
+                .selectExpr("items", "support", "urls", parts)
+            )
+            known = growing.selectExpr("items AS part", "urls - support AS allowed")
+            level = materialize(
+                skew_join(counted, known, "part", spread="items")
+                .groupBy("items", "support", "urls")
+                .agg(F.expr("count_if(urls - support < allowed) AS needed"))
+                .where("needed = size(items)")
+                .drop("needed")
+            )
+            yield level
+            growing = level.where(~self._confident())
 
     def mine(self, labelled: DataFrame) -> DataFrame:
         """The ``items``, ``confidence`` and ``support`` of rules for ``url`` and ``blocked`` rows.
@@ -124,20 +195,33 @@ class RuleMiner:
                 .agg(F.expr("2 * count_if(blocked) > count(*) AS blocked"))
                 .withColumn("tokens", url_tokens(F.col("url")))
             )
-            blocked = examples.where("blocked").count()
+            blocked, allowed = examples.selectExpr(
+                "count_if(blocked)", "count_if(NOT blocked)"
+            ).first()
             least = max(self.min_urls, ceil(self.min_support * blocked), 1)
             if blocked < least:
                 return keep(spark.createDataFrame([], _RULE_SCHEMA))
-            matches = _look_up(examples, self._frequent_itemsets(examples, least), "url")
-            rules = materialize(
-                _class_counts(matches.where("fits"), "items")
-                .selectExpr("items", "support / urls AS confidence", "support")
-                .where(F.col("confidence") >= self.min_confidence)
+            postings = examples.selectExpr("url", "blocked", "explode(tokens) AS token")
+            frequent = materialize(_frequent_items(postings, least))
+            # No longer rule needs a token that is a rule alone, or one that every allowed URL has.
+            useful = frequent.where(~self._confident()).where(f"urls - support < {allowed}")
+            baskets = materialize(
+                skew_join(postings, useful.select("item", "item.token"), "token", spread="url")
+                .groupBy("url", "blocked")
+                .agg(F.expr("sort_array(collect_list(item)) AS tokens"))
             )
+            single = ("array(item) AS items", "support", "urls")
+            itemsets = [
+                frequent.selectExpr(*single),
+                *self._in_short_baskets(baskets, least),
+                *self._in_long_baskets(baskets, useful.selectExpr(*single), least),
+            ]
+            rules = materialize(union_all(itemsets).where(self._confident()).distinct())
             implied = _look_up(rules.selectExpr("items AS tokens"), rules, "tokens").where(
                 "fits AND size(items) < size(tokens)"
             )
-            return keep(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti"))
+            minimal = rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti")
+            return keep(_spell_out(materialize(minimal), frequent))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:

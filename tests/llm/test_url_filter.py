@@ -74,6 +74,42 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark, no_broadcast
     ]
 
 
+def mine_paths(spark, examples):
+    """The rules for URLs that are given as the words of their path and a label."""
+    labels = [(f"file:///{'/'.join(words)}/{n}", bad) for n, (words, bad) in enumerate(examples)]
+    rules = records(RuleMiner().mine(spark.createDataFrame(labels, LABELLED)))
+    return sorted((sorted(row["items"]), row["support"], row["confidence"]) for row in rules)
+
+
+def test_tokens_that_are_weak_alone_make_a_rule_among_many_stronger_ones(spark):
+    crowd = list("abcdefgh")
+    examples = [(["bets", "free", *crowd], True), (crowd, False)] * 12
+    examples += [(["bets"], False), (["free"], False)] * 28
+    pairs = [("bets", "free"), *((word, other) for word in ("bets", "free") for other in crowd)]
+    wanted = [(sorted(f"path:{word}" for word in pair), 12, 1) for pair in pairs]
+    assert mine_paths(spark, examples) == sorted(wanted)
+
+
+def test_rules_of_long_and_short_urls_equal_brute_force(spark):
+    pick, examples = random.Random(4), []
+    for _ in range(300):
+        words = pick.sample("abcdefghijkl", pick.randint(2, 11))
+        bad = {"a", "b"} <= set(words) or {"c", "d", "e", "f"} <= set(words)
+        examples.append((words + ["twin"] * ("a" in words), bad != (pick.random() < 0.05)))
+    seen, blocked = Counter(), Counter()
+    for words, bad in examples:
+        sizes = range(1, len(words) + 1)
+        subsets = [frozenset(part) for size in sizes for part in combinations(words, size)]
+        seen.update(subsets)
+        blocked.update(subsets * bad)
+    strong = [items for items, n in blocked.items() if n >= 10 and n / seen[items] >= 0.9]
+    assert mine_paths(spark, examples) == sorted(
+        (sorted(f"path:{word}" for word in items), blocked[items], blocked[items] / seen[items])
+        for items in strong
+        if not any(other < items for other in strong)
+    )
+
+
 def test_urls_with_many_common_tokens_do_not_explode(spark):
     path = "/".join(Prose(3).words(200))
     hosts = enumerate(["spam", "ham"] * 20)
