@@ -117,13 +117,17 @@ def _windows(canonical: DataFrame, width: int) -> DataFrame:
 
 
 def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> DataFrame:
-    """The windows of the distinct items, without templates that are mostly placeholders."""
+    """The windows of the distinct items. A ``seed`` is a window with an ordinary word in it.
+
+    An item with fewer than ``min_literals`` ordinary words in all is only read verbatim.
+    """
     items = benchmark.groupBy("text").agg(F.expr("min(item_id) AS item_id"))
     keyed = items.selectExpr("struct(item_id AS id, xxhash64(text) AS digest) AS item", "text")
-    literals = " + ".join(f"int(template[start + {k}] NOT LIKE '<%')" for k in range(width))
+    literals = F.expr("size(filter(template, token -> token NOT LIKE '<%'))")
+    has_literal = "exists(item_template, token -> token NOT LIKE '<%')"
     return (
-        _windows(canonicalise(keyed, "item"), width)
-        .where(f"verbatim OR {literals} >= {min_literals}")
+        _windows(canonicalise(keyed, "item").withColumn("n_literals", literals), width)
+        .where(f"verbatim OR n_literals >= {min_literals}")
         .selectExpr(
             "hash",
             "item",
@@ -133,6 +137,7 @@ def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> Dat
             f"slice(words, start + 1, {width}) AS item_words",
             f"slice(template, start + 1, {width}) AS item_template",
         )
+        .withColumn("seed", F.expr(f"{min_literals} < 1 OR {has_literal}"))
     )
 
 
@@ -154,10 +159,30 @@ def _matching_windows(docs: DataFrame, index: DataFrame, width: int) -> DataFram
     return union_all(map(matching, range(parts)))
 
 
+def _aligned_windows(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """Document windows beside the item windows that have the same hash.
+
+    A window of placeholders alone fits any table of numbers at every place, so it is looked up only
+    where a seed of its item says that it should be.
+    """
+    windows = _matching_windows(docs, index, width)
+    seeded = skew_join(windows, index.where("seed"), "hash", spread="doc_id, start")
+    if (bare := index.where("NOT seed")).isEmpty():
+        return seeded
+    shifts = seeded.where("NOT verbatim").withColumn("shift", F.expr("start - item_start"))
+    places = materialize(shifts.select("doc_id", "item", "shift").distinct())
+    beside = (
+        skew_join(places, bare, "item", spread="doc_id, shift")
+        .withColumn("start", F.expr("shift + item_start"))
+        .join(windows, ["doc_id", "start", "hash"])
+    )
+    return seeded.unionByName(beside.drop("shift"))
+
+
 def _aligned_tokens(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """Each item token inside a matching window, beside the word that the document has there."""
     return (
-        skew_join(_matching_windows(docs, index, width), index, "hash", spread="doc_id, start")
+        _aligned_windows(docs, index, width)
         .where("template = item_template")
         .selectExpr("*", "posexplode(item_words) AS (k, original)")
         .selectExpr(
@@ -183,8 +208,9 @@ def find_occurrences(
     ``shift`` is the document token at which the item would begin, ``n_tokens`` counts the item
     tokens matched and ``n_changed`` the slot values replaced. ``consistency`` is 1 when equal slot
     values stay equal and different names stay different, and falls with each value that does not.
-    A template window needs ``min_literals`` ordinary words. Equal items count as the first of them.
-    A copy is listed once for each reading that finds it, ``verbatim`` or not.
+    An occurrence of a template needs ``min_literals`` ordinary words in all its windows together.
+    Equal items count as the first of them. A copy is listed once for each reading that finds it,
+    ``verbatim`` or not.
     """
     index = materialize(_benchmark_index(benchmark, width, min_literals))
 
@@ -202,7 +228,10 @@ def find_occurrences(
             F.expr("collect_set(position) AS positions"),
             F.expr(f"{distinct(pair, 'original != found')} AS n_changed"),
             F.expr(f"1 - {clashes} / greatest({distinct(pair, 'is_slot')}, 1) AS consistency"),
+            F.expr(f"{distinct('position', 'NOT is_slot')} AS n_literals"),
         )
+        .where(f"verbatim OR n_literals >= {min_literals}")
+        .drop("n_literals")
         .withColumn("n_tokens", F.size("positions"))
     )
 

@@ -46,6 +46,30 @@ def test_variants_with_longer_names_written_numbers_and_other_pronouns_are_flagg
     ]
 
 
+def test_variants_of_items_rich_in_numbers_and_units_are_flagged(spark):
+    car = "A car travels {} {} in {} hours and {} {} in {} hours. What is its average speed?"
+    walk = "{0} walks {1} {2} in {3} hours. How many {2} does {0} walk in {4} hours?"
+    mean, numbers = "What is the mean of {}?", [str(n) for n in range(500)]
+    items = [
+        car.format(60, "km", 2, 90, "km", 3),
+        walk.format("Tom", 5, "km", 2, 6),
+        mean.format(", ".join(numbers[:12])),
+    ]
+    cases = [
+        (car.format(80, "miles", 4, 50, "miles", 5), [0], 19),
+        (walk.format("Eva", 9, "miles", 3, 7), [1], 16),
+        (mean.format(", ".join(numbers[50:62])), [2], 17),
+        ("A car travels 80 miles in 4 hours and 50 miles in 5 hours, they say.", [0], 14),
+        (car.format(80, "miles", 4, 50, "kg", 5), [], 0),
+        (f"A table of {' '.join(numbers[100:])}", [], 0),
+    ]
+    docs = documents(spark, [text for text, _, _ in cases])
+    flagged = flag_contaminated(docs, table(spark, BENCHMARK, enumerate(items)))
+    assert tuples(flagged, "doc_id", "item_ids", "n_tokens", "reparameterised") == [
+        (n, ids, size, bool(ids)) for n, (_, ids, size) in enumerate(cases)
+    ]
+
+
 def test_an_inconsistent_ending_does_not_hide_a_verbatim_excerpt(spark):
     docs = documents(spark, [QUESTION.format("Tom", 5, "km", "Eva", "Tom", 2, "Omar")])
     flagged = flag_contaminated(docs, table(spark, BENCHMARK, [(1, ORIGINAL)]))
