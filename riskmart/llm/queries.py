@@ -19,7 +19,7 @@ from riskmart.llm.decontamination import flag_contaminated
 from riskmart.llm.html_text import extract_main_text, starter_pages, train_block_tree
 from riskmart.llm.jaccard import similar_groups
 from riskmart.llm.quality import judge_documents
-from riskmart.llm.sentence_dedup import remove_repeated_sentences
+from riskmart.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from riskmart.llm.sharding import assign_shards, shard_of
 from riskmart.llm.shingles import Similarity
 from riskmart.llm.suffix_dedup import remove_repeated_bytes
@@ -88,8 +88,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of sentences that occur earlier in the corpus."""
-    return remove_repeated_sentences(read_table(spark, folder, "documents")).selectExpr(
+    """Each document without the runs of sentences that occur earlier in the corpus.
+
+    Two sentences make a run, since a passage quoted from mid-sentence has few whole ones.
+    """
+    docs = read_table(spark, folder, "documents")
+    return remove_repeated_sentences(docs, SpanRule(sentences=2)).selectExpr(
         "doc_id", "text", "n_removed", "CAST(size(spans) AS long) AS n_spans"
     )
 

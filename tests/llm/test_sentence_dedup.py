@@ -1,3 +1,4 @@
+from riskmart.llm.queries import sentence_span_dedup
 from riskmart.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from tests.llm.corpus import DOCUMENTS, Prose, documents, table
 from tests.support import tuples
@@ -37,6 +38,15 @@ def test_passages_go_whatever_their_layout_and_short_phrases_stay(spark):
     assert remaining(spark, texts) == [texts[0], f"{own[2]}\n{own[3]}", texts[2], "Quote! End.", ""]
 
 
+def test_a_passage_quoted_from_mid_sentence_loses_its_two_whole_sentences(spark, tmp_path):
+    prose = Prose(4)
+    head, middle, tail = prose.text(14), " ".join(prose.sentences(2, 13)), prose.text(13)
+    texts = [f"{prose.text(5)} {head}. {middle} {tail} {prose.text(5)}." for _ in range(2)]
+    table(spark, DOCUMENTS, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = [(0, texts[0]), (1, texts[1].replace(f"{middle} ", ""))]
+    assert tuples(sentence_span_dedup(spark, str(tmp_path)), "doc_id", "text") == wanted
+
+
 def test_odd_rows(spark):
     text = " ".join(Prose(3).sentences(3))
     rows = [(1, text), (1, text), (2, text), (3, None), (4, " \n"), (None, text)]
