@@ -21,12 +21,13 @@ from riskmart.llm.quality import judge_documents
 from riskmart.llm.queries import multilingual_tokenizer, read_table
 from riskmart.llm.shingles import Similarity
 from riskmart.llm.spans import with_spans_removed
-from riskmart.llm.suffix_dedup import repeated_spans
+from riskmart.llm.suffix_dedup import repeated_passages
 from riskmart.runtime import LoopState, materialize
 
 NEAR_DUPLICATES = Similarity(width=5, threshold=Fraction(4, 5))
 
-# A repeated passage is cut out from fifty words on, at five bytes to a word.
+# A repeated passage is cut out from fifty words or 250 bytes on, whichever it reaches first.
+REPEAT_WORDS = 50
 REPEAT_BYTES = 250
 
 
@@ -50,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur twice, recount ``n_chars`` and drop the texts that are empty."""
-    cut = with_spans_removed(docs, repeated_spans(docs, REPEAT_BYTES))
+    cut = with_spans_removed(docs, repeated_passages(docs, REPEAT_BYTES, REPEAT_WORDS))
     return cut.withColumn("n_chars", F.length("text").cast("long")).where(
         "doc_id IS NOT NULL AND n_chars > 0"
     )

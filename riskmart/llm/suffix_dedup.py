@@ -14,6 +14,7 @@ in which equal *windows*, strings of the minimum length, meet:
 from __future__ import annotations
 
 from math import isqrt
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,42 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
         return keep(merge_spans(union_all([by_sorting, *found])))
 
 
+def _short_passages(batch: pa.RecordBatch, words: int, length: int) -> Columns:
+    """Each run of ``words`` words that has under ``length`` bytes, less its outer punctuation."""
+    rows, starts, passages, marks = [], [], [], punctuation.encode()
+    for row, text in enumerate(batch["bytes"].to_pylist()):
+        data = np.frombuffer(b" " + text + b" ", np.uint8)
+        blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        begins, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+        last_begins = begins[words - 1 :]
+        for first in np.flatnonzero(last_begins - ends[: len(last_begins)] < length):
+            stop = ends[first + words - 1]
+            opened = text[begins[first] : stop].lstrip(marks)
+            if 0 < len(passage := opened.rstrip(marks)) < length:
+                rows.append(row)
+                starts.append(stop - len(opened))
+                passages.append(passage)
+    return {"doc_id": batch["doc_id"].to_numpy()[rows], "start": starts, "bytes": passages}
+
+
+def repeated_passages(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """``repeated_spans``, and also the repeats that have ``words`` words in fewer bytes.
+
+    White space parts the words. Every such run of words is compared by its SHA-256.
+    """
+    with staged_job(docs.sparkSession) as keep:
+        long = repeated_spans(docs, length).selectExpr("doc_id", "inline(spans)")
+        short = materialize(
+            map_batches(
+                text_bytes(docs).where("doc_id IS NOT NULL"),
+                lambda batch: _short_passages(batch, words, length),
+                "doc_id long, start int, bytes binary",
+            ).selectExpr(*_WHOLE_RANGE, "unhex(sha2(bytes, 256)) AS digest")
+        )
+        copied = _copied(short.drop("digest"), _first_copies(short, "digest"))
+        return keep(merge_spans(union_all([long, copied])))
+
+
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 400, whole_characters: bool = True
 ) -> DataFrame:

@@ -31,6 +31,18 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
     } == {0: clean, 1: original, 4: f"{first} ()", 5: f"[] {second}"}
 
 
+def test_repeated_passages_of_short_words_are_cut_from_fifty_words_on(spark, folder):
+    prose = Prose(3)
+    passage, fewer, single = (" ".join(prose.choices("abcdéfgh", k=n)) for n in (50, 49, 60))
+    first, second = prose.text(30), prose.text(30)
+    untouched = [f"x {fewer}", f"{fewer} y", single]
+    texts = [f"{first} ({passage})", f"[{passage}] {second}", *untouched]
+    docs = table(spark, DOCUMENTS, enumerate(texts))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    wanted = [f"{first} ()", f"[] {second}", *untouched]
+    assert tuples(cut, "doc_id", "text") == list(enumerate(wanted))
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
