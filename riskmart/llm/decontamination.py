@@ -48,6 +48,9 @@ JOINTS = " '’-"
 # Pronouns change along with the names, so a template has the first of them for all.
 PRONOUNS = "they them their theirs themselves he him his himself she her hers herself".split()
 
+# What sets a sentence, line, table cell or quotation off from the text around it.
+BREAKS = r'.!?:;|\t\r\n"“”«»。！？：'
+
 # The hashes of this many benchmark windows make a broadcast table of at most about 130 MB.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
@@ -104,29 +107,36 @@ def canonicalise(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(canonical: DataFrame, width: int) -> DataFrame:
-    """The ``start`` and ``hash`` of each window, in the ``verbatim`` reading and the other."""
+def _windows(canonical: DataFrame, width: int, lengths: str) -> DataFrame:
+    """The ``start``, ``length`` and ``hash`` of each window, read ``verbatim`` and as a template.
+
+    ``lengths`` is the SQL that gives a reading's window length, or several, of at most ``width``.
+    """
     readings = canonical.selectExpr("*", "explode(array(true, false)) AS verbatim").withColumns(
         {name: F.expr(f"IF(verbatim, plain, {name})") for name in ("words", "template")}
     )
-    starts = f"IF(size(words) < {width}, NULL, sequence(0, size(words) - {width}))"
-    window = (F.expr(f"template[start + {k}]") for k in range(width))
-    return readings.selectExpr("* EXCEPT (plain)", f"explode({starts}) AS start").withColumn(
-        "hash", F.xxhash64("verbatim", *window)
+    starts = "IF(length BETWEEN 1 AND size(words), sequence(0, size(words) - length), NULL)"
+    window = (F.expr(f"IF({k} < length, template[start + {k}], NULL)") for k in range(width))
+    return (
+        readings.selectExpr("* EXCEPT (plain)", f"{lengths} AS length")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .withColumn("hash", F.xxhash64("verbatim", *window))
     )
 
 
 def _benchmark_index(benchmark: DataFrame, width: int, min_literals: int) -> DataFrame:
     """The windows of the distinct items. A ``seed`` is a window with an ordinary word in it.
 
-    An item with fewer than ``min_literals`` ordinary words in all is only read verbatim.
+    An item with fewer than ``min_literals`` ordinary words in all is only read verbatim. An item
+    shorter than ``width`` is one window of its own length.
     """
     items = benchmark.groupBy("text").agg(F.expr("min(item_id) AS item_id"))
     keyed = items.selectExpr("struct(item_id AS id, xxhash64(text) AS digest) AS item", "text")
     literals = F.expr("size(filter(template, token -> token NOT LIKE '<%'))")
     has_literal = "exists(item_template, token -> token NOT LIKE '<%')"
+    canonical = canonicalise(keyed, "item").withColumn("n_literals", literals)
     return (
-        _windows(canonicalise(keyed, "item").withColumn("n_literals", literals), width)
+        _windows(canonical, width, f"least(size(words), {width})")
         .where(f"verbatim OR n_literals >= {min_literals}")
         .selectExpr(
             "hash",
@@ -148,8 +158,10 @@ def _matching_windows(docs: DataFrame, index: DataFrame, width: int) -> DataFram
     """
     hashes = index.select("hash").distinct()
     parts = hashes.count() // MAX_BROADCAST_WINDOWS + 1
-    windows = _windows(canonicalise(docs, "doc_id"), width)
-    tokens = [f"slice({name}, start + 1, {width}) AS {name}" for name in ("words", "template")]
+    used = index.selectExpr("collect_set(size(item_words))").first()[0] or [width]
+    lengths = f"explode(array({', '.join(map(str, used))}))" if len(used) > 1 else str(used[0])
+    windows = _windows(canonicalise(docs, "doc_id"), width, lengths)
+    tokens = [f"slice({name}, start + 1, length) AS {name}" for name in ("words", "template")]
 
     def matching(part: int) -> DataFrame:
         wanted = F.broadcast(hashes.where(f"pmod(hash, {parts}) = {part}"))
@@ -200,6 +212,37 @@ def _aligned_tokens(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _patterns(phrases: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """For one-window items, a ``pattern`` of their words between two breaks.
+
+    Breaks may come between the words only if the item itself has one there.
+    """
+    letters = r"\p{L}\p{M}0-9"
+    gap, margin = f"[^{letters}]*", f"[^{letters}{BREAKS}]*"
+    broken = F.col("text").rlike(f"[{letters}]{margin}[{BREAKS}]{gap}[{letters}]")
+    pattern = F.concat(
+        F.lit(rf"(?:^|[{BREAKS}]){margin}\Q"),
+        F.expr("array_join(item_words, joint)"),
+        F.lit(rf"\E{margin}(?:[{BREAKS}]|$)"),
+    )
+    return (
+        phrases.join(benchmark.select("text").distinct(), F.expr("item.digest = xxhash64(text)"))
+        .withColumn("joint", F.when(broken, rf"\E{gap}\Q").otherwise(rf"\E{margin}\Q"))
+        .select("item", pattern.alias("pattern"))
+    )
+
+
+def _standing_alone(occurrences: DataFrame, docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The occurrences in documents that match their item's pattern."""
+    pairs = materialize(occurrences.select("doc_id", "item").distinct())
+    alone = (
+        skew_join(pairs, materialize(patterns), "item", spread="doc_id")
+        .join(docs.select("doc_id", "text"), "doc_id")
+        .where("lower(text) RLIKE pattern")
+    )
+    return occurrences.join(alone, ["doc_id", "item"], "left_semi")
+
+
 def find_occurrences(
     docs: DataFrame, benchmark: DataFrame, width: int = 8, min_literals: int = 5
 ) -> DataFrame:
@@ -210,7 +253,8 @@ def find_occurrences(
     values stay equal and different names stay different, and falls with each value that does not.
     An occurrence of a template needs ``min_literals`` ordinary words in all its windows together.
     Equal items count as the first of them. A copy is listed once for each reading that finds it,
-    ``verbatim`` or not.
+    ``verbatim`` or not. An item of fewer than ``min_literals`` tokens recurs by chance inside other
+    sentences, so the document must have it as a sentence, line or quotation of its own.
     """
     index = materialize(_benchmark_index(benchmark, width, min_literals))
 
@@ -221,7 +265,7 @@ def find_occurrences(
     split_values = f"{distinct(pair, 'is_slot')} - {distinct('original', 'is_slot')}"
     merged_names = f"{distinct(pair, 'is_name')} - {distinct('found', 'is_name')}"
     clashes = f"greatest({split_values}, {merged_names})"
-    return (
+    occurrences = (
         _aligned_tokens(docs, index, width)
         .groupBy("doc_id", "item", "verbatim", "item_length", "shift")
         .agg(
@@ -234,6 +278,12 @@ def find_occurrences(
         .drop("n_literals")
         .withColumn("n_tokens", F.size("positions"))
     )
+    brief = F.col("item_length") < min(min_literals, width)
+    if (phrases := index.where(brief)).isEmpty():
+        return occurrences
+    found = materialize(occurrences)
+    alone = _standing_alone(found.where(brief), docs, _patterns(phrases, benchmark))
+    return found.where(~brief).unionByName(alone)
 
 
 def flag_contaminated(
@@ -248,9 +298,9 @@ def flag_contaminated(
 
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. A document
     holds an item when the consistent occurrences of either reading cover ``min_tokens`` of the
-    item's tokens, or all of a shorter item. Null and empty texts, and those shorter than one
-    window, match nothing on either side. Rows that share an id share a verdict, and a row without
-    an id is never flagged. An item without an id flags documents but is not listed in ``item_ids``.
+    item's tokens, or all of a shorter item. Null and empty texts match nothing on either side. Rows
+    that share an id share a verdict, and a row without an id is never flagged. An item without an
+    id flags documents but is not listed in ``item_ids``.
     """
     reading = ("doc_id", "item", "verbatim", "item_length")
     leaks = (

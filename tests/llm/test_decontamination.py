@@ -70,6 +70,23 @@ def test_variants_of_items_rich_in_numbers_and_units_are_flagged(spark):
     ]
 
 
+def test_items_shorter_than_a_window_are_found(spark):
+    prose = Prose(4)
+    items = ["Who wrote the novel Moby Dick?", "Who wrote Hamlet?", "What is the square root of 9?"]
+    cases = [
+        (f"{prose.text(20)} who wrote the novel MOBY DICK {prose.text(20)}", [0]),
+        (items[0], [0]),
+        ("Who wrote the novel Jane Eyre?", []),
+        (f"{prose.text(20)}: Who wrote Hamlet? {prose.text(20)}", [1]),
+        ("The man who wrote Hamlet was an actor too.", []),
+        ("What is the square root of 144?", [2]),
+        (ORIGINAL, [3]),
+    ]
+    benchmark = table(spark, BENCHMARK, enumerate([*items, ORIGINAL]))
+    flagged = flag_contaminated(documents(spark, [text for text, _ in cases]), benchmark)
+    assert tuples(flagged, "doc_id", "item_ids") == [(n, ids) for n, (_, ids) in enumerate(cases)]
+
+
 def test_an_inconsistent_ending_does_not_hide_a_verbatim_excerpt(spark):
     docs = documents(spark, [QUESTION.format("Tom", 5, "km", "Eva", "Tom", 2, "Omar")])
     flagged = flag_contaminated(docs, table(spark, BENCHMARK, [(1, ORIGINAL)]))
