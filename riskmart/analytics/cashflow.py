@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import month_start
 from riskmart.functions.money import INCOME, OUTCOME, as_total, share, total
+from riskmart.runtime import bounded_tasks, materialize
 from riskmart.sources.bank import HAS_KNOWN_TYPE
 
 
@@ -95,15 +96,20 @@ def recurring_series(facts: DataFrame, last_month: date, min_months: int = 3) ->
     """The runs of consecutive months in which a client paid or got one sum with one counterparty.
 
     A series ``has_ended`` if it stops before ``last_month``. Payments are counted per month first,
-    so the calendar bounds the window.
+    so the calendar bounds the window. Most sums occur only once; groups with too few months go
+    before the runs are summed.
     """
     keys = ["client_id", "transaction_type", "counterparty_inn", "currency", "amount"]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("month"))
-    return (
+    in_order = Window.partitionBy(*keys).orderBy("month")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"place": F.row_number().over(in_order), "places": F.count("*").over(whole)}
+    series = (
         facts.where("amount > 0 AND counterparty_inn IS NOT NULL")
         .groupBy(*keys, month_start("transaction_date").alias("month"))
         .count()
-        .withColumn("series", F.add_months("month", -place))
+        .withColumns(places)
+        .where(F.col("places") >= min_months)
+        .withColumn("series", F.expr("add_months(month, -place)"))
         .groupBy(*keys, "series")
         .agg(
             F.expr("min(month) AS first_month"),
@@ -114,3 +120,5 @@ def recurring_series(facts: DataFrame, last_month: date, min_months: int = 3) ->
         .where(F.col("months") >= min_months)
         .selectExpr("* EXCEPT (series)", f"last_month < DATE '{last_month}' AS has_ended")
     )
+    with bounded_tasks(facts.sparkSession, facts):
+        return materialize(series)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, wraps
+from threading import Lock
 from typing import ParamSpec
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,15 @@ _Arguments = ParamSpec("_Arguments")
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
+# Compressed input of one task in ``bounded_tasks``, and how much larger a shuffle of Parquet rows
+# may be than their files.
+TASK_BYTES = 16 * 2**20
+_SHUFFLE_GROWTH = 4
+
+_bounds_lock = Lock()
+_bounded_blocks: Counter[SparkSession] = Counter()
+_bounds: dict[SparkSession, ExitStack] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,6 +85,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= broadcast_limit(rows.sparkSession)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources that the rows are computed from, as far as Spark knows it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jconf.numShufflePartitions()
@@ -202,3 +221,33 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
+    """Inside the block, larger ``inputs`` make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and payments take up to twenty times as much room in a
+    sort or an aggregation that merges few of them. Stricter settings of the session stay. The
+    others come back when the last of its blocks ends, since threads may overlap theirs.
+    """
+    needed = _SHUFFLE_GROWTH * sum(map(input_bytes, inputs)) // TASK_BYTES
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _bounds_lock:
+        changes = _bounds.setdefault(spark, ExitStack())
+        for key in ("spark.sql.files.maxPartitionBytes", advisory):
+            if as_bytes(spark.conf.get(key)) > TASK_BYTES:
+                changes.enter_context(setting(spark, key, str(TASK_BYTES)))
+        if needed > shuffle_partitions(spark):
+            for key in ("shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"):
+                changes.enter_context(setting(spark, f"spark.sql.{key}", str(needed)))
+        _bounded_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _bounds_lock:
+            _bounded_blocks[spark] -= 1
+            if not _bounded_blocks[spark]:
+                del _bounded_blocks[spark]
+                _bounds.pop(spark).close()
