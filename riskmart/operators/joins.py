@@ -35,14 +35,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that scatters each hot key of ``rows`` and repeats its partners in ``other``.
 
     Rows with a null key match nothing, so they are scattered without repeating anything. ``rows``
     must be deterministic, because both sides derive the same hot keys from it.
     """
-    hot = F.broadcast(hot_keys(rows, keys, spread))
+    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, keys, spread))
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     scattered = rows.join(hot, list(keys), "left").selectExpr(
         *rows.columns,
@@ -62,6 +67,7 @@ def skew_join(
     *,
     spread: str,
     no_larger_than: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``other`` without overloading any task.
 
@@ -72,6 +78,8 @@ def skew_join(
 
     Spark sizes a join as the product of its sides. When ``other`` is a join that cannot add rows,
     name the table that bounds it in ``no_larger_than``, and that table's size is checked instead.
+    When ``rows`` is costly to compute twice, name the table it comes from in ``keys_like``, and the
+    hot keys are looked for there.
     """
     if how not in _ROW_PRESERVING:
         raise ValueError(f"how must be one of {_ROW_PRESERVING}, not {how!r}")
@@ -80,7 +88,7 @@ def skew_join(
         return rows.join(F.broadcast(other), keys, how)
     if fits_broadcast(rows):
         return rows.join(other, keys, how)
-    return salted_join(rows, other, keys, how, spread)
+    return salted_join(rows, other, keys, how, spread, keys_like)
 
 
 def null_safe_join(

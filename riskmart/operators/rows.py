@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.runtime import broadcast_limit
+from riskmart.runtime import broadcast_limit, fits_broadcast
 
 _KEY_BYTES = 8
 
+# Rows of 64 marks each that stand for a set of keys of any size; few enough to broadcast.
+_MARK_WORDS = 2**19
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
@@ -36,6 +39,32 @@ def one_per_key(rows: DataFrame, key: str, version: str | None = None) -> DataFr
     return latest(rows, [key], version) if version else rows.dropDuplicates([key])
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that surely have none, unshuffled.
+
+    Each key sets one of a fixed number of marks, by its hash. Other keys can meet the same mark, so
+    an exact join or aggregation of the first part must follow. Both inputs must be deterministic.
+    """
+    hashed = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+    word = f"pmod(shiftright({hashed}, 6), {_MARK_WORDS})"
+    mark = f"shiftleft(1L, int({hashed} & 63))"
+    marks = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mark}) AS _marks"))
+    marked = rows.join(F.broadcast(marks), F.expr(f"{word} = _word"), "left")
+    hit = F.expr(f"(coalesce(_marks, 0L) & {mark}) != 0")
+    return marked.where(hit).select(*rows.columns), marked.where(~hit).select(*rows.columns)
+
+
+def drop_copies(rows: DataFrame, key: str, *compared: str) -> DataFrame:
+    """One of the rows that agree in ``key`` and ``compared``, for wide rows that seldom repeat.
+
+    The keys are counted on their own, so that a row without a copy need not be shuffled or sorted.
+    """
+    if fits_broadcast(rows):
+        return rows.dropDuplicates([key, *compared])
+    doubtful, single = sift(rows, rows.groupBy(key).count().where("count > 1"), key)
+    return single.unionByName(doubtful.dropDuplicates([key, *compared]))
+
+
 def highest(rows: DataFrame, column: str) -> int | None:
     """The largest value of an integer column, or None when there are no rows."""
     top = rows.select(column).orderBy(F.desc(column)).first()

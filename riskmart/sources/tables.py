@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators.rows import absent_from, highest, latest, one_per_key, union_all
-from riskmart.runtime import glob, read_note, write_note
+from riskmart.runtime import glob, input_bytes, read_note, setting, write_note
 from riskmart.schemas import Relation
 
 COMMIT_COLUMN = "commit_id"
@@ -31,6 +31,8 @@ _ADDED, _WHOLE, _MERGED, _RESET = "added", "whole", "merged", "reset"
 _COMPACTED = "compacted"
 _EARLIER_LABELS = "_labels"
 
+_MERGED_FILE_BYTES = 32 * 2**20
+
 
 class Commit(NamedTuple):
     """One write to a table."""
@@ -260,16 +262,24 @@ class MonthlyTable(AppendTable):
         return reader.parquet(self.folder(self.commits()[-1]))
 
     def compact(self) -> None:
-        """Rewrite, in one commit, the months with rows that were appended since the last time."""
-        appended = {
-            f"DATE '{month}'"
-            for commit, months in self._live_months().items()
-            for month in months
-            if commit.kind == _ADDED
-        }
+        """Rewrite, in one commit, the months with rows that were appended since the last time.
+
+        The files already lie by month, so nothing is shuffled: each task merges some files of one
+        month, and a crowded month gets more tasks.
+        """
+        holders = defaultdict(list)
+        for commit, months in self._live_months().items():
+            for month in months:
+                holders[month].append(commit)
+        appended = [
+            self._gathered(month, commits)
+            for month, commits in sorted(holders.items())
+            if any(commit.kind == _ADDED for commit in commits)
+        ]
         if appended:
-            rows = self.read().where(f"{MONTH_COLUMN} IN ({', '.join(sorted(appended))})")
-            self._commit(rows, _MERGED, _COMPACTED)
+            # Otherwise months of one partition each would all be given to the same task.
+            with setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
+                self._commit(union_all(appended), _MERGED, _COMPACTED)
 
     def unused_folders(self) -> list[str]:
         live = self._live_months()
@@ -280,6 +290,12 @@ class MonthlyTable(AppendTable):
         ]
         return sorted(super().unused_folders() + parts)
 
+    def _gathered(self, month: str, commits: Sequence[Commit]) -> DataFrame:
+        """A month's rows in these commits, with one partition for each file to be made."""
+        reader = self.spark.read.schema(self.relation.ddl).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.folder(c)}/{MONTH_COLUMN}={month}" for c in commits))
+        return rows.coalesce(input_bytes(rows) // _MERGED_FILE_BYTES + 1)
+
     def _parts(self) -> Iterator[tuple[str, Commit, str]]:
         for folder in glob(self.spark, f"{self.path}/{COMMIT_COLUMN}=*/{MONTH_COLUMN}=*"):
             parent, _, month = folder.rpartition(f"/{MONTH_COLUMN}=")
@@ -306,10 +322,7 @@ class MonthlyTable(AppendTable):
 
     def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
         """An append shuffles nothing, so it leaves a file per task and month until merged."""
-        rows = self._written_form(rows).conform(rows)
-        if kind == _MERGED:
-            rows = rows.repartitionByRange(*self.order, self.relation.key)
-        return rows.sortWithinPartitions(*self.order)
+        return self._written_form(rows).conform(rows).sortWithinPartitions(*self.order)
 
 
 class KeyedTable(Table):

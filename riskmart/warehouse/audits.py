@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import month_start, year_and_month
 from riskmart.functions.money import INCOME, OUTCOME, total
+from riskmart.operators.joins import null_safe_join
 from riskmart.operators.rows import latest
 
 # What a fact keeps of each source column, in the order in which differences are listed.
@@ -33,14 +34,29 @@ def reconcile(resolved: DataFrame) -> DataFrame:
 
 
 def month_totals(facts: DataFrame) -> DataFrame:
-    """Control totals of the stored facts for each month."""
-    return facts.groupBy("month_start").agg(
-        F.expr("count(*) AS fact_count"),
-        F.expr("count(DISTINCT client_sk) AS client_count"),
-        total("amount_rub").alias("amount_total"),
-        F.expr("coalesce(sum(length(description)), 0) AS description_length"),
-        F.expr("count(DISTINCT run_no) AS run_count"),
-        F.expr("max(run_no) AS last_run_no"),
+    """Control totals of the stored facts for each month.
+
+    Clients are counted apart, since two distinct counts in one aggregation triple its input.
+    """
+    clients = facts.groupBy("month_start").agg(F.expr("count(DISTINCT client_sk) AS client_count"))
+    totals = (
+        facts.groupBy("month_start", "run_no")
+        .agg(
+            F.expr("count(*) AS facts"),
+            F.expr("sum(amount_rub) AS amount"),
+            F.expr("sum(length(description)) AS characters"),
+        )
+        .groupBy("month_start")
+        .agg(
+            F.expr("sum(facts) AS fact_count"),
+            total("amount").alias("amount_total"),
+            F.expr("coalesce(sum(characters), 0) AS description_length"),
+            F.expr("count(run_no) AS run_count"),
+            F.expr("max(run_no) AS last_run_no"),
+        )
+    )
+    return null_safe_join(totals, clients, ["month_start"]).select(
+        "month_start", "fact_count", "client_count", *totals.columns[2:]
     )
 
 

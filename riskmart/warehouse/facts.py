@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import month_start, time_literal
 from riskmart.operators.joins import skew_join
+from riskmart.operators.rows import drop_copies
 from riskmart.schemas import REJECTION_REASONS
 from riskmart.sources.bank import CORE_COLUMNS
 from riskmart.sources.tables import ASIDE_COLUMN, MONTH_COLUMN
@@ -21,10 +22,16 @@ PAYMENT_COLUMNS = ("transaction_id", *CORE_COLUMNS, "description")
 _REJECTION = ("account_id", "transaction_date", "transaction_type", "extracted_at")
 
 
-def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolve_keys(
+    payments: DataFrame,
+    accounts: DataFrame,
+    dimensions: Dimensions,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Add each payment's dimension keys, a flag per missed lookup, and ``rejected`` for any miss.
 
     Accounts are resolved to client keys first, so the payments take part in only one large join.
+    ``keys_like`` is passed on to that ``skew_join``.
     """
     client_keys = dimensions.dim_client.selectExpr("client_id_nk AS client_id", "client_sk")
     owners = skew_join(
@@ -37,7 +44,13 @@ def resolve_keys(payments: DataFrame, accounts: DataFrame, dimensions: Dimension
     days = dimensions.dim_date.selectExpr("date_id", "actual_date")
     return (
         skew_join(
-            payments, owners, "account_id", "left", spread="transaction_id", no_larger_than=accounts
+            payments,
+            owners,
+            "account_id",
+            "left",
+            spread="transaction_id",
+            no_larger_than=accounts,
+            keys_like=keys_like,
         )
         .join(F.broadcast(days), F.expr("CAST(transaction_date AS date) = actual_date"), "left")
         .join(F.broadcast(dimensions.dim_type), F.expr("transaction_type = type_name"), "left")
@@ -97,14 +110,16 @@ def append_facts(
     offered = payments.withColumnRenamed("transaction_id", "transaction_id_nk")
     if "extracted_at" not in payments.columns:
         offered = offered.withColumn("extracted_at", time_literal(None))
-    unloaded = (
-        table.unseen(offered, "transaction_id_nk", version)
-        .withColumnRenamed("transaction_id_nk", "transaction_id")
-        .selectExpr(*PAYMENT_COLUMNS, "extracted_at")
+    if version or table.commits():
+        unseen = table.unseen(offered, "transaction_id_nk", version)
+    else:
+        unseen = drop_copies(offered, "transaction_id_nk")
+    unloaded = unseen.withColumnRenamed("transaction_id_nk", "transaction_id").selectExpr(
+        *PAYMENT_COLUMNS, "extracted_at"
     )
     rejected = F.col("rejected")
     rows = (
-        resolve_keys(unloaded, accounts, Dimensions.stored_in(warehouse))
+        resolve_keys(unloaded, accounts, Dimensions.stored_in(warehouse), keys_like=payments)
         .withColumn("serial", F.monotonically_increasing_id())
         .withColumns(
             {

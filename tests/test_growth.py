@@ -7,6 +7,8 @@ from hashlib import sha512
 import pytest
 
 from riskmart import catalog, runtime
+from riskmart.operators import rows
+from riskmart.plans.loading import compact_facts, scratch_warehouse
 from riskmart.runtime import setting
 from riskmart.sources.bank import Bank
 from tests.support import account, assert_same_rows, client, expected, payment, write_export
@@ -81,3 +83,38 @@ def test_overlapping_bounds_give_the_settings_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == str(runtime.TASK_BYTES)
     assert spark.conf.get(key) == before
+
+
+def shuffled_bytes(stages):
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_compaction_merges_each_month_in_its_own_task_without_a_shuffle(spark, bank, many_slices):
+    warehouse = scratch_warehouse(bank)
+    before = warehouse.facts.read()
+    with recorded_stages(spark) as stages:
+        compact_facts(warehouse)
+    after = warehouse.facts.read()
+    assert shuffled_bytes(stages) == 0
+    assert [stage.numTasks() for stage in stages if stage.outputRecords()] == [4]
+    assert len(before.inputFiles()) > len(after.inputFiles()) == 4
+    assert sorted(after.collect()) == sorted(before.collect())
+
+
+def test_a_first_load_shuffles_the_descriptions_once(spark, bank, no_broadcast):
+    with recorded_stages(spark) as stages:
+        warehouse = scratch_warehouse(bank)
+    assert shuffled_bytes(stages) < 1.5 * TEXT_BYTES
+    assert warehouse.facts.read().count() == PAYMENTS
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_copies_go_and_other_rows_stay_when_keys_share_marks(
+    spark, no_broadcast, monkeypatch, words
+):
+    monkeypatch.setattr(rows, "_MARK_WORDS", words)
+    values = [(n, "a") for n in (*range(-99, 99), *range(20), None, None)] + [(50, "b")]
+    frame = spark.createDataFrame(values, "id bigint, name string")
+    kept = [tuple(row) for row in rows.drop_copies(frame, "id", "name").collect()]
+    assert len(kept) == len(set(values)) and set(kept) == set(values)
+    assert rows.drop_copies(frame, "id").count() == len(kept) - 1
