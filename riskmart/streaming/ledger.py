@@ -14,11 +14,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.functions.clock import interval_sql, month_start, within_calendar
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import in_months_of
-from riskmart.runtime import materialize
+from riskmart.runtime import bounded_tasks, materialize
 from riskmart.schemas import MONEY, Relation
 from riskmart.sources.tables import MonthlyTable
 from riskmart.streaming.job import StreamJob, batch_label
@@ -56,13 +57,21 @@ class LedgerJob(StreamJob):
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         """Revise the result for the ledger rows that this batch added. Must be repeatable."""
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream splits its files by the settings that it was started with.
+        with bounded_tasks(stream.sparkSession):
+            return super().start(stream, every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if not self.ledger.has(label):
             self.ledger.compact_after(self.batches_per_compaction)
             entry = {"batch_id": F.lit(batch_id), "month_start": month_start("transaction_date")}
-            self.ledger.append(self.enrich(self.ledger.unseen(batch)).withColumns(entry), label)
-        self.update(self.ledger.added_by(label), batch_id)
+            with bounded_tasks(batch.sparkSession, batch):
+                self.ledger.append(self.enrich(self.ledger.unseen(batch)).withColumns(entry), label)
+        arrivals = self.ledger.added_by(label)
+        with bounded_tasks(self.spark, arrivals):
+            self.update(arrivals, batch_id)
 
     def around(
         self, arrivals: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta

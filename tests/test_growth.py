@@ -118,3 +118,7 @@ def test_copies_go_and_other_rows_stay_when_keys_share_marks(
     kept = [tuple(row) for row in rows.drop_copies(frame, "id", "name").collect()]
     assert len(kept) == len(set(values)) and set(kept) == set(values)
     assert rows.drop_copies(frame, "id").count() == len(kept) - 1
+
+
+def test_bursts_are_found_in_tasks_of_bounded_size(rows_per_task):
+    assert rows_per_task("stream_payment_bursts", 40_000) < PAYMENTS / 2
