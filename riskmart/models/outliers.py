@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from riskmart.functions.risk import exceeds_mean
 from riskmart.functions.text import template
 from riskmart.operators.joins import skew_join
 from riskmart.runtime import materialize, self_cleaning
+from riskmart.sources.bank import CORE_COLUMNS
 
 HABITS = ("time", "counterparty", "text")
 ASPECTS = ("amount", *HABITS)
@@ -25,12 +27,14 @@ _PRIOR_PAYMENTS = 3
 _STEPS_PER_NAT = 10
 
 
+def _steps(nats: str) -> str:
+    return f"CAST(({nats}) * {_STEPS_PER_NAT} AS int)"
+
+
 def _habits(payments: DataFrame) -> DataFrame:
-    """One row for each payment and ``habit``, with the payment's ``value`` in it."""
-    values = ", ".join(f"'{habit}', {habit}_value" for habit in HABITS)
-    return payments.selectExpr(
-        "transaction_id", "client_id", f"stack({len(HABITS)}, {values}) AS (habit, value)"
-    )
+    """One row for each payment and ``habit``, by its number, with the payment's ``value``."""
+    values = ", ".join(f"{number}, {habit}_value" for number, habit in enumerate(HABITS))
+    return payments.selectExpr("client_id", f"stack({len(HABITS)}, {values}) AS (habit, value)")
 
 
 def _habit_surprises(payments: DataFrame) -> DataFrame:
@@ -61,15 +65,14 @@ def _habit_surprises(payments: DataFrame) -> DataFrame:
 
 
 def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each surprise by minus the log of the share of payments that are at least as odd.
+    """Replace each surprise, given in steps, by minus the log of the share of payments as odd.
 
     That puts all aspects on one scale. Otherwise counterparties would outweigh the rest just
     because there are so many of them. One histogram per column is collected; a surprise is a
     logarithm, so even the most extreme one is only some thousand steps high.
     """
-    steps = {name: f"CAST({name} * {_STEPS_PER_NAT} AS int)" for name in columns}
-    stacked = ", ".join(f"'{name}', {step}" for name, step in steps.items())
-    bars = scored.selectExpr(f"stack({len(steps)}, {stacked}) AS (name, step)")
+    stacked = ", ".join(f"'{name}', {name}" for name in columns)
+    bars = scored.selectExpr(f"stack({len(columns)}, {stacked}) AS (name, step)")
     counts = {(name, step): n for name, step, n in bars.groupBy("name", "step").count().collect()}
 
     def calibrate(name: str) -> str:
@@ -77,61 +80,82 @@ def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
         heights = [counts.get((name, step), 0) for step in range(highest + 1)]
         tails = [max(tail, 1) for tail in accumulate(reversed(heights))][::-1]
         nats = ", ".join(f"{math.log(tails[0] / tail)}D" for tail in tails)
-        return f"array({nats})[{steps[name]}]"
+        return f"array({nats})[{name}]"
 
     return scored.withColumns({name: F.expr(calibrate(name)) for name in columns})
 
 
 @self_cleaning
-def surprise_scores(facts: DataFrame) -> DataFrame:
+def surprise_scores(
+    facts: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each fact's surprise by amount, time of week, counterparty and wording, and their sum.
 
     A surprise of s means that one payment in e^s is as unusual for its client in that aspect.
     ``main_reason`` names the largest, and ``caught_by_rule`` tells whether the fixed anomaly rule
     flags the payment too.
+
+    Raw payments may stand for the ``facts`` if ``resolve`` makes facts of them. It is called once
+    their texts are reduced to hashes, so that no text is shuffled.
     """
+    hashed = facts.select(
+        *(name for name in ("transaction_id", "client_id", *CORE_COLUMNS) if name in facts.columns),
+        F.expr("IF(weekday(transaction_date) > 4, 8, 0) + nvl(hour(transaction_date) div 3, -1)")
+        .alias("time_value"),
+        F.expr("xxhash64(transaction_type, counterparty_inn) AS counterparty_value"),
+        F.xxhash64(template()).alias("text_value"),
+    )
     payments = materialize(
-        facts.select(
-            "transaction_id",
-            "client_id",
-            "amount",
-            F.expr("log1p(abs(amount)) AS size"),
-            F.expr("xxhash64(weekday(transaction_date) > 4, hour(transaction_date) div 3)").alias(
-                "time_value"
-            ),
-            F.expr("xxhash64(transaction_type, counterparty_inn) AS counterparty_value"),
-            F.xxhash64(template()).alias("text_value"),
+        (resolve(hashed) if resolve else hashed).select(
+            "transaction_id", "client_id", "amount", *(f"{habit}_value" for habit in HABITS)
         )
     )
+    size = "log1p(abs(amount))"
     sizes = payments.groupBy("client_id").agg(
         F.expr("count(*) AS client_payments"),
         F.expr("sum(amount) AS client_total"),
-        F.expr("avg(size) AS usual_size"),
+        F.expr(f"avg({size}) AS usual_size"),
         F.expr(
-            f"(var_pop(size) * count(*) + {_PRIOR_PAYMENTS}) / (count(*) + {_PRIOR_PAYMENTS})"
+            f"(var_pop({size}) * count(*) + {_PRIOR_PAYMENTS}) / (count(*) + {_PRIOR_PAYMENTS})"
         ).alias("size_variance"),
     )
-    scored = skew_join(payments, sizes, "client_id", spread="transaction_id").withColumn(
-        "amount_surprise",
-        F.expr(
-            f"""{(_DEGREES_OF_FREEDOM + 1) / 2}D
-                * log1p(power(size - usual_size, 2) / size_variance / {_DEGREES_OF_FREEDOM})"""
-        ),
+
+    unusual = materialize(
+        _habit_surprises(payments)
+        .withColumn("surprise", F.expr(_steps("surprise")))
+        .where("surprise > 0")
     )
 
-    unusual = materialize(_habit_surprises(payments).where("surprise > 0"))
-    by_habit = (f"max(surprise) FILTER (WHERE habit = '{h}') AS {h}_surprise" for h in HABITS)
-    keys = ["client_id", "habit", "value"]
-    found = (
-        skew_join(_habits(payments), unusual, keys, spread="transaction_id")
-        .groupBy("transaction_id")
-        .agg(*map(F.expr, by_habit))
+    def join(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+        return skew_join(rows, other, keys, "left", spread="transaction_id", keys_like=payments)
+
+    # Each join trades a hash for a small number, so the rows get narrower as they go.
+    scored = payments
+    for habit in ("text", "counterparty"):
+        found = unusual.where(F.col("habit") == HABITS.index(habit)).selectExpr(
+            "client_id", f"value AS {habit}_value", f"surprise AS {habit}_surprise"
+        )
+        scored = join(scored, found, "client_id", f"{habit}_value").drop(f"{habit}_value")
+
+    # A week has only sixteen times, so a client's unusual ones travel with its amount statistics.
+    times = (
+        unusual.where(F.col("habit") == HABITS.index("time"))
+        .groupBy("client_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(value, surprise))) AS times"))
+    )
+    by_amount = f"""{(_DEGREES_OF_FREEDOM + 1) / 2}D
+        * log1p(power({size} - usual_size, 2) / size_variance / {_DEGREES_OF_FREEDOM})"""
+    clients = materialize(sizes.join(times, "client_id", "left"))
+    scored = join(scored, clients, "client_id").withColumns(
+        {
+            "amount_surprise": F.expr(_steps(by_amount)),
+            "time_surprise": F.expr("try_element_at(times, time_value)"),
+        }
     )
-    scored = scored.join(found, "transaction_id", "left")
 
     surprises = [f"{aspect}_surprise" for aspect in ASPECTS]
     raw = materialize(
-        scored.fillna(0.0, surprises).select(
+        scored.fillna(0, surprises).select(
             "transaction_id",
             "client_id",
             "amount",

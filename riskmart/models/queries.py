@@ -80,8 +80,8 @@ def income_forecast(
 
 def payment_outlier_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual every payment is across amount, time, counterparty and text."""
-    facts = Bank(spark, source_dir).facts("description", "counterparty_inn")
-    return outliers.surprise_scores(facts)
+    bank = Bank(spark, source_dir)
+    return outliers.surprise_scores(bank.transactions, resolve=bank.facts_from)
 
 
 def description_topics(spark: SparkSession, source_dir: str) -> DataFrame:

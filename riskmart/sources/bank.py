@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import schemas
 from riskmart.functions.clock import within_calendar
 from riskmart.operators.joins import skew_join
+from riskmart.operators.rows import drop_copies
 from riskmart.runtime import glob
 
 # For each operational table, the name of its export and of the unchecked rows offered to it.
@@ -127,6 +128,12 @@ class Bank:
         payments = self.payments(*CORE_COLUMNS, *columns)
         return client_facts(payments, self.accounts, self.clients, client_columns)
 
+    def facts_from(self, transactions: DataFrame) -> DataFrame:
+        """The ``facts`` among exported rows, with their id, core columns and any further ones."""
+        others = (name for name in transactions.columns if name != "transaction_id")
+        payments = drop_copies(transactions, "transaction_id", *others)
+        return client_facts(payments, self.accounts, self.clients)
+
     def facts_of(self, clients: DataFrame, *columns: str) -> DataFrame:
         """The ``facts`` of a few of the clients; only their payments are searched for copies."""
         payments = self.transactions.selectExpr("transaction_id", *CORE_COLUMNS, *columns)

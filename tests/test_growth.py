@@ -122,3 +122,10 @@ def test_copies_go_and_other_rows_stay_when_keys_share_marks(
 
 def test_bursts_are_found_in_tasks_of_bounded_size(rows_per_task):
     assert rows_per_task("stream_payment_bursts", 40_000) < PAYMENTS / 2
+
+
+def test_outlier_scores_shuffle_no_descriptions(spark, bank, no_broadcast):
+    with recorded_stages(spark) as stages:
+        scores = catalog.queries()["payment_outlier_model"](spark, bank.folder)
+    assert shuffled_bytes(stages) < TEXT_BYTES
+    assert scores.count() == PAYMENTS
