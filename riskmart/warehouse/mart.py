@@ -9,6 +9,7 @@ from riskmart.functions.money import as_total
 from riskmart.functions.risk import ANOMALY_FACTOR
 from riskmart.functions.text import phrase
 from riskmart.operators.ordered import top_per_group
+from riskmart.runtime import bounded_tasks
 from riskmart.schemas import CLIENT_PROFILE
 from riskmart.sources.bank import Bank
 from riskmart.warehouse.layers import Warehouse
@@ -29,15 +30,15 @@ _ZERO_WHEN_IDLE = (
 def keyword_lists(facts: DataFrame, client: str = "client_id") -> DataFrame:
     """All of a client's distinct phrases as one text, in code-point order.
 
-    Repeats are removed across the cluster first, so the task that joins a client's phrases holds
-    no more than the text it returns. ``frequent_phrases`` is the bounded alternative.
+    Each task sends a client's phrases once, as a set, so the task that joins them holds no more
+    than the text it returns. ``frequent_phrases`` is the bounded alternative.
     """
-    joined = f"listagg(phrase, '{KEYWORD_SEPARATOR}') WITHIN GROUP (ORDER BY phrase)"
+    phrases = F.sort_array(F.collect_set("phrase"))
+    joined = F.when(F.size(phrases) > 0, F.array_join(phrases, KEYWORD_SEPARATOR))
     return (
         facts.select(client, phrase().alias("phrase"))
-        .distinct()
         .groupBy(client)
-        .agg(F.expr(f"{joined} AS transaction_keywords_sample"))
+        .agg(joined.alias("transaction_keywords_sample"))
     )
 
 
@@ -112,9 +113,10 @@ def refresh_mart(
 
     Readers and views see the old mart until the new one is complete.
     """
-    dimensions = Dimensions.stored_in(warehouse)
-    profiles = client_profiles(warehouse.facts.read(), dimensions, factor, fanout_totals)
-    warehouse.profile.replace(profiles, label)
+    facts = warehouse.facts.read()
+    profiles = client_profiles(facts, Dimensions.stored_in(warehouse), factor, fanout_totals)
+    with bounded_tasks(warehouse.spark, facts):
+        warehouse.profile.replace(profiles, label)
     warehouse.publish(warehouse.profile)
     return warehouse.profile.read()
 

@@ -11,6 +11,7 @@ from riskmart.operators import rows
 from riskmart.plans.loading import compact_facts, scratch_warehouse
 from riskmart.runtime import setting
 from riskmart.sources.bank import Bank
+from riskmart.warehouse.mart import keyword_lists
 from tests.support import account, assert_same_rows, client, expected, payment, write_export
 
 PAYMENTS = 6000
@@ -129,3 +130,10 @@ def test_outlier_scores_shuffle_no_descriptions(spark, bank, no_broadcast):
         scores = catalog.queries()["payment_outlier_model"](spark, bank.folder)
     assert shuffled_bytes(stages) < TEXT_BYTES
     assert scores.count() == PAYMENTS
+
+
+def test_phrases_are_shuffled_once(spark, bank):
+    with recorded_stages(spark) as stages:
+        lists = keyword_lists(bank.transactions, "account_id").collect()
+    assert sum(stage.shuffleWriteBytes() > 0 for stage in stages) == 1
+    assert sum(len(text.split(" | ")) for _, text in lists) == PAYMENTS
