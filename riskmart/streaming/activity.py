@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.clock import as_instant, interval_sql, month_start
 from riskmart.operators.rows import union_all
-from riskmart.runtime import materialize
+from riskmart.runtime import bounded_tasks, materialize
 from riskmart.schemas import MONEY, MONEY_TOTAL, Relation
 from riskmart.sources.tables import KeyedTable
 from riskmart.streaming.job import batch_label
@@ -64,9 +64,9 @@ class VelocityWindows(LedgerJob):
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
         length = timedelta(hours=WINDOW_HOURS)
         sliding = F.window("transaction_date", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+        nearby = self.around(arrivals, ["account_id"], length, length)
         busy = (
-            self.around(arrivals, ["account_id"], length, length)
-            .groupBy("account_id", sliding["start"].alias("window_start"))
+            nearby.groupBy("account_id", sliding["start"].alias("window_start"))
             .agg(
                 F.expr("count(*) AS tx_count"),
                 F.expr("sum(abs(amount)) AS turnover"),
@@ -75,7 +75,9 @@ class VelocityWindows(LedgerJob):
             )
             .where(f"has_arrival AND tx_count >= {MIN_WINDOW_PAYMENTS}")
         )
-        self.windows.upsert(busy, batch_label(batch_id))
+        # A small batch can touch much of the ledger, so the tasks are counted by what is read.
+        with bounded_tasks(self.spark, nearby):
+            self.windows.upsert(busy, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -137,3 +137,7 @@ def test_phrases_are_shuffled_once(spark, bank):
         lists = keyword_lists(bank.transactions, "account_id").collect()
     assert sum(stage.shuffleWriteBytes() > 0 for stage in stages) == 1
     assert sum(len(text.split(" | ")) for _, text in lists) == PAYMENTS
+
+
+def test_sliding_windows_are_counted_in_tasks_of_bounded_size(rows_per_task):
+    assert rows_per_task("stream_velocity_windows", 40_000) < PAYMENTS / 2
