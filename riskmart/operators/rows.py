@@ -78,12 +78,15 @@ def absent_from(
 
     A small delivery stays cheap beside a large table. Only stored keys within the range of the
     incoming ones are read, which lets Parquet statistics skip most files, since ids grow with time.
-    And while the incoming keys are few enough to broadcast, no other stored key is shuffled.
+    And while the incoming keys are few enough to broadcast, no other stored key is shuffled;
+    beyond that, only those that ``sift`` lets through.
     """
     low, high, count = rows.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     known = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
     if count * _KEY_BYTES <= broadcast_limit(rows.sparkSession):
         known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    else:
+        known, _ = sift(known, rows, key)
     return one_per_key(rows, key, version).join(known, key, "left_anti")
 
 

@@ -141,3 +141,10 @@ def test_phrases_are_shuffled_once(spark, bank):
 
 def test_sliding_windows_are_counted_in_tasks_of_bounded_size(rows_per_task):
     assert rows_per_task("stream_velocity_windows", 40_000) < PAYMENTS / 2
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_keys(spark, no_broadcast):
+    incoming = spark.createDataFrame([(0,), (500,), (500,), (100_000,)], "id int")
+    with recorded_stages(spark) as stages:
+        assert rows.absent_from(incoming, spark.range(100_000), "id").collect() == [(100_000,)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
