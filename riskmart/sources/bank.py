@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart import schemas
 from riskmart.functions.clock import within_calendar
 from riskmart.operators.joins import skew_join
-from riskmart.operators.rows import drop_copies
-from riskmart.runtime import glob
+from riskmart.operators.rows import drop_copies, sift
+from riskmart.runtime import glob, materialize
 
 # For each operational table, the name of its export and of the unchecked rows offered to it.
 EXPORTED = {
@@ -134,6 +134,16 @@ class Bank:
         payments = drop_copies(transactions, "transaction_id", *others)
         return client_facts(payments, self.accounts, self.clients)
 
+    def facts_among(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """The ``facts`` with a ``transaction_id`` in ``wanted``; the ids are matched first."""
+        key = "transaction_id"
+        payments = self.transactions.selectExpr(key, *CORE_COLUMNS, *columns)
+        # Both sides grow with the bank, and Spark underrates the size of one column of wide rows.
+        ids = materialize(payments.select(key).join(wanted.hint("merge"), key, "left_semi"))
+        likely, _ = sift(payments, ids, key)
+        matched = materialize(likely.join(ids, key, "left_semi").distinct())
+        return client_facts(matched, self.accounts, self.clients)
+
     def facts_of(self, clients: DataFrame, *columns: str) -> DataFrame:
         """The ``facts`` of a few of the clients; only their payments are searched for copies."""
         payments = self.transactions.selectExpr("transaction_id", *CORE_COLUMNS, *columns)

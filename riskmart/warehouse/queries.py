@@ -130,7 +130,8 @@ def source_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 def stale_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts that no longer match their source, because loads never apply corrections."""
     bank = Bank(spark, source_dir)
-    return audits.stale_facts(bank.facts("description"), bank.read("transaction_extracts"))
+    resent = bank.read("transaction_extracts")
+    return audits.stale_facts(bank.facts_among(resent, "description"), resent)
 
 
 def profile_fanout_totals(spark: SparkSession, source_dir: str) -> DataFrame:

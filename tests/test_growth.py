@@ -148,3 +148,10 @@ def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_keys(spark, no_br
     with recorded_stages(spark) as stages:
         assert rows.absent_from(incoming, spark.range(100_000), "id").collect() == [(100_000,)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_the_stale_audit_shuffles_only_the_texts_of_resent_payments(spark, bank, no_broadcast):
+    wanted = expected(bank.folder, "stale_fact_audit")
+    with recorded_stages(spark) as stages:
+        assert_same_rows(catalog.queries()["stale_fact_audit"](spark, bank.folder), wanted)
+    assert len(wanted) == 2 and shuffled_bytes(stages) < TEXT_BYTES / 10
