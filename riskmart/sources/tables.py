@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.operators.rows import absent_from, highest, latest, one_per_key, union_all
-from riskmart.runtime import glob, input_bytes, read_note, setting, write_note
+from riskmart.runtime import bounded_tasks, glob, input_bytes, read_note, setting, write_note
 from riskmart.schemas import Relation
 
 COMMIT_COLUMN = "commit_id"
@@ -186,7 +186,8 @@ class AppendTable(Table):
 
     def insert_absent(self, rows: DataFrame, label: str = "rows") -> None:
         """Append the rows with a new primary key; for any other key the first write wins."""
-        self.append(self.unseen(rows), label)
+        with bounded_tasks(rows.sparkSession, rows):
+            self.append(self.unseen(rows), label)
 
     def added_by(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""

@@ -155,3 +155,7 @@ def test_the_stale_audit_shuffles_only_the_texts_of_resent_payments(spark, bank,
     with recorded_stages(spark) as stages:
         assert_same_rows(catalog.queries()["stale_fact_audit"](spark, bank.folder), wanted)
     assert len(wanted) == 2 and shuffled_bytes(stages) < TEXT_BYTES / 10
+
+
+def test_the_source_layer_is_loaded_in_tasks_of_bounded_size(rows_per_task):
+    assert rows_per_task("load_source_layer", 500_000) < PAYMENTS / 2
