@@ -64,14 +64,16 @@ def _habit_surprises(payments: DataFrame) -> DataFrame:
     )
 
 
-def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each surprise, given in steps, by minus the log of the share of payments as odd.
+def _calibrated(scored: DataFrame, columns: list[str], in_steps: bool = False) -> DataFrame:
+    """Replace each surprise by minus the log of the share of payments that are at least as odd.
 
     That puts all aspects on one scale. Otherwise counterparties would outweigh the rest just
     because there are so many of them. One histogram per column is collected; a surprise is a
-    logarithm, so even the most extreme one is only some thousand steps high.
+    logarithm, so even the most extreme one is only some thousand steps high. Surprises are given
+    in nats, unless they are ``in_steps`` already.
     """
-    stacked = ", ".join(f"'{name}', {name}" for name in columns)
+    steps = {name: name if in_steps else _steps(name) for name in columns}
+    stacked = ", ".join(f"'{name}', {step}" for name, step in steps.items())
     bars = scored.selectExpr(f"stack({len(columns)}, {stacked}) AS (name, step)")
     counts = {(name, step): n for name, step, n in bars.groupBy("name", "step").count().collect()}
 
@@ -80,7 +82,7 @@ def _calibrated(scored: DataFrame, columns: list[str]) -> DataFrame:
         heights = [counts.get((name, step), 0) for step in range(highest + 1)]
         tails = [max(tail, 1) for tail in accumulate(reversed(heights))][::-1]
         nats = ", ".join(f"{math.log(tails[0] / tail)}D" for tail in tails)
-        return f"array({nats})[{name}]"
+        return f"array({nats})[{steps[name]}]"
 
     return scored.withColumns({name: F.expr(calibrate(name)) for name in columns})
 
@@ -164,7 +166,7 @@ def surprise_scores(
         )
     )
     reasons = (f"struct({aspect}_surprise AS nats, '{aspect}' AS name)" for aspect in ASPECTS)
-    return _calibrated(raw, surprises).selectExpr(
+    return _calibrated(raw, surprises, in_steps=True).selectExpr(
         "*",
         f"{' + '.join(surprises)} AS score",
         f"greatest({', '.join(reasons)}).name AS main_reason",
