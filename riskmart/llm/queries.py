@@ -130,14 +130,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all 400-byte strings that occur twice are removed."""
+    """What each document loses when all 400-byte strings that occur twice are removed.
+
+    Fifty words often take fewer bytes than that, so ``n_passage_bytes`` counts the bytes in runs
+    of fifty words that occur twice, whether they are removed or not.
+    """
     docs = read_table(spark, folder, "documents")
-    return remove_repeated_bytes(docs, length=400, whole_characters=False).selectExpr(
+    removed = remove_repeated_bytes(docs, length=400, whole_characters=False, passage_words=50)
+    return removed.selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS long) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, span) -> n + span.stop - span.start) AS n_passage_bytes",
     )
 
 

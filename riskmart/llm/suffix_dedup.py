@@ -9,12 +9,16 @@ in which equal *windows*, strings of the minimum length, meet:
 2. The fragments of an anchor are suffix-sorted together, and neighbours are compared byte by byte.
 3. Where an anchor has too many fragments for one array, copies are counted instead of sorted, and
    the different ones are cut again with longer anchors, in the end with the whole window.
+
+The same steps find repeated passages, whose windows are counted in words instead of bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import isqrt
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ from riskmart.llm.arrays import flat_bytes, mix, ranges, runs, window_hashes, wi
 from riskmart.llm.jobs import Columns, join_texts, map_batches, map_groups, staged_job
 from riskmart.llm.spans import merge_spans, remove_spans, text_bytes
 from riskmart.llm.suffix_array import suffix_arrays
+from riskmart.llm.word_windows import cut_at_words, sort_words
 from riskmart.operators.joins import skew_join
 from riskmart.operators.rows import union_all
 from riskmart.runtime import materialize
@@ -41,6 +46,20 @@ _BLOCK = 1 << 15
 
 _PLACE = ["doc_id", "start"]
 _WHOLE_RANGE = (*_PLACE, "start + length(bytes) AS stop")
+_DIGEST = "unhex(sha2(bytes, 256)) AS digest"
+
+
+class _Window(NamedTuple):
+    """A length in bytes or in words, and how to cut and sort a batch in that unit."""
+
+    length: int
+    cut: Callable[[pa.RecordBatch, int, int], Columns]
+    sort: Callable[[pa.Array, np.ndarray, int], tuple[np.ndarray, ...]]
+
+    @property
+    def choices(self) -> int:
+        """How many anchors a window picks from when texts are first cut."""
+        return 3 * self.length // 4 + 1
 
 
 def _anchor_changes(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +101,11 @@ def _cut_batch(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
     }
 
 
-def _cut(pieces: DataFrame, length: int, choices: int) -> DataFrame:
+def _cut(pieces: DataFrame, window: _Window, choices: int) -> DataFrame:
     """Each piece's fragments: its place, and the bytes to ``skip``, ``size`` and ``anchor``."""
     return map_batches(
         pieces.select(*_PLACE, "bytes"),
-        lambda batch: _cut_batch(batch, length, choices),
+        lambda batch: window.cut(batch, window.length, choices),
         "doc_id long, start int, skip int, size int, anchor long, uses int",
     )
 
@@ -147,7 +166,20 @@ def repeated_windows(
     return repeated
 
 
-def _repeated_ranges(batch: pa.RecordBatch, length: int) -> Columns:
+def _sort_bytes(fragments: pa.Array, anchors: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The rows, starts and stops of the windows that recur in whole groups of fragments."""
+    data, offsets = flat_bytes(fragments)
+    group_starts = offsets[runs(anchors)[0]]
+    array_starts = group_starts[runs(group_starts // _ARRAY_BYTES)[0]]
+    repeated = repeated_windows(data, offsets, np.diff(array_starts, append=len(data)), length)
+    (windows,) = np.nonzero(repeated)
+    owners = np.searchsorted(offsets, windows, "right") - 1
+    firsts, counts = runs(owners, windows - np.arange(len(windows)))
+    skips = windows[firsts] - offsets[owners[firsts]]
+    return owners[firsts], skips, skips + counts + length - 1
+
+
+def _repeated_ranges(batch: pa.RecordBatch, window: _Window) -> Columns:
     """The repeated ranges in whole groups of fragments. Of equal fragments only one is sorted."""
     variants = batch["bytes"].dictionary_encode().indices.to_numpy()
     _, distinct, copies = np.unique(variants, return_index=True, return_counts=True)
@@ -158,17 +190,10 @@ def _repeated_ranges(batch: pa.RecordBatch, length: int) -> Columns:
     undecided = np.isin(anchors, anchors[copies == 1])
     if undecided.any():
         distinct = distinct[undecided]
-        data, offsets = flat_bytes(batch["bytes"].take(distinct))
-        group_starts = offsets[runs(anchors[undecided])[0]]
-        array_starts = group_starts[runs(group_starts // _ARRAY_BYTES)[0]]
-        repeated = repeated_windows(data, offsets, np.diff(array_starts, append=len(data)), length)
-        (windows,) = np.nonzero(repeated)
-        owners = np.searchsorted(offsets, windows, "right") - 1
-        firsts, counts = runs(owners, windows - np.arange(len(windows)))
-        skips = windows[firsts] - offsets[owners[firsts]]
-        rows = np.concatenate([rows, distinct[owners[firsts]]])
-        starts = np.concatenate([starts, skips])
-        stops = np.concatenate([stops, skips + counts + length - 1])
+        fragments = batch["bytes"].take(distinct)
+        owners, begins, ends = window.sort(fragments, anchors[undecided], window.length)
+        rows = np.concatenate([rows, distinct[owners]])
+        starts, stops = np.concatenate([starts, begins]), np.concatenate([stops, ends])
     origins = batch["start"].to_numpy()[rows]
     doc_ids = batch["doc_id"].take(rows)
     return {"doc_id": doc_ids, "start": origins + starts, "stop": origins + stops}
@@ -187,44 +212,72 @@ def _copied(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
     return pieces.join(firsts.where("uses = 1"), _PLACE, "left_anti")
 
 
+def _shared_ranges(
+    fragments: DataFrame, pieces: DataFrame, window: _Window, max_group: int
+) -> DataFrame:
+    """The ranges of the windows that recur among ``fragments``, which were cut from ``pieces``."""
+    later_choices = [isqrt(window.choices), 1]
+    found, sortable = [], []
+    fits = F.col("group_size") <= max_group
+    while True:
+        shared = _shared_fragments(fragments, pieces).where(F.length("bytes") >= window.length)
+        sortable.append(shared.where(fits))
+        if (crowded := shared.where(~fits)).isEmpty():
+            break
+        firsts = _first_copies(crowded, "anchor", "bytes")
+        found.append(_copied(crowded.selectExpr(*_WHOLE_RANGE), firsts))
+        variants = materialize(_with_group_size(firsts, least_uses=1).drop("uses"))
+        if not later_choices or (pieces := variants.where(~fits)).isEmpty():
+            sortable.append(variants)
+            break
+        sortable.append(variants.where(fits))
+        fragments = _cut(pieces, window, later_choices.pop(0))
+    by_sorting = map_groups(
+        union_all(sortable),
+        "anchor",
+        lambda batch: _repeated_ranges(batch, window),
+        "doc_id long, start int, stop int",
+        order=["group_size"],
+    )
+    return union_all([by_sorting, *found])
+
+
+def _whole_texts(docs: DataFrame, least_bytes: int) -> DataFrame:
+    return (
+        text_bytes(docs)
+        .where(f"doc_id IS NOT NULL AND length(bytes) >= {least_bytes}")
+        .withColumn("start", F.lit(0))
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP) -> DataFrame:
     """``doc_id`` and the ``spans`` covered by ``length``-byte strings that also start elsewhere."""
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
-    choices = 3 * length // 4 + 1
-    later_choices = [isqrt(choices), 1]
-    pieces = (
-        text_bytes(docs)
-        .where(f"doc_id IS NOT NULL AND length(bytes) >= {length}")
-        .withColumn("start", F.lit(0))
-    )
+    window, pieces = _Window(length, _cut_batch, _sort_bytes), _whole_texts(docs, length)
     with staged_job(docs.sparkSession) as keep:
-        texts = materialize(pieces.selectExpr(*_WHOLE_RANGE, "unhex(sha2(bytes, 256)) AS digest"))
+        texts = materialize(pieces.selectExpr(*_WHOLE_RANGE, _DIGEST))
         firsts = _first_copies(texts, "digest")
-        found, sortable = [_copied(texts.drop("digest"), firsts)], []
-        fragments = _cut(pieces, length, choices).join(firsts, _PLACE, "left_semi")
-        fits = F.col("group_size") <= max_group
-        while True:
-            shared = _shared_fragments(fragments, pieces).where(F.length("bytes") >= length)
-            sortable.append(shared.where(fits))
-            if (crowded := shared.where(~fits)).isEmpty():
-                break
-            firsts = _first_copies(crowded, "anchor", "bytes")
-            found.append(_copied(crowded.selectExpr(*_WHOLE_RANGE), firsts))
-            variants = materialize(_with_group_size(firsts, least_uses=1).drop("uses"))
-            if not later_choices or (pieces := variants.where(~fits)).isEmpty():
-                sortable.append(variants)
-                break
-            sortable.append(variants.where(fits))
-            fragments = _cut(pieces, length, later_choices.pop(0))
-        by_sorting = map_groups(
-            union_all(sortable),
-            "anchor",
-            lambda batch: _repeated_ranges(batch, length),
-            "doc_id long, start int, stop int",
-            order=["group_size"],
-        )
-        return keep(merge_spans(union_all([by_sorting, *found])))
+        fragments = _cut(pieces, window, window.choices).join(firsts, _PLACE, "left_semi")
+        shared = _shared_ranges(fragments, pieces, window, max_group)
+        return keep(merge_spans(union_all([shared, _copied(texts.drop("digest"), firsts)])))
+
+
+def repeated_word_spans(docs: DataFrame, words: int = 50, max_group: int = MAX_GROUP) -> DataFrame:
+    """``doc_id`` and the ``spans`` covered by runs of ``words`` words that also start elsewhere.
+
+    ASCII white space parts the words. Runs are equal if their bytes are, however few these are.
+    """
+    if words < 2:
+        raise ValueError(f"words must be at least 2, not {words}")
+    window = _Window(words, cut_at_words, sort_words)
+    pieces = _whole_texts(docs, 2 * words - 1)
+    with staged_job(docs.sparkSession) as keep:
+        firsts = _first_copies(pieces.selectExpr(*_PLACE, _DIGEST), "digest")
+        cuts = materialize(_cut(pieces, window, window.choices))
+        copied = _copied(cuts, firsts).selectExpr("doc_id", "skip AS start", "skip + size AS stop")
+        shared = _shared_ranges(cuts.join(firsts, _PLACE, "left_semi"), pieces, window, max_group)
+        return keep(merge_spans(union_all([shared, copied])))
 
 
 def _short_passages(batch: pa.RecordBatch, words: int, length: int) -> Columns:
@@ -257,19 +310,31 @@ def repeated_passages(docs: DataFrame, length: int, words: int) -> DataFrame:
                 text_bytes(docs).where("doc_id IS NOT NULL"),
                 lambda batch: _short_passages(batch, words, length),
                 "doc_id long, start int, bytes binary",
-            ).selectExpr(*_WHOLE_RANGE, "unhex(sha2(bytes, 256)) AS digest")
+            ).selectExpr(*_WHOLE_RANGE, _DIGEST)
         )
         copied = _copied(short.drop("digest"), _first_copies(short, "digest"))
         return keep(merge_spans(union_all([long, copied])))
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, whole_characters: bool = True
+    docs: DataFrame,
+    length: int = 400,
+    whole_characters: bool = True,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: ``n_bytes``, removed ``spans`` and ``kept`` bytes.
 
     Every occurrence goes, the first included. Occurrences may overlap or share a document, but none
     crosses documents. A null text is empty, a repeated row is a copy like any other, and a row
     without an id is neither compared nor changed. See ``remove_spans`` for ``whole_characters``.
+
+    ``passage_words`` adds ``passages``, the input's ``repeated_word_spans`` of that many words.
+    They show the repeats that are too short to be removed as well, and do not change ``kept``.
     """
-    return remove_spans(docs, repeated_spans(docs, length), whole_characters)
+    removed = remove_spans(docs, repeated_spans(docs, length), whole_characters)
+    if passage_words is None:
+        return removed
+    passages = repeated_word_spans(docs, passage_words).withColumnRenamed("spans", "passages")
+    return join_texts(removed, passages, "doc_id", "left").withColumn(
+        "passages", F.coalesce("passages", F.array())
+    )

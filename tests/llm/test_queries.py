@@ -11,7 +11,7 @@ import pytest
 
 from riskmart.llm import queries
 from tests.llm.corpus import by_id
-from tests.llm.test_suffix_dedup import brute_force
+from tests.llm.test_suffix_dedup import brute_force, brute_force_passages
 from tests.support import assert_same_rows, tuples
 
 
@@ -69,8 +69,12 @@ def test_token_digests(spark, folder):
 
 def test_repeated_bytes_equal_brute_force(spark, folder):
     texts = column(folder, "documents", "text")
+    covered = {
+        doc_id: sum(span["stop"] - span["start"] for span in passages)
+        for doc_id, passages in zip(texts, brute_force_passages(texts.values(), 50))
+    }
     assert tuples(queries.repeated_byte_removal(spark, folder)) == [
-        (doc_id, size := len(text.encode()), size - len(kept), spans, sha256(kept))
+        (doc_id, size := len(text.encode()), size - len(kept), spans, sha256(kept), covered[doc_id])
         for (doc_id, text), (kept, spans) in zip(texts.items(), brute_force(texts.values(), 400))
     ]
 

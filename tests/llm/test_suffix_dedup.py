@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from riskmart.llm.spans import remove_spans
 from riskmart.llm.suffix_array import suffix_arrays
-from riskmart.llm.suffix_dedup import remove_repeated_bytes, repeated_spans
+from riskmart.llm.suffix_dedup import remove_repeated_bytes, repeated_spans, repeated_word_spans
 from riskmart.runtime import setting
 from tests.llm.corpus import DOCUMENTS, Prose, by_id, documents, table
 from tests.support import tuples
@@ -41,6 +42,25 @@ def brute_force(texts, length):
     return results
 
 
+def brute_force_passages(texts, words):
+    """Each text's spans that repeated runs of words cover."""
+
+    def windows(text):
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        return [(first.start(), last.end()) for first, last in zip(found, found[words - 1 :])]
+
+    texts = [(text or "").encode() for text in texts]
+    seen = Counter(text[start:stop] for text in texts for start, stop in windows(text))
+    results = []
+    for text in texts:
+        results.append(spans := [])
+        for start, stop in windows(text):
+            if seen[text[start:stop]] > 1:
+                joins = spans and start <= spans[-1]["stop"]
+                spans.append({"start": spans.pop()["start"] if joins else start, "stop": stop})
+    return results
+
+
 def outcome(frame):
     return [(row["kept"], len(row["spans"])) for _, row in sorted(by_id(frame).items())]
 
@@ -88,6 +108,48 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, no_broadcast,
     assert outcome(remove_spans(docs, spans)) == brute_force(texts, length)
 
 
+def test_passages_too_short_to_remove_are_reported(spark):
+    prose = Prose(3)
+    fifty, fewer = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in [("é", 50), ("f", 49)])
+    base = prose.text(400)
+    texts = [
+        *(f"{prose.text(70)} <{n}\n{fifty}\t{n}> {prose.text(9)}" for n in range(40)),
+        *(f"{prose.text(70)} <{n} {fewer} {n}>" for n in range(2)),
+        *(fifty, f"{fifty}s", fifty.replace(" ", "  ", 1)),
+        *(prose.edited(base, 3) for _ in range(4)),
+        *[f" {prose.text(80)}\n"] * 3,
+        *("x " * 50, "y " * 51, "no " * 3000, " " * 200, None, ""),
+    ]
+    removed = remove_repeated_bytes(documents(spark, texts), 400, False, passage_words=50)
+    rows = [row for _, row in sorted(by_id(removed).items())]
+    assert all(row["passages"] and not row["spans"] for row in rows[:40])
+    assert not any(row["passages"] for row in rows[40:42])
+    assert [row["passages"] for row in rows] == brute_force_passages(texts, 50)
+    assert outcome(removed) == brute_force(texts, 400)
+
+
+@pytest.mark.parametrize("words", [2, 9])
+def test_crowded_anchors_are_split_without_losing_a_passage(spark, no_broadcast, words):
+    prose, parts = Prose(4), ["a ", "a ", "a ", "b ", "a\n", "b", " "]
+    texts = ["".join(prose.choices(parts, k=prose.randint(0, 150))) for _ in range(60)] + ["z"]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = repeated_word_spans(docs := documents(spark, texts), words, max_group=2)
+    spans = [row["spans"] for _, row in sorted(by_id(remove_spans(docs, found)).items())]
+    assert any(spans) and spans == brute_force_passages(texts, words)
+
+
+def test_passages_of_odd_rows(spark):
+    rows = [(1, "only once"), *[(2, " twice over ")] * 2, (3, None), (None, "only once")]
+    found = remove_repeated_bytes(table(spark, DOCUMENTS, rows), passage_words=2)
+    assert tuples(found, "doc_id", "passages.start", "passages.stop") == [
+        (1, [], []),
+        (2, [1], [11]),
+        (2, [1], [11]),
+        (3, [], []),
+        (None, [], []),
+    ]
+
+
 def test_odd_rows_and_split_characters(spark):
     # The two texts share the second byte of their first letter and the first byte of their last.
     rows = [(1, "é-shared-é"), (2, "ĩ-shared-è"), *[(3, "twice over")] * 2, (None, "twice over")]
