@@ -71,22 +71,35 @@ def highest(rows: DataFrame, column: str) -> int | None:
     return top[0] if top else None
 
 
-def absent_from(
-    rows: DataFrame, stored: DataFrame, key: str, version: str | None = None
-) -> DataFrame:
-    """``one_per_key`` for the keys that are not stored yet.
+def _likely_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored keys that may occur in ``rows``, unshuffled.
 
     A small delivery stays cheap beside a large table. Only stored keys within the range of the
     incoming ones are read, which lets Parquet statistics skip most files, since ids grow with time.
-    And while the incoming keys are few enough to broadcast, no other stored key is shuffled;
-    beyond that, only those that ``sift`` lets through.
+    And while the incoming keys are few enough to broadcast, no other stored key is kept; beyond
+    that, only those that ``sift`` lets through.
     """
     low, high, count = rows.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     known = stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
     if count * _KEY_BYTES <= broadcast_limit(rows.sparkSession):
-        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
-    else:
-        known, _ = sift(known, rows, key)
+        return known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return sift(known, rows, key)[0]
+
+
+def shared_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored keys that occur in ``rows``."""
+    return _likely_keys(rows, stored, key).join(rows.select(key), key, "left_semi")
+
+
+def absent_from(
+    rows: DataFrame, stored: DataFrame, key: str, version: str | None = None, narrow: bool = True
+) -> DataFrame:
+    """``one_per_key`` for the keys that are not stored yet.
+
+    The stored keys are narrowed down before the join, at the price of two more passes over
+    ``rows``. Turn ``narrow`` off when that has been done already.
+    """
+    known = _likely_keys(rows, stored, key) if narrow else stored.select(key)
     return one_per_key(rows, key, version).join(known, key, "left_anti")
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.clock import time_literal
-from riskmart.runtime import concurrently
+from riskmart.runtime import concurrently, scratch_scope
 from riskmart.sources.bank import Bank
 from riskmart.sources.tables import KeyedTable
+from riskmart.warehouse.backlog import MAX_EXTRACTS, Backlog
 from riskmart.warehouse.deliveries import Delivery
 from riskmart.warehouse.dimensions import fill_calendar, load_clients, seed_payment_types
 from riskmart.warehouse.facts import PAYMENT_COLUMNS, append_facts, match_counts
@@ -54,13 +56,15 @@ def _offered_payments(warehouse: Warehouse, delivery: Delivery) -> tuple[DataFra
     return delivered.withColumn("rank", F.lit(1)).unionByName(waiting), "rank"
 
 
-def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
+def run_load(warehouse: Warehouse, delivery: Delivery, backlog: Backlog | None = None) -> None:
     """Load one delivery, and try again the payments that earlier runs had to reject.
 
     A run reads only its delivery, the rejected payments and the stored keys, never earlier
     deliveries. It writes the dimension, the facts, the rejected payments and last its entry in the
     run log. Until that entry exists the run can be repeated safely; afterwards it is skipped. An
     extract that has gained files since its run gets another one, which undoes nothing newer.
+
+    An extract that is part of a ``backlog`` takes its payments and the stored keys from there.
     """
     finished = warehouse.runs.labels()
     if delivery.label in finished:
@@ -75,6 +79,8 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
     was_stopped = not warehouse.facts.labels() <= finished
     already_kept = facts_of_run(warehouse, run_no).count() if was_stopped else 0
 
+    if backlog:
+        delivery = backlog.staged(delivery)
     payments, version = _offered_payments(warehouse, delivery)
     resolved = append_facts(
         warehouse,
@@ -84,6 +90,7 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
         run_no=run_no,
         label=delivery.label,
         version=version,
+        loaded_ids=backlog.loaded_ids() if backlog else None,
     )
     warehouse.rejected.replace(resolved.where("rejected"), delivery.label)
     run = {"run_no": F.lit(run_no), "load_time": time_literal(delivery.load_time)}
@@ -94,9 +101,22 @@ def run_load(warehouse: Warehouse, delivery: Delivery) -> None:
 
 
 def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
-    """Load the deliveries in order, skipping those that are already in."""
-    for delivery in deliveries:
-        run_load(warehouse, delivery)
+    """Load the deliveries in order, skipping those that are already in.
+
+    Each gets a run of its own. Extracts that follow one another share a ``Backlog``.
+    """
+    queue, finished = list(deliveries), warehouse.runs.labels()
+
+    def is_new_extract(delivery: Delivery) -> bool:
+        return delivery.extracted_at is not None and delivery.label not in finished
+
+    while queue:
+        due = list(takewhile(is_new_extract, queue[:MAX_EXTRACTS])) or queue[:1]
+        with scratch_scope(warehouse.spark):
+            backlog = Backlog(warehouse, due) if len(due) > 1 else None
+            for delivery in due:
+                run_load(warehouse, delivery, backlog)
+        del queue[: len(due)]
 
 
 def compact_facts(warehouse: Warehouse) -> list[str]:

@@ -176,12 +176,21 @@ class AppendTable(Table):
         self._commit(rows, _ADDED, label)
 
     def unseen(
-        self, rows: DataFrame, key: str | None = None, version: str | None = None
+        self,
+        rows: DataFrame,
+        key: str | None = None,
+        version: str | None = None,
+        known: DataFrame | None = None,
     ) -> DataFrame:
-        """One row for each ``key``, by default the primary key, that is not stored yet."""
+        """One row for each ``key``, by default the primary key, that is not stored yet.
+
+        ``known`` spares the search of the table: stored keys that include all those in ``rows``.
+        """
         key = key or self.relation.key
         if not self.commits():
             return one_per_key(rows, key, version)
+        if known is not None:
+            return absent_from(rows, known, key, version, narrow=False)
         return absent_from(rows, self.read(), key, version)
 
     def insert_absent(self, rows: DataFrame, label: str = "rows") -> None:
@@ -253,6 +262,11 @@ class MonthlyTable(AppendTable):
     def read(self) -> DataFrame:
         return self._scan(self.live_commits()).where(self.live_condition()).drop(COMMIT_COLUMN)
 
+    def read_after(self, number: int) -> DataFrame:
+        """The rows written after the commit with that number, also by a compaction."""
+        later = [commit for commit in self.live_commits() if commit.number > number]
+        return self._scan(later).where(self.live_condition()).drop(COMMIT_COLUMN)
+
     def append_or_set_aside(self, rows: DataFrame, label: str) -> DataFrame:
         """``append``, and read back all that was written, with the rows' ``aside`` column.
 

@@ -95,12 +95,14 @@ def append_facts(
     label: str,
     run_no: int | None = None,
     version: str | None = None,
+    loaded_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Append the payments that resolve and are not loaded yet; a loaded payment never changes.
 
     Of several rows for one payment, that with the highest ``version`` counts. Repeating the call
     adds nothing. The facts are written once and never sorted as a whole: each task numbers its own
-    from a range above all earlier ids, so ids have gaps.
+    from a range above all earlier ids, so ids have gaps. ``loaded_ids`` is passed on to the
+    table's ``unseen``.
 
     Returns every unloaded payment it looked at, with the flags of ``resolve_keys``. The rejected
     ones have their source columns, and their ``extracted_at`` if ``payments`` has that. These rows
@@ -111,7 +113,7 @@ def append_facts(
     if "extracted_at" not in payments.columns:
         offered = offered.withColumn("extracted_at", time_literal(None))
     if version or table.commits():
-        unseen = table.unseen(offered, "transaction_id_nk", version)
+        unseen = table.unseen(offered, "transaction_id_nk", version, loaded_ids)
     else:
         unseen = drop_copies(offered, "transaction_id_nk")
     unloaded = unseen.withColumnRenamed("transaction_id_nk", "transaction_id").selectExpr(

@@ -8,9 +8,10 @@ import pytest
 
 from riskmart import catalog, runtime
 from riskmart.operators import rows
-from riskmart.plans.loading import compact_facts, scratch_warehouse
+from riskmart.plans.loading import compact_facts, run_loads, scratch_warehouse
 from riskmart.runtime import setting
 from riskmart.sources.bank import Bank
+from riskmart.warehouse.deliveries import extracts
 from riskmart.warehouse.mart import keyword_lists
 from tests.support import account, assert_same_rows, client, expected, payment, write_export
 
@@ -159,3 +160,27 @@ def test_the_stale_audit_shuffles_only_the_texts_of_resent_payments(spark, bank,
 
 def test_the_source_layer_is_loaded_in_tasks_of_bounded_size(rows_per_task):
     assert rows_per_task("load_source_layer", 500_000) < PAYMENTS / 2
+
+
+def rows_read(stages):
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def test_waiting_extracts_share_one_search_of_the_stored_facts(spark, make_bank, no_broadcast):
+    stored = 60_000
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1)],
+        bank_transactions=[payment(n, 1, "2024-05-01", 1) for n in range(stored)],
+        transaction_extracts=[
+            payment(n, 1, "2024-05-01", 2, extracted_at=datetime(2025, month, 1))
+            for month in (2, 3, 4)
+            for n in (0, stored + month)
+        ],
+    )
+    warehouse = scratch_warehouse(bank)
+    with recorded_stages(spark) as stages:
+        run_loads(warehouse, extracts(bank))
+    # One pass finds the loaded payments and one the highest fact id.
+    assert rows_read(stages) < 2.5 * stored
+    assert warehouse.facts.read().count() == stored + 3

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from riskmart.plans import loading
 from riskmart.plans.end_to_end import build_warehouse, publish_marts, verify_star
 from riskmart.plans.loading import compact_facts, merge_new_runs, run_load, run_loads
 from riskmart.plans.queries import late_payment_restatements
@@ -218,6 +219,34 @@ def test_files_that_arrive_after_their_run_are_loaded_and_undo_nothing_newer(war
     assert warehouse.runs.read().count() == 4
 
 
+def test_backlogs_load_the_same_as_single_runs(spark, warehouse, make_bank, monkeypatch):
+    def sent(month, transaction_id, account_id=1, direction="INCOME"):
+        taken = {"extracted_at": datetime(2025, month, 1)}
+        return payment(transaction_id, account_id, "2024-05-01", month, direction) | taken
+
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1), account(2, 2)],
+        bank_transactions=[payment(n, n, "2024-05-01", 1) for n in (1, 1, 2, None)],
+        client_extracts=[client(2, extracted_at=datetime(2025, 4, 1))],
+        transaction_extracts=[
+            *(sent(2, 1), sent(2, 3), sent(2, 3), sent(2, 4, direction=None), sent(2, None)),
+            *(sent(3, 3), sent(3, 4), sent(3, 5, account_id=None), sent(3, None)),
+            *(sent(5, 2), sent(5, 3), sent(5, 6), sent(6, 6), sent(6, 7, account_id=9)),
+        ],
+    )
+    singly = Warehouse.scratch(spark)
+    for delivery in all_deliveries(bank):
+        run_load(singly, delivery)
+    monkeypatch.setattr(loading, "MAX_EXTRACTS", 3)
+    run_loads(warehouse, all_deliveries(bank))
+
+    loaded = tuples(warehouse.facts.read(), "transaction_id_nk", "run_no")
+    assert loaded == [(1, 0), (2, 3), (3, 1), (4, 2), (6, 4), (None, 1), (None, 2)]
+    for table in ("facts", "rejected", "runs"):
+        assert tuples(getattr(warehouse, table).read()) == tuples(getattr(singly, table).read())
+
+
 def test_restatements_count_later_clients_and_corrected_rejects(spark, make_bank):
     bank = make_bank(
         bank_clients=[client(1)],
