Slice only busy accounts in stream_payment_alerts

Symptom: Checking 3.0 million payments read 33.4 million rows and shuffled 714 MB.
Evidence: The same ledger rows were read as payments to check and as history, four scans in all, and became three rows each in a 9.0 million row stage that was read twice.
Fix: One selection of the ledger serves as both; look_back gives ordinary accounts their running totals in one window and cuts only busy accounts into slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 777 s, shuffle 7.39 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.55 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5760 -> 3196 s, shuffle 45.16 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 32.15 -> 15.53 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1228 -> 756 s, shuffle 7.51 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,7 +8,7 @@ is folded on its own, and a small table carries the totals across slice boundari
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import accumulate
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.clock import interval_sql
-from riskmart.operators.joins import null_safe_join
+from riskmart.operators.joins import hot_keys, null_safe_join
 from riskmart.operators.rows import union_all
 from riskmart.runtime import materialize, shuffle_partitions
 
@@ -142,8 +142,49 @@ class Timeline:
     row_id: str
 
 
+def _split_by_heat(events: Timeline, keys: Sequence[str]) -> tuple[Timeline, Timeline]:
+    """The events of the ``hot_keys``, staged, and those of all other keys."""
+    # The hash stands for any number of key columns, null ones included.
+    hashed = F.xxhash64(*keys)
+    found = hot_keys(events.rows, keys, events.row_id).select(hashed).collect()
+    is_hot = hashed.isin([value for (value,) in found])
+    return (
+        replace(events, rows=materialize(events.rows.where(is_hot))),
+        replace(events, rows=events.rows.where(~is_hot)),
+    )
+
+
+def _look_back_by_window(
+    events: Timeline,
+    keys: Sequence[str],
+    span: timedelta,
+    recent: dict[str, str],
+    ever: dict[str, Fold],
+    include_ties: bool,
+) -> DataFrame:
+    """``look_back`` from every event in one shuffle, for keys that a single task can sort."""
+    tick = timedelta(microseconds=1)
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {events.time}"
+
+    def total(fold: Fold, age: timedelta) -> str:
+        """SQL for the fold over the events that are at least ``age`` older than the row."""
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {interval_sql(age)} PRECEDING"
+        folded = f"{fold.function}({fold.value}) OVER ({window} {frame})"
+        if age:
+            folded = f"IF({events.time} IS NULL, NULL, {folded})"
+        return f"coalesce({folded}, 0)" if fold.function == "sum" else folded
+
+    newest, expired = timedelta(0) if include_ties else tick, span + tick
+    sums = {name: Fold("sum", value) for name, value in recent.items()}
+    return events.rows.selectExpr(
+        "*",
+        *(f"{total(s, newest)} - {total(s, expired)} AS {name}" for name, s in sums.items()),
+        *(f"{total(fold, newest)} AS {name}" for name, fold in ever.items()),
+    )
+
+
 def look_back(
-    moments: Timeline,
+    moments: Timeline | str,
     events: Timeline,
     keys: Sequence[str],
     *,
@@ -161,8 +202,17 @@ def look_back(
     Each moment reads the running totals twice, at the start and the end of its span, and a recent
     sum is the difference. A range join or a sliding window frame would do work proportional to the
     square of a busy key's rows.
+
+    When the moments are some of the events, give the SQL condition that selects them as
+    ``moments``. A row can then read its own totals, and only hot keys have to be cut into slices.
     """
     ever = ever or {}
+    if isinstance(moments, str):
+        wanted = {"span": span, "recent": recent, "ever": ever, "include_ties": include_ties}
+        hot, others = _split_by_heat(events, keys)
+        sliced = look_back(replace(hot, rows=hot.rows.where(moments)), hot, keys, **wanted)
+        return sliced.unionByName(_look_back_by_window(others, keys, **wanted).where(moments))
+
     folds = {name: Fold("sum", value) for name, value in recent.items()} | ever
 
     # At equal times, events take turn 1, and a reading goes before or after them.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.functions.risk import exceeds_mean
 from riskmart.operators.ordered import Timeline, look_back
+from riskmart.runtime import materialize
 from riskmart.schemas import MONEY_TOTAL, Relation
 from riskmart.sources.tables import KeyedTable
 from riskmart.streaming.job import batch_label
@@ -25,7 +26,7 @@ ALERTS = Relation(
 class PaymentAlerts(LedgerJob):
     """Alerts on payments far above their account's mean of the previous 30 days.
 
-    A new payment enters the history of the payments in the 30 days after it, so exactly those are
+    A new payment enters the history of the payments in the 30 days after it, so those are
     checked again.
     """
 
@@ -37,12 +38,14 @@ class PaymentAlerts(LedgerJob):
         return account_payments(stream)
 
     def update(self, arrivals: DataFrame, batch_id: int) -> None:
-        affected = self.around(arrivals, ["account_id"], timedelta(0), HISTORY_SPAN)
         history = self.around(arrivals, ["account_id"], HISTORY_SPAN, HISTORY_SPAN)
-        affected = affected.select(*ACCOUNT_PAYMENTS.columns)
+        history = history.select(*ACCOUNT_PAYMENTS.columns, "is_lead_in")
+        if not self.in_first_batch():
+            history = materialize(history)
+        is_affected = "NOT is_lead_in"
         raised = (
             look_back(
-                Timeline(affected, "transaction_date", "transaction_id"),
+                is_affected,
                 Timeline(history, "transaction_date", "transaction_id"),
                 ["account_id"],
                 span=HISTORY_SPAN,
@@ -51,6 +54,7 @@ class PaymentAlerts(LedgerJob):
             .where(f"history_count >= {MIN_HISTORY}")
             .where(exceeds_mean("amount", "history_amount", "history_count"))
         )
+        affected = history.where(is_affected)
         outdated = self.alerts.read(lambda rows: rows.join(affected, "transaction_id", "left_semi"))
         self.alerts.upsert(raised, batch_label(batch_id), replacing=outdated)
 

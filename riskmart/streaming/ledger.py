@@ -73,15 +73,21 @@ class LedgerJob(StreamJob):
         with bounded_tasks(self.spark, arrivals):
             self.update(arrivals, batch_id)
 
+    def in_first_batch(self) -> bool:
+        """Whether the arrivals are all that the ledger holds."""
+        return len(self.ledger.commits()) == 1
+
     def around(
         self, arrivals: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
     ) -> DataFrame:
         """The ledger rows with an arrival's key, from ``before`` ahead of it to ``after`` past it.
 
         A key's stretches within one month are joined up, and only those months are read.
+        ``is_lead_in`` marks the rows that only lead up to an arrival. Every other row comes with
+        all the rows of its key that are at most ``before`` older.
         """
-        if len(self.ledger.commits()) == 1:
-            return arrivals
+        if self.in_first_batch():
+            return arrivals.withColumn("is_lead_in", F.lit(False))
         months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
         stretches = materialize(
             arrivals.groupBy(*keys, "month_start")
@@ -97,5 +103,6 @@ class LedgerJob(StreamJob):
         return (
             skew_join(nearby, stretches, [*keys, "month_start"], spread="transaction_id")
             .where("transaction_date BETWEEN since AND until")
-            .select(*arrivals.columns)
+            .withColumn("is_lead_in", F.expr(f"transaction_date < since + {interval_sql(before)}"))
+            .select(*arrivals.columns, "is_lead_in")
         )

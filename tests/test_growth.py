@@ -184,3 +184,19 @@ def test_waiting_extracts_share_one_search_of_the_stored_facts(spark, make_bank,
     # One pass finds the loaded payments and one the highest fact id.
     assert rows_read(stages) < 2.5 * stored
     assert warehouse.facts.read().count() == stored + 3
+
+
+def test_alerts_slice_only_the_payments_of_busy_accounts(spark, make_bank, many_slices):
+    count, start = 60_000, datetime(2024, 1, 1)
+    bank = make_bank(
+        bank_transactions=[
+            payment(n, n % 499 if n % 6 else -1, start + timedelta(minutes=n), 1 if n % 97 else 50)
+            for n in range(count)
+        ]
+    )
+    with recorded_stages(spark) as stages:
+        alerts = catalog.queries()["stream_payment_alerts"](spark, bank.folder)
+    assert rows_read(stages) < 7 * count
+    # Each payment of the busy account is sliced as one event and two readings.
+    assert 3 * count // 6 in [stage.outputRecords() for stage in stages]
+    assert_same_rows(alerts, expected(bank.folder, "stream_payment_alerts"))

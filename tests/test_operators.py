@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from riskmart.operators import joins
 from riskmart.operators.joins import skew_join
 from riskmart.operators.ordered import (
     Fold,
@@ -117,6 +118,37 @@ def test_looking_back_respects_both_ends_of_the_span(spark, many_slices, include
     assert tuples(result, "id", "recent", "seen") == wanted
 
 
+@pytest.mark.parametrize(("include_ties", "hot_key"), [(False, 1), (True, None)])
+def test_moments_among_the_events_see_the_same_past(
+    spark, many_slices, monkeypatch, include_ties, hot_key
+):
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    pick, keys = random.Random(3), [hot_key, hot_key, 1, 2, None]
+    rows = [
+        (n, pick.choice(keys), pick.choice([*range(12), None]), pick.choice([-5, 0, 2, 9, None]))
+        for n in range(400)
+    ]
+    time = "TIMESTAMP_NTZ '2024-03-05 02:30:00' + make_dt_interval(day, 0, 0, id % 3 * 0.000001)"
+    frame = spark.createDataFrame(rows, "id bigint, key int, day int, v int")
+    frame = frame.withColumn("time", F.expr(time))
+
+    def past_of(moments, events=frame):
+        return look_back(
+            moments,
+            Timeline(events, "time", "id"),
+            ["key"],
+            span=timedelta(days=3),
+            recent={"recent": "v", "recent_rows": "1"},
+            ever={"seen": Fold("sum", "1"), "top": Fold("max", "v")},
+            include_ties=include_ties,
+        )
+
+    wanted = past_of(Timeline(frame.where("id % 5 > 0"), "time", "id"))
+    assert tuples(past_of("id % 5 > 0")) == tuples(wanted)
+    assert past_of("true", frame.limit(0)).isEmpty()
+
+
 def test_lower_median_is_exact(spark, many_slices):
     pick = random.Random(2)
     groups = {0: [pick.randint(-300, 300) for _ in range(2000)], 1: [7] * 500 + [9] * 500}

@@ -127,6 +127,15 @@ def test_a_late_payment_withdraws_an_alert(spark, tmp_path, send):
     assert job.catch_up(send(payment(4, 1, at(0), 2))).isEmpty()
 
 
+def test_payments_read_only_as_history_keep_their_alerts(spark, tmp_path, send):
+    job, day = PaymentAlerts(spark, str(tmp_path / "job")), 24 * 60
+    quiet = [payment(n, 1, at(n), 1) for n in range(3)]
+    before = tuples(job.catch_up(send(*quiet, payment(9, 1, at(20 * day), 11))))
+    later = [payment(10, 1, at(45 * day), 1), payment(11, None, at(0), 1), *quiet]
+    assert len(before) == 1 and tuples(job.catch_up(send(*later))) == before
+    assert tuples(job.catch_up(send(*later))) == before
+
+
 def test_a_late_payment_joins_two_runs_into_a_burst(spark, tmp_path, send):
     job = PaymentBursts(spark, str(tmp_path / "job"))
     apart = [payment(n, 1, at(minute), -1) for n, minute in enumerate((0, 30, 90, 120))]
