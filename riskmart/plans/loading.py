@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import takewhile
 
@@ -34,8 +34,12 @@ def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
 
 
 def facts_of_run(warehouse: Warehouse, run_no: int) -> DataFrame:
-    """The facts that one run loaded. Parquet statistics skip the files of all other runs."""
-    return warehouse.facts.read().where(f"run_no = {run_no}")
+    """The facts that one run loaded. The files of earlier runs are not opened."""
+    logged = [commit.label for commit in warehouse.runs.commits()]
+    # A compacted log no longer has one commit per run, so then every file is a candidate.
+    earlier = set(logged[:run_no]) if set(logged) == warehouse.runs.labels() else set()
+    numbers = (commit.number for commit in warehouse.facts.commits() if commit.label in earlier)
+    return warehouse.facts.read_after(max(numbers, default=0)).where(f"run_no = {run_no}")
 
 
 def finished_runs(warehouse: Warehouse) -> int:
@@ -100,8 +104,12 @@ def run_load(warehouse: Warehouse, delivery: Delivery, backlog: Backlog | None =
         logger.info("finished %s", warehouse.runs.added_by(delivery.label).first().asDict())
 
 
-def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
-    """Load the deliveries in order, skipping those that are already in.
+def run_loads(
+    warehouse: Warehouse,
+    deliveries: Iterable[Delivery],
+    after_each: Callable[[], None] = lambda: None,
+) -> None:
+    """Load the deliveries in order, skipping those that are already in, and call ``after_each``.
 
     Each gets a run of its own. Extracts that follow one another share a ``Backlog``.
     """
@@ -116,6 +124,7 @@ def run_loads(warehouse: Warehouse, deliveries: Iterable[Delivery]) -> None:
             backlog = Backlog(warehouse, due) if len(due) > 1 else None
             for delivery in due:
                 run_load(warehouse, delivery, backlog)
+                after_each()
         del queue[: len(due)]
 
 

@@ -108,7 +108,6 @@ def monthly_summary_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cash-flow totals, kept current by merging in the new facts after each run."""
     warehouse = Warehouse.scratch(spark)
     totals = turnover_table(spark, warehouse.path(MART, "monthly_turnover"))
-    for delivery in all_deliveries(Bank(spark, source_dir)):
-        run_load(warehouse, delivery)
-        merge_new_runs(warehouse, totals)
+    deliveries = all_deliveries(Bank(spark, source_dir))
+    run_loads(warehouse, deliveries, after_each=lambda: merge_new_runs(warehouse, totals))
     return cashflow(totals.read(), "last_run_no").withColumnRenamed("client_id", "client_id_nk")

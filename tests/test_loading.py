@@ -10,7 +10,7 @@ import pytest
 
 from riskmart.plans import loading
 from riskmart.plans.end_to_end import build_warehouse, publish_marts, verify_star
-from riskmart.plans.loading import compact_facts, merge_new_runs, run_load, run_loads
+from riskmart.plans.loading import compact_facts, facts_of_run, merge_new_runs, run_load, run_loads
 from riskmart.plans.queries import late_payment_restatements
 from riskmart.quality.admission import admit, intake_table
 from riskmart.quality.constraints import ConstraintViolation
@@ -247,6 +247,36 @@ def test_backlogs_load_the_same_as_single_runs(spark, warehouse, make_bank, monk
         assert tuples(getattr(warehouse, table).read()) == tuples(getattr(singly, table).read())
 
 
+def test_totals_follow_each_run_from_its_own_files(spark, warehouse, make_bank, tmp_path):
+    bank = make_bank(
+        bank_clients=[client(1)],
+        bank_accounts=[account(1, 1)],
+        bank_transactions=[payment(1, 1, "2024-05-01", 1)] * 2,
+        client_extracts=[client(2, extracted_at=datetime(2025, 4, 1))],
+        transaction_extracts=[
+            payment(2, 1, "2024-05-02", 20) | LATER,
+            payment(3, None, "2024-05-02", 99) | LATER,
+            payment(2, 1, "2024-05-02", 99) | LATEST,
+            payment(4, 1, "2024-05-03", 300) | LATEST,
+        ],
+    )
+    totals, deliveries, incomes = turnover_table(spark, str(tmp_path)), all_deliveries(bank), []
+
+    def merge():
+        run_no = len(incomes)
+        files = facts_of_run(warehouse, run_no).inputFiles()
+        assert files and all(deliveries[run_no].label in file for file in files)
+        merge_new_runs(warehouse, totals)
+        incomes.extend(tuples(totals.read(), "total_income", "last_run_no"))
+
+    run_loads(warehouse, deliveries, after_each=merge)
+    assert incomes == [(1, 0), (21, 1), (321, 2), (321, 2)]
+    for table in (warehouse.facts, warehouse.runs):
+        table.compact()
+        loaded = [tuples(facts_of_run(warehouse, n), "transaction_id_nk") for n in range(4)]
+        assert loaded == [[(1,)], [(2,)], [(4,)], []]
+
+
 def test_restatements_count_later_clients_and_corrected_rejects(spark, make_bank):
     bank = make_bank(
         bank_clients=[client(1)],
